@@ -1,0 +1,40 @@
+"""Short runs of the long training jobs, to try a ledger out before giving it hours of a cluster.
+
+A rehearsal reads all the data and goes through every step of its job, but boosts far fewer trees.
+Each result states the budget it ran under.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ebbcast.plans import training
+
+SEARCH_BUDGET = {"n_trials": 6, "round_limit": 12}
+GUIDED_ROUND_LIMIT = 3
+REFIT_ROUNDS = 60
+
+
+def rehearse_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``tune_hyperparameters`` with a few short trials."""
+    return training.tune_hyperparameters(spark, data_dir, **SEARCH_BUDGET)
+
+
+def rehearse_adaptive_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all 50 trials of ``adaptive_tuning``, each with only a few trees."""
+    return training.adaptive_tuning(spark, data_dir, round_limit=GUIDED_ROUND_LIMIT)
+
+
+def rehearse_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``refit_best`` with fewer trees."""
+    return training.refit_best(spark, data_dir, n_rounds=REFIT_ROUNDS)
+
+
+def rehearse_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``train_forecaster`` with a few short trials."""
+    return training.train_forecaster(spark, data_dir, **SEARCH_BUDGET)
+
+
+def rehearse_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``model_selection_study`` with the full comparison but a few short trials."""
+    return training.model_selection_study(spark, data_dir, **SEARCH_BUDGET)
