@@ -6,7 +6,7 @@ before it. A row's period thus follows from its own date, without a pass over th
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbcast.rules import BUCKET_DAYS
@@ -29,6 +29,11 @@ def period_end(period: Column, anchor: Column | str) -> Column:
     return period_start(period + 1, anchor)
 
 
+def aggregated_day(rows: DataFrame, aggregate: Column) -> Column:
+    """Compute one date over all rows now, as a constant that later scans can filter by."""
+    return F.lit(rows.agg(aggregate.cast("string")).first()[0]).cast("date")
+
+
 def utc_day(moment: Column | str) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))

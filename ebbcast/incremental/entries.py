@@ -27,7 +27,5 @@ class EntryLog(AppendTable):
             # Ids roughly follow time, so their range lets the scan skip most of the older files.
             lowest, highest = feed.agg(F.min("entry_id"), F.max("entry_id")).first()
             seen = self.read().where(F.col("entry_id").between(lowest, highest))
-            # An anti join would be moved below the deduplication and shuffle every copy of an id.
-            marked = fresh.join(seen.select("entry_id", F.lit(1).alias("seen")), "entry_id", "left")
-            fresh = marked.where(F.isnull("seen"))
+            fresh = fresh.join(seen, "entry_id", "left_anti")
         self.append(fresh)

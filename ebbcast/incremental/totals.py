@@ -8,7 +8,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbcast.functions.money import AMOUNT, TOTAL, net_flow, total
+from ebbcast.functions.money import AMOUNT, TOTAL, bulk_total
 from ebbcast.functions.periods import period_end, period_of
 from ebbcast.incremental.entries import EntryLog
 from ebbcast.operators.flows import flow_sums, flows_with_account, shared_anchor, split_flows
@@ -132,9 +132,10 @@ class LiveBalances(FeedTotals):
         return since_snapshot.withColumnRenamed("txn_date", "last_date")
 
     def _sums(self) -> list[Column]:
+        live_balance = F.max("balance") + bulk_total("inflow") + bulk_total("outflow")
         return [
             *flow_sums(),
             F.max("last_date").alias("last_date"),
             F.max("balance").alias("balance"),
-            (F.max("balance") + total(net_flow())).cast(TOTAL).alias("live_balance"),
+            live_balance.cast(TOTAL).alias("live_balance"),
         ]

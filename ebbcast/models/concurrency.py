@@ -11,7 +11,9 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-CONCURRENT_FITS = 8
+# Each running fit caches its own binned copy of the samples, so lower this if memory is short.
+CONCURRENT_FITS_SETTING = "spark.ebbcast.concurrentFits"
+DEFAULT_CONCURRENT_FITS = 8
 
 
 def run_together(spark: SparkSession, fits: Iterable[Callable[[], Result]]) -> list[Result]:
@@ -20,7 +22,8 @@ def run_together(spark: SparkSession, fits: Iterable[Callable[[], Result]]) -> l
     A boosted fit is a long chain of short jobs, between which the cluster would stand idle. The
     threads inherit the caller's job group, so cancelling it cancels them too.
     """
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+    n_threads = int(spark.conf.get(CONCURRENT_FITS_SETTING, str(DEFAULT_CONCURRENT_FITS)))
+    with ThreadPoolExecutor(n_threads) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(fit)) for fit in fits]
         try:
             return [future.result() for future in running]

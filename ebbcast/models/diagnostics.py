@@ -114,7 +114,7 @@ def errors_by_activity(scored: DataFrame) -> DataFrame:
 
 def forecast_vs_actual(forecasts: DataFrame, feed: DataFrame) -> DataFrame:
     """Each forecast next to the debits that the feed reported for its 30 days."""
-    debits = daily_flows(distinct_entries(feed).where(F.col("amount") < 0))
+    debits = daily_flows(distinct_entries(feed.where(F.col("amount") < 0)))
     in_period = period_of("txn_date", "period_start") == 0
     actual = or_zero(F.sum(F.when(in_period, F.col("outflow"))))
     return (

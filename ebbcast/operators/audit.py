@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbcast.functions.money import TOTAL, incoming, net_flow, outgoing, row_total, total
-from ebbcast.functions.periods import period_start
-from ebbcast.operators.flows import daily_flows, flow_sums, flows_with_account
+from ebbcast.functions.money import TOTAL, bulk_total, net_flow, row_total, total
+from ebbcast.functions.periods import aggregated_day, period_start
+from ebbcast.operators.flows import as_flow_rows, daily_flows, flow_sums, flows_with_account
 from ebbcast.operators.history import by_account_id, has_history
 from ebbcast.operators.snapshots import snapshot_series
 from ebbcast.rules import BUCKET_DAYS, FEATURES, LOOKBACK
@@ -17,24 +17,20 @@ from ebbcast.sources.workspace import materialise
 KEPT_REASONS = ("after_update_date", "no_amount", "ok")
 
 
-def _earliest_update(snapshots: DataFrame) -> Column:
-    return F.lit(snapshots.agg(F.min("update_date").cast("string")).first()[0]).cast("date")
-
-
 def ledger_exceptions(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     """Rows, accounts and money by the first reason for which a transaction is dropped or doubted."""
     # Only a day after the earliest snapshot can lie after its own, so older days share one group.
-    late_day = F.when(F.col("txn_date") > _earliest_update(accounts), F.col("txn_date"))
-    groups = transactions.groupBy(
-        "account_id",
-        late_day.alias("late_day"),
-        F.isnull("txn_date").alias("no_date"),
-        F.isnull("amount").alias("no_amount"),
-    ).agg(
-        F.min("txn_date").alias("first_date"),
-        F.count("*").alias("n_transactions"),
-        total(incoming("amount")).alias("inflow"),
-        total(outgoing("amount")).alias("outflow"),
+    earliest = aggregated_day(accounts, F.min("update_date"))
+    late_day = F.when(F.col("txn_date") > earliest, F.col("txn_date"))
+    groups = (
+        as_flow_rows(transactions)
+        .groupBy(
+            "account_id",
+            late_day.alias("late_day"),
+            F.isnull("txn_date").alias("no_date"),
+            F.isnull("amount").alias("no_amount"),
+        )
+        .agg(F.min("txn_date").alias("first_date"), *flow_sums())
     )
     reason = (
         F.when(F.isnull("account_id"), "no_account_id")
@@ -64,7 +60,8 @@ def reconcile_ledger(
     """Check the gapless buckets and the samples of each account against its raw transactions.
 
     The buckets must add up to the transactions. The last sample's balance and flows, followed by
-    the transactions dated after its features, must lead to the closing balance.
+    the transactions dated after its features, must lead to the closing balance. Eligibility is
+    judged from the raw rows too, so an account that the buckets lost shows up as not reconciled.
     """
     bucket_totals = buckets.groupBy("account_id").agg(
         total(net_flow()).alias("bucket_total"),
@@ -76,21 +73,27 @@ def reconcile_ledger(
         F.max_by(row_total(FEATURES), "window_start").alias("balance_at_label"),
     )
     built = materialise(
-        bucket_totals.join(last_samples, "account_id", "left").withColumn(
-            "label_start", period_start(F.col("last_window") + LOOKBACK, "grid_start")
-        )
+        by_account_id(accounts)
+        .join(bucket_totals, "account_id", "left")
+        .join(last_samples, "account_id", "left")
+        .withColumn("label_start", period_start(F.col("last_window") + LOOKBACK, "grid_start"))
     )
-    from_label_on = F.when(F.col("txn_date") >= F.col("label_start"), net_flow())
     raw_totals = (
         flows_with_account(transactions, built.select("account_id", "label_start"))
+        .withColumn("net", F.col("inflow") + F.col("outflow"))
+        .withColumn("rest", F.when(F.col("txn_date") >= F.col("label_start"), F.col("net")))
         .groupBy("account_id")
-        .agg(total(net_flow()).alias("transaction_total"), total(from_label_on).alias("rest"))
+        .agg(
+            bulk_total("net").alias("transaction_total"),
+            bulk_total("rest").alias("rest"),
+            F.min("txn_date").alias("first_date"),
+        )
     )
     balance, rebuilt = F.col("balance"), row_total(("balance_at_label", "rest"))
-    adds_up = F.col("bucket_total") == F.col("transaction_total")
+    adds_up = F.col("bucket_total").eqNullSafe(F.col("transaction_total"))
     return (
         raw_totals.join(built, "account_id")
-        .join(by_account_id(accounts), "account_id")
+        .where(has_history())
         .select(
             "account_id",
             "balance",
@@ -120,7 +123,8 @@ def reconcile_refreshes(
         F.lit(0).alias("n_transactions"),
     )
     # Nothing up to the earliest snapshot lies in an interval, which spares most of the ledger.
-    earliest = _earliest_update(accounts.select("update_date").union(refreshes.select("update_date")))
+    update_dates = accounts.select("update_date").union(refreshes.select("update_date"))
+    earliest = aggregated_day(update_dates, F.min("update_date"))
     days = daily_flows(transactions.where(F.col("txn_date") > earliest)).select(
         "account_id", F.col("txn_date").alias("day"), net_flow().alias("booked"), "n_transactions"
     )

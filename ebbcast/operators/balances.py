@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbcast.functions.money import TOTAL, net_flow, total
-from ebbcast.operators.flows import daily_flows, total_flows
-from ebbcast.operators.history import by_account_id
+from ebbcast.functions.money import TOTAL, bulk_total, net_flow, row_total, total
+from ebbcast.operators.flows import total_flows
+from ebbcast.operators.history import by_account_id, dated
 from ebbcast.operators.timelines import BUCKET_COLUMNS, fill_buckets
 
 
-def _balance_before(time_column: str) -> Column:
-    """The closing ``balance`` minus the account's flows from this row on.
+def _balance_before(net: Column, time_column: str) -> Column:
+    """The closing ``balance`` minus the account's net flows from this row on.
 
     Running newest first makes that a growing frame, which Spark sums in one pass.
     """
@@ -21,7 +21,7 @@ def _balance_before(time_column: str) -> Column:
         .orderBy(F.desc(time_column))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (F.col("balance") - F.sum(net_flow()).over(from_here_on)).cast(TOTAL)
+    return (F.col("balance") - F.sum(net).over(from_here_on)).cast(TOTAL)
 
 
 def attach_balance(flows: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def initial_balance(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
 
 def with_opening_balance(buckets: DataFrame) -> DataFrame:
     """Add the ``opening_balance`` of each bucket to rows that carry the closing ``balance``."""
-    return buckets.withColumn("opening_balance", _balance_before("bucket_no"))
+    return buckets.withColumn("opening_balance", _balance_before(net_flow(), "bucket_no"))
 
 
 def running_balance(timelines: DataFrame) -> DataFrame:
@@ -52,15 +52,15 @@ def running_balance(timelines: DataFrame) -> DataFrame:
 
 def daily_balances(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     """Opening and closing balance on each day with a transaction, up to the account's snapshot."""
-    days = attach_balance(daily_flows(transactions), accounts).where(
-        F.isnotnull("balance") & (F.col("txn_date") <= F.col("update_date"))
-    )
-    return days.withColumn("opening_balance", _balance_before("txn_date")).select(
-        "account_id",
-        "txn_date",
-        net_flow().alias("net_amount"),
-        "opening_balance",
-        (F.col("opening_balance") + net_flow()).cast(TOTAL).alias("closing_balance"),
+    return (
+        dated(transactions)
+        .groupBy("account_id", "txn_date")
+        .agg(bulk_total("amount").alias("net_amount"))
+        .transform(attach_balance, accounts)
+        .where(F.isnotnull("balance") & (F.col("txn_date") <= F.col("update_date")))
+        .withColumn("opening_balance", _balance_before(F.col("net_amount"), "txn_date"))
+        .withColumn("closing_balance", row_total(("opening_balance", "net_amount")))
+        .drop("balance", "update_date")
     )
 
 

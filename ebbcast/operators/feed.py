@@ -9,12 +9,8 @@ from ebbcast.operators.history import dated
 
 
 def distinct_entries(feed: DataFrame) -> DataFrame:
-    """Each entry with an account and a date, once.
-
-    A redelivery equals its first delivery in every column. Comparing whole rows, and not the id
-    alone, lets later filters on the date or the amount reach the scan.
-    """
-    return dated(feed).select("entry_id", "account_id", "txn_date", "amount").distinct()
+    """Each entry with an account and a date, once. A redelivery equals the first delivery."""
+    return dated(feed).drop("received_at").dropDuplicates(["entry_id"])
 
 
 def with_entries(transactions: DataFrame, entries: DataFrame) -> DataFrame:

@@ -11,28 +11,33 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbcast.functions.money import incoming, outgoing, total
-from ebbcast.functions.periods import period_end, period_of, period_start
+from ebbcast.functions.money import bulk_total, incoming, outgoing
+from ebbcast.functions.periods import aggregated_day, period_end, period_of, period_start
 from ebbcast.operators.history import by_account_id, dated
 from ebbcast.operators.joins import fits_broadcast
 
 
-def split_flows(transactions: DataFrame) -> DataFrame:
-    """One flow row per transaction, with its amount under the direction it belongs to."""
-    return dated(transactions).select(
-        "account_id",
-        "txn_date",
-        incoming("amount").alias("inflow"),
-        outgoing("amount").alias("outflow"),
-        F.lit(1).cast("bigint").alias("n_transactions"),
+def as_flow_rows(transactions: DataFrame) -> DataFrame:
+    """Add the flow columns to transactions, with each amount under its direction."""
+    return transactions.withColumns(
+        {
+            "inflow": incoming("amount"),
+            "outflow": outgoing("amount"),
+            "n_transactions": F.lit(1).cast("bigint"),
+        }
     )
 
 
+def split_flows(transactions: DataFrame) -> DataFrame:
+    """One flow row per transaction that has an account and a date."""
+    return as_flow_rows(dated(transactions)).drop("amount")
+
+
 def flow_sums() -> list[Column]:
     """The aggregates that turn a group of flow rows into one."""
     return [
-        total("inflow").alias("inflow"),
-        total("outflow").alias("outflow"),
+        bulk_total("inflow").alias("inflow"),
+        bulk_total("outflow").alias("outflow"),
         F.sum("n_transactions").alias("n_transactions"),
     ]
 
@@ -58,13 +63,19 @@ def flows_with_account(transactions: DataFrame, per_account: DataFrame) -> DataF
     return daily_flows(transactions).join(per_account, "account_id")
 
 
+def flows_with_update_date(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Dated flow rows with their account's ``update_date``, for the accounts that have one."""
+    anchors = by_account_id(accounts).select("account_id", "update_date")
+    return flows_with_account(transactions, anchors.where(F.isnotnull("update_date")))
+
+
 def shared_anchor(accounts: DataFrame, as_of: date | None = None) -> Column:
     """The day that aligns the buckets of all accounts: ``as_of``, or the latest update date."""
-    day = as_of or accounts.agg(F.max("update_date")).first()[0]
-    return F.lit(day and day.isoformat()).cast("date")
+    return F.lit(as_of) if as_of else aggregated_day(accounts, F.max("update_date"))
 
 
-def _sum_by_period(flows: DataFrame, anchor: Column) -> DataFrame:
+def sum_by_period(flows: DataFrame, anchor: Column) -> DataFrame:
+    """Sum dated flow rows per account and ``period``, keeping the ``anchor`` and ``first_date``."""
     return (
         flows.where(anchor.isNotNull())
         .withColumns({"anchor": anchor, "period": period_of("txn_date", anchor)})
@@ -75,7 +86,7 @@ def _sum_by_period(flows: DataFrame, anchor: Column) -> DataFrame:
 
 def shared_buckets(transactions: DataFrame, anchor: Column) -> DataFrame:
     """One flow row per account and non-empty ``period``, all counted from the same ``anchor``."""
-    return _sum_by_period(split_flows(transactions), anchor)
+    return sum_by_period(split_flows(transactions), anchor)
 
 
 def own_buckets(
@@ -85,11 +96,10 @@ def own_buckets(
 
     ``until_snapshot`` leaves out the transactions dated after that day.
     """
-    anchors = by_account_id(accounts).select("account_id", "update_date")
-    flows = flows_with_account(transactions, anchors)
+    flows = flows_with_update_date(accounts, transactions)
     if until_snapshot:
         flows = flows.where(F.col("txn_date") <= F.col("update_date"))
-    return _sum_by_period(flows, F.col("update_date"))
+    return sum_by_period(flows, F.col("update_date"))
 
 
 def bucket_grid(accounts: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbcast.functions.money import total
+from ebbcast.functions.money import bulk_total
 from ebbcast.functions.statistics import ratio, truncated_percent
 from ebbcast.operators.joins import keep_accounts
 from ebbcast.rules import BUCKET_DAYS, REQUEST_HISTORY_DAYS, TRAINING_HISTORY_DAYS
@@ -43,7 +43,7 @@ def activity_span(transactions: DataFrame) -> DataFrame:
             F.max("txn_date").alias("last_date"),
             F.datediff(F.max("txn_date"), F.min("txn_date")).alias("span_days"),
             F.count("*").alias("n_transactions"),
-            total("amount").alias("net_amount"),
+            bulk_total("amount").alias("net_amount"),
         )
     )
 

@@ -13,7 +13,6 @@ from ebbcast.rules import TEST_SIZE
 from ebbcast.sources.csv_exports import (
     ACCOUNT_EXPORT,
     TRANSACTION_EXPORT,
-    control_totals,
     load_export,
     read_lines,
     rejected_lines,
@@ -21,7 +20,7 @@ from ebbcast.sources.csv_exports import (
 from ebbcast.sources.stored import publish
 from ebbcast.sources.tables import Ledger, read_table
 from ebbcast.sources.workspace import output_folder
-from ebbcast.streaming.exports import TransactionLoader
+from ebbcast.streaming.exports import load_transactions
 from ebbcast.streaming.inputs import stream_lines
 
 
@@ -87,6 +86,5 @@ def load_transactions_stream(
     interval: str | None = None,
 ) -> DataFrame:
     """Load each transaction CSV file once as it lands, and give control totals per file."""
-    loader = TransactionLoader(spark, output_folder(spark, output_dir, "landed-transactions"))
-    loader.start(stream_lines(spark, landing_dir, files_per_batch), interval).awaitTermination()
-    return control_totals(loader.read())
+    lines = stream_lines(spark, landing_dir, files_per_batch)
+    return load_transactions(lines, output_folder(spark, output_dir, "landed"), interval)

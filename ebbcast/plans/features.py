@@ -25,5 +25,4 @@ def inference_features_shared_grid(spark: SparkSession, data_dir: str) -> DataFr
 
 def feature_scope_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the accounts that serving and training would describe with different features."""
-    ledger = read_ledger(spark, data_dir)
-    return scope_skew(own_grid_features(*ledger), shared_grid_features(*ledger))
+    return scope_skew(*read_ledger(spark, data_dir))

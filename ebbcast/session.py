@@ -9,14 +9,24 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
     # Recording a Python call site for every column slows the planning of wide feature rows.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CLUSTER_SETTINGS = {
+    # Streaming state has a row per account, which belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 _SINGLE_MACHINE_SETTINGS = {
-    "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.driver.memory": "6g",
+    "spark.driver.memory": "4g",
+    # Batch work wants throughput. A fixed young generation keeps reusing the same warm pages.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -Xmn768m",
     # Let files and shuffles of a few megabytes still use every core.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
@@ -25,13 +35,16 @@ _SINGLE_MACHINE_SETTINGS = {
 }
 
 
+def _session(settings: Mapping[str, str]) -> SparkSession:
+    return SparkSession.builder.appName("ebbcast").config(map=_SETTINGS | settings).getOrCreate()
+
+
 def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session that takes its master and resources from ``spark-submit``."""
-    chosen = {**_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("ebbcast").config(map=chosen).getOrCreate()
+    return _session({**_CLUSTER_SETTINGS, **(settings or {})})
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session sized for one machine with the given number of cores."""
     sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
-    return cluster_session({**_SINGLE_MACHINE_SETTINGS, **sizing, **(settings or {})})
+    return _session({**_SINGLE_MACHINE_SETTINGS, **sizing, **(settings or {})})

@@ -72,19 +72,18 @@ TRANSACTION_EXPORT = ExportSchema(
 
 
 def name_lines(text: DataFrame) -> DataFrame:
-    """Give each line of a batch or streaming text scan its ``file_name`` and ``raw_line``.
-
-    An export that is delivered in parts, under a folder ``file_name=<name>``, goes by that name.
-    """
-    name = "file_name" if "file_name" in text.columns else "_metadata.file_name"
-    return text.select(
-        F.col(name).cast("string").alias("file_name"), F.col("value").alias("raw_line")
-    )
+    """Give each line of a batch or streaming text scan its ``file_name`` and ``raw_line``."""
+    return text.select("_metadata.file_name", F.col("value").alias("raw_line"))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every line of the CSV files in a folder."""
-    return name_lines(spark.read.text(folder))
+    """Read every line of the CSV files in a folder and its subfolders."""
+    return name_lines(spark.read.text(folder, recursiveFileLookup=True))
+
+
+def _raw_fields(line: Column) -> Column:
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
 def _field_text(raw: Column) -> Column:
@@ -100,8 +99,7 @@ def parse_lines(lines: DataFrame, schema: ExportSchema) -> DataFrame:
     """
     line = F.col("raw_line")
     data = lines.where((F.trim(line) != "") & (line != schema.header))
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
-    texts = data.withColumn("fields", raw_fields).withColumns(
+    texts = data.withColumn("fields", _raw_fields(line)).withColumns(
         {
             f"{field.column}_text": _field_text(F.get("fields", place))
             for place, field in enumerate(schema.fields)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 
@@ -15,7 +17,8 @@ _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, and make sure checkpoints go there.
 
-    Only a single-machine session may leave the setting out; it gets a temporary folder.
+    Only a single-machine session may leave the setting out; it gets a temporary folder, which
+    lasts until the program ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -24,6 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not _SINGLE_MACHINE.fullmatch(context.master):
             raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="ebbcast-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

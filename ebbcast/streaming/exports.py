@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ebbcast.sources.csv_exports import TRANSACTION_EXPORT, LoadedExport, route_lines
+from ebbcast.sources.csv_exports import (
+    TRANSACTION_EXPORT,
+    LoadedExport,
+    control_totals,
+    route_lines,
+)
 from ebbcast.sources.tables import TRANSACTIONS
 from ebbcast.streaming import runner
 
@@ -33,3 +38,10 @@ class TransactionLoader:
         """Everything loaded or quarantined so far."""
         stored = self._spark.read.schema(_STORED).parquet(self._table)
         return LoadedExport(stored, TRANSACTION_EXPORT)
+
+
+def load_transactions(lines: DataFrame, root: str, interval: str | None = None) -> DataFrame:
+    """Run the loader on a stream of lines, then total what it has stored, file by file."""
+    loader = TransactionLoader(lines.sparkSession, root)
+    loader.start(lines, interval).awaitTermination()
+    return control_totals(loader.read())

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbcast.sources import tables
-from ebbcast.sources.tables import Ledger, small_table
+from ebbcast.sources.tables import Ledger
 
 UPDATE_DATE = date(2021, 7, 2)
 _FIRST_DELIVERY = datetime(2021, 7, 3, tzinfo=timezone.utc)
@@ -41,20 +41,29 @@ def _hour(number: int) -> datetime:
     return _FIRST_DELIVERY + timedelta(hours=number)
 
 
-_SHORTHANDS = {"date": day, "timestamp": _hour, "decimal(18,2)": euros, "decimal(28,2)": euros}
+# Per column type: its Arrow type, and how a value is made from the shorthand that tests write.
+_TYPES = {
+    "bigint": (pa.int64(), lambda value: value),
+    "string": (pa.string(), lambda value: value),
+    "date": (pa.date32(), day),
+    "timestamp": (pa.timestamp("us", "UTC"), _hour),
+    "decimal(18,2)": (pa.decimal128(18, 2), euros),
+}
+
+
+def arrow_table(schema: str, rows: list[tuple]) -> pa.Table:
+    """A table from tuples, with dates as for ``day``, timestamps in hours and money as numbers."""
+    columns = {}
+    for place, field in enumerate(schema.split(", ")):
+        name, kind = field.split()
+        arrow_type, convert = _TYPES[kind]
+        columns[name] = pa.array([convert(row[place]) for row in rows], arrow_type)
+    return pa.table(columns)
 
 
 def table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
-    """A frame from tuples, with dates as for ``day``, timestamps in hours and money as numbers."""
-    fields = [field.split() for field in schema.split(", ")]
-    records = [
-        {
-            name: _SHORTHANDS[kind](value) if kind in _SHORTHANDS else value
-            for (name, kind), value in zip(fields, row, strict=True)
-        }
-        for row in rows
-    ]
-    return small_table(spark, records, schema)
+    """The same as a DataFrame."""
+    return spark.createDataFrame(arrow_table(schema, rows))
 
 
 def ledger(spark: SparkSession, accounts: list[tuple], transactions: list[tuple]) -> Ledger:
