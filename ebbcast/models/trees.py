@@ -22,6 +22,9 @@ from ebbcast.sources.workspace import shared_folder
 
 logger = logging.getLogger(__name__)
 
+# The size of an untuned ensemble.
+N_TREES = 100
+
 # Split points are quantiles, and most of the squared error lies in the largest few percent of the
 # flows. MLlib's default of 32 bins would lump those together.
 _BOOSTING_BINS = 255
@@ -36,7 +39,7 @@ class BoostSettings:
     ``l2`` are penalties on leaf values, which MLlib can't apply.
     """
 
-    n_rounds: int = 100
+    n_rounds: int = N_TREES
     learning_rate: float = 0.1
     max_depth: int = 3
     max_leaves: int = 31
@@ -101,7 +104,7 @@ def fit_boosted_trees(
 
 
 def fit_random_forest(
-    points: DataFrame, n_trees: int = 100, max_depth: int = 5, seed: int = SEED
+    points: DataFrame, n_trees: int = N_TREES, max_depth: int = 5, seed: int = SEED
 ) -> RandomForestRegressionModel:
     """Average trees grown on bootstrap resamples, with all features considered at every node."""
     return RandomForestRegressor(

@@ -15,23 +15,45 @@ from pyspark.sql import functions as F
 from ebbcast.functions.money import or_zero
 from ebbcast.functions.periods import period_end
 from ebbcast.operators.flows import shared_anchor, shared_buckets
-from ebbcast.operators.history import by_account_id, has_history
+from ebbcast.operators.history import has_history
 from ebbcast.rules import BUCKET_DAYS, LOOKBACK, TRAINING_HISTORY_DAYS
 
 DIRECTIONS = ("inflow", "outflow")
 BUCKET_COLUMNS = ("account_id", "bucket_no", "bucket_end", *DIRECTIONS)
 
 
-def to_timelines(buckets: DataFrame) -> DataFrame:
-    """Gather bucket sums into timelines, with ``first_date`` and the first and last period."""
-    entries = F.collect_list(F.struct("period", F.struct(*DIRECTIONS)))
+def to_timelines(accounts: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Gather bucket sums into timelines, with ``first_date`` and the first and last period.
+
+    A ``known`` account also gets its ``balance`` and ``update_date``. The snapshots travel in the
+    same shuffle as the buckets, which spares a join.
+    """
+    snapshots = accounts.select(
+        F.col("id").alias("account_id"), F.struct("balance", "update_date").alias("snapshot")
+    )
+    entry = F.when(F.isnotnull("period"), F.struct("period", F.struct(*DIRECTIONS)))
     periods = F.map_keys("flows")
-    # An account's buckets are scattered over all tasks, so gathering before the shuffle saves nothing.
-    return (
-        buckets.repartition("account_id")
-        .groupBy("account_id", "anchor")
-        .agg(F.map_from_entries(entries).alias("flows"), F.min("first_date").alias("first_date"))
-        .withColumns({"first_period": F.array_min(periods), "last_period": F.array_max(periods)})
+    # An account's buckets lie in different tasks, so gathering before the shuffle would save nothing.
+    gathered = (
+        buckets.unionByName(snapshots, allowMissingColumns=True)
+        .repartition("account_id")
+        .groupBy("account_id")
+        .agg(
+            F.map_from_entries(F.collect_list(entry)).alias("flows"),
+            F.min("first_date").alias("first_date"),
+            F.max("anchor").alias("anchor"),
+            F.max("snapshot").alias("snapshot"),
+        )
+    )
+    return gathered.where(F.size("flows") > 0).select(
+        "account_id",
+        "anchor",
+        "flows",
+        "first_date",
+        F.array_min(periods).alias("first_period"),
+        F.array_max(periods).alias("last_period"),
+        F.isnotnull("snapshot").alias("known"),
+        "snapshot.*",
     )
 
 
@@ -57,9 +79,8 @@ def eligible_timelines(
     as_of: date | None = None,
 ) -> DataFrame:
     """The timelines and balances of the accounts with enough history, on the grid they span."""
-    timelines = to_timelines(shared_buckets(transactions, shared_anchor(accounts, as_of)))
-    known = timelines.join(by_account_id(accounts), "account_id")
-    return _with_grid(known.where(has_history(min_history_days)))
+    buckets = shared_buckets(transactions, shared_anchor(accounts, as_of))
+    return _with_grid(to_timelines(accounts, buckets).where(has_history(min_history_days)))
 
 
 def fill_buckets(timelines: DataFrame, *, near_activity: bool = False) -> DataFrame:
@@ -90,8 +111,8 @@ def monthly_flows(
     accounts: DataFrame, transactions: DataFrame, as_of: date | None = None
 ) -> DataFrame:
     """Inflow and outflow of every transacting account, known or not, in every bucket."""
-    timelines = to_timelines(shared_buckets(transactions, shared_anchor(accounts, as_of)))
-    return fill_buckets(_with_grid(timelines)).select(*BUCKET_COLUMNS)
+    buckets = shared_buckets(transactions, shared_anchor(accounts, as_of))
+    return fill_buckets(_with_grid(to_timelines(accounts, buckets))).select(*BUCKET_COLUMNS)
 
 
 def flow_matrix(timelines: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from ebbcast.models.dataset import SampleSet
 from ebbcast.session import local_session
+from ebbcast.sources.tables import read_ledger
 from tests import bank
 
 
@@ -28,6 +30,12 @@ def bank_dir(tmp_path_factory):
     return bank.write_folder(tmp_path_factory.mktemp("bank"), bank.tables())
 
 
+@pytest.fixture(scope="session")
+def bank_samples(spark, bank_dir):
+    """The made-up bank's training samples."""
+    return SampleSet.from_ledger(read_ledger(spark, bank_dir))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

@@ -10,6 +10,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -103,6 +104,12 @@ def non_zero(row, names) -> dict:
     return {name: row[name] for name in names if row[name] != 0}
 
 
+def r2_of(scored: pd.DataFrame) -> float:
+    """The r2 of a pandas frame's ``prediction`` column."""
+    labels = scored["true_outgoing"].astype(float)
+    return 1 - ((scored["prediction"] - labels) ** 2).mean() / labels.var(ddof=0)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
