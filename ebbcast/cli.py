@@ -46,8 +46,8 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     parser = argparse.ArgumentParser(prog="ebbcast", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in sorted(jobs.items()):
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        about = inspect.getdoc(job)
+        command = commands.add_parser(name, help=about.split("\n")[0], description=about)
         _, *parameters = inspect.signature(job).parameters.values()
         paths = [each for each in parameters if each.kind is each.POSITIONAL_OR_KEYWORD]
         for path in paths:
@@ -62,7 +62,7 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
             help=f"options: {', '.join(each.name for each in parameters[len(paths) :]) or 'none'}",
         )
         command.add_argument("--cores", type=int, help="run on this machine, with so many cores")
-        command.add_argument("--save", metavar="DIR", help="write the result to a new Parquet folder")
+        command.add_argument("--save", metavar="DIR", help="save the result in a new folder")
     return parser
 
 

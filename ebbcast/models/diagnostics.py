@@ -92,7 +92,7 @@ def feature_drift(train: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def errors_by_activity(scored: DataFrame) -> DataFrame:
-    """The model's and a naive forecast's error, by how many of the six input buckets were active."""
+    """The model's and a naive forecast's error, by the number of active input buckets."""
     active_buckets = sum(
         ((F.col(inflow) != 0) | (F.col(outflow) != 0)).cast("int")
         for inflow, outflow in zip(INFLOWS, OUTFLOWS)

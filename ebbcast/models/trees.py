@@ -51,7 +51,7 @@ class BoostSettings:
 
     @property
     def depth(self) -> int:
-        """The depth grown. Trees grow level by level, so the leaf limit is kept through the depth."""
+        """The depth grown. MLlib grows whole levels, so the leaf limit has to bound it too."""
         return min(self.max_depth, self.max_leaves.bit_length() - 1)
 
     @property

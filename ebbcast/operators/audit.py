@@ -18,7 +18,7 @@ KEPT_REASONS = ("after_update_date", "no_amount", "ok")
 
 
 def ledger_exceptions(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Rows, accounts and money by the first reason for which a transaction is dropped or doubted."""
+    """Rows, accounts and money by the first reason to drop or to doubt a transaction."""
     # Only a day after the earliest snapshot can lie after its own, so older days share one group.
     earliest = aggregated_day(accounts, F.min("update_date"))
     late_day = F.when(F.col("txn_date") > earliest, F.col("txn_date"))
@@ -61,7 +61,7 @@ def reconcile_ledger(
 
     The buckets must add up to the transactions. The last sample's balance and flows, followed by
     the transactions dated after its features, must lead to the closing balance. Eligibility is
-    judged from the raw rows too, so an account that the buckets lost shows up as not reconciled.
+    taken from the raw rows too, so an account that the buckets lost shows up as not reconciled.
     """
     bucket_totals = buckets.groupBy("account_id").agg(
         total(net_flow()).alias("bucket_total"),

@@ -24,7 +24,7 @@ def by_account_id(accounts: DataFrame) -> DataFrame:
 
 
 def history_days() -> Column:
-    """Days from ``first_date`` to ``update_date``. Quiet days before the snapshot are history too."""
+    """Days from ``first_date`` to ``update_date``. Quiet days at the end are history too."""
     return F.datediff("update_date", "first_date")
 
 
@@ -34,7 +34,7 @@ def has_history(min_days: int = TRAINING_HISTORY_DAYS) -> Column:
 
 
 def activity_span(transactions: DataFrame) -> DataFrame:
-    """Per account, known or not: first and last date, the days between, row count and net amount."""
+    """Per account, known or not: first and last date, their span, row count and net amount."""
     return (
         dated(transactions)
         .groupBy("account_id")
@@ -55,7 +55,7 @@ def account_activity(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
 
 
 def account_history(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Each account's dates, and whether it has "six months" by each of the three meanings in use."""
+    """Each account's dates, and whether it has "six months" in each of the three senses used."""
     return account_activity(accounts, transactions).select(
         "account_id",
         "first_date",

@@ -47,7 +47,7 @@ def sample_accounts(
     n_accounts: int = SPOT_CHECK_ACCOUNTS,
     seed: int = SEED,
 ) -> DataFrame:
-    """Draw eligible accounts by a seeded hash of their id, so the layout of the data plays no part."""
+    """Draw eligible accounts by a seeded hash of their id, so row order plays no part."""
     eligible = account_activity(accounts, transactions).where(has_history())
     lot = F.md5(F.concat(F.lit(str(seed)), F.col("account_id").cast("string")))
     order = [F.col("lot"), F.col("account_id")]

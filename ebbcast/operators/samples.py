@@ -2,7 +2,7 @@
 
 A window of seven buckets slides over each account. Its first six buckets and the balance at its
 start are the features, and the seventh outflow is the label. Samples are split by the time of
-their label, never at random, so that a model is always judged on a later period than it saw.
+their label, never at random, so that a model is always scored on a later period than it saw.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def _buckets_after_window() -> Column:
 
 
 def split_by_time(test_size: int = TEST_SIZE) -> Column:
-    """A window's split: the last ``test_size`` are test, as many before them val, the rest train."""
+    """The last ``test_size`` windows are test, as many before them val, and the rest train."""
     if test_size < 0:
         raise ValueError(f"test_size must not be negative, got {test_size}.")
     remaining = _buckets_after_window()

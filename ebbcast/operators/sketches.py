@@ -74,7 +74,7 @@ def _movements(transactions: DataFrame, anchor: Column) -> DataFrame:
 
 
 def amount_quantiles(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Median, 90th and 99th percentile of the size of non-zero amounts, per bucket and direction."""
+    """Median, 90th and 99th percentile of the non-zero amounts' size, per bucket and direction."""
     anchor = shared_anchor(accounts)
     direction = F.when(F.col("amount") > 0, "inflow").otherwise("outflow")
     return _summarise(
@@ -106,7 +106,7 @@ def feature_quantiles(samples: DataFrame) -> DataFrame:
 
 
 def active_accounts(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Accounts that moved money in each bucket, and in the seven-bucket window that ends with it."""
+    """Accounts that moved money in each bucket, and in the seven buckets that end with it."""
     anchor = shared_anchor(accounts)
     period, window_last = F.col("period"), F.col("window_last")
     buckets = _summarise(

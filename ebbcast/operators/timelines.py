@@ -33,7 +33,7 @@ def to_timelines(accounts: DataFrame, buckets: DataFrame) -> DataFrame:
     )
     entry = F.when(F.isnotnull("period"), F.struct("period", F.struct(*DIRECTIONS)))
     periods = F.map_keys("flows")
-    # An account's buckets lie in different tasks, so gathering before the shuffle would save nothing.
+    # An account's buckets lie in different tasks, so gathering before the shuffle saves nothing.
     gathered = (
         buckets.unionByName(snapshots, allowMissingColumns=True)
         .repartition("account_id")

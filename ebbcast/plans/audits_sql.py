@@ -13,7 +13,7 @@ from ebbcast.plans.samples_sql import TRAINING_DATA
 
 LEDGER_EXCEPTIONS = f"""
 WITH {LEDGER},
-judged AS (
+classified AS (
     SELECT account_id, amount, CASE
         WHEN account_id IS NULL THEN 'no_account_id'
         WHEN txn_date IS NULL THEN 'no_date'
@@ -27,7 +27,7 @@ judged AS (
 SELECT reason, reason IN ('after_update_date', 'no_amount', 'ok') AS kept,
        count(*) AS n_transactions, count(DISTINCT account_id) AS n_accounts,
        {INFLOW} AS inflow, {OUTFLOW} AS outflow
-FROM judged GROUP BY reason"""
+FROM classified GROUP BY reason"""
 
 # A sound ledger: buckets add up to the transactions, and samples lead back to the balance.
 RECONCILED_LEDGER = f"""

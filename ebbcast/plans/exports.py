@@ -13,12 +13,13 @@ from ebbcast.rules import TEST_SIZE
 from ebbcast.sources.csv_exports import (
     ACCOUNT_EXPORT,
     TRANSACTION_EXPORT,
+    ExportSchema,
     load_export,
     read_lines,
     rejected_lines,
 )
 from ebbcast.sources.stored import publish
-from ebbcast.sources.tables import Ledger, read_table
+from ebbcast.sources.tables import read_table
 from ebbcast.sources.workspace import output_folder
 from ebbcast.streaming.exports import load_transactions
 from ebbcast.streaming.inputs import stream_lines
@@ -50,16 +51,6 @@ def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _load_ledger(
-    spark: SparkSession, accounts_dir: str, transactions_dir: str, output_dir: str
-) -> Ledger:
-    accounts, transactions = (
-        load_export(read_lines(spark, folder), schema, f"{output_dir}/{schema.kind}").table()
-        for folder, schema in ((accounts_dir, ACCOUNT_EXPORT), (transactions_dir, TRANSACTION_EXPORT))
-    )
-    return Ledger(one_row_per_account(accounts), transactions)
-
-
 def training_data_from_csv(
     spark: SparkSession,
     accounts_dir: str,
@@ -73,8 +64,13 @@ def training_data_from_csv(
     ``output_dir`` gets ``accounts`` and ``transactions``, each with its quarantine, and ``samples``
     by split. A rerun replaces all three.
     """
-    ledger = _load_ledger(spark, accounts_dir, transactions_dir, output_dir)
-    return publish(training_data(*ledger, test_size), f"{output_dir}/samples", "split")
+
+    def load(folder: str, schema: ExportSchema) -> DataFrame:
+        return load_export(read_lines(spark, folder), schema, f"{output_dir}/{schema.kind}").table()
+
+    accounts = one_row_per_account(load(accounts_dir, ACCOUNT_EXPORT))
+    samples = training_data(accounts, load(transactions_dir, TRANSACTION_EXPORT), test_size)
+    return publish(samples, f"{output_dir}/samples", "split")
 
 
 def load_transactions_stream(

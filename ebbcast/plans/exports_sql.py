@@ -1,7 +1,7 @@
 """What the CSV jobs return from the tables of lines, in DuckDB SQL."""
 
 
-def _judged_lines(table: str, header: str, day_place: int, money_place: int) -> str:
+def _parsed_lines(table: str, header: str, day_place: int, money_place: int) -> str:
     """Each data line with its ``id``, ``day`` and ``money``, and the ``reason`` to reject it."""
     return f"""
     WITH cut AS (
@@ -22,8 +22,8 @@ def _judged_lines(table: str, header: str, day_place: int, money_place: int) ->
     FROM cut"""
 
 
-ACCOUNT_LINES = _judged_lines("account_csv_lines", "id,balance,update_date", 3, 2)
-TRANSACTION_LINES = _judged_lines("transaction_csv_lines", "account_id,date,amount", 2, 3)
+ACCOUNT_LINES = _parsed_lines("account_csv_lines", "id,balance,update_date", 3, 2)
+TRANSACTION_LINES = _parsed_lines("transaction_csv_lines", "account_id,date,amount", 2, 3)
 
 LOADED_ACCOUNTS = f"""
 SELECT id, money AS balance, day AS update_date FROM ({ACCOUNT_LINES}) WHERE reason IS NULL"""

@@ -12,7 +12,8 @@ from ebbcast.sources.workspace import materialise, output_folder
 
 def split_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each transaction as on a bank statement, with money in and money out side by side."""
-    return flows.split_flows(read_table(spark, data_dir, "bank_transactions")).drop("n_transactions")
+    transactions = read_table(spark, data_dir, "bank_transactions")
+    return flows.split_flows(transactions).drop("n_transactions")
 
 
 def daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ def _gapless_buckets(rows: str) -> str:
 
 SPLIT_FLOWS = f"""
 WITH {LEDGER}
-SELECT account_id, txn_date, if(amount > 0, amount, 0) AS inflow, if(amount < 0, amount, 0) AS outflow
+SELECT account_id, txn_date,
+       if(amount > 0, amount, 0) AS inflow, if(amount < 0, amount, 0) AS outflow
 FROM placed"""
 
 DAILY_FLOWS = f"""

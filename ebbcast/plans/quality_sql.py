@@ -20,7 +20,8 @@ SELECT (SELECT count(*) FROM bank_accounts) AS n_accounts,
        (SELECT count(*) FROM bank_transactions) AS n_transactions,
        EXISTS (FROM bank_accounts WHERE balance IS NULL OR update_date IS NULL)
            AS accounts_have_nulls,
-       EXISTS (FROM bank_transactions WHERE account_id IS NULL OR txn_date IS NULL OR amount IS NULL)
+       EXISTS (FROM bank_transactions
+               WHERE account_id IS NULL OR txn_date IS NULL OR amount IS NULL)
            AS transactions_have_nulls,
        (SELECT count(*) FROM numbered WHERE copy_no > 1) AS n_duplicates,
        (SELECT floor(count_if(copy_no > 1) / count(*) * 100)::INT FROM numbered)
@@ -79,7 +80,8 @@ SELECT * FROM bank_transactions SEMI JOIN (
 
 PREVIEW_TRANSACTIONS = """
 SELECT (row_number() OVER (
-           ORDER BY account_id NULLS LAST, txn_date NULLS LAST, amount NULLS LAST))::INT AS row_no, *
+           ORDER BY account_id NULLS LAST, txn_date NULLS LAST, amount NULLS LAST))::INT AS row_no,
+       *
 FROM bank_transactions QUALIFY row_no <= 5"""
 
 SAMPLE_ACCOUNTS = f"""

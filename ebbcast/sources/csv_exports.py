@@ -153,7 +153,7 @@ class LoadedExport:
 
 
 def load_export(lines: DataFrame, schema: ExportSchema, root: str) -> LoadedExport:
-    """Store the good lines as a typed table and quarantine the others, replacing an earlier load."""
+    """Store the good lines as a table and quarantine the others, replacing an earlier load."""
     return LoadedExport(publish(route_lines(lines, schema), root, "status"), schema)
 
 

@@ -17,7 +17,7 @@ _ELIGIBLE = f"{_DATES}, history_days int, newly_eligible boolean"
 
 
 def _widest_dates(snapshots: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Each account's oldest transaction and latest snapshot, which no repeat or reordering alters."""
+    """Each account's oldest transaction and latest snapshot, whatever their order or repeats."""
     days = dated(transactions).select("account_id", "txn_date")
     return (
         days.unionByName(snapshots.select("account_id", "update_date"), allowMissingColumns=True)

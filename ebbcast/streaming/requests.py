@@ -48,7 +48,7 @@ class RequestOutcomes:
         self._table = KeyedTable(spark, f"{root}/counts", schema, ["received_day", "outcome"])
 
     def start(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Count the stream. The state is five numbers per day, and each batch stores full counts."""
+        """Count the stream. The state is five numbers per day; a batch stores those it changed."""
         counts = (
             validate_requests(requests)
             .groupBy(

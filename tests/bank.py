@@ -1,4 +1,4 @@
-"""A small bank that is made up for the tests, with every kind of odd row that the jobs must survive.
+"""A small bank, made up for the tests, with every kind of odd row that the jobs must survive.
 
 Each account keeps to its own level of spending, so its past flows predict its next outflow.
 """
@@ -11,7 +11,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from ebbcast.sources.tables import SCHEMAS
-from tests.support import arrow_table, day, payload
+from tests.support import arrow_table, payload
 
 N_REGULAR = 80
 BUSY_ACCOUNT = 9_000_000_001

@@ -83,7 +83,8 @@ def payload(balance: float | str, transactions: list[tuple], update: int | str =
 
 def requests_table(spark: SparkSession, payloads: list[str | None]) -> DataFrame:
     """Raw requests, numbered from 0."""
-    return table(spark, tables.REQUESTS, [(number, 0, text) for number, text in enumerate(payloads)])
+    rows = [(number, 0, text) for number, text in enumerate(payloads)]
+    return table(spark, tables.REQUESTS, rows)
 
 
 def _sorted_rows(result: pa.Table) -> list[tuple]:

@@ -81,7 +81,8 @@ def test_from_csv_folders_to_samples_and_again(spark, tmp_path):
         exports.training_data_from_csv(spark, accounts, transactions, output, test_size=test_size)
 
     expected = training_data(*ledger(spark, [(1, 7, 0)], rows), test_size=1)
-    assert rows_of(read_published(spark, f"{output}/samples"), *expected.columns) == rows_of(expected)
+    samples = read_published(spark, f"{output}/samples")
+    assert rows_of(samples, *expected.columns) == rows_of(expected)
     stored = LoadedExport(read_published(spark, f"{output}/transactions"), TRANSACTION_EXPORT)
     assert rows_of(stored.quarantine(), "raw_line") == [("junk",)]
 

@@ -71,7 +71,7 @@ def test_requests_need_no_shuffle_and_are_parsed_once(spark, bank_dir):
 
 def test_a_lookup_is_pushed_into_the_scan(spark, bank_dir, configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
-    found = quality.find_transactions(spark, bank_dir, account_id=1, txn_date="2021-01-01", amount=5)
+    found = quality.find_transactions(spark, bank_dir, account_id=1, txn_date=UPDATE_DATE, amount=5)
     (scan,) = ledger_scans(executed_steps(found))
     assert all(f"EqualTo({name}," in scan for name in found.columns)
 

@@ -111,7 +111,8 @@ def test_twelve_buckets_are_split_by_the_time_of_the_label(spark, test_size, spl
 
 
 def test_a_grid_shorter_than_a_window_gives_no_samples(spark):
-    assert samples.training_data(*ledger(spark, [(1, 0, 0)], [(1, -400, 1), (1, -250, 1)])).isEmpty()
+    books = ledger(spark, [(1, 0, 0)], [(1, -400, 1), (1, -250, 1)])
+    assert samples.training_data(*books).isEmpty()
 
 
 def test_a_stray_old_date_does_not_lengthen_other_accounts(spark):
