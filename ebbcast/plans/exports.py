@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbcast.operators.profile import profile_ledger
 from ebbcast.operators.samples import training_data
 from ebbcast.operators.snapshots import one_row_per_account
 from ebbcast.rules import TEST_SIZE
@@ -18,8 +19,8 @@ from ebbcast.sources.csv_exports import (
     read_lines,
     rejected_lines,
 )
-from ebbcast.sources.stored import publish
-from ebbcast.sources.tables import read_table
+from ebbcast.sources.stored import publish, publish_ledger
+from ebbcast.sources.tables import Ledger, read_table
 from ebbcast.sources.workspace import output_folder
 from ebbcast.streaming.exports import load_transactions
 from ebbcast.streaming.inputs import stream_lines
@@ -51,6 +52,28 @@ def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _load_ledger(
+    spark: SparkSession, accounts_dir: str, transactions_dir: str, output_dir: str
+) -> Ledger:
+    def load(folder: str, schema: ExportSchema) -> DataFrame:
+        return load_export(read_lines(spark, folder), schema, f"{output_dir}/{schema.kind}").table()
+
+    accounts = one_row_per_account(load(accounts_dir, ACCOUNT_EXPORT))
+    return Ledger(accounts, load(transactions_dir, TRANSACTION_EXPORT))
+
+
+def import_ledger(
+    spark: SparkSession, accounts_csv: str, transactions_csv: str, output_dir: str
+) -> DataFrame:
+    """Turn two CSV files, or folders of them, into a data folder, and profile the ledger.
+
+    ``output_dir`` can then be given to any ledger job. It also keeps both loads with their
+    quarantines, under ``accounts`` and ``transactions``.
+    """
+    ledger = _load_ledger(spark, accounts_csv, transactions_csv, output_dir)
+    return profile_ledger(*publish_ledger(ledger, output_dir))
+
+
 def training_data_from_csv(
     spark: SparkSession,
     accounts_dir: str,
@@ -64,12 +87,8 @@ def training_data_from_csv(
     ``output_dir`` gets ``accounts`` and ``transactions``, each with its quarantine, and ``samples``
     by split. A rerun replaces all three.
     """
-
-    def load(folder: str, schema: ExportSchema) -> DataFrame:
-        return load_export(read_lines(spark, folder), schema, f"{output_dir}/{schema.kind}").table()
-
-    accounts = one_row_per_account(load(accounts_dir, ACCOUNT_EXPORT))
-    samples = training_data(accounts, load(transactions_dir, TRANSACTION_EXPORT), test_size)
+    ledger = _load_ledger(spark, accounts_dir, transactions_dir, output_dir)
+    samples = training_data(*ledger, test_size)
     return publish(samples, f"{output_dir}/samples", "split")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbcast.operators import history
 from ebbcast.rules import TRAINING_HISTORY_DAYS
-from ebbcast.sources.stored import publish
+from ebbcast.sources.stored import publish, publish_ledger
 from ebbcast.sources.tables import read_ledger, read_table
 from ebbcast.sources.workspace import output_folder
 
@@ -48,7 +48,13 @@ def restrict_to_history(
     min_history_days: int = TRAINING_HISTORY_DAYS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Return the eligible accounts' transactions, and store those accounts under ``output_dir``."""
+    """Cut the ledger down to the eligible accounts, and return their transactions.
+
+    The restricted accounts table is always stored. The transactions, which are nearly the whole
+    ledger, are copied only if an ``output_dir`` is given, which then becomes a data folder.
+    """
     kept = history.restrict_to_history(*read_ledger(spark, data_dir), min_history_days)
-    publish(kept.accounts, output_folder(spark, output_dir, "eligible-accounts"))
+    if output_dir:
+        return publish_ledger(kept, output_dir).transactions
+    publish(kept.accounts, output_folder(spark, None, "eligible-accounts"))
     return kept.transactions

@@ -8,7 +8,7 @@ from ebbcast.models.diagnostics import feature_drift
 from ebbcast.operators import requests
 from ebbcast.operators.samples import split_samples, training_data, with_known_balance
 from ebbcast.sources import messages
-from ebbcast.sources.stored import publish
+from ebbcast.sources.stored import publish_ledger
 from ebbcast.sources.tables import read_ledger, read_table
 from ebbcast.sources.workspace import materialise, output_folder
 
@@ -33,13 +33,11 @@ def flatten_requests(
 ) -> DataFrame:
     """Unnest the valid requests into one row per transaction.
 
-    ``output_dir`` gets them as ``accounts`` and ``transactions``, with one account per request, so
-    that everything written for a ledger can be run on the service's traffic.
+    ``output_dir`` becomes a data folder with one account per request, so that every ledger job can
+    be run on the service's traffic.
     """
     valid = materialise(requests.valid_requests(_raw_requests(spark, data_dir)))
-    root = output_folder(spark, output_dir, "request-ledger")
-    for name, table in requests.as_ledger(valid)._asdict().items():
-        publish(table, f"{root}/{name}")
+    publish_ledger(requests.as_ledger(valid), output_folder(spark, output_dir, "request-ledger"))
     return requests.flatten(valid)
 
 

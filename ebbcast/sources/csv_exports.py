@@ -76,9 +76,9 @@ def name_lines(text: DataFrame) -> DataFrame:
     return text.select("_metadata.file_name", F.col("value").alias("raw_line"))
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every line of the CSV files in a folder and its subfolders."""
-    return name_lines(spark.read.text(folder, recursiveFileLookup=True))
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read every line of a CSV file, or of all files in a folder and its subfolders."""
+    return name_lines(spark.read.text(path, recursiveFileLookup=True))
 
 
 def _raw_fields(line: Column) -> Column:

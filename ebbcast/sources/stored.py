@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbcast.sources.commits import DELTA, FULL, Commit, CommitLog
-from ebbcast.sources.tables import small_table
+from ebbcast.sources.tables import Ledger, small_table
 
 # Upserts that a keyed table accumulates before it is rewritten in one piece.
 COMPACT_AFTER = 16
@@ -23,6 +23,14 @@ def publish(frame: DataFrame, root: str, *partition_by: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
 
 
+def publish_ledger(ledger: Ledger, data_dir: str) -> Ledger:
+    """Store a ledger as a data folder that the jobs can be run on, and return it as read back."""
+    return Ledger(
+        publish(ledger.accounts, f"{data_dir}/bank_accounts.parquet"),
+        publish(ledger.transactions, f"{data_dir}/bank_transactions.parquet"),
+    )
+
+
 def read_published(spark: SparkSession, root: str) -> DataFrame:
     """Read the result last published at ``root``."""
     return spark.read.parquet(CommitLog(spark, root).latest_path())

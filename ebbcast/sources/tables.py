@@ -1,6 +1,7 @@
 """The input tables and their declared schemas.
 
-A data folder holds each table as ``<name>.parquet``, which may be one file or a folder of files.
+A data folder holds each table as ``<name>.parquet``. That may be one file, a folder of files, or a
+result that a job has published there.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ebbcast.sources.commits import CommitLog
+
 ACCOUNTS = "id bigint, balance decimal(18,2), update_date date"
 TRANSACTIONS = "account_id bigint, txn_date date, amount decimal(18,2)"
 FEED = f"entry_id bigint, received_at timestamp, {TRANSACTIONS}"
@@ -43,7 +46,9 @@ class Ledger(NamedTuple):
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    published = CommitLog(spark, path).history()
+    return spark.read.schema(SCHEMAS[name]).parquet(published[-1].path if published else path)
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> Ledger:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import logging
 import re
 import shutil
 import tempfile
@@ -10,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 _SETTING = "spark.checkpoint.dir"
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 
@@ -35,7 +38,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
     """Return the folder that the caller chose, or else a new one in the shared folder."""
-    return chosen or f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = chosen or f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    logger.info("Folder for %s: %s", purpose, folder)
+    return folder
 
 
 def materialise(frame: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import gzip
 import os
 
 from ebbcast.operators.samples import training_data
-from ebbcast.plans import exports
+from ebbcast.plans import exports, flows
 from ebbcast.sources.csv_exports import (
     ACCOUNT_EXPORT,
     TRANSACTION_EXPORT,
@@ -87,6 +87,16 @@ def test_from_csv_folders_to_samples_and_again(spark, tmp_path):
     assert rows_of(stored.quarantine(), "raw_line") == [("junk",)]
 
 
+def test_two_csv_files_become_a_data_folder(spark, tmp_path):
+    write_file(tmp_path, "accounts.csv", ACCOUNT_EXPORT.header, "0,13.5,2021-07-02")
+    write_file(tmp_path, "transactions.csv", HEADER, "0,2020-11-02,200.0", "0,2021-02-02,-100")
+    paths = [str(tmp_path / name) for name in ("accounts.csv", "transactions.csv", "data")]
+    for _ in range(2):
+        profile = exports.import_ledger(spark, *paths)
+    assert rows_of(profile, "n_transactions", "n_eligible") == [(2, 1)]
+    assert rows_of(flows.initial_balance(spark, paths[2])) == [(0, 200, -100, 13.5, -86.5)]
+
+
 def test_landing_files_are_loaded_once_across_restarts(spark, tmp_path):
     landing, output = tmp_path / "landing", f"{tmp_path}/out"
 

@@ -41,7 +41,7 @@ def test_restricting_keeps_the_same_accounts_in_both_tables(two_accounts):
 
 def test_restricted_accounts_are_stored(spark, bank_dir, tmp_path):
     kept = history_jobs.restrict_to_history(spark, bank_dir, output_dir=str(tmp_path))
-    stored = read_published(spark, str(tmp_path))
+    stored = read_ledger(spark, str(tmp_path)).accounts
     assert rows_of(stored, "id") == rows_of(kept.select("account_id").distinct())
 
 
