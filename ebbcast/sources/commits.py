@@ -7,6 +7,7 @@ place, and nothing is ever deleted or overwritten. One job at a time may write t
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,6 +19,8 @@ from pyspark.sql import SparkSession
 DELTA = "delta"
 FULL = "full"
 
+_MARKER = re.compile(rf"/_commits/(([0-9]+)-({DELTA}|{FULL})-[0-9a-f]+)")
+
 
 class Commit(NamedTuple):
     """One finished write."""
@@ -32,7 +35,8 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = root.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._apache = spark._jvm.org.apache
+        self._hadoop_path = self._apache.hadoop.fs.Path
         self._markers = self._hadoop_path(f"{self.root}/_commits")
         self._files = self._markers.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -40,12 +44,13 @@ class CommitLog:
         """All commits, oldest first."""
         if not self._files.exists(self._markers):
             return []
-        commits = []
-        for marker in self._files.listStatus(self._markers):
-            name = marker.getPath().getName()
-            version, kind, _ = name.split("-")
-            commits.append(Commit(int(version), kind, f"{self.root}/{name}"))
-        return sorted(commits)
+        # The listing crosses from the JVM as one string. A long-running stream has many markers.
+        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._markers))
+        listing = self._apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(
+            Commit(int(version), kind, f"{self.root}/{name}")
+            for name, version, kind in _MARKER.findall(listing)
+        )
 
     def current(self) -> list[Commit]:
         """The newest full commit and the deltas after it. Older folders are no longer read."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,10 @@ from pyspark.sql.types import StructType
 from ebbcast.sources.commits import DELTA, FULL, Commit, CommitLog
 from ebbcast.sources.tables import Ledger, small_table
 
-# Upserts that a keyed table accumulates before it is rewritten in one piece.
-COMPACT_AFTER = 16
+# Changes that a table gathers before it is rewritten in one piece. Upserts make every read do more
+# work, while appends only lengthen the list of folders.
+UPSERTS_PER_REWRITE = 16
+APPENDS_PER_REWRITE = 256
 
 
 def publish(frame: DataFrame, root: str, *partition_by: str) -> DataFrame:
@@ -36,11 +39,16 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(CommitLog(spark, root).latest_path())
 
 
-class _Table:
-    def __init__(self, spark: SparkSession, root: str, schema: str) -> None:
+class _Table(ABC):
+    def __init__(self, spark: SparkSession, root: str, schema: str, compact_after: int) -> None:
         self._spark = spark
         self._schema = schema
         self._log = CommitLog(spark, root)
+        self._compact_after = compact_after
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table's current rows."""
 
     def version(self) -> int:
         """How many changes the table has had; 0 if it has never been written."""
@@ -55,21 +63,32 @@ class _Table:
         with self._log.commit(kind, is_change=is_change) as path:
             rows.to(StructType.fromDDL(self._schema)).write.parquet(path)
 
+    def _write_delta(self, rows: DataFrame) -> None:
+        self._write(rows, DELTA)
+        if sum(commit.kind == DELTA for commit in self._log.current()) >= self._compact_after:
+            self._write(self.read(), FULL, is_change=False)
+
 
 class AppendTable(_Table):
     """A table that only grows, one numbered batch at a time."""
 
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, compact_after: int = APPENDS_PER_REWRITE
+    ) -> None:
+        super().__init__(spark, root, schema, compact_after)
+
     def append(self, rows: DataFrame) -> None:
         """Add the rows as the next batch."""
-        self._write(rows, DELTA)
+        self._write_delta(rows)
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._scan(self._log.history())
+        return self._scan(self._log.current())
 
     def batch(self, number: int) -> DataFrame:
         """The rows of one batch, counted from 1."""
-        return self._scan([commit for commit in self._log.history() if commit.version == number])
+        appended = [commit for commit in self._log.history() if commit.kind == DELTA]
+        return self._scan([commit for commit in appended if commit.version == number])
 
 
 class KeyedTable(_Table):
@@ -81,11 +100,10 @@ class KeyedTable(_Table):
         root: str,
         schema: str,
         keys: Sequence[str],
-        compact_after: int = COMPACT_AFTER,
+        compact_after: int = UPSERTS_PER_REWRITE,
     ) -> None:
-        super().__init__(spark, root, schema)
+        super().__init__(spark, root, schema, compact_after)
         self.keys = list(keys)
-        self._compact_after = compact_after
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
@@ -93,9 +111,7 @@ class KeyedTable(_Table):
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows, one per key, in place of any stored rows with the same keys."""
-        self._write(rows, DELTA)
-        if sum(commit.kind == DELTA for commit in self._log.current()) >= self._compact_after:
-            self._write(self.read(), FULL, is_change=False)
+        self._write_delta(rows)
 
     def read(self) -> DataFrame:
         """The newest row of every key."""

@@ -36,6 +36,9 @@ SCHEMAS = {
     "transaction_csv_lines": CSV_LINES,
 }
 
+# Parsing these tables costs far more than their size on disk suggests, by which Spark plans tasks.
+_ROWS_WORTH_A_TASK = {"forecast_requests": 400, "transaction_csv_lines": 30_000}
+
 
 class Ledger(NamedTuple):
     """One snapshot per account, and the transactions that led up to those snapshots."""
@@ -44,11 +47,22 @@ class Ledger(NamedTuple):
     transactions: DataFrame
 
 
+def _use_idle_cores(table: DataFrame, rows_per_task: int) -> DataFrame:
+    """Deal out a table whose splits would leave half the cores idle. A large one stays as it is."""
+    n_splits = table.rdd.getNumPartitions()
+    n_cores = table.sparkSession.sparkContext.defaultParallelism
+    if 2 * n_splits > n_cores:
+        return table
+    n_tasks = min(table.count() // rows_per_task, n_cores)
+    return table.repartition(n_tasks) if n_tasks > n_splits else table
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     path = f"{data_dir}/{name}.parquet"
     published = CommitLog(spark, path).history()
-    return spark.read.schema(SCHEMAS[name]).parquet(published[-1].path if published else path)
+    table = spark.read.schema(SCHEMAS[name]).parquet(published[-1].path if published else path)
+    return _use_idle_cores(table, _ROWS_WORTH_A_TASK[name]) if name in _ROWS_WORTH_A_TASK else table
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> Ledger:

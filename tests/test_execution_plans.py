@@ -7,6 +7,7 @@ from ebbcast.operators import flows as flow_operators
 from ebbcast.operators import history as history_operators
 from ebbcast.operators.joins import BROADCAST_ROWS_SETTING
 from ebbcast.plans import audits, features, flows, history, quality, requests, samples
+from tests import bank
 from tests.support import UPDATE_DATE
 
 
@@ -69,6 +70,11 @@ def test_requests_need_no_shuffle_and_are_parsed_once(spark, bank_dir):
     assert steps.count("from_json(") == 1
 
 
+def test_one_small_file_of_many_requests_is_parsed_on_all_cores(spark, tmp_path):
+    bank.deliver(tmp_path, "forecast_requests", [(number, 0, "{}") for number in range(2000)])
+    assert largest_task_share(requests.validate_requests(spark, str(tmp_path))) < 0.3
+
+
 def test_a_lookup_is_pushed_into_the_scan(spark, bank_dir, configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
     found = quality.find_transactions(spark, bank_dir, account_id=1, txn_date=UPDATE_DATE, amount=5)

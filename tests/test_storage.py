@@ -36,8 +36,9 @@ def test_reading_what_was_never_published_fails_clearly(spark, tmp_path):
         read_published(spark, str(tmp_path))
 
 
-def test_appended_batches_can_be_read_together_or_alone(spark, tmp_path):
-    stored = AppendTable(spark, str(tmp_path), PAIRS)
+@pytest.mark.parametrize("compact_after", [2, 3])
+def test_appended_batches_can_be_read_together_or_alone(spark, tmp_path, compact_after):
+    stored = AppendTable(spark, str(tmp_path), PAIRS, compact_after)
     assert stored.read().isEmpty()
     for value in "ab":
         stored.append(table(spark, PAIRS, [(1, value)]))
