@@ -75,41 +75,23 @@ def shared_anchor(accounts: DataFrame, as_of: date | None = None) -> Column:
 
 
 def sum_by_period(flows: DataFrame, anchor: Column) -> DataFrame:
-    """Sum dated flow rows per account and ``period``, keeping the ``anchor`` and ``first_date``."""
+    """Sum dated flow rows per account and ``period``, noting the ``first_date`` of each."""
     return (
         flows.where(anchor.isNotNull())
-        .withColumns({"anchor": anchor, "period": period_of("txn_date", anchor)})
-        .groupBy("account_id", "anchor", "period")
+        .groupBy("account_id", period_of("txn_date", anchor).alias("period"))
         .agg(*flow_sums(), F.min("txn_date").alias("first_date"))
     )
 
 
-def shared_buckets(transactions: DataFrame, anchor: Column) -> DataFrame:
-    """One flow row per account and non-empty ``period``, all counted from the same ``anchor``."""
-    return sum_by_period(split_flows(transactions), anchor)
-
-
-def own_buckets(
-    accounts: DataFrame, transactions: DataFrame, *, until_snapshot: bool = False
-) -> DataFrame:
-    """One flow row per account and non-empty ``period``, anchored on its own update date.
-
-    ``until_snapshot`` leaves out the transactions dated after that day.
-    """
-    flows = flows_with_update_date(accounts, transactions)
-    if until_snapshot:
-        flows = flows.where(F.col("txn_date") <= F.col("update_date"))
-    return sum_by_period(flows, F.col("update_date"))
-
-
 def bucket_grid(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     """The extent of each account's own grid, and the days by which it misses the update date."""
     first, last = F.min("period"), F.max("period")
     grid_end = period_end(last, "update_date")
     n_buckets = last - first + 1
     return (
-        own_buckets(accounts, transactions)
-        .withColumnRenamed("anchor", "update_date")
+        flows_with_update_date(accounts, transactions)
+        .select("account_id", "update_date", period_of("txn_date", "update_date").alias("period"))
+        .distinct()
         .groupBy("account_id", "update_date")
         .agg(
             period_start(first, "update_date").alias("grid_start"),

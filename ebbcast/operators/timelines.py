@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ebbcast.functions.money import or_zero
 from ebbcast.functions.periods import period_end
-from ebbcast.operators.flows import shared_anchor, shared_buckets
+from ebbcast.operators.flows import shared_anchor, split_flows, sum_by_period
 from ebbcast.operators.history import has_history
 from ebbcast.rules import BUCKET_DAYS, LOOKBACK, TRAINING_HISTORY_DAYS
 
@@ -22,11 +22,11 @@ DIRECTIONS = ("inflow", "outflow")
 BUCKET_COLUMNS = ("account_id", "bucket_no", "bucket_end", *DIRECTIONS)
 
 
-def to_timelines(accounts: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Gather bucket sums into timelines, with ``first_date`` and the first and last period.
+def to_timelines(accounts: DataFrame, flows: DataFrame, anchor: Column) -> DataFrame:
+    """Sum dated flow rows into timelines, with ``first_date`` and the first and last period.
 
     A ``known`` account also gets its ``balance`` and ``update_date``. The snapshots travel in the
-    same shuffle as the buckets, which spares a join.
+    same shuffle as the buckets, which spares a join. ``anchor`` is the day the periods count from.
     """
     snapshots = accounts.select(
         F.col("id").alias("account_id"), F.struct("balance", "update_date").alias("snapshot")
@@ -35,19 +35,18 @@ def to_timelines(accounts: DataFrame, buckets: DataFrame) -> DataFrame:
     periods = F.map_keys("flows")
     # An account's buckets lie in different tasks, so gathering before the shuffle saves nothing.
     gathered = (
-        buckets.unionByName(snapshots, allowMissingColumns=True)
+        sum_by_period(flows, anchor)
+        .unionByName(snapshots, allowMissingColumns=True)
         .repartition("account_id")
         .groupBy("account_id")
         .agg(
             F.map_from_entries(F.collect_list(entry)).alias("flows"),
             F.min("first_date").alias("first_date"),
-            F.max("anchor").alias("anchor"),
             F.max("snapshot").alias("snapshot"),
         )
     )
-    return gathered.where(F.size("flows") > 0).select(
+    timelines = gathered.where(F.size("flows") > 0).select(
         "account_id",
-        "anchor",
         "flows",
         "first_date",
         F.array_min(periods).alias("first_period"),
@@ -55,6 +54,7 @@ def to_timelines(accounts: DataFrame, buckets: DataFrame) -> DataFrame:
         F.isnotnull("snapshot").alias("known"),
         "snapshot.*",
     )
+    return timelines.withColumn("anchor", anchor)
 
 
 def flow_in(period: Column, direction: str) -> Column:
@@ -62,6 +62,13 @@ def flow_in(period: Column, direction: str) -> Column:
     return or_zero(F.try_element_at("flows", period)[direction])
 
 
+def _shared_timelines(
+    accounts: DataFrame, transactions: DataFrame, as_of: date | None
+) -> DataFrame:
+    anchor = shared_anchor(accounts, as_of)
+    return to_timelines(accounts, split_flows(transactions), anchor)
+
+
 def _with_grid(timelines: DataFrame) -> DataFrame:
     """Add ``grid``, the first and last period over all the timelines.
 
@@ -79,8 +86,8 @@ def eligible_timelines(
     as_of: date | None = None,
 ) -> DataFrame:
     """The timelines and balances of the accounts with enough history, on the grid they span."""
-    buckets = shared_buckets(transactions, shared_anchor(accounts, as_of))
-    return _with_grid(to_timelines(accounts, buckets).where(has_history(min_history_days)))
+    timelines = _shared_timelines(accounts, transactions, as_of)
+    return _with_grid(timelines.where(has_history(min_history_days)))
 
 
 def fill_buckets(timelines: DataFrame, *, near_activity: bool = False) -> DataFrame:
@@ -111,8 +118,8 @@ def monthly_flows(
     accounts: DataFrame, transactions: DataFrame, as_of: date | None = None
 ) -> DataFrame:
     """Inflow and outflow of every transacting account, known or not, in every bucket."""
-    buckets = shared_buckets(transactions, shared_anchor(accounts, as_of))
-    return fill_buckets(_with_grid(to_timelines(accounts, buckets))).select(*BUCKET_COLUMNS)
+    timelines = _shared_timelines(accounts, transactions, as_of)
+    return fill_buckets(_with_grid(timelines)).select(*BUCKET_COLUMNS)
 
 
 def flow_matrix(timelines: DataFrame) -> DataFrame:

@@ -47,20 +47,20 @@ def largest_task_share(frame):
 
 
 @pytest.mark.parametrize(
-    "job",
+    ("job", "n_shuffles"),
     [
-        quality.profile_ledger,
-        flows.monthly_flows,
-        flows.running_balance,
-        samples.features_and_label,
-        features.inference_features,
+        (quality.profile_ledger, 3),
+        (flows.monthly_flows, 2),
+        (flows.running_balance, 2),
+        (samples.features_and_label, 2),
+        (features.inference_features, 2),
+        (features.feature_scope_skew, 5),
     ],
-    ids=lambda job: job.__name__,
 )
-def test_the_ledger_is_scanned_once_and_only_in_the_jvm(spark, bank_dir, job):
+def test_the_ledger_is_scanned_once_and_only_in_the_jvm(spark, bank_dir, job, n_shuffles):
     steps = executed_steps(job(spark, bank_dir))
     assert len(ledger_scans(steps)) == 1
-    assert sum(step.startswith("Exchange hashpartitioning") for step in steps) <= 3
+    assert sum(step.startswith("Exchange hashpartitioning") for step in steps) == n_shuffles
     assert not any(word in " ".join(steps) for word in ("Python", "Cartesian", "NestedLoop"))
 
 
