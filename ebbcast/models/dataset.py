@@ -10,6 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbcast.models.moments import Moments, moments_by
 from ebbcast.models.scaling import Scaler
 from ebbcast.operators.samples import SAMPLE_KEYS, training_data, with_known_balance
 from ebbcast.rules import FEATURES, LABEL, TEST_SIZE, WINDOW_BUCKETS
@@ -36,6 +37,14 @@ def require_splits(present: Container[str], *needed: str) -> None:
         )
 
 
+def train_and_val_moments(ledger: Ledger) -> tuple[Moments, Moments | None]:
+    """All that a linear model needs of a ledger, in one pass that stores no samples."""
+    samples = with_known_balance(training_data(*ledger))
+    moments = moments_by(samples.where(F.col("split") != "test"), "split")
+    require_splits(moments, "train")
+    return moments["train"], moments.get("val")
+
+
 def with_feature_vector(rows: DataFrame) -> DataFrame:
     """Add the 13 features as the vector column ``features``."""
     assembler = VectorAssembler(

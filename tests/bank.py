@@ -142,7 +142,9 @@ def deliver(folder: Path, name: str, rows: list[tuple]) -> None:
     table_folder = folder / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
     number = len(list(table_folder.iterdir()))
-    pq.write_table(arrow_table(SCHEMAS[name], rows), table_folder / f"part-{number}.parquet")
+    # The file stays hidden until it is whole, in case a stream is watching the folder.
+    pq.write_table(arrow_table(SCHEMAS[name], rows), table_folder / "_arriving")
+    (table_folder / "_arriving").rename(table_folder / f"part-{number}.parquet")
 
 
 def write_folder(folder: Path, content: dict[str, list[tuple]]) -> str:

@@ -7,11 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ebbcast.incremental.accounts import AccountStore
-from ebbcast.incremental.totals import BucketFlows
+from ebbcast.incremental.totals import BucketFlows, DailyFlows
 from ebbcast.operators.feed import delivery_batches
 from ebbcast.plans import streams, streams_sql, updates, updates_sql
 from ebbcast.sources.stored import KeyedTable
 from ebbcast.sources.tables import FEED, read_table
+from ebbcast.streaming.inputs import stream_table
+from ebbcast.streaming.runner import follow
 from tests import bank
 from tests.support import assert_matches_sql, day, ledger, rows_of, table
 
@@ -65,6 +67,25 @@ def test_shuffled_deliveries_with_a_failure_in_between(spark, tmp_path, job, aft
     assert_matches_sql(job(spark, data_dir, output_dir=output), REBUILDS[job], data_dir)
 
 
+def test_a_running_stream_takes_in_files_as_they_arrive(spark, tmp_path):
+    first, late = (1, 0, 7, 3, -5), (2, 1, 7, 3, -5)
+    bank.deliver(tmp_path, "transaction_feed", [first])
+    root = f"{tmp_path}/out"
+    flows = DailyFlows(spark, root)
+    feed = stream_table(spark, str(tmp_path), "transaction_feed")
+    query = follow(feed, flows.merge, root, interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert rows_of(flows.read()) == [(7, day(3), 0, -5, 1)]
+        bank.deliver(tmp_path, "transaction_feed", [late, first])
+        # The first wait may be ended by a poll that began just before the delivery.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert rows_of(flows.read()) == [(7, day(3), 0, -10, 2)]
+    finally:
+        query.stop()
+
+
 def test_an_entry_waits_for_the_snapshot_that_covers_it(spark, tmp_path):
     content = {
         "bank_accounts": [(1, 100, 0), (2, 100, 0)],
