@@ -88,14 +88,22 @@ class SampleSet:
         """The samples of one split."""
         return self.rows.where(F.col("split") == name)
 
-    def training_points(self, scaler: Scaler | None = None) -> DataFrame:
-        """The train split, laid out for the tree learners.
+    @cached_property
+    def training_points(self) -> DataFrame:
+        """The train split, laid out for the tree learners."""
+        return self._laid_out(self.split("train"))
+
+    def scaled_training_points(self, scaler: Scaler) -> DataFrame:
+        """The same with standardised features."""
+        return self._laid_out(scaler.transform(self.split("train")))
+
+    def _laid_out(self, train: DataFrame) -> DataFrame:
+        """Fix each row's partition and place by its key.
 
-        Their random draws depend on a row's partition and place. Both are fixed here by the
-        sample's key, so a seed gives the same model however the ledger's files are arranged.
+        The learners' random draws depend on both, so a seed now gives the same model however the
+        ledger's files are arranged.
         """
         self.require("train")
-        train = scaler.transform(self.split("train")) if scaler else self.split("train")
         n_rows = self.sizes["train"]
         n_cores = train.sparkSession.sparkContext.defaultParallelism
         n_tasks = max(

@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    # Output has at most three partitions, so a task can write them all without sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording a Python call site for every column slows the planning of wide feature rows.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

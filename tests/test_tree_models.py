@@ -33,7 +33,7 @@ def test_a_boosting_step_corrects_the_learning_rates_share_of_the_error(spark):
     keys = {"account_id": F.col("id"), "window_start": F.lit(0), "split": F.lit("train")}
     data = SampleSet(spark.range(4).withColumns({**keys, **columns, LABEL: 100 * big + 20 * small}))
     stumps = BoostSettings(n_rounds=2, learning_rate=0.1, max_depth=1, min_leaf_samples=1)
-    scored = trees.predict(trees.fit_boosted_trees(data.training_points(), stumps), data.rows)
+    scored = trees.predict(trees.fit_boosted_trees(data.training_points, stumps), data.rows)
     # The first stump leaves an error of 10 either way, and the second removes a tenth of it.
     assert [value for (value,) in rows_of(scored, "prediction")] == pytest.approx([9, 11, 109, 111])
 
@@ -42,7 +42,7 @@ def test_a_fit_depends_neither_on_row_layout_nor_on_held_out_labels(bank_samples
     blanked = F.when(F.col("split") == "train", F.col(LABEL)).otherwise(0)
     other = SampleSet(bank_samples.rows.repartition(5).withColumn(LABEL, blanked))
     first, second = (
-        trees.fit_boosted_trees(data.training_points(), SHORT).toDebugString.splitlines()[1:]
+        trees.fit_boosted_trees(data.training_points, SHORT).toDebugString.splitlines()[1:]
         for data in (bank_samples, other)
     )
     assert first == second
