@@ -14,7 +14,7 @@ from ebbcast.incremental.entries import EntryLog
 from ebbcast.operators.flows import flow_sums, flows_with_account, shared_anchor, split_flows
 from ebbcast.operators.history import by_account_id
 from ebbcast.rules import BUCKET_DAYS
-from ebbcast.sources.stored import KeyedTable
+from ebbcast.sources.stored import KeyedTable, publish, read_published
 from ebbcast.sources.tables import Ledger
 
 _FLOWS = f"inflow {TOTAL}, outflow {TOTAL}, n_transactions bigint"
@@ -51,12 +51,20 @@ class FeedTotals(ABC):
     def merge(self, feed: DataFrame) -> None:
         """Add a batch of the feed. Only the rows that it touches are written."""
         self._entries.record(feed)
+        self._catch_up()
+
+    def _catch_up(self) -> None:
         n_added = self._table.version() - self.opening_changes
         for number in range(n_added + 1, self._entries.version() + 1):
             additions = self._summed(self._contributions(self._entries.batch(number)))
             touched = self._table.read().join(additions, list(self.keys), "left_semi")
             self._table.upsert(self._summed(additions.unionByName(touched)))
 
+    def _rebuild(self) -> None:
+        """Sum all logged entries afresh."""
+        self._catch_up()
+        self._table.rewrite(self._summed(self._contributions(self._entries.read())))
+
     def read(self) -> DataFrame:
         """The table as stored."""
         return self._table.read()
@@ -113,7 +121,7 @@ class BucketFlows(FeedTotals):
 class LiveBalances(FeedTotals):
     """Each account's snapshot balance, rolled forward by the entries dated after the snapshot.
 
-    The sums are relative to the given snapshots. Newer snapshots need a table of their own.
+    If the snapshots have changed since the table was last opened, it is summed again from the log.
     """
 
     schema = (
@@ -125,6 +133,11 @@ class LiveBalances(FeedTotals):
     def __init__(self, spark: SparkSession, root: str, accounts: DataFrame) -> None:
         super().__init__(spark, root)
         self._snapshots = by_account_id(accounts)
+        digest = self._snapshots.agg(F.bit_xor(F.xxhash64("*")).alias("digest"))
+        digest_root = f"{root}/snapshot_digest"
+        if self._entries.version() and digest.first() != read_published(spark, digest_root).first():
+            self._rebuild()
+        publish(digest, digest_root)
 
     def _contributions(self, entries: DataFrame) -> DataFrame:
         flows = flows_with_account(entries, self._snapshots)

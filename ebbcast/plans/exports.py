@@ -17,6 +17,7 @@ from ebbcast.sources.csv_exports import (
     ExportSchema,
     load_export,
     read_lines,
+    rejected_file_lines,
     rejected_lines,
 )
 from ebbcast.sources.stored import publish, publish_ledger
@@ -52,6 +53,13 @@ def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def csv_file_rejects(spark: SparkSession, accounts_csv: str, transactions_csv: str) -> DataFrame:
+    """Do what ``csv_rejects`` does, for two CSV files or folders of them."""
+    return rejected_file_lines(spark, accounts_csv, ACCOUNT_EXPORT).unionByName(
+        rejected_file_lines(spark, transactions_csv, TRANSACTION_EXPORT)
+    )
+
+
 def _load_ledger(
     spark: SparkSession, accounts_dir: str, transactions_dir: str, output_dir: str
 ) -> Ledger:

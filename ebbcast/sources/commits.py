@@ -75,7 +75,10 @@ class CommitLog:
 
         A rewrite of the same content passes ``is_change=False`` and keeps the version number.
         """
-        version = self.version() + 1 if is_change else self.version()
+        started_from = self.version()
+        version = started_from + 1 if is_change else started_from
         name = f"{version:010d}-{kind}-{uuid.uuid4().hex[:12]}"
         yield f"{self.root}/{name}"
+        if self.version() != started_from:
+            raise RuntimeError(f"Another job wrote to {self.root} first. This write is dropped.")
         self._files.create(self._hadoop_path(self._markers, name), False).close()

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbcast.functions.money import incoming, outgoing, total
@@ -121,6 +121,29 @@ def rejected_lines(lines: DataFrame, schema: ExportSchema) -> DataFrame:
     return rejected.select(F.lit(schema.kind).alias("export_kind"), *lines.columns, "reason")
 
 
+def rejected_file_lines(spark: SparkSession, path: str, schema: ExportSchema) -> DataFrame:
+    """The same for CSV files, with each line's ``line_no``.
+
+    A task knows only a line's place within its own split of the file. A second scan counts the
+    lines of every split, and only the rejected lines are joined to those counts.
+    """
+    split = ["file_path", "file_block_start"]
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        *(f"_metadata.{name}" for name in ("file_name", *split)),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("raw_line"),
+    )
+    splits = lines.groupBy(*split).agg(F.count("*").alias("n_lines"), F.max("place").alias("last"))
+    in_file_order = Window.partitionBy("file_path").orderBy("file_block_start")
+    last_line_no = F.sum("n_lines").over(in_file_order)
+    return (
+        rejected_lines(lines, schema)
+        .join(splits.withColumn("shift", last_line_no - F.col("last")), split)
+        .withColumn("line_no", F.col("place") + F.col("shift"))
+        .select("export_kind", "file_name", "line_no", "raw_line", "reason")
+    )
+
+
 def route_lines(lines: DataFrame, schema: ExportSchema) -> DataFrame:
     """Give each data line the ``status`` it is stored under. Only rejected lines keep their text.
 

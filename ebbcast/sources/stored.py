@@ -54,6 +54,10 @@ class _Table(ABC):
         """How many changes the table has had; 0 if it has never been written."""
         return self._log.version()
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Restate the current version in one piece, without counting that as a change."""
+        self._write(rows, FULL, is_change=False)
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
             return small_table(self._spark, [], self._schema)
@@ -66,7 +70,7 @@ class _Table(ABC):
     def _write_delta(self, rows: DataFrame) -> None:
         self._write(rows, DELTA)
         if sum(commit.kind == DELTA for commit in self._log.current()) >= self._compact_after:
-            self._write(self.read(), FULL, is_change=False)
+            self.rewrite(self.read())
 
 
 class AppendTable(_Table):

@@ -87,6 +87,19 @@ def test_from_csv_folders_to_samples_and_again(spark, tmp_path):
     assert rows_of(stored.quarantine(), "raw_line") == [("junk",)]
 
 
+def test_rejected_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    broken = (2, 77, 250, 300)
+    lines = ["junk" if number in broken else "1,2021-07-02,5" for number in range(2, 301)]
+    write_file(tmp_path, "t.csv", HEADER, *lines)
+    write_file(tmp_path, "a.csv", ACCOUNT_EXPORT.header, "", "x,,")
+    rejects = exports.csv_file_rejects(spark, f"{tmp_path}/a.csv", f"{tmp_path}/t.csv")
+    assert rows_of(rejects) == [
+        ("accounts", "a.csv", 3, "x,,", "bad_id"),
+        *(("transactions", "t.csv", number, "junk", "field_count") for number in broken),
+    ]
+
+
 def test_two_csv_files_become_a_data_folder(spark, tmp_path):
     write_file(tmp_path, "accounts.csv", ACCOUNT_EXPORT.header, "0,13.5,2021-07-02")
     write_file(tmp_path, "transactions.csv", HEADER, "0,2020-11-02,200.0", "0,2021-02-02,-100")

@@ -31,6 +31,14 @@ def test_a_failed_write_leaves_the_earlier_result(spark, tmp_path):
     assert rows_of(read_published(spark, str(tmp_path))) == [(0,)]
 
 
+def test_a_write_that_another_job_overtook_is_dropped(spark, tmp_path):
+    with pytest.raises(RuntimeError, match="Another job"):
+        with CommitLog(spark, str(tmp_path)).commit() as path:
+            spark.range(5).write.parquet(path)
+            publish(spark.range(1), str(tmp_path))
+    assert rows_of(read_published(spark, str(tmp_path))) == [(0,)]
+
+
 def test_reading_what_was_never_published_fails_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Nothing has been stored"):
         read_published(spark, str(tmp_path))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ebbcast.incremental.accounts import AccountStore
-from ebbcast.incremental.totals import BucketFlows, DailyFlows
+from ebbcast.incremental.totals import BucketFlows, DailyFlows, LiveBalances
 from ebbcast.operators.feed import delivery_batches
 from ebbcast.plans import streams, streams_sql, updates, updates_sql
 from ebbcast.sources.stored import KeyedTable
@@ -103,6 +103,17 @@ def test_an_entry_waits_for_the_snapshot_that_covers_it(spark, tmp_path):
     assert refreshed() == [(1, day(6), -30, 110), (2, day(0), -10, 110)]
 
 
+def test_live_balances_start_over_from_newer_snapshots(spark, tmp_path):
+    def opened(*accounts):
+        return LiveBalances(spark, str(tmp_path), ledger(spark, list(accounts), []).accounts)
+
+    entries = [(1, 0, 1, 1, -10), (2, 0, 1, 5, -20), (3, 0, 2, 5, -40), (4, 0, 3, 1, -1)]
+    opened((1, 100, 0), (3, 5, 0)).merge(table(spark, FEED, entries))
+    rebased = opened((1, 91, 2), (2, 50, 2), (3, 4, 2))
+    rebased.merge(table(spark, FEED, [*entries, (5, 0, 1, 6, -3)]))
+    assert rows_of(rebased.read(), "account_id", "live_balance") == [(1, 68), (2, 10)]
+
+
 def test_rejected_refreshes_are_quarantined_once(spark, bank_dir, tmp_path):
     store = AccountStore(spark, str(tmp_path), read_table(spark, bank_dir, "bank_accounts"))
     for _ in range(2):
