@@ -13,6 +13,9 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Output has at most three partitions, so a task can write them all without sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # The jobs share most of their stages. Keep the compiled code, under a single class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column slows the planning of wide feature rows.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
