@@ -53,10 +53,10 @@ def with_feature_vector(rows: DataFrame) -> DataFrame:
     return assembler.transform(rows)
 
 
-def labelled_points(samples: DataFrame) -> DataFrame:
+def labelled_points(samples: DataFrame, *carried: str) -> DataFrame:
     """Samples as the ``features`` and ``label`` columns that MLlib expects."""
     label = F.col(LABEL).cast("double").alias("label")
-    return with_feature_vector(samples).select("features", label)
+    return with_feature_vector(samples).select(*carried, "features", label)
 
 
 class SampleSet:
@@ -110,5 +110,5 @@ class SampleSet:
             min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), n_cores),
             math.ceil(n_rows / _MAX_ROWS_PER_TASK),
         )
-        placed = train.repartition(n_tasks, *SAMPLE_KEYS).sortWithinPartitions(*SAMPLE_KEYS)
-        return materialise(labelled_points(placed))
+        points = labelled_points(train, *SAMPLE_KEYS).repartition(n_tasks, *SAMPLE_KEYS)
+        return materialise(points.sortWithinPartitions(*SAMPLE_KEYS).drop(*SAMPLE_KEYS))

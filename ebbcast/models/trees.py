@@ -22,8 +22,9 @@ from ebbcast.sources.workspace import shared_folder
 
 logger = logging.getLogger(__name__)
 
-# The size of an untuned ensemble.
+# The size of an untuned ensemble. Each further level of the forest doubles what a pass shuffles.
 N_TREES = 100
+FOREST_DEPTH = 5
 
 # Split points are quantiles, and most of the squared error lies in the largest few percent of the
 # flows. MLlib's default of 32 bins would lump those together.
@@ -68,7 +69,7 @@ class BoostSettings:
         return json.dumps(asdict(self))
 
 
-# The winners of a full search on production data, for refitting without tuning again.
+# The best settings known from an earlier full search, for refitting without tuning again.
 TUNED_SETTINGS = BoostSettings(
     n_rounds=2000,
     learning_rate=0.014,
@@ -104,7 +105,7 @@ def fit_boosted_trees(
 
 
 def fit_random_forest(
-    points: DataFrame, n_trees: int = N_TREES, max_depth: int = 5, seed: int = SEED
+    points: DataFrame, n_trees: int = N_TREES, max_depth: int = FOREST_DEPTH, seed: int = SEED
 ) -> RandomForestRegressionModel:
     """Average trees grown on bootstrap resamples, with all features considered at every node."""
     return RandomForestRegressor(

@@ -6,8 +6,8 @@ def _parsed_lines(table: str, header: str, day_place: int, money_place: int) ->
     return f"""
     WITH cut AS (
         SELECT *, list_transform(
-                   regexp_extract_all(raw_line || ',', '( *"[^"]*" *|[^,]*),', 1),
-                   lambda field: trim(regexp_replace(trim(field), '^"(.*)"$', '\\1'))) AS fields
+            regexp_extract_all(raw_line || ',', ' *"[^"]*"[^,]*,| *"[^"]*$|[^,]*,'),
+            lambda field: trim(regexp_replace(trim(field[:-2]), '^"(.*)"$', '\\1'))) AS fields
         FROM {table} WHERE trim(raw_line) <> '' AND raw_line <> '{header}')
     SELECT file_name, line_no, raw_line,
            try_cast(regexp_extract(fields[1], '^[+-]?[0-9]+$') AS BIGINT) AS id,

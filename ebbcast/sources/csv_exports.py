@@ -19,8 +19,8 @@ from ebbcast.functions.money import incoming, outgoing, total
 from ebbcast.functions.parsing import evaluated_once, parse_day, parse_id, parse_plain_money
 from ebbcast.sources.stored import publish
 
-# A quoted or a bare field, with the comma that ends it.
-_FIELD = r'( *+(?:"[^"]*+")++ *+|[^,]*+),'
+# A field, with the comma that ends it. A quote that is never closed runs to the end of the line.
+_FIELD = r'(?!\z)( *+(?:"[^"]*+"?)*+[^,]*+),?'
 
 # A line is rejected for a wrong field count first, and then for the first of these faults.
 _FIELD_FAULTS = ("bad_id", "bad_date", "bad_money")

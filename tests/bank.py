@@ -102,6 +102,7 @@ _TRANSACTION_LINES = [
     "1,2021-02-30,5",
     "1,2021-06-30,12,50",
     "1,2021-06-30,",
+    '1,2021-06-30,"1.204,5',
 ]
 
 

@@ -30,6 +30,7 @@ BAD_LINES = {
     "1,2021-07-02,12,50": "field_count",
     "1,2021-07-02,5,": "field_count",
     '"1,2021-07-02",5': "field_count",
+    '"1,2021-07-02,5': "field_count",
     '"' + "#" * 200_000: "field_count",
     "9223372036854775808,x,x": "bad_id",
     "1.0,2021-07-02,5": "bad_id",
