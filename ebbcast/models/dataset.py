@@ -100,7 +100,7 @@ class SampleSet:
     def _laid_out(self, train: DataFrame) -> DataFrame:
         """Fix each row's partition and place by its key.
 
-        The learners' random draws depend on both, so a seed now gives the same model however the
+        The learners' random draws depend on both, so a seed then gives the same model however the
         ledger's files are arranged.
         """
         self.require("train")

@@ -42,7 +42,8 @@ class CommitLog:
 
     def history(self) -> list[Commit]:
         """All commits, oldest first."""
-        if not self._files.exists(self._markers):
+        # The root is checked first, because HDFS refuses to look below a plain file.
+        if not all(map(self._files.isDirectory, (self._markers.getParent(), self._markers))):
             return []
         # The listing crosses from the JVM as one string. A long-running stream has many markers.
         paths = self._apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._markers))
