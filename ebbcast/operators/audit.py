@@ -10,7 +10,7 @@ from ebbcast.functions.periods import aggregated_day, period_start
 from ebbcast.operators.flows import as_flow_rows, daily_flows, flow_sums, flows_with_account
 from ebbcast.operators.history import by_account_id, has_history
 from ebbcast.operators.snapshots import snapshot_series
-from ebbcast.rules import BUCKET_DAYS, FEATURES, LOOKBACK
+from ebbcast.rules import FEATURES, LOOKBACK
 from ebbcast.sources.workspace import materialise
 
 # Transactions with these verdicts reach training; the first two are doubtful all the same.
@@ -57,7 +57,7 @@ def ledger_exceptions(accounts: DataFrame, transactions: DataFrame) -> DataFrame
 def reconcile_ledger(
     accounts: DataFrame, transactions: DataFrame, buckets: DataFrame, samples: DataFrame
 ) -> DataFrame:
-    """Check the gapless buckets and the samples of each account against its raw transactions.
+    """Check the buckets and the samples of each account against its raw transactions.
 
     The buckets must add up to the transactions. The last sample's balance and flows, followed by
     the transactions dated after its features, must lead to the closing balance. Eligibility is
@@ -65,7 +65,7 @@ def reconcile_ledger(
     """
     bucket_totals = buckets.groupBy("account_id").agg(
         total(net_flow()).alias("bucket_total"),
-        F.date_sub(F.min("bucket_end"), BUCKET_DAYS).alias("grid_start"),
+        F.min(period_start(-F.col("bucket_no") - 1, "bucket_end")).alias("grid_start"),
     )
     last_samples = samples.groupBy("account_id").agg(
         F.count("*").alias("n_samples"),

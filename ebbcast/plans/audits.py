@@ -20,7 +20,8 @@ def reconcile_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build buckets and samples as training does, and prove them against the raw transactions."""
     ledger = read_ledger(spark, data_dir)
     timelines = eligible_timelines(*ledger)
-    return audit.reconcile_ledger(*ledger, fill_buckets(timelines), build_samples(timelines))
+    buckets = fill_buckets(timelines, near_activity=True)
+    return audit.reconcile_ledger(*ledger, buckets, build_samples(timelines))
 
 
 def reconcile_refreshes(spark: SparkSession, data_dir: str) -> DataFrame:

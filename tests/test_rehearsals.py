@@ -1,0 +1,25 @@
+"""A rehearsal is its full job on the same data, with nothing changed but the budget."""
+
+from unittest.mock import create_autospec, sentinel
+
+import pytest
+
+from ebbcast.plans import rehearsals, training
+
+
+@pytest.mark.parametrize(
+    ("rehearsal", "job"),
+    [
+        (rehearsals.rehearse_tuning, training.tune_hyperparameters),
+        (rehearsals.rehearse_adaptive_tuning, training.adaptive_tuning),
+        (rehearsals.rehearse_refit, training.refit_best),
+        (rehearsals.rehearse_training, training.train_forecaster),
+        (rehearsals.rehearse_study, training.model_selection_study),
+    ],
+)
+def test_only_the_budget_differs(monkeypatch, rehearsal, job):
+    stand_in = create_autospec(job)
+    monkeypatch.setattr(training, job.__name__, stand_in)
+    assert rehearsal(sentinel.spark, "data") is stand_in.return_value
+    assert stand_in.call_args.args == (sentinel.spark, "data")
+    assert set(stand_in.call_args.kwargs) <= {"n_trials", "round_limit", "n_rounds"}
