@@ -1,18 +1,16 @@
 """Byte-pair encoding and decoding of whole corpora with a given vocabulary.
 
 If two bytes stand side by side in no token of the vocabulary, no merge can ever join them. Each piece
-of text is cut at all such places, and the fragments are encoded on their own and concatenated. They
-are shorter than the pieces and repeat more often, so most are answered from a cache.
+of text is cut at all such places, and the fragments are encoded on their own and concatenated. Being
+short and independent, thousands of them are merged side by side.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from array import array
-from collections.abc import Callable, Mapping
-from functools import lru_cache, partial
-from heapq import heapify, heappop, heappush
+from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from typing import Any
@@ -24,13 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbcast.llm.batches import Columns, map_slices
+from ebbcast.llm.bpe_merges import GONE, Merges
 from ebbcast.llm.pretokenizer import PreTokenizer, token_bytes
 
-# Entries of each cache in a task.
-_CACHE_SIZE = 200_000
+# The most encoded pieces that a task remembers.
+_CACHE_SIZE = 400_000
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_FOR_ADDED = ("single_word", "lstrip", "rstrip")
-_GONE = -1
 
 
 class BpeCodec:
@@ -44,16 +42,17 @@ class BpeCodec:
         model, added = spec["model"], spec["added_tokens"]
         vocabulary, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._rank = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(merges)}
-        self._merged = [vocabulary[a + b] for a, b in merges]
+        self._merges = Merges([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in merges])
 
         alphabet = sorted((token for token in vocabulary if len(token) == 1), key=token_bytes)
         if len(alphabet) != 256:
             raise ValueError("The vocabulary must hold a token for every byte.")
-        self._byte_id = [vocabulary[token] for token in alphabet]
-        self._last_byte_id = [vocabulary[token + word_end] for token in alphabet]
+        self._byte_id = np.array([vocabulary[token] for token in alphabet])
+        self._last_byte_id = np.array([vocabulary[token + word_end] for token in alphabet])
+        self._joinable = np.zeros((256, 256), bool)
         spelled = (token_bytes((a + b).removesuffix(word_end)) for a, b in merges)
-        self._joinable = {pair for token in spelled for pair in pairwise(token)}
+        for pair in {pair for token in spelled for pair in pairwise(token)}:
+            self._joinable[pair] = True
 
         self._pre_tokenizer = PreTokenizer(spec)
         self._added = {token["content"]: token["id"] for token in added}
@@ -65,80 +64,51 @@ class BpeCodec:
         texts = {number: spell(token) for token, number in vocabulary.items()}
         texts |= {number: token.encode() for token, number in self._added.items()}
         self._token_text = pa.array([texts.get(number) for number in range(max(texts) + 1)])
-        self._encode_piece: Callable[[str], bytes] | None = None
+        self._known: dict[str | int, bytes] = {}
 
     @classmethod
     def from_file(cls, path: str) -> BpeCodec:
         """Load a ``tokenizer.json``. Only the machine that submits the job needs the file."""
         return cls(json.loads(Path(path).read_text(encoding="utf-8")))
 
-    def __getstate__(self) -> dict[str, Any]:
-        return {**self.__dict__, "_encode_piece": None}
-
-    def fragments(self, piece: bytes) -> list[bytes]:
-        """Cut a piece between all bytes that no token holds side by side."""
-        if self._joinable.issuperset(pairwise(piece)):
-            return [piece]
-        cuts = [at for at, pair in enumerate(pairwise(piece), 1) if pair not in self._joinable]
-        return [piece[start:end] for start, end in pairwise([0, *cuts, len(piece)])]
-
-    def _merge(self, fragment: bytes, ends_word: bool) -> bytes:
-        """Apply the merges by rank, leftmost first, in time n log n. Returns packed 32-bit ids."""
-        rank_of, merged = self._rank.get, self._merged
-        symbols = list(map(self._byte_id.__getitem__, fragment))
-        if ends_word:
-            symbols[-1] = self._last_byte_id[fragment[-1]]
-        ranks = map(rank_of, pairwise(symbols))
-        queue = [(rank, place) for place, rank in enumerate(ranks) if rank is not None]
-        heapify(queue)
-        # This closes the list at both ends, as index -1 is also the place before the first.
-        symbols.append(_GONE)
-        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols)))
-        while queue:
-            rank, place = heappop(queue)
-            partner = after[place]
-            if rank_of((symbols[place], symbols[partner])) != rank:
-                continue
-            symbols[place], symbols[partner] = merged[rank], _GONE
-            left, right = before[place], after[partner]
-            after[place], before[right] = right, place
-            if (rank := rank_of((symbols[left], symbols[place]))) is not None:
-                heappush(queue, (rank, left))
-            if (rank := rank_of((symbols[place], symbols[right]))) is not None:
-                heappush(queue, (rank, place))
-        return array("i", [symbol for symbol in symbols if symbol != _GONE]).tobytes()
-
-    def _cached_encoder(self) -> Callable[[str], bytes]:
-        merge_shared = lru_cache(_CACHE_SIZE)(self._merge)
-
-        @lru_cache(_CACHE_SIZE)
-        def encode_piece(piece: str) -> bytes:
-            *inner, last = self.fragments(piece.encode())
-            if not inner:
-                return self._merge(last, True)
-            return b"".join([*(merge_shared(part, False) for part in inner), merge_shared(last, True)])
-
-        return encode_piece
-
-    def _encode_text(self, text: str) -> bytes:
-        packed = []
+    def forced_cuts(self, data: np.ndarray) -> np.ndarray:
+        """Whether each byte is the last, or is followed by one that no token holds beside it."""
+        return np.append(~self._joinable[data[:-1], data[1:]], True)
+
+    def _encode_pieces(self, pieces: Sequence[str]) -> list[bytes]:
+        """The ids of each non-empty piece, packed as 32-bit numbers."""
+        encoded = list(map(str.encode, pieces))
+        data = np.frombuffer(b"".join(encoded), np.uint8)
+        last_bytes = np.cumsum(list(map(len, encoded))) - 1
+        symbols, cuts = self._byte_id[data], self.forced_cuts(data)
+        symbols[last_bytes], cuts[last_bytes] = self._last_byte_id[data[last_bytes]], True
+        tokens = self._merges.apply(symbols, np.flatnonzero(cuts) + 1)
+        packed = tokens[tokens != GONE].astype(np.int32).tobytes()
+        ends = 4 * np.cumsum(tokens != GONE)[last_bytes]
+        return [packed[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
+    def _pieces(self, text: str) -> list[str | int]:
+        """The pieces of a text, with the ids of added tokens in between."""
+        pieces = []
         for place, part in enumerate(self._added_pattern.split(text)):
-            if place % 2:
-                packed.append(array("i", [self._added[part]]).tobytes())
-            else:
-                packed += map(self._encode_piece, self._pre_tokenizer.split(part))
-        return b"".join(packed)
+            pieces += [self._added[part]] if place % 2 else self._pre_tokenizer.split(part)
+        return pieces
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Null counts as empty."""
-        self._encode_piece = self._encode_piece or self._cached_encoder()
-        packed = [self._encode_text(text or "") for text in texts.to_pylist()]
+        if not 0 < len(self._known) <= _CACHE_SIZE:
+            added = {number: np.int32(number).tobytes() for number in self._added.values()}
+            self._known = {"": b"", **added}
+        pieces = [self._pieces(text or "") for text in texts.to_pylist()]
+        if new := list(set().union(*pieces).difference(self._known)):
+            self._known.update(zip(new, self._encode_pieces(new)))
+        packed = [b"".join(map(self._known.__getitem__, each)) for each in pieces]
         offsets = np.cumsum([0, *map(len, packed)]) // 4
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list. Null and unknown ids are skipped, and broken UTF-8 gives U+FFFD."""
-        flat = ids.flatten().fill_null(_GONE).to_numpy()
+        flat = ids.flatten().fill_null(GONE).to_numpy()
         unknown = (flat < 0) | (flat >= len(self._token_text))
         tokens = self._token_text.take(pa.array(flat, mask=unknown))
         known_before = np.append(0, np.cumsum(tokens.is_valid().to_numpy(zero_copy_only=False)))

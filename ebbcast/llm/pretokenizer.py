@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Mapping
 from functools import partial
 from typing import Any
@@ -22,7 +23,8 @@ _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 
 # Latin letters, common punctuation and the euro sign are already composed, and have had the same case
 # and class in all Unicode versions that Python or the tokenizers library may be built on.
-_BEYOND_LATIN = regex.compile(r"[^\x00-ɏ‐-‧€]")
+_BEYOND_LATIN = re.compile(r"[^\x00-\u024F\u2010-\u2027\u20AC]")
+_NOT_ONE_SPACE = re.compile(r"[\t-\r \x85\xA0](?:[\t-\r \x85\xA0]+|(?<! ))")
 
 
 def token_bytes(token: str) -> bytes:
@@ -44,7 +46,7 @@ def _latin_steps(spec: Mapping[str, Any]) -> list[Callable] | None:
             case {"type": "Lowercase"}:
                 steps.append(str.lower)
             case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
-                steps.append(partial(regex.compile(r"\s\s+|[^\S ]").sub, " "))
+                steps.append(partial(_NOT_ONE_SPACE.sub, " "))
             case _:
                 return None
     match _steps(spec["pre_tokenizer"], "pretokenizers"):
