@@ -1,8 +1,8 @@
 """Toxicity scores that see through disguised spellings.
 
 Texts are first restored by ``deobfuscation``. The score is then a noisy OR over the cues that the
-restored words hold, where a cue is a short run of characters within one word. One insult thus weighs
-the same in a long text as in a short one, and a long clean text gathers no suspicion.
+restored words hold, where a cue is a word, its beginning or a run of characters in it. One insult
+thus weighs the same in a long text as in a short one, and a long clean text gathers no suspicion.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,15 +26,18 @@ from ebbcast.sources.workspace import materialise
 # The cues' weights are fitted on at most so many labelled documents of each class.
 MAX_LABELLED = 10_000
 
-# The lengths of a cue, which may include the boundaries of its word, and the most cues weighed.
-_CUE_LENGTHS = range(5, 8)
+# The lengths of the beginnings and of the inner runs that are cues, and the most cues weighed.
+_STEM_LENGTHS = range(3, 9)
+_RUN_LENGTH = 5
 _MAX_CUES = 20_000
 # A cue is considered if it is in so many toxic texts, and so many times likelier there.
 _MIN_TOXIC_TEXTS = 2
 _MIN_LIFT = 10
 
 # The L1 penalty on the weights, which acts as if each cue had been seen in so many more clean texts.
+# It is doubled for a cue whose log-likelihood ratio is this doubtful figure, and rises steeply below.
 _PENALTY = 1.0
+_DOUBTFUL = 5.5
 _ITERATIONS = 400
 _DAMPING = 0.2
 
@@ -42,15 +46,20 @@ def _word_cues(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all cues in some words, and for each the place of its word."""
     codes = code_points(" ".join(["", *words, ""]))
     word_at = np.cumsum(codes == BOUNDARY) - 1
-    rolling, cues, owners = codes, [], []
-    for length in range(2, _CUE_LENGTHS.stop):
+    word_starts = np.flatnonzero(codes == BOUNDARY)[:-1] + 1
+    lengths = np.diff(word_starts, append=len(codes)) - 1
+    whole = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words)), np.uint64)
+    rolling, cues, owners = codes, [whole], [np.arange(len(words))]
+    for length in range(2, _STEM_LENGTHS.stop):
         rolling = rolling[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[length - 1 :]
-        if length in _CUE_LENGTHS:
-            first = word_at[: len(rolling)]
-            in_one_word = first == word_at[length - 2 : -1]
-            cues.append(rolling[in_one_word].view(np.int64))
-            owners.append(first[in_one_word])
-    return np.concatenate(cues), np.concatenate(owners)
+        if length in _STEM_LENGTHS:
+            owners.append(np.flatnonzero(lengths >= length))
+            cues.append(~rolling[word_starts[owners[-1]]])
+        if length == _RUN_LENGTH:
+            inside = np.flatnonzero(word_at[:-length] == word_at[length:]) + 1
+            owners.append(word_at[inside])
+            cues.append(rolling[inside])
+    return np.concatenate(cues).view(np.int64), np.concatenate(owners)
 
 
 def _cues_of(batch: pa.RecordBatch) -> Columns:
@@ -104,17 +113,24 @@ def _candidates(examples: DataFrame, toxic_per_clean: float) -> pa.Table:
     )
 
 
-def _fit_weights(held: pa.ListArray, n_clean: np.ndarray, all_clean: float) -> np.ndarray:
+def _penalties(n_toxic: np.ndarray, n_clean: np.ndarray, toxic_share: float) -> np.ndarray:
+    """Each cue's penalty, which is larger the more easily its counts could be chance."""
+    precision = (n_toxic + 1e-6) / (n_toxic + n_clean + 2e-6)
+    surprise = n_toxic * np.log(precision / toxic_share)
+    surprise += n_clean * np.log((1 - precision) / (1 - toxic_share))
+    return _PENALTY * (1 + (_DOUBTFUL / surprise) ** 2)
+
+
+def _fit_weights(held: pa.ListArray, resistance: np.ndarray) -> np.ndarray:
     """The likeliest sparse weights w >= 0 under P(toxic) = 1 - exp(-sum of the held cues' w).
 
-    ``held`` lists the cues of each toxic text; clean texts enter the likelihood by their counts alone.
-    The last weight is that of a cue which every text holds. Each step scales a weight by the ratio of
+    ``held`` lists the cues of each toxic text; clean texts and the penalty only add up to each
+    cue's ``resistance``. The last cue is one that every text holds. Each step scales a weight by the ratio of
     the toxic texts' pull to the clean ones', so cues that only accompany better ones fade away.
     """
-    n_texts, n_cues = len(held), len(n_clean) + 1
+    n_texts, n_cues = len(held), len(resistance)
     texts = np.append(held.value_parent_indices().to_numpy(), np.arange(n_texts))
     cues = np.append(held.flatten().to_numpy(), np.full(n_texts, n_cues - 1))
-    resistance = np.append(n_clean, all_clean) + _PENALTY
     weights = np.full(n_cues, 1e-3)
     for _ in range(_ITERATIONS):
         suspicion = np.bincount(texts, weights[cues], n_texts)
@@ -171,11 +187,10 @@ class ToxicityModel:
         ).toArrow()["held"]
         # This restores the proportion of the classes, if the sample has changed it.
         clean_weight = (max(sizes[False], 1) / n_clean) / (max(sizes[True], 1) / n_toxic)
-        *weights, base_weight = _fit_weights(
-            held.combine_chunks(),
-            clean_weight * candidates["n_clean"].to_numpy(),
-            clean_weight * n_clean,
-        )
+        in_toxic, in_clean = (candidates[name].to_numpy() for name in ("n_toxic", "n_clean"))
+        penalties = _penalties(in_toxic, in_clean, n_toxic / (n_toxic + n_clean))
+        resistance = clean_weight * np.append(in_clean, n_clean) + np.append(penalties, _PENALTY)
+        *weights, base_weight = _fit_weights(held.combine_chunks(), resistance)
         matters = np.array(weights) > 1e-3
         return cls(characters, cues[matters], np.array(weights)[matters], base_weight)
 
