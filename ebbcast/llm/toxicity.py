@@ -38,6 +38,8 @@ _MIN_LIFT = 10
 # It is doubled for a cue whose log-likelihood ratio is this doubtful figure, and rises steeply below.
 _PENALTY = 1.0
 _DOUBTFUL = 5.5
+# A slight L2 penalty spreads the weight over cues that are equally good.
+_RIDGE = 0.5
 _ITERATIONS = 400
 _DAMPING = 0.2
 
@@ -135,7 +137,8 @@ def _fit_weights(held: pa.ListArray, resistance: np.ndarray) -> np.ndarray:
     for _ in range(_ITERATIONS):
         suspicion = np.bincount(texts, weights[cues], n_texts)
         unexplained = 1 / np.expm1(np.clip(suspicion, 1e-9, 50))
-        weights *= (np.bincount(cues, unexplained[texts], n_cues) / resistance) ** _DAMPING
+        pull = np.bincount(cues, unexplained[texts], n_cues)
+        weights *= (pull / (resistance + _RIDGE * weights)) ** _DAMPING
     return weights
 
 
