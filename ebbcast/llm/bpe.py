@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding of whole corpora with a given vocabulary.
 
-If two bytes stand side by side in no token of the vocabulary, no merge can ever join them. Each piece
-of text is cut at all such places, and the fragments are encoded on their own and concatenated. Being
-short and independent, thousands of them are merged side by side.
+If two bytes stand side by side in no token of the vocabulary, no merge can ever join them. Each
+piece of text is cut at all such places, and the fragments are encoded on their own and
+concatenated. Being short and independent, thousands of them are merged side by side.
 """
 
 from __future__ import annotations
@@ -42,7 +42,9 @@ class BpeCodec:
         model, added = spec["model"], spec["added_tokens"]
         vocabulary, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._merges = Merges([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in merges])
+        self._merges = Merges(
+            [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in merges]
+        )
 
         alphabet = sorted((token for token in vocabulary if len(token) == 1), key=token_bytes)
         if len(alphabet) != 256:
@@ -107,7 +109,7 @@ class BpeCodec:
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The text of each list. Null and unknown ids are skipped, and broken UTF-8 gives U+FFFD."""
+        """The text of each list. Null and unknown ids are skipped; broken UTF-8 gives U+FFFD."""
         flat = ids.flatten().fill_null(GONE).to_numpy()
         unknown = (flat < 0) | (flat >= len(self._token_text))
         tokens = self._token_text.take(pa.array(flat, mask=unknown))

@@ -58,7 +58,9 @@ def _add_words(table: np.ndarray, tally: Counter) -> None:
     stripped = ((word.strip(string.punctuation), count) for word, count in tally.items())
     words = [(word, count) for word, count in stripped if word.isalpha()]
     codes = code_points("".join([f"{' ' * _CONTEXT}{word} " for word, _ in words]))
-    weights = np.repeat([count for _, count in words], [len(word) + _CONTEXT + 1 for word, _ in words])
+    weights = np.repeat(
+        [count for _, count in words], [len(word) + _CONTEXT + 1 for word, _ in words]
+    )
     contexts = codes[:-3] << 2 * _CODE_BITS | codes[1:-2] << _CODE_BITS | codes[2:-1]
     in_word = (codes[2:-1] != BOUNDARY) | (codes[3:] != BOUNDARY)
     for both in _slots(contexts[in_word], codes[3:][in_word]):

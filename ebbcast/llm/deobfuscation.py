@@ -1,9 +1,9 @@
 """Restoring words that were disguised by leetspeak, spacing or repeated letters.
 
-What was written is taken for the output of a noisy channel. Each character may stand for itself, for a
-letter that it resembles, for a word boundary or for nothing, and each reading has a cost. Viterbi's
-algorithm finds the path through that lattice with the lowest sum of those costs and the character
-model's. The lattices of many words are stepped through together, as arrays.
+What was written is taken for the output of a noisy channel. Each character may stand for itself,
+for a letter that it resembles, for a word boundary or for nothing, and each reading has a cost.
+Viterbi's algorithm finds the path through that lattice with the lowest sum of those costs and the
+character model's. The lattices of many words are stepped through together, as arrays.
 """
 
 from __future__ import annotations
@@ -74,7 +74,8 @@ def readings(character: str, is_repeat: bool, is_in_long_run: bool) -> list[tupl
             found.append((_NOTHING, _AS_STRETCHED if is_in_long_run else _AS_DOUBLED))
         return found
     letters = [(ord(letter), _AS_LOOKALIKE) for letter in LOOKALIKES.get(character, "")]
-    return [*letters, (BOUNDARY, _AS_BOUNDARY), (_NOTHING, _AS_STRETCHED if is_repeat else _AS_FILLER)]
+    as_nothing = _AS_STRETCHED if is_repeat else _AS_FILLER
+    return [*letters, (BOUNDARY, _AS_BOUNDARY), (_NOTHING, as_nothing)]
 
 
 class _Lattices:
@@ -89,7 +90,9 @@ class _Lattices:
         kinds = 4 * codes + 2 + np.repeat(run_lengths > 2, run_lengths)
         kinds[runs] -= 2
         distinct, self._kind = np.unique(kinds, return_inverse=True)
-        arcs = [readings(chr(kind // 4), bool(kind & 2), bool(kind & 1)) for kind in distinct.tolist()]
+        arcs = [
+            readings(chr(kind // 4), bool(kind & 2), bool(kind & 1)) for kind in distinct.tolist()
+        ]
         self._n_arcs = np.array([len(each) for each in arcs])
         self._first_arc = np.cumsum(self._n_arcs) - self._n_arcs
         self._symbols = np.array([symbol for each in arcs for symbol, _ in each], np.uint64)
@@ -116,7 +119,7 @@ def _emit(
 
 
 def _survivors(span: np.ndarray, context: np.ndarray, cost: np.ndarray, beam: float) -> np.ndarray:
-    """The cheapest path to each context of each span, if within the beam. Paths are sorted by span."""
+    """Of paths sorted by span, the cheapest to each context, if it is within the beam."""
     firsts = run_starts(span)
     best = np.repeat(np.minimum.reduceat(cost, firsts), np.diff(firsts, append=len(span)))
     close = np.flatnonzero(cost <= best + beam)

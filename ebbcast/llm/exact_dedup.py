@@ -31,7 +31,7 @@ def _winner_and_size() -> list[Column]:
 def misra_gries(
     rows: DataFrame, item: str, counters: int, block_rows: int = _BLOCK_ROWS
 ) -> DataFrame:
-    """At most ``counters`` values of ``item``, among them all with over 1/(counters + 1) of the rows.
+    """At most ``counters`` values, among them all that fill over 1/(counters + 1) of ``item``.
 
     This is the mergeable form of the summary (Agarwal et al., "Mergeable Summaries", 2012). In each
     block of consecutive rows, all counts are decremented until at most ``counters`` stay positive.
@@ -72,10 +72,10 @@ def _heavy_winners(digests: DataFrame, counters: int) -> DataFrame:
 def mark_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """Say for every row of (doc_id, text) which of the rows with the same text stays.
 
-    Returns doc_id, keep_id, group_size, kept and text_sha256. The largest doc_id stays. Texts of any
-    length are compared whole and unchanged, and a null text equals the empty one. A null id loses to
-    every other id. Rows that agree in both id and text all count and share one verdict. An empty
-    table gives an empty result.
+    Returns doc_id, keep_id, group_size, kept and text_sha256. The largest doc_id stays. Texts of
+    any length are compared whole and unchanged, and a null text equals the empty one. A null id
+    loses to every other id. Rows that agree in both id and text all count and share one verdict. An
+    empty table gives an empty result.
     """
     digests = _digests(docs)
     winners = _heavy_winners(digests, counters)

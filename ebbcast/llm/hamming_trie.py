@@ -3,10 +3,10 @@
 Two nodes of equal depth are walked down together. Every step on which they take different branches
 spends one error, and a pair is dropped, with all leaves below it, once it exceeds its budget.
 
-A full budget at the root would keep nearly all pairs alive for the first levels. But if the bits are
-cut into k + 1 blocks and at most k differ, then by the cycle lemma some rotation of the blocks has no
-error in its first block, at most one in its first two, and so on. So there is one trie per rotation,
-and the budget starts at nothing and grows by one per block.
+A full budget at the root would keep nearly all pairs alive for the first levels. But if the bits
+are cut into k + 1 blocks and at most k differ, then by the cycle lemma some rotation of the blocks
+has no error in its first block, at most one in its first two, and so on. So there is one trie per
+rotation, and the budget starts at nothing and grows by one per block.
 
 Spark walks the top of the tries, until every node pair has few enough leaves for one task. Tasks
 finish the walk and return only a spanning forest of what they find, never all pairs.
@@ -57,6 +57,7 @@ class _Forest:
 
     def __init__(self, n_leaves: int) -> None:
         self.root = np.arange(n_leaves)
+        # Neighbouring leaves share this number for as long as they share their root.
         self._stretch = np.arange(n_leaves)
 
     def link(self, left: np.ndarray, right: np.ndarray) -> None:
@@ -69,11 +70,11 @@ class _Forest:
             self._stretch[1:] = np.cumsum(root[1:] != root[:-1])
 
     def are_one_set(self, pairs: np.ndarray) -> np.ndarray:
-        """Whether all leaves under both nodes are linked already, so that nothing is left to find."""
+        """Whether all leaves under both nodes are linked already, so nothing is left to find."""
         a_start, a_end, b_start, b_end, _ = pairs
-        stretch = self._stretch
-        uniform = (stretch[a_start] == stretch[a_end - 1]) & (stretch[b_start] == stretch[b_end - 1])
-        return uniform & (self.root[a_start] == self.root[b_start])
+        a_is_one = self._stretch[a_start] == self._stretch[a_end - 1]
+        b_is_one = self._stretch[b_start] == self._stretch[b_end - 1]
+        return a_is_one & b_is_one & (self.root[a_start] == self.root[b_start])
 
 
 def _children(pairs: np.ndarray, zeros_before: np.ndarray, allowed: int) -> np.ndarray:
@@ -151,7 +152,7 @@ def _link_partition(batches: Iterator[pa.RecordBatch], budget: _Budget) -> Itera
 
 
 def _small_pairs(leaves: DataFrame, budget: _Budget, task_leaves: int) -> Iterator[DataFrame]:
-    """Step crowded node pairs down a level at a time, and yield the leaves of those that fit a task.
+    """Step crowded node pairs down level by level, and yield the leaves of those that fit a task.
 
     A leaf has one row for each pair that its node belongs to.
     """
@@ -190,7 +191,9 @@ def hamming_links(
         F.shiftleft("fingerprint", by).bitwiseOR(F.shiftrightunsigned("fingerprint", -by % 64))
         for by in budget.rotations
     )
-    leaves = fingerprints.select("fingerprint", F.posexplode(F.array(*rotated)).alias("trie", "bits"))
+    leaves = fingerprints.select(
+        "fingerprint", F.posexplode(F.array(*rotated)).alias("trie", "bits")
+    )
     ready = reduce(DataFrame.unionByName, _small_pairs(leaves, budget, max(task_leaves, 2)))
     return map_batches(
         ready.repartition(*_PAIR).sortWithinPartitions(*_PAIR, "bits"),

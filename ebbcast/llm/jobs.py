@@ -44,7 +44,8 @@ def archived_pages(
 def url_verdicts(spark: SparkSession, data_dir: str, *, rules_path: str | None = None) -> DataFrame:
     """Allow or block every page by its address.
 
-    ``rules_path`` names a Parquet table of (host, path, verdict) to use in place of the default rules.
+    ``rules_path`` names a Parquet table of (host, path, verdict) to use in place of the default
+    rules.
     """
     if rules_path:
         rules = spark.read.parquet(rules_path)
@@ -60,13 +61,15 @@ def toxicity_scores(
     threshold: float = settings.TOXICITY_THRESHOLD,
     max_labelled: int = toxicity.MAX_LABELLED,
 ) -> DataFrame:
-    """Score every document for toxicity. The labels of one in four are held out, to measure it by."""
+    """Score every document for toxicity. A quarter of the labels is held out, to measure by."""
     docs = read_corpus(spark, data_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     labels = read_corpus(spark, data_dir, "labels").where(~held_out)
     scores = toxicity.score_toxicity(docs, toxicity.ToxicityModel.fit(docs, labels, max_labelled))
     predicted = (F.col("score") >= threshold).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ By Bayes' rule the posterior is proportional to
     P(text | language) * P(declared language | language) * P(language | suffix, domain, host).
 
 The last two are learnt from the corpus itself, by summing what the texts alone say. The prior is
-smoothed down a hierarchy: the whole corpus and the country of the suffix, then the suffix, the domain
-and the host. Each level adds only the pages that the next one lacks, and no page counts for itself.
+smoothed down a hierarchy: the whole corpus and the country of the suffix, then the suffix, the
+domain and the host. Each level adds only the pages that the next one lacks, and no page counts for
+itself.
 """
 
 from __future__ import annotations
@@ -82,7 +83,7 @@ def _times(left: Column, right: Column) -> Column:
 
 
 def _updated(prior: Column, seen: Column, without: Column) -> Column:
-    """The mean of a Dirichlet prior, once it has seen the pages of one sum less those of another."""
+    """The mean of a Dirichlet prior that has seen the pages of one sum less those of another."""
     others = F.zip_with(seen, without, lambda all_, part: F.greatest(all_ - part, F.lit(0.0)))
     return _normalised(F.zip_with(prior, others, lambda mean, pages: _PRIOR_PAGES * mean + pages))
 
@@ -164,10 +165,11 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     """Give each row of (page_id, url, html) its lang and confidence, and what they rest on.
 
     That is the host, the declared_lang, the text_lang by the text alone, and the prior_lang by the
-    address alone. Pages are read whole. Without letters a page has no text_lang, and the rest decides;
-    without a url it gets the corpus's prior. A declared language that the model lacks is ignored. Ties
-    go to the first language in sorted order. Null and repeated ids pass through, and repeated rows
-    each count. A model without languages gives nulls, and an empty table an empty result.
+    address alone. Pages are read whole. Without letters a page has no text_lang, and the rest
+    decides; without a url it gets the corpus's prior. A declared language that the model lacks is
+    ignored. Ties go to the first language in sorted order. Null and repeated ids pass through, and
+    repeated rows each count. A model without languages gives nulls, and an empty table an empty
+    result.
     """
     languages = model.languages
     evidence = _evidence(pages, model)

@@ -65,7 +65,9 @@ class LanguageModel:
         labelled = docs.where(lang != "").select("text", lang.alias("lang"))
         counted = map_batches(labelled, _count_trigrams, "lang string, slot int, count bigint")
         totals = materialise(counted.groupBy("lang", "slot").agg(F.sum("count").alias("count")))
-        languages = sorted(row.lang for row in totals.select("lang").distinct().take(MAX_LANGUAGES + 1))
+        languages = sorted(
+            row.lang for row in totals.select("lang").distinct().take(MAX_LANGUAGES + 1)
+        )
         _check_size(len(languages))
 
         cells = totals.toArrow()

@@ -32,8 +32,8 @@ class Recipe:
     """What to mix.
 
     ``weights`` is given by source, where one that is not named gets nothing, or as a sequence that
-    repeats over the sources in code point order, null last. The mix holds ``volume`` times the words
-    of the corpus, but no word more than ``max_epochs`` times.
+    repeats over the sources in code point order, null last. The mix holds ``volume`` times the
+    words of the corpus, but no word more than ``max_epochs`` times.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -58,7 +58,7 @@ class Recipe:
 
 
 def share_out(total: float, weights: Sequence[float], caps: Sequence[float]) -> list[float]:
-    """Share a total by weight. What exceeds a cap is shared again among those still below theirs."""
+    """Share a total by weight. What exceeds a cap is shared again among those below theirs."""
     shares = [0.0] * len(weights)
     below = {place for place, weight in enumerate(weights) if weight > 0}
     while below:
@@ -100,9 +100,9 @@ def _with_offsets(sized: DataFrame, seed: int) -> DataFrame:
 class Mixture:
     """A mix of the rows of (doc_id, text, source). It is the same on every run and partitioning.
 
-    Each source gives its target to within two blocks. A null source is a source of its own. A null or
-    empty text has no words, so nothing of it is taken; a long one spans many blocks. Rows with null
-    or repeated ids, and repeated rows, each count as a document. No rows give empty outputs.
+    Each source gives its target to within two blocks. A null source is a source of its own. A null
+    or empty text has no words, so nothing of it is taken; a long one spans many blocks. Rows with
+    null or repeated ids, and repeated rows, each count as a document. No rows give empty outputs.
     """
 
     def __init__(self, docs: DataFrame, recipe: Recipe) -> None:
@@ -121,7 +121,9 @@ class Mixture:
         caps = [recipe.max_epochs * size for size in sizes]
         targets = share_out(recipe.volume * sum(sizes), recipe.weights_of(names), caps)
         n_blocks = [math.ceil(size / recipe.block_words) for size in sizes]
-        quotas = [round(n * target / max(size, 1)) for n, target, size in zip(n_blocks, targets, sizes)]
+        quotas = [
+            round(n * target / max(size, 1)) for n, target, size in zip(n_blocks, targets, sizes)
+        ]
         self.slots = schedule(spark, quotas, n_blocks, recipe.shard_blocks, recipe.seed)
 
         rows = (
@@ -130,12 +132,11 @@ class Mixture:
         )
         sources = F.broadcast(small_table(spark, rows, _SOURCES))
         numbered = sized.join(sources, F.col("source").eqNullSafe(F.col("name"))).drop("name")
-        self._placed = materialise(
-            _with_offsets(numbered, recipe.seed).withColumn("row_no", F.monotonically_increasing_id())
-        )
+        placed = _with_offsets(numbered, recipe.seed)
+        self._placed = materialise(placed.withColumn("row_no", F.monotonically_increasing_id()))
 
     def _spans(self) -> DataFrame:
-        """One row per slot and document in it: ``n_words`` of it, from ``first_word``, counted from 1."""
+        """One row per slot and document in it, with ``n_words`` from ``first_word`` (1-based)."""
         length, offset = self._block_words, F.col("offset")
         blocks = F.expr(f"sequence(offset div {length}, (offset + size - 1) div {length})")
         start = F.greatest(F.col("block") * length, offset)
@@ -153,7 +154,7 @@ class Mixture:
         return rows.join(wanted, "key")
 
     def usage(self) -> DataFrame:
-        """Per document: doc_id, size, source_size, its source's target, the words taken, and source."""
+        """Per document: doc_id, size, source_size, the source's target, taken, and source."""
         taken = self._spans().groupBy("row_no").agg(F.sum("n_words").alias("taken"))
         return (
             self._placed.join(taken, "row_no", "left")
@@ -182,7 +183,9 @@ class Mixture:
         return (
             pieces.groupBy("shard", "position", "source")
             .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
-            .withColumns({"doc_ids": F.col("pieces.doc_id"), "text": F.concat_ws(" ", "pieces.text")})
+            .withColumns(
+                {"doc_ids": F.col("pieces.doc_id"), "text": F.concat_ws(" ", "pieces.text")}
+            )
             .drop("pieces")
         )
 
@@ -206,4 +209,6 @@ class Mixture:
 
         spaced_words = F.regexp_extract_all("row.text", F.lit(f"{WORD}[{SPACE}]*"), 0)
         text = F.when(F.col("is_whole"), F.col("row.text")).otherwise(let(spaced_words, cut))
-        return self._with_rows(wanted).select(F.inline(F.array(F.col("row").withField("text", text))))
+        return self._with_rows(wanted).select(
+            F.inline(F.array(F.col("row").withField("text", text)))
+        )

@@ -1,4 +1,4 @@
-"""Cutting a text into the pieces that BPE encodes separately, as a ``tokenizer.json`` prescribes."""
+"""Cutting a text into the pieces that BPE encodes separately, as a ``tokenizer.json`` says."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from typing import Any
 import regex
 from tokenizers import Tokenizer
 
-# Byte-level vocabularies spell the visible Latin-1 bytes as themselves, and the others from U+0100 on.
+# Byte-level vocabularies spell the visible Latin-1 bytes as themselves, and the others from U+0100
+# on.
 _VISIBLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _INVISIBLE = sorted(set(range(0x100)) - set(_VISIBLE))
 _BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {
@@ -21,8 +22,8 @@ _BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {
 # The pattern by which a ByteLevel pre-tokenizer splits.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Latin letters, common punctuation and the euro sign are already composed, and have had the same case
-# and class in all Unicode versions that Python or the tokenizers library may be built on.
+# Latin letters, common punctuation and the euro sign are already composed, and have had the same
+# case and class in all Unicode versions that Python or the tokenizers library may be built on.
 _BEYOND_LATIN = re.compile(r"[^\x00-\u024F\u2010-\u2027\u20AC]")
 _NOT_ONE_SPACE = re.compile(r"[\t-\r \x85\xA0](?:[\t-\r \x85\xA0]+|(?<! ))")
 

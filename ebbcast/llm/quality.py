@@ -1,7 +1,7 @@
 """Quality rules whose cutoffs come with a guarantee on how many good documents they reject.
 
-The labelled texts are split in two. One part proposes a cutoff for each useful signal. The other, the
-holdout, tests those cutoffs and ever more lenient multiples of them in each stratum by an exact
+The labelled texts are split in two. One part proposes a cutoff for each useful signal. The other,
+the holdout, tests those cutoffs and ever more lenient multiples of them in each stratum by an exact
 binomial test, and the stratum gets the strictest that passes (Angelopoulos et al., "Learn then
 Test", 2021). The multiples are nested, so they form one fixed sequence of tests, and the strata
 share the error probability by Bonferroni's correction. No Python runs on the executors.
@@ -24,8 +24,8 @@ from ebbcast.sources.workspace import materialise
 # The multiples of the proposed cutoffs that are tested.
 LENIENCIES = (1.0, 1.1, 1.25, 1.5, 2.0, 3.0, 5.0)
 
-# Cutoffs are proposed in so many steps from 0 to 1, on one labelled text in so many. A good text that
-# is lost outweighs several bad ones caught, and a rule must gain more than a single text.
+# Cutoffs are proposed in so many steps from 0 to 1, on one labelled text in so many. A good text
+# that is lost outweighs several bad ones caught, and a rule must gain more than a single text.
 _STEPS = 200
 _PROPOSAL_ONE_IN = 3
 _LOSS_PER_GOOD = 5
@@ -38,7 +38,8 @@ _MAX_BROADCAST_STRATA = 100_000
 class Risk:
     """With probability ``confidence``, no stratum loses over ``false_rejection`` of its good texts.
 
-    That concerns the texts that pass the base rules, and takes the labelled ones for a random sample.
+    That concerns the texts that pass the base rules, and takes the labelled ones for a random
+    sample.
     """
 
     false_rejection: float = 0.05
@@ -75,7 +76,7 @@ def _best_cutoff(gain_by_step: Mapping[int, int]) -> tuple[int, float]:
 
 
 def propose_cutoffs(labelled: DataFrame) -> dict[str, float]:
-    """Pick signals and cutoffs one at a time, each for the bad texts that the others let through."""
+    """Pick signals and cutoffs one at a time, each for the bad texts that still get through."""
     cutoffs: dict[str, float] = {}
     gain = F.when(F.col("is_good"), -_LOSS_PER_GOOD).otherwise(1).alias("gain")
     while unused := [name for name in SIGNALS if name not in cutoffs]:
@@ -105,7 +106,7 @@ def severity(cutoffs: Mapping[str, float]) -> Column:
 
 
 def certify(good: DataFrame, risk: Risk) -> DataFrame:
-    """Each stratum's strictest safe ``max_severity``, from held-out good rows of (stratum, severity).
+    """Each stratum's strictest safe ``max_severity``, from held-out good (stratum, severity) rows.
 
     Strata with too few rows to show that any is safe are left out.
     """
@@ -173,10 +174,11 @@ def judge_quality(
     """Measure and judge every row of (doc_id, text, stratum), by labels of (doc_id, quality).
 
     Returns doc_id, the ``BASE_COUNTS``, base_failed, kept, severity and its stratum's max_severity.
-    Where the labels can't show that any cutoff is safe, max_severity is null and only the base rules
-    reject. Texts are measured whole; a null or empty one has no words and fails the base rules. A
-    null stratum is a stratum of its own. Rows with null or repeated ids are judged like any other.
-    Null labels are ignored, and a text labelled both ways counts as good. No rows give no rows.
+    Where the labels can't show that any cutoff is safe, max_severity is null and only the base
+    rules reject. Texts are measured whole; a null or empty one has no words and fails the base
+    rules. A null stratum is a stratum of its own. Rows with null or repeated ids are judged like
+    any other. Null labels are ignored, and a text labelled both ways counts as good. No rows give
+    no rows.
     """
     return _verdicts(docs, labels, stratum, risk).select(
         "doc_id", *BASE_COUNTS, "base_failed", "kept", "severity", "max_severity"

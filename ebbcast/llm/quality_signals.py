@@ -34,7 +34,7 @@ def _windows(words: Column) -> Column:
 
 
 def _repeated_starts(windows: Column) -> Column:
-    """The places, in rising order, of the windows that have an equal; sorting brings them together."""
+    """The places, in order, of the windows that have an equal. Sorting brings equals together."""
 
     def with_an_equal(ranked: Column) -> Column:
         return F.filter(
@@ -48,7 +48,7 @@ def _repeated_starts(windows: Column) -> Column:
 
 
 def _n_covered(starts: Column) -> Column:
-    """How many words lie in windows with those starts. ``least`` skips the null before the first."""
+    """The words in windows with those starts. ``least`` skips the null before the first."""
     fresh = F.transform(
         starts, lambda start, rank: F.least(start - F.get(starts, rank - 1), F.lit(REPEAT_WINDOW))
     )

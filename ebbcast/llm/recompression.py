@@ -1,8 +1,9 @@
 """Recompression of word sequences, which gives equal passages equal symbols in their interior.
 
-Each round first replaces every run of one symbol by a new symbol, and then every pair of a "left" and
-a "right" symbol (Jeż, "Recompression", 2016). A new symbol is named by a hash of what it replaces,
-and its side by a hash of its name. All tasks thus agree on every name without sharing a dictionary.
+Each round first replaces every run of one symbol by a new symbol, and then every pair of a "left"
+and a "right" symbol (Jeż, "Recompression", 2016). A new symbol is named by a hash of what it
+replaces, and its side by a hash of its name. All tasks thus agree on every name without sharing a
+dictionary.
 
 Every symbol also carries its reach: the words that decide that it is formed. Where the reach lies
 inside a window, the symbol is formed at the same place in every occurrence of that window, whatever

@@ -64,9 +64,9 @@ def near_duplicate_groups(
     """Give every row of (doc_id, text) its fingerprint in hex and its component_id.
 
     That is the smallest doc_id reachable by steps of at most ``max_distance`` bits. Texts are read
-    whole. Null and empty ones have the fingerprint zero and are linked like any other. Rows with null
-    or repeated ids are placed by their own text; a group of only null ids has a null component_id.
-    An empty table gives an empty result.
+    whole. Null and empty ones have the fingerprint zero and are linked like any other. Rows with
+    null or repeated ids are placed by their own text; a group of only null ids has a null
+    component_id. An empty table gives an empty result.
     """
     groups = SaltedGroups(_grouped(docs, shingle_words, max_distance), "root", spread_by="key")
     return groups.with_totals(F.min("key.doc_id").alias("component_id")).select(

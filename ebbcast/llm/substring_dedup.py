@@ -1,12 +1,12 @@
 """Removing long passages that an earlier document already holds.
 
-Recompression gives every window of words a high-level symbol as its anchor. Neighbouring windows with
-one anchor form a stretch, and only stretches are shuffled, about one for every fifteen words.
+Recompression gives every window of words a high-level symbol as its anchor. Neighbouring windows
+with one anchor form a stretch, and only stretches are shuffled, about one for every fifteen words.
 
 1. Anchors that several documents share reveal the stretches that may be repeats.
 2. A stretch that an earlier document holds word for word is a repeat as a whole.
-3. Where different stretches still share an anchor, as at the ends of a copied passage, their windows
-   are compared one by one.
+3. Where different stretches still share an anchor, as at the ends of a copied passage, their
+   windows are compared one by one.
 
 Symbols only nominate. Every repeat is verified by a SHA-256 digest of its actual words, and all
 comparisons are grouped minima, so a passage in a third of the documents costs no pairs.
@@ -35,7 +35,6 @@ WINDOW_WORDS = 50
 _DIGEST_BYTES = 12
 
 # Words count from 0, and ``end`` is exclusive. ``variant`` tells apart the texts that share an id.
-_SPAN = ("doc_id", "variant", "start", "end")
 _PASSAGES = "doc_id bigint, variant int, start int, end int, digest binary"
 _RESULT = (
     "doc_id bigint, n_words bigint, n_removed bigint, "
@@ -138,19 +137,19 @@ def _mark_repeats(passages: DataFrame) -> DataFrame:
 
 def _spans_by_text(passages: DataFrame) -> DataFrame:
     """The passages of each text as one sorted list, which is never longer than the text."""
-    spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+    spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
     return passages.groupBy(F.struct("doc_id", "variant").alias("key")).agg(spans)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Remove from each row of (doc_id, text) every window of words that a smaller doc_id also holds.
+    """Remove from each row of (doc_id, text) every window of words that a smaller doc_id holds.
 
     Windows are judged on the input, not on what is left of it. Returns doc_id, n_words, n_removed,
     the ``removed`` ranges of words, and the remaining words as ``text``, joined by single spaces.
 
-    Texts are read whole. A null or empty one has no words. Rows with the same id, repeated rows among
-    them, remove nothing from each other, and each gets its own result. A row with a null id neither
-    loses words nor removes any. An empty table gives an empty result.
+    Texts are read whole. A null or empty one has no words. Rows with the same id, repeated rows
+    among them, remove nothing from each other, and each gets its own result. A row with a null id
+    neither loses words nor removes any. An empty table gives an empty result.
     """
     if window < 1:
         raise ValueError(f"window must be at least 1, got {window}.")
@@ -172,6 +171,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
         _PASSAGES,
     )
     # Both joins with the texts stand in one plan, so that they share a single shuffle of them.
-    whole, single = (rows.where("is_repeat").select(*_SPAN) for rows in (compared, _mark_repeats(windows)))
-    repeats = _spans_by_text(whole.union(single))
+    judged = compared.drop("anchor").unionByName(_mark_repeats(windows))
+    repeats = _spans_by_text(judged.where("is_repeat"))
     return map_slices(texts.join(repeats, "key", "left"), _without_spans, _RESULT)

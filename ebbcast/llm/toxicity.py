@@ -34,8 +34,9 @@ _MAX_CUES = 20_000
 _MIN_TOXIC_TEXTS = 2
 _MIN_LIFT = 10
 
-# The L1 penalty on the weights, which acts as if each cue had been seen in so many more clean texts.
-# It is doubled for a cue whose log-likelihood ratio is this doubtful figure, and rises steeply below.
+# The L1 penalty on the weights, which acts as if each cue had been seen in so many more clean
+# texts. It is doubled for a cue whose log-likelihood ratio is this doubtful figure, and rises
+# steeply below.
 _PENALTY = 1.0
 _DOUBTFUL = 5.5
 # A slight L2 penalty spreads the weight over cues that are equally good.
@@ -92,21 +93,23 @@ def _sample(labels: DataFrame, max_labelled: int) -> tuple[DataFrame, dict[bool,
         .agg(F.bool_or(F.col("toxic") == 1).alias("is_toxic"))
     )
     toxic, clean = (
-        verdicts.where(F.col("is_toxic") == wanted).orderBy(F.xxhash64("doc_id")).limit(max_labelled)
-        for wanted in (True, False)
+        verdicts.where(is_member).orderBy(F.xxhash64("doc_id")).limit(max_labelled)
+        for is_member in (F.col("is_toxic"), ~F.col("is_toxic"))
     )
     sizes = {False: 0, True: 0, **dict(verdicts.groupBy("is_toxic").count().collect())}
     return toxic.union(clean), sizes
 
 
 def _candidates(examples: DataFrame, toxic_per_clean: float) -> pa.Table:
-    """The cues that speak most clearly for toxicity, sorted, with the clean texts that hold each."""
+    """The cues that speak most clearly for toxicity, sorted, with their counts in each class."""
     n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
     return (
         map_slices(examples, _cues_of, "is_toxic boolean, cues array<bigint>")
         .select("is_toxic", F.explode("cues").alias("cue"))
         .groupBy("cue")
-        .agg(F.count_if("is_toxic").alias("n_toxic"), F.count_if(~F.col("is_toxic")).alias("n_clean"))
+        .agg(
+            F.count_if("is_toxic").alias("n_toxic"), F.count_if(~F.col("is_toxic")).alias("n_clean")
+        )
         .where((n_toxic >= _MIN_TOXIC_TEXTS) & (n_toxic >= _MIN_LIFT * toxic_per_clean * n_clean))
         .orderBy(F.desc(n_toxic / (n_clean + _PENALTY)), "cue")
         .limit(_MAX_CUES)
@@ -127,8 +130,9 @@ def _fit_weights(held: pa.ListArray, resistance: np.ndarray) -> np.ndarray:
     """The likeliest sparse weights w >= 0 under P(toxic) = 1 - exp(-sum of the held cues' w).
 
     ``held`` lists the cues of each toxic text; clean texts and the penalty only add up to each
-    cue's ``resistance``. The last cue is one that every text holds. Each step scales a weight by the ratio of
-    the toxic texts' pull to the clean ones', so cues that only accompany better ones fade away.
+    cue's ``resistance``. The last cue is one that every text holds. Each step scales a weight by
+    the ratio of the toxic texts' pull to the clean ones', so cues that only accompany better ones
+    fade away.
     """
     n_texts, n_cues = len(held), len(resistance)
     texts = np.append(held.value_parent_indices().to_numpy(), np.arange(n_texts))
@@ -154,7 +158,7 @@ def restore_texts(docs: DataFrame, characters: CharacterModel) -> DataFrame:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A character model, sorted cue hashes with their weights, and the weight of any text at all."""
+    """A character model, sorted cue hashes with their weights, and the weight of any text."""
 
     characters: CharacterModel
     cues: np.ndarray
@@ -167,9 +171,9 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn spelling from all rows of (doc_id, text), and cues from those in (doc_id, toxic).
 
-        At most ``max_labelled`` documents of each class are used, chosen by a hash of their id. Null
-        labels are ignored, copies count once, and what is labelled both ways counts as toxic. Without
-        toxic labels every score is 0.
+        At most ``max_labelled`` documents of each class are used, chosen by a hash of their id.
+        Null labels are ignored, copies count once, and what is labelled both ways counts as toxic.
+        Without toxic labels every score is 0.
         """
         characters = CharacterModel.fit(docs)
         sample, sizes = _sample(labels, max_labelled)
@@ -210,8 +214,8 @@ def _score_batch(batch: pa.RecordBatch, restorer: Restorer, model: ToxicityModel
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Give every row of (doc_id, text) a score from 0 to 1, by its whole text alone.
 
-    A null or empty text gets the lowest score, that of any text without cues. Every row gives one row,
-    so null and repeated ids pass through, and an empty table gives an empty result.
+    A null or empty text gets the lowest score, that of any text without cues. Every row gives one
+    row, so null and repeated ids pass through, and an empty table gives an empty result.
     """
     work = partial(_score_batch, restorer=Restorer(model.characters), model=model)
     return map_slices(docs.select("doc_id", "text"), work, "doc_id bigint, score double")

@@ -65,9 +65,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     none fits, the rule is null and the verdict is ``default``.
 
     A null url, or one without ``://``, has an empty host and path. Addresses may have any length.
-    Each row is judged alone, so null and repeated ids pass through, and an empty table gives an empty
-    result. A rule given with both verdicts blocks. One with a null path fits every path, and one
-    without a host, or with a verdict other than allow or block, is ignored.
+    Each row is judged alone, so null and repeated ids pass through, and an empty table gives an
+    empty result. A rule given with both verdicts blocks. One with a null path fits every path, and
+    one without a host, or with a verdict other than allow or block, is ignored.
     """
     if default not in ("allow", "block"):
         raise ValueError(f"default must be 'allow' or 'block', got {default!r}.")

@@ -1,10 +1,11 @@
 """A Spark data source for WARC archives, plain or gzipped.
 
-The reader plans partitions from file sizes, takes over the predicates on record type and other header
-columns, and reads a record's block only if its headers pass them. The writer compresses every record
-on its own and stores their offsets beside the archive. With those, a large file is split among tasks,
-and an unwanted record is never inflated beyond its headers. Files without them are read by one task
-each. Paths are opened through Arrow, so they may name a local, HDFS or object-store location.
+The reader plans partitions from file sizes, takes over the predicates on record type and other
+header columns, and reads a record's block only if its headers pass them. The writer compresses
+every record on its own and stores their offsets beside the archive. With those, a large file is
+split among tasks, and an unwanted record is never inflated beyond its headers. Files without them
+are read by one task each. Paths are opened through Arrow, so they may name a local, HDFS or
+object-store location.
 """
 
 from __future__ import annotations
@@ -228,21 +229,26 @@ def _record_bytes(row: Mapping[str, Any]) -> bytes:
         raise ValueError(f"A WARC record needs a value for {', '.join(missing)}.")
     headers = {field: row.get(column) for column, field in HEADER_COLUMNS.items()}
     taken = {field.lower() for field in (*headers, "Content-Length")}
-    headers |= {name: value for name, value in row.get("headers") or () if name.lower() not in taken}
+    headers |= {
+        name: value for name, value in row.get("headers") or () if name.lower() not in taken
+    }
     block = row["payload"] or b""
     headers["WARC-Payload-Digest"] = row.get("payload_digest") or f"sha1:{sha1_base32(block)}"
     if row["record_type"] == "revisit":
         block = b""
     if row.get("http_headers") is not None:
         block = row["http_headers"].encode() + b"\r\n\r\n" + block
-    return format_record({name: value for name, value in headers.items() if value is not None}, block)
+    return format_record(
+        {name: value for name, value in headers.items() if value is not None}, block
+    )
 
 
 class WarcWriter(api.DataSourceArrowWriter):
     """Adds one archive per task to a folder.
 
-    Each attempt of a task writes under a name of its own that readers ignore. Only the attempts that
-    Spark accepts are published, once all have succeeded, so a lost executor leaves no duplicates.
+    Each attempt of a task writes under a name of its own that readers ignore. Only the attempts
+    that Spark accepts are published, once all have succeeded, so a lost executor leaves no
+    duplicates.
     """
 
     def __init__(self, options: Mapping[str, str]) -> None:
@@ -309,8 +315,8 @@ def read_warc(
     """One row per record, with the named ``COLUMNS`` or else all. A missing header gives null.
 
     Spark does not prune the columns of a Python source, so name them here: without block columns no
-    payload is read at all. It also keeps one set of pushed predicates per loaded frame, so call this
-    once for each differently filtered scan. A folder without archives gives no rows.
+    payload is read at all. It also keeps one set of pushed predicates per loaded frame, so call
+    this once for each differently filtered scan. A folder without archives gives no rows.
     """
     register(spark)
     reader = spark.read.format("warc").schema(_schema_of(columns or list(COLUMNS)))

@@ -29,14 +29,17 @@ def archive_pages(
 ) -> None:
     """Write one record for every row of (page_id, url, html) to a folder that all executors reach.
 
-    Among equal payloads of at least ``min_revisit_bytes``, the largest page_id is the response and the
-    others are revisits of it. A null html is an empty payload, and long ones are stored whole. A null
-    url or page_id leaves its header out, and a null page_id is smaller than any other. Rows that agree
-    in page_id and payload give records of the same type and id. An empty table writes no archive.
+    Among equal payloads of at least ``min_revisit_bytes``, the largest page_id is the response and
+    the others are revisits of it. A null html is an empty payload, and long ones are stored whole.
+    A null url or page_id leaves its header out, and a null page_id is smaller than any other. Rows
+    that agree in page_id and payload give records of the same type and id. An empty table writes no
+    archive.
     """
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     payload = or_empty("html").cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("content"))
+    rows = pages.select(
+        "page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("content")
+    )
     equals = SaltedGroups(rows, "content", spread_by="page_id")
     copied = equals.agg(F.max("page_id").alias("response_id"), F.count("*").alias("n_pages"))
     is_revisit = (
@@ -62,8 +65,8 @@ def archive_pages(
 def catalogue(spark: SparkSession, path: str) -> DataFrame:
     """Read archives back as page_id, payload_bytes, payload_digest, record_type, refers_to and url.
 
-    Size and digest are measured on the stored payload, for a revisit on that of the response which it
-    refers to. If that response is missing, they and refers_to are null.
+    Size and digest are measured on the stored payload, for a revisit on that of the response which
+    it refers to. If that response is missing, they and refers_to are null.
     """
 
     def records(record_type: str, *columns: str) -> DataFrame:
@@ -79,11 +82,8 @@ def catalogue(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _resolved(responses: DataFrame, revisits: DataFrame) -> DataFrame:
-    originals = responses.groupBy("record_id").agg(
-        F.max(F.struct(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_sha1")).alias(
-            "original"
-        )
-    )
+    original = F.struct(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_sha1")
+    originals = responses.groupBy("record_id").agg(F.max(original).alias("original"))
     by_original = SaltedGroups(revisits, "record_id", spread_by="page_id")
     wanted = by_original.agg().join(originals.select("record_id", "original.*"), "record_id")
     return responses.unionByName(by_original.join(wanted, "left"), allowMissingColumns=True).select(

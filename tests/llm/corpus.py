@@ -15,10 +15,9 @@ from ebbcast.sources.tables import small_table
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
-    "key", "row", "salt", "salts", "rank", "count", "size", "block", "offset", "kept", "host",
-    "rule", "verdict", "score", "ids", "fingerprint", "root", "digest", "spans", "payload", "stratum",
-    "text_sha256", "keep_id", "group_size", "n_words", "severity", "content", "prior", "a.b",
-)
+    "key row salt salts rank count size block offset kept host rule verdict score ids fingerprint "
+    "root digest spans payload stratum text_sha256 keep_id group_size n_words severity prior a.b"
+).split()
 
 ODD_TEXTS = (None, "", " \t\r\n\x0b\x0c", "one", "ÄÖ ü ß \x1c\x85 İ ΟΔΟΣ 日本語 😀\x00")
 
@@ -46,7 +45,7 @@ def sha256(text: str) -> str:
 
 
 def frame(spark: SparkSession, name: str, rows: list[tuple], n_partitions: int = 3) -> DataFrame:
-    """A corpus table from tuples, which may leave out the last columns, with clashing ones added."""
+    """A corpus table from tuples, which may leave out the last columns, plus clashing ones."""
     columns = [field.split()[0] for field in SCHEMAS[name].split(", ")]
     table = small_table(spark, (dict(zip(columns, row)) for row in rows), SCHEMAS[name])
     extras = (F.lit("extra").alias(extra) for extra in CLASHING_NAMES)

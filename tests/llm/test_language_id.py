@@ -20,7 +20,9 @@ def text(lang, n_words=30):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(1, text("de", 500), "de"), (2, text("fr", 500), " FR"), (3, None, "de"), (4, "abc", None)]
+    rows = [
+        (1, text("de", 500), "de"), (2, text("fr", 500), " FR"), (3, None, "de"), (4, "abc", None)
+    ]
     return LanguageModel.fit(frame(spark, "documents", rows))
 
 
@@ -28,7 +30,9 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(spark,
     def page(lang, declared=None):
         return f'<html lang="{declared or lang}"><body><p>{text(lang)}</p>'
 
-    background = [("http://de.site.com/", page("de"))] * 20 + [("http://fr.site.com/", page("fr"))] * 8
+    background = [("http://de.site.com/", page("de"))] * 20 + [
+        ("http://fr.site.com/", page("fr"))
+    ] * 8
     background += [("http://www.autre.org/", page("fr"))] * 8
     boilerplate = f"<script>{text('de', 300)}</script><nav>{text('de', 300)}</nav>"
     cases = {
@@ -71,5 +75,7 @@ def test_the_job_agrees_with_the_language_folder_of_the_address_which_it_never_r
     folder = data_folder("sf0.01")
     expected = sql_rows("SELECT page_id, split_part(url, '/', 4) FROM pages", folder)
     result = rows_of(jobs.page_languages(spark, folder), "page_id", "lang", "text_lang")
-    fused, by_text = (sum(row[at] == right[1] for row, right in zip(result, expected)) for at in (1, 2))
+    fused, by_text = (
+        sum(row[at] == right[1] for row, right in zip(result, expected)) for at in (1, 2)
+    )
     assert fused >= by_text >= 0.97 * len(expected)

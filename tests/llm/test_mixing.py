@@ -41,10 +41,14 @@ def test_an_excess_is_shared_out_again_until_no_cap_is_exceeded():
 @pytest.mark.parametrize("size", [1, 2, 3, 4, 17, 1024, 5000])
 def test_permutations_are_one_to_one_and_differ_by_key(size):
     one, other = (
-        permute(np.arange(size), np.full(size, size), np.full(size, key, np.uint64)) for key in (7, 900)
+        permute(
+            np.arange(size), np.full(size, size), np.full(size, key, np.uint64)
+        ) for key in (7, 900)
     )
     assert sorted(one) == sorted(other) == list(range(size))
-    assert size < 1000 or max(np.mean(one == other), abs(np.corrcoef(one, np.arange(size))[0, 1])) < 0.1
+    assert size < 1000 or max(
+        np.mean(one == other), abs(np.corrcoef(one, np.arange(size))[0, 1])
+    ) < 0.1
 
 
 def test_shard_counts_are_multinomial_within_what_is_left():
@@ -59,7 +63,9 @@ def test_blocks_documents_and_usage_hold_the_same_words(mixture):
     blocks = mixture.blocks().collect()
     in_blocks = Counter(word for block in blocks for word in block.text.split(" "))
     assert max(in_blocks.values()) == 2
-    assert in_blocks == Counter(word for (text,) in rows_of(mixture.documents(), "text") for word in split(text))
+    assert in_blocks == Counter(
+        word for (text,) in rows_of(mixture.documents(), "text") for word in split(text)
+    )
 
     taken = Counter(int(word.split(":")[0]) for word in in_blocks.elements())
     usage = mixture.usage().collect()
@@ -83,14 +89,23 @@ def test_a_rerun_on_other_partitions_agrees(spark, configure, mixture):
 
 
 def test_odd_rows_each_count_as_a_document(spark):
-    rows = [(1, " a b ", "xx", "s"), (1, " a b ", "xx", "s"), (1, "c", None, "s"), (None, "d", None, "s")]
-    docs = frame(spark, "documents", [*rows, (2, None, "xx", "s"), (3, "", "xx", "e"), (4, "x", "xx", "n")])
+    rows = [
+        (1, " a b ", "xx", "s"),
+        (1, " a b ", "xx", "s"),
+        (1, "c", None, "s"),
+        (None, "d", None, "s"),
+    ]
+    docs = frame(
+        spark, "documents", [*rows, (2, None, "xx", "s"), (3, "", "xx", "e"), (4, "x", "xx", "n")]
+    )
     mixture = Mixture(docs, Recipe({"s": 1, "e": 1}, volume=9))
     assert rows_of(mixture.usage(), "doc_id", "size", "target", "taken") == [
-        (None, 1, 12, 2), (1, 1, 12, 2), (1, 2, 12, 4), (1, 2, 12, 4), (2, 0, 12, 0), (3, 0, 0, 0), (4, 1, 0, 0),
+        *[(None, 1, 12, 2), (1, 1, 12, 2), (1, 2, 12, 4), (1, 2, 12, 4)],
+        *[(2, 0, 12, 0), (3, 0, 0, 0), (4, 1, 0, 0)],
     ]
     assert mixture.documents().columns == docs.columns
-    assert Counter(rows_of(mixture.documents(), "doc_id", "text", "lang", "source")) == Counter(rows * 2)
+    mixed = rows_of(mixture.documents(), "doc_id", "text", "lang", "source")
+    assert Counter(mixed) == Counter(rows * 2)
 
 
 def test_an_empty_table(spark):

@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 from ebbcast.llm import jobs
 from ebbcast.llm.quality import Risk, binomial_log_cdf, certify, drop_low_quality, judge_quality
 from ebbcast.llm.quality_signals import BASE_COUNTS
-from tests.llm.corpus import ODD_TEXTS, assert_no_python, frame, in_order, prose, split, sql_rows, words
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_no_python,
+    frame,
+    in_order,
+    prose,
+    split,
+    sql_rows,
+    words,
+)
 from tests.support import data_folder, rows_of, table
 
 MEASURED = ("doc_id", *BASE_COUNTS, "base_failed")
@@ -24,16 +33,21 @@ def measure(doc_id, text):
     lines = [line for line in (text or "").split("\n") if split(line)]
     windows = [tuple(tokens[at : at + 5]) for at in range(len(tokens) - 4)]
     seen = Counter(windows)
-    repeated = {at + shift for at, each in enumerate(windows) if seen[each] > 1 for shift in range(5)}
+    repeated = {
+        at + shift for at, each in enumerate(windows) if seen[each] > 1 for shift in range(5)
+    }
     n_symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(tokens) < 10 or 100 * len(repeated) > 20 * len(tokens)
     n_duplicates = len(lines) - len(set(lines))
-    return doc_id, len(tokens), sum(map(len, tokens)), n_symbols, n_duplicates, len(repeated), failed
+    word_chars = sum(map(len, tokens))
+    return doc_id, len(tokens), word_chars, n_symbols, n_duplicates, len(repeated), failed
 
 
 def test_counts_of_odd_rows_and_only_base_rules_without_labels(spark):
     rng = random.Random(0)
-    texts = [*ODD_TEXTS, prose(rng, 9), prose(rng, 10), prose(rng, 40_000) + " x" * 9, "x " * 40_000]
+    texts = [
+        *ODD_TEXTS, prose(rng, 9), prose(rng, 10), prose(rng, 40_000) + " x" * 9, "x " * 40_000
+    ]
     texts += [f"a b c d e {prose(rng, n)} a b c d e" for n in (39, 40)]
     texts += ["a a a a a", "a a a a a a", "l\nl\n l\nl\r\n\n\n \n \nl", "#*$%&|<> @^ 😀#"]
     texts += ["".join(rng.choices("ab  \n#", k=rng.randrange(400))) for _ in range(40)]
@@ -66,7 +80,9 @@ def test_the_binomial_tail_is_exact(spark):
     tail = binomial_log_cdf(F.col("k"), F.col("n"), 0.05)
     for k, n, found in rows_of(table(spark, "k bigint, n bigint", cases).withColumn("tail", tail)):
         exact = Fraction(sum(math.comb(n, i) * 19 ** (n - i) for i in range(k + 1)), 20**n)
-        assert found == pytest.approx(math.log(exact.numerator) - math.log(exact.denominator), abs=1e-8)
+        assert found == pytest.approx(
+            math.log(exact.numerator) - math.log(exact.denominator), abs=1e-8
+        )
 
 
 def test_no_stratum_among_many_gets_an_unsafe_cutoff(spark):
@@ -80,7 +96,9 @@ def test_no_stratum_among_many_gets_an_unsafe_cutoff(spark):
 
 
 def test_an_empty_table(spark):
-    assert drop_low_quality(frame(spark, "documents", []), frame(spark, "labels", [(1, 1)])).count() == 0
+    assert drop_low_quality(
+        frame(spark, "documents", []), frame(spark, "labels", [(1, 1)])
+    ).count() == 0
 
 
 def test_the_job_on_the_sample_corpus(spark):
@@ -89,5 +107,9 @@ def test_the_job_on_the_sample_corpus(spark):
     documents = sql_rows("SELECT doc_id, text FROM documents", folder)
     assert [row[:-2] for row in result] == [measure(*row) for row in documents]
     quality = dict(sql_rows("SELECT doc_id, quality FROM labels", folder))
-    judged = [(quality[row[0]], row[-2]) for row in result if row[0] in quality and row[-1] and not row[-3]]
+    judged = [
+        (quality[row[0]], row[-2])
+        for row in result
+        if row[0] in quality and row[-1] and not row[-3]
+    ]
     assert np.mean([label == kept for label, kept in judged]) > 0.97

@@ -32,7 +32,9 @@ def groups_of(nodes, links):
 
 def near_groups(values, distance):
     pairs = combinations(set(values), 2)
-    return groups_of(values, ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance))
+    return groups_of(
+        values, ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance)
+    )
 
 
 def brute_force(rows):
@@ -103,7 +105,9 @@ def test_near_copies_and_odd_rows(spark):
     kept = drop_near_duplicates(docs)
     group = near_groups([int(row[1], 16) for row in expected], 4)
     assert kept.columns == docs.columns
-    found = [(doc_id, min(group[fingerprint(text)])) for doc_id, text in rows_of(kept, "doc_id", "text")]
+    found = [
+        (doc_id, min(group[fingerprint(text)])) for doc_id, text in rows_of(kept, "doc_id", "text")
+    ]
     assert in_order(found) == in_order({(row[2], min(group[int(row[1], 16)])) for row in expected})
 
 

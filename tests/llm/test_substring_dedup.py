@@ -42,7 +42,9 @@ def names(numbers):
     return scramble(np.array(numbers, np.uint64) + 1)
 
 
-RUNS = st.lists(st.tuples(st.integers(0, 3), st.sampled_from([1, 1, 1, 2, 3, 30])), max_size=70).map(
+RUNS = st.lists(
+    st.tuples(st.integers(0, 3), st.sampled_from([1, 1, 1, 2, 3, 30])), max_size=70
+).map(
     lambda runs: [symbol for symbol, length in runs for _ in range(length)]
 )
 

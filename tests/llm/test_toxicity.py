@@ -85,7 +85,9 @@ def test_empty_tables(spark):
     nothing = frame(spark, "documents", [])
     untrained = ToxicityModel.fit(nothing, frame(spark, "labels", []))
     assert restore_texts(nothing, untrained.characters).count() == 0
-    assert rows_of(score_toxicity(frame(spark, "documents", [(1, "n1twit")]), untrained)) == [(1, 0)]
+    assert rows_of(
+        score_toxicity(frame(spark, "documents", [(1, "n1twit")]), untrained)
+    ) == [(1, 0)]
 
 
 def test_the_job_is_accurate_on_held_out_labels(spark):
@@ -94,6 +96,8 @@ def test_the_job_is_accurate_on_held_out_labels(spark):
     toxic = dict(sql_rows("SELECT doc_id, toxic FROM labels", folder))
     result = jobs.toxicity_scores(spark, folder).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in result)
-    pairs = [(toxic[row.doc_id], row.predicted) for row in result if row.held_out and row.doc_id in toxic]
+    pairs = [
+        (toxic[row.doc_id], row.predicted) for row in result if row.held_out and row.doc_id in toxic
+    ]
     assert pairs.count((1, 1)) >= 0.85 * (pairs.count((1, 1)) + pairs.count((1, 0)))
     assert pairs.count((0, 1)) <= 0.02 * len(pairs)

@@ -22,9 +22,11 @@ from tests.support import data_folder, rows_of
 FOREIGN = [
     b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 4\r\n\r\ninfo\r\n\r\n",
     b"WARC/1.0\r\nwarc-type:response\r\nWARC-Target-URI: http://a.test/\r\nX-Note: one\r\n\ttwo\r\n"
-    b"X-Note: three\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: 31\r\n\r\n"
+    b"X-Note: three\r\nContent-Type: application/http;msgtype=response\r\n"
+    b"Content-Length: 31\r\n\r\n"
     b"HTTP/1.1 200 OK\r\n\r\nWARC/1.0\r\n\r\n\r\n\r\n",
-    b"WARC/1.0\nWARC-Type: resource\nWARC-Target-URI: ftp://b.test/\nContent-Length: 2\n\n\xff\x00\n\n",
+    b"WARC/1.0\nWARC-Type: resource\nWARC-Target-URI: ftp://b.test/\nContent-Length: 2\n\n"
+    b"\xff\x00\n\n",
 ]
 CATALOGUED = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
@@ -42,23 +44,35 @@ def expected_catalogue(rows, min_bytes=0):
 def read_directly(path, schema, *predicates, **options):
     reader = WarcReader({"path": str(path), **options}, StructType.fromDDL(schema))
     assert reader.pushFilters(list(predicates)) == []
-    parts = [[row for batch in reader.read(part) for row in batch.to_pylist()] for part in reader.partitions()]
+    parts = [
+        [row for batch in reader.read(part) for row in batch.to_pylist()]
+        for part in reader.partitions()
+    ]
     return [[tuple(row.values()) for row in part] for part in parts]
 
 
 def records(kinds):
     rng = random.Random(0)
     rows = (
-        {"record_type": kind, "record_id": str(at), "date": "2024-01-01", "payload": rng.randbytes(200_000)}
+        {
+            "record_type": kind,
+            "record_id": str(at),
+            "date": "2024-01-01",
+            "payload": rng.randbytes(200_000),
+        }
         for at, kind in enumerate(kinds)
     )
     return iter([pa.RecordBatch.from_pylist(list(rows))])
 
 
 def test_odd_pages_survive_the_round_trip(spark, tmp_path):
-    texts = [*ODD_TEXTS, "one", *["copied page"] * 9, "\r\n\r\nWARC/1.1\r\n", "\n\n", "é" * 3_000_000]
+    texts = [
+        *ODD_TEXTS, "one", *["copied page"] * 9, "\r\n\r\nWARC/1.1\r\n", "\n\n", "é" * 3_000_000
+    ]
     rows = [(page_id, f"http://a.test/{page_id}", html) for page_id, html in enumerate(texts)]
-    rows += [rows[14], (None, None, "copied page"), (None, "", "nameless"), (0, "a\r\nb: c", "same id")]
+    rows += [
+        rows[14], (None, None, "copied page"), (None, "", "nameless"), (0, "a\r\nb: c", "same id")
+    ]
     folder = f"file://{tmp_path}/with space"
     archive_pages(frame(spark, "pages", rows), folder, min_revisit_bytes=4)
     result = rows_of(catalogue(spark, folder), *CATALOGUED, "url")
@@ -114,7 +128,9 @@ def test_a_task_that_ran_twice_is_published_once(spark, tmp_path):
     assert read_directly(tmp_path, "record_id string") == [[("0",)]]
 
 
-@pytest.mark.parametrize("damaged", [FOREIGN[0][:25], FOREIGN[0][:-6], b"<html>", b"WARC/1.0\r\n\r\n"])
+@pytest.mark.parametrize(
+    "damaged", [FOREIGN[0][:25], FOREIGN[0][:-6], b"<html>", b"WARC/1.0\r\n\r\n"]
+)
 def test_damage_is_reported(spark, tmp_path, damaged):
     (tmp_path / "cut.warc").write_bytes(FOREIGN[0] + damaged)
     with pytest.raises(WarcFormatError, match="cut.warc"):
