@@ -1,7 +1,7 @@
 """From raw documents to a filtered, deduplicated, mixed and tokenised training corpus.
 
-Every stage takes (spark, docs, data_dir) and works on all that its predecessor kept. All but the last
-return rows with the columns of the documents table.
+Every stage takes (spark, docs, data_dir) and works on all that its predecessor kept. All but the
+last return rows with the columns of the documents table.
 """
 
 from __future__ import annotations
@@ -35,8 +35,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Thin out and repeat the sources to their weights. A document has a row per epoch that takes it."""
-    return Mixture(docs, settings.MIX).documents().withColumn("n_chars", F.length("text").cast("bigint"))
+    """Thin out and repeat the sources to their weights, with a row per document and epoch."""
+    mixed = Mixture(docs, settings.MIX).documents()
+    return mixed.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
