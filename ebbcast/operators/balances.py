@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbcast.functions.money import TOTAL, bulk_total, net_flow, row_total, total
+from ebbcast.functions.money import TOTAL, bulk_total, net_flow, or_zero, row_total, total
+from ebbcast.functions.periods import period_end
 from ebbcast.operators.flows import total_flows
 from ebbcast.operators.history import by_account_id, dated
-from ebbcast.operators.timelines import BUCKET_COLUMNS, fill_buckets
+from ebbcast.operators.timelines import BUCKET_COLUMNS, DIRECTIONS, fill_buckets, grid_periods
 
 
 def _balance_before(net: Column, time_column: str) -> Column:
@@ -64,12 +65,37 @@ def daily_balances(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
-def portfolio_flows(balances: DataFrame) -> DataFrame:
-    """Sum running balances over all accounts, and count the active and the overdrawn ones."""
-    return balances.groupBy("bucket_end").agg(
+def portfolio_flows(timelines: DataFrame) -> DataFrame:
+    """Sum flows and balances over all accounts, and count the active and the overdrawn ones.
+
+    An account's balance only changes in the buckets in which it has flows. So only those changes
+    are summed, and the closing totals are then wound back through them.
+    """
+    buckets = timelines.select("account_id", "balance", F.explode("flows").alias("period", "flow"))
+    moves = buckets.select("*", "flow.*").withColumn(
+        "opening", _balance_before(net_flow(), "period")
+    )
+    opening, closing = F.col("opening"), F.col("opening") + net_flow()
+    changes = moves.groupBy("period").agg(
         F.count_if((F.col("inflow") != 0) | (F.col("outflow") != 0)).alias("n_active"),
-        total("inflow").alias("inflow"),
-        total("outflow").alias("outflow"),
-        total("opening_balance").alias("opening_balance"),
-        F.count_if(F.col("opening_balance") < 0).alias("n_overdrawn"),
+        *(total(direction).alias(direction) for direction in DIRECTIONS),
+        total(opening - closing).alias("balance_step"),
+        (F.count_if(opening < 0) - F.count_if(closing < 0)).alias("overdrawn_step"),
+    )
+    at_close = (
+        total("balance").alias("balance"), F.count_if(F.col("balance") < 0).alias("overdrawn")
+    )
+
+    def wound_back(name: str) -> Column:
+        # There is one row per 30 days of calendar here, however many accounts there are.
+        steps = F.sum(f"{name}_step").over(Window.orderBy(F.desc("period")))
+        return F.col(name) + F.coalesce(steps, F.lit(0))
+
+    periods = grid_periods(timelines, *at_close).join(changes, "period", "left")
+    return periods.select(
+        period_end(F.col("period"), "anchor").alias("bucket_end"),
+        F.coalesce("n_active", F.lit(0)).alias("n_active"),
+        *(or_zero(direction).alias(direction) for direction in DIRECTIONS),
+        wound_back("balance").cast(TOTAL).alias("opening_balance"),
+        wound_back("overdrawn").alias("n_overdrawn"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ebbcast.functions.money import bulk_total, incoming, outgoing
 from ebbcast.functions.periods import aggregated_day, period_end, period_of, period_start
 from ebbcast.operators.history import by_account_id, dated
-from ebbcast.operators.joins import fits_broadcast
+from ebbcast.operators.joins import join_accounts
 
 
 def as_flow_rows(transactions: DataFrame) -> DataFrame:
@@ -53,14 +53,8 @@ def total_flows(transactions: DataFrame) -> DataFrame:
 
 
 def flows_with_account(transactions: DataFrame, per_account: DataFrame) -> DataFrame:
-    """Dated flow rows of the accounts in ``per_account``, each with that table's few columns.
-
-    A table that is small enough is broadcast to the transactions. A larger one is joined by a
-    shuffle to the daily sums, in which even the busiest account has only one row per day.
-    """
-    if fits_broadcast(per_account):
-        return split_flows(transactions).join(F.broadcast(per_account), "account_id")
-    return daily_flows(transactions).join(per_account, "account_id")
+    """Dated flow rows of the accounts in ``per_account``, each with that table's few columns."""
+    return join_accounts(split_flows(transactions), per_account)
 
 
 def flows_with_update_date(accounts: DataFrame, transactions: DataFrame) -> DataFrame:

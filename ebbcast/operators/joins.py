@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbcast.sources.workspace import materialise
+
 # The most per-account rows that are ever broadcast. They hold an id and at most a few fixed-width
 # values, so the default comes to well under 100 MB.
 BROADCAST_ROWS_SETTING = "spark.ebbcast.maxBroadcastRows"
@@ -21,6 +23,32 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return frame.count() <= broadcast_limit(frame)
 
 
+def broadcast_if_small(frame: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a frame with so many narrow rows for a broadcast, if the session allows that many."""
+    return F.broadcast(frame) if n_rows <= broadcast_limit(frame) else frame
+
+
+def _busy_accounts(sizes: DataFrame) -> DataFrame:
+    """The accounts with over a k-th of all ``n_rows``: fewer than k, the broadcast limit."""
+    n_rows = sizes.agg(F.sum("n_rows")).first()[0] or 0
+    return sizes.where(F.col("n_rows") > n_rows / max(broadcast_limit(sizes), 1))
+
+
+def join_accounts(rows: DataFrame, per_account: DataFrame) -> DataFrame:
+    """Inner-join rows to a narrow table with one row per ``account_id``.
+
+    If that is too large to broadcast, a scan of the ids alone finds the busy accounts. Their rows
+    are joined where they lie, and the evenly spread rest is shuffled once.
+    """
+    if fits_broadcast(per_account):
+        return rows.join(F.broadcast(per_account), "account_id")
+    sizes = materialise(rows.groupBy("account_id").agg(F.count("*").alias("n_rows")))
+    busy_ids = F.broadcast(_busy_accounts(sizes).select("account_id"))
+    busy = F.broadcast(per_account.join(busy_ids, "account_id", "left_semi"))
+    of_others = rows.join(busy_ids, "account_id", "left_anti").join(per_account, "account_id")
+    return rows.join(busy, "account_id").unionByName(of_others)
+
+
 def keep_accounts(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Keep, unchanged, the rows of the accounts marked ``keep``.
 
@@ -32,9 +60,7 @@ def keep_accounts(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     if fits_broadcast(kept):
         return rows.join(F.broadcast(kept), "account_id", "left_semi")
 
-    # Fewer than `limit` accounts can each hold more than a `limit`-th of the rows.
-    n_rows = verdicts.agg(F.sum("n_rows")).first()[0]
-    busy = verdicts.where(F.col("n_rows") > n_rows / max(broadcast_limit(rows), 1))
+    busy = _busy_accounts(verdicts)
     busy_ids, busy_kept = busy.select("account_id"), busy.where("keep").select("account_id")
     of_busy = rows.join(F.broadcast(busy_kept), "account_id", "left_semi")
     of_others = rows.join(F.broadcast(busy_ids), "account_id", "left_anti")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ebbcast.functions.periods import period_start
 from ebbcast.functions.statistics import rounded_percent
 from ebbcast.operators.balances import with_opening_balance
-from ebbcast.operators.timelines import eligible_timelines, fill_buckets
+from ebbcast.operators.timelines import eligible_timelines, fill_buckets, grid_periods
 from ebbcast.rules import (
     BUCKET_DAYS,
     FEATURES,
@@ -121,18 +121,24 @@ def features_and_label(samples: DataFrame) -> DataFrame:
 
 def training_calendar(timelines: DataFrame, test_size: int = TEST_SIZE) -> DataFrame:
     """Each window's dates and split, and how many accounts are active or idle in it."""
+    moved = F.map_filter("flows", lambda _, flow: (flow.inflow != 0) | (flow.outflow != 0))
+    covering = F.transform(F.map_keys(moved), lambda period: F.sequence(period - LOOKBACK, period))
+    active = timelines.select(F.explode(F.array_distinct(F.flatten(covering))).alias("period"))
+    period, first = F.col("period"), F.col("grid.first")
+    n_kept = F.coalesce("count", F.lit(0))
     return (
-        sliding_windows(fill_buckets(timelines), test_size)
-        .groupBy("window_start", "first_day", "split")
-        .agg(F.count_if("active").alias("n_kept"), F.count_if(~F.col("active")).alias("n_dropped"))
+        grid_periods(timelines, F.count("*").alias("n_accounts"))
+        .withColumns({"window_start": period - first, "n_buckets": F.col("grid.last") - first + 1})
+        .where(_buckets_after_window() >= 0)
+        .join(active.groupBy("period").count(), "period", "left")
         .select(
             "window_start",
-            "first_day",
-            period_start(F.lit(LOOKBACK), "first_day").alias("label_start"),
-            period_start(F.lit(WINDOW_BUCKETS), "first_day").alias("label_end"),
-            "split",
-            "n_kept",
-            "n_dropped",
+            period_start(period, "anchor").alias("first_day"),
+            period_start(period + LOOKBACK, "anchor").alias("label_start"),
+            period_start(period + WINDOW_BUCKETS, "anchor").alias("label_end"),
+            split_by_time(test_size).alias("split"),
+            n_kept.alias("n_kept"),
+            (F.col("n_accounts") - n_kept).alias("n_dropped"),
         )
     )
 

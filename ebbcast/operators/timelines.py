@@ -69,14 +69,17 @@ def _shared_timelines(
     return to_timelines(accounts, split_flows(transactions), anchor)
 
 
+def _extent() -> Column:
+    return F.struct(F.min("first_period").alias("first"), F.max("last_period").alias("last"))
+
+
 def _with_grid(timelines: DataFrame) -> DataFrame:
     """Add ``grid``, the first and last period over all the timelines.
 
     Those periods come from the maps, so the subquery needs the very same shuffle as the main query.
     Spark runs that shuffle once, and the ledger is scanned once.
     """
-    extent = F.struct(F.min("first_period").alias("first"), F.max("last_period").alias("last"))
-    return timelines.withColumn("grid", timelines.agg(extent).scalar())
+    return timelines.withColumn("grid", timelines.agg(_extent()).scalar())
 
 
 def eligible_timelines(
@@ -90,6 +93,13 @@ def eligible_timelines(
     return _with_grid(timelines.where(has_history(min_history_days)))
 
 
+def grid_periods(timelines: DataFrame, *totals: Column) -> DataFrame:
+    """One row per ``period`` of the grid, each with the given aggregates over all timelines."""
+    periods = F.explode(F.sequence("grid.first", "grid.last"))
+    whole = timelines.agg(F.max("anchor").alias("anchor"), _extent().alias("grid"), *totals)
+    return whole.withColumn("period", periods)
+
+
 def fill_buckets(timelines: DataFrame, *, near_activity: bool = False) -> DataFrame:
     """Unfold timelines into one row per account and bucket of the grid, with zeros in the gaps.
 

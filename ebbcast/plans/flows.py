@@ -65,4 +65,4 @@ def daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow all eligible accounts together: flows, deposits and overdrafts per bucket."""
-    return balances.portfolio_flows(running_balance(spark, data_dir))
+    return balances.portfolio_flows(timelines.eligible_timelines(*read_ledger(spark, data_dir)))

@@ -144,3 +144,29 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     assert actual.num_rows == expected.num_rows
     for left, right in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert _same(left, right), f"{left} != {right}"
+
+
+def executed_steps(frame: DataFrame) -> list[str]:
+    """Run the frame and describe each operator that ran, subqueries included."""
+
+    def visit(node):
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return visit(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return visit(node.plan())
+        counter = node.metrics().get("numOutputRows")
+        n_rows = counter.get().value() if counter.isDefined() else None
+        steps = [f"{node.simpleString(100)} rows={n_rows}"]
+        for below in (node.children(), node.subqueries()):
+            for place in range(below.size()):
+                steps += visit(below.apply(place))
+        return steps
+
+    frame.collect()
+    return visit(frame._jdf.queryExecution().executedPlan())
+
+
+def ledger_scans(steps: list[str]) -> list[str]:
+    """The steps that read transactions from files."""
+    return [step for step in steps if step.startswith("FileScan") and "txn_date#" in step]

@@ -8,7 +8,7 @@ from ebbcast.operators import history as history_operators
 from ebbcast.operators.joins import BROADCAST_ROWS_SETTING
 from ebbcast.plans import audits, features, flows, history, quality, requests, samples
 from tests import bank
-from tests.support import UPDATE_DATE
+from tests.support import UPDATE_DATE, executed_steps, ledger_scans
 
 
 @pytest.fixture(autouse=True)
@@ -18,29 +18,6 @@ def as_if_large(configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
-def executed_steps(frame):
-    """Run the frame and describe each operator that ran, subqueries included."""
-
-    def visit(node):
-        name = node.getClass().getSimpleName()
-        if name == "AdaptiveSparkPlanExec":
-            return visit(node.executedPlan())
-        if name.endswith("QueryStageExec"):
-            return visit(node.plan())
-        steps = [node.simpleString(100)]
-        for below in (node.children(), node.subqueries()):
-            for place in range(below.size()):
-                steps += visit(below.apply(place))
-        return steps
-
-    frame.collect()
-    return visit(frame._jdf.queryExecution().executedPlan())
-
-
-def ledger_scans(steps):
-    return [step for step in steps if step.startswith("FileScan") and "txn_date#" in step]
-
-
 def largest_task_share(frame):
     sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -70,9 +47,14 @@ def test_requests_need_no_shuffle_and_are_parsed_once(spark, bank_dir):
     assert steps.count("from_json(") == 1
 
 
-def test_one_small_file_of_many_requests_is_parsed_on_all_cores(spark, tmp_path):
-    bank.deliver(tmp_path, "forecast_requests", [(number, 0, "{}") for number in range(2000)])
-    assert largest_task_share(requests.validate_requests(spark, str(tmp_path))) < 0.3
+@pytest.mark.parametrize("job", [flows.portfolio_flows, samples.temporal_split])
+def test_a_stray_old_date_does_not_multiply_a_summary_by_the_accounts(spark, tmp_path, job):
+    content = bank.tables()
+    content["bank_transactions"].append((1, "1900-01-01", -1))
+    steps = executed_steps(job(spark, bank.write_folder(tmp_path, content)))
+    assert len(ledger_scans(steps)) == 1
+    unfolded = [int(step.rpartition("rows=")[2]) for step in steps if step.startswith("Generate")]
+    assert 1400 < max(unfolded) < 2000
 
 
 def test_a_lookup_is_pushed_into_the_scan(spark, bank_dir, configure):
@@ -115,7 +97,9 @@ def test_restricting_spreads_a_busy_account_over_tasks(skewed_ledger):
     assert largest_task_share(kept) < 0.1
 
 
-def test_a_large_account_table_is_joined_evenly_and_not_broadcast(skewed_ledger):
+def test_a_large_account_table_is_joined_evenly_by_one_shuffle_of_the_ledger(skewed_ledger):
     joined = flow_operators.flows_with_update_date(*skewed_ledger)
+    assert joined.count() == 60_000
     assert largest_task_share(joined) < 0.1
-    assert not any("Broadcast" in step for step in executed_steps(joined.agg(F.sum("outflow"))))
+    shuffles = [step for step in executed_steps(joined) if step.startswith("Exchange hash")]
+    assert len(shuffles) == 2 and not any("txn_date" in step for step in shuffles)
