@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ebbcast.operators.snapshots import PRECEDENCE, best_snapshots, is_complete
 from ebbcast.sources.stored import KeyedTable
 from ebbcast.sources.tables import ACCOUNTS, REFRESHES
+from ebbcast.sources.workspace import materialise
 
 _STORED = f"{ACCOUNTS}, refresh_id bigint, outcome string, received_at timestamp"
 
@@ -27,16 +28,21 @@ class AccountStore:
     def merge(self, refreshes: DataFrame) -> None:
         """Apply the refreshes that beat the stored snapshot, and quarantine the incomplete ones."""
         self._quarantine.upsert(refreshes.where(~is_complete()).distinct())
-        offered = best_snapshots(refreshes.where(is_complete()), "account_id")
-        stored = self._table.read().select("id", "outcome", F.struct(*PRECEDENCE).alias("held"))
+        best = best_snapshots(refreshes.where(is_complete()), "account_id")
+        offered = materialise(best.withColumnRenamed("account_id", "id"))
+        held = F.struct(*PRECEDENCE).alias("held")
+        stored = self._table.lookup(offered).select("id", "outcome", held)
         was_there = F.col("outcome").isin("kept", "updated")
         self._table.upsert(
-            offered.withColumnRenamed("account_id", "id")
-            .join(stored, "id", "left")
+            offered.join(stored, "id", "left")
             .where(F.isnull("held") | (F.struct(*PRECEDENCE) > F.col("held")))
             .withColumn("outcome", F.when(was_there, "updated").otherwise("inserted"))
         )
 
+    def lookup(self, ids: DataFrame) -> DataFrame:
+        """The stored accounts with the given values of ``id``."""
+        return self._table.lookup(ids).drop("received_at")
+
     def read(self) -> DataFrame:
         """The accounts as stored."""
         return self._table.read().drop("received_at")

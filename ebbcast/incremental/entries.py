@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ebbcast.operators.feed import distinct_entries
 from ebbcast.sources.stored import AppendTable
@@ -24,8 +23,6 @@ class EntryLog(AppendTable):
         """Append the entries that are new."""
         fresh = distinct_entries(feed)
         if self.version():
-            # Ids roughly follow time, so their range lets the scan skip most of the older files.
-            lowest, highest = feed.agg(F.min("entry_id"), F.max("entry_id")).first()
-            seen = self.read().where(F.col("entry_id").between(lowest, highest))
-            fresh = fresh.join(seen, "entry_id", "left_anti")
+            # Ids roughly follow time, so the scan skips most of the older files.
+            fresh = fresh.join(self.near(feed), "entry_id", "left_anti")
         self.append(fresh)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from ebbcast.functions.money import TOTAL
 from ebbcast.incremental.accounts import AccountStore
-from ebbcast.incremental.entries import EntryLog
-from ebbcast.operators.features import own_grid_features
-from ebbcast.operators.feed import with_entries
+from ebbcast.incremental.totals import DailyHistory
+from ebbcast.operators.features import features_at_snapshot
 from ebbcast.rules import FEATURES
 from ebbcast.sources.stored import KeyedTable
 from ebbcast.sources.tables import Ledger
@@ -24,32 +23,32 @@ _STORED = ", ".join(
 class FeatureStore:
     """Each account's features as of its latest snapshot. It starts from the given ledger.
 
-    Transactions dated after the snapshot are not in its balance. They wait in the entry log until a
+    The ledger is summed per account and day when the store is created, and never read again.
+    Transactions dated after the snapshot are not in its balance. They wait in those sums until a
     later snapshot covers them.
     """
 
     def __init__(self, spark: SparkSession, root: str, ledger: Ledger) -> None:
-        self._ledger = ledger
         self._accounts = AccountStore(spark, root, ledger.accounts)
-        self._entries = EntryLog(spark, f"{root}/entries")
+        self._days = DailyHistory(spark, f"{root}/days", ledger.transactions)
         self._table = KeyedTable(spark, f"{root}/features", _STORED, ["account_id"])
         if not self._table.version():
-            self._table.replace(own_grid_features(*ledger, until_snapshot=True))
+            self._table.replace(features_at_snapshot(ledger.accounts, self._days.read()))
 
-    def update(self, refreshes: DataFrame, feed: DataFrame) -> None:
-        """Take in new snapshots and entries, and rebuild the rows of the accounts that they name.
+    def update(self, refreshes: DataFrame, feed: DataFrame) -> DataFrame:
+        """Take in new snapshots and entries, and rebuild and return the rows of their accounts.
 
         A new update date moves every bucket edge, so a row can't be patched. Accounts are rebuilt
         even if their messages were known, which is what completes an interrupted update.
         """
         self._accounts.merge(refreshes)
-        self._entries.record(feed)
-        named = refreshes.select("account_id").union(feed.select("account_id")).distinct()
-        touched = materialise(
-            self._accounts.read().join(named, F.col("id") == F.col("account_id"), "left_semi")
-        )
-        transactions = with_entries(self._ledger.transactions, self._entries.read())
-        self._table.upsert(own_grid_features(touched, transactions, until_snapshot=True))
+        self._days.merge(feed)
+        named = refreshes.select("account_id").union(feed.select("account_id"))
+        touched = materialise(named.where(F.isnotnull("account_id")).distinct())
+        accounts = self._accounts.lookup(touched.toDF("id"))
+        rebuilt = materialise(features_at_snapshot(accounts, self._days.lookup(touched)))
+        self._table.upsert(rebuilt)
+        return rebuilt
 
     def read(self) -> DataFrame:
         """The features as stored."""

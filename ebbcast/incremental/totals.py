@@ -16,6 +16,7 @@ from ebbcast.operators.history import by_account_id
 from ebbcast.rules import BUCKET_DAYS
 from ebbcast.sources.stored import KeyedTable, publish, read_published
 from ebbcast.sources.tables import Ledger
+from ebbcast.sources.workspace import materialise
 
 _FLOWS = f"inflow {TOTAL}, outflow {TOTAL}, n_transactions bigint"
 
@@ -49,16 +50,16 @@ class FeedTotals(ABC):
         return rows.groupBy(*self.keys).agg(*self._sums())
 
     def merge(self, feed: DataFrame) -> None:
-        """Add a batch of the feed. Only the rows that it touches are written."""
+        """Add a batch of the feed. Only the partitions that it touches are read and written."""
+        self._catch_up()
         self._entries.record(feed)
         self._catch_up()
 
     def _catch_up(self) -> None:
         n_added = self._table.version() - self.opening_changes
         for number in range(n_added + 1, self._entries.version() + 1):
-            additions = self._summed(self._contributions(self._entries.batch(number)))
-            touched = self._table.read().join(additions, list(self.keys), "left_semi")
-            self._table.upsert(self._summed(additions.unionByName(touched)))
+            additions = materialise(self._summed(self._contributions(self._entries.batch(number))))
+            self._table.upsert(self._summed(additions.unionByName(self._table.lookup(additions))))
 
     def _rebuild(self) -> None:
         """Sum all logged entries afresh."""
@@ -83,6 +84,21 @@ class DailyFlows(FeedTotals):
         return flow_sums()
 
 
+class DailyHistory(DailyFlows):
+    """The same on top of a ledger's transactions, which are read only when the table is created."""
+
+    opening_changes = 1
+
+    def __init__(self, spark: SparkSession, root: str, transactions: DataFrame) -> None:
+        super().__init__(spark, root)
+        if not self._table.version():
+            self._table.replace(self._summed(self._contributions(transactions)))
+
+    def lookup(self, accounts: DataFrame) -> DataFrame:
+        """All days of the given values of ``account_id``."""
+        return self._table.lookup(accounts)
+
+
 class BucketFlows(FeedTotals):
     """Flows per account and non-empty 30-day bucket, from a ledger and then from the feed.
 

@@ -29,7 +29,7 @@ def delivery_batches(messages: DataFrame, n_batches: int) -> list[DataFrame]:
         F.unix_micros(F.min(received_at)), F.unix_micros(F.max(received_at))
     ).first()
     if first is None:
-        return [messages]
+        return [messages] * n_batches
     span = (last - first) // n_batches + 1
     edges = [F.timestamp_micros(F.lit(first + number * span)) for number in range(n_batches + 1)]
     return [

@@ -1,31 +1,34 @@
 """All-or-nothing output on a plain file system or object store.
 
-Every write goes to a new folder, and counts only once an empty marker of the same name exists under
-``_commits``. Readers never see half a write, an interrupted job leaves the previous output in
-place, and nothing is ever deleted or overwritten. One job at a time may write to a location.
+Every write goes to a new folder, and counts only once a marker under ``_commits`` names it. Readers
+never see half a write, and an interrupted job leaves the previous output in place. A marker is
+called after its place in the sequence and is never overwritten, so of two competing writers only
+one commits.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-# A commit either adds to the earlier ones or stands alone. Within a version, DELTA sorts first.
+# A commit adds to the earlier ones, stands in for some of them, or stands alone.
 DELTA = "delta"
+MERGED = "merged"
 FULL = "full"
 
-_MARKER = re.compile(rf"/_commits/(([0-9]+)-({DELTA}|{FULL})-[0-9a-f]+)")
+_NAME = rf"([0-9]+)-([0-9]+)-({DELTA}|{MERGED}|{FULL})-[0-9a-f]+"
 
 
 class Commit(NamedTuple):
-    """One finished write."""
+    """One finished write. Rewrites of the same content keep the version and raise the revision."""
 
     version: int
+    revision: int
     kind: str
     path: str
 
@@ -36,32 +39,45 @@ class CommitLog:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = root.rstrip("/")
         self._apache = spark._jvm.org.apache
-        self._hadoop_path = self._apache.hadoop.fs.Path
-        self._markers = self._hadoop_path(f"{self.root}/_commits")
-        self._files = self._markers.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._apache.hadoop.fs.Path
+        self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_markers: dict[str, str] = {}
 
-    def history(self) -> list[Commit]:
-        """All commits, oldest first."""
+    def _glob(self, pattern: str) -> str:
+        """The matching paths below the root, as one string that crosses from the JVM at once."""
         # The root is checked first, because HDFS refuses to look below a plain file.
-        if not all(map(self._files.isDirectory, (self._markers.getParent(), self._markers))):
-            return []
-        # The listing crosses from the JVM as one string. A long-running stream has many markers.
-        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._markers))
-        listing = self._apache.commons.lang3.ArrayUtils.toString(paths)
+        if not self._files.isDirectory(self._path(self.root)):
+            return ""
+        literal_root = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.root)
+        found = self._files.globStatus(self._path(f"{literal_root}/{pattern}"))
+        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(found)
+        return self._apache.commons.lang3.ArrayUtils.toString(paths)
+
+    def history(self) -> list[Commit]:
+        """All commits that have not expired, oldest first."""
+        found = re.findall(rf"/_commits/[0-9-]+/({_NAME})", self._glob("_commits/*/*"))
         return sorted(
-            Commit(int(version), kind, f"{self.root}/{name}")
-            for name, version, kind in _MARKER.findall(listing)
+            Commit(int(version), int(revision), kind, f"{self.root}/{name}")
+            for name, version, revision, kind in found
         )
 
     def current(self) -> list[Commit]:
-        """The newest full commit and the deltas after it. Older folders are no longer read."""
+        """The newest full commit and those after it. Older folders are no longer read."""
         history = self.history()
         full = [place for place, commit in enumerate(history) if commit.kind == FULL]
         return history[max(full, default=0) :]
 
+    def partitions(self) -> list[tuple[str, str]]:
+        """Every folder's subfolders ``part=<name>``, as pairs of the folder's path and the name."""
+        found = re.findall(rf"/({_NAME})/part=([\w-]+)", self._glob("*/part=*"))
+        return [(f"{self.root}/{folder}", name) for folder, *_, name in found]
+
+    def _position(self) -> tuple[int, int]:
+        return max((commit[:2] for commit in self.history()), default=(0, 0))
+
     def version(self) -> int:
         """How many changes have been committed."""
-        return max((commit.version for commit in self.history()), default=0)
+        return self._position()[0]
 
     def latest_path(self) -> str:
         """The folder of the newest commit."""
@@ -76,10 +92,26 @@ class CommitLog:
 
         A rewrite of the same content passes ``is_change=False`` and keeps the version number.
         """
-        started_from = self.version()
-        version = started_from + 1 if is_change else started_from
-        name = f"{version:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+        version, revision = started_from = self._position()
+        place = f"{version + 1:010d}-000" if is_change else f"{version:010d}-{revision + 1:03d}"
+        name = f"{place}-{kind}-{uuid.uuid4().hex[:12]}"
         yield f"{self.root}/{name}"
-        if self.version() != started_from:
+
+        # The marker is a folder holding the name. Renaming it fails, or nests it, if the place is
+        # taken.
+        staged, marker = f"{self.root}/_commits/_{name}", f"{self.root}/_commits/{place}"
+        if self._position() == started_from:
+            self._files.create(self._path(staged, name), False).close()
+            self._files.rename(self._path(staged), self._path(marker))
+        if not self._files.exists(self._path(marker, name)):
             raise RuntimeError(f"Another job wrote to {self.root} first. This write is dropped.")
-        self._files.create(self._hadoop_path(self._markers, name), False).close()
+        self._own_markers[f"{self.root}/{name}"] = marker
+
+    def expire(self, folders: Iterable[str]) -> None:
+        """Delete superseded commits, or partitions of them, if this very object wrote them."""
+        for folder in folders:
+            commit = re.sub(r"/part=[\w-]+$", "", folder)
+            if commit in self._own_markers:
+                if commit == folder:
+                    self._files.delete(self._path(self._own_markers.pop(commit)), True)
+                self._files.delete(self._path(folder), True)

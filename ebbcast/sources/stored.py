@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
+import operator
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
-from ebbcast.sources.commits import DELTA, FULL, Commit, CommitLog
+from ebbcast.operators.joins import broadcast_if_small
+from ebbcast.sources.commits import DELTA, FULL, MERGED, CommitLog
 from ebbcast.sources.tables import Ledger, small_table
 
-# Changes that a table gathers before it is rewritten in one piece. Upserts make every read do more
-# work, while appends only lengthen the list of folders.
-UPSERTS_PER_REWRITE = 16
-APPENDS_PER_REWRITE = 256
+# Changes that gather before they are merged into one folder. Upserts make every read do more work,
+# while appends only lengthen the list of folders.
+UPSERTS_PER_MERGE = 16
+APPENDS_PER_MERGE = 64
+
+# The hash ranges into which a new keyed table is divided. An existing table keeps its own number.
+SHARDS_SETTING = "spark.ebbcast.tableShards"
+DEFAULT_SHARDS = 8
+
+# The most id ranges by which one scan of an append-only table is filtered.
+_ID_RANGES = 64
 
 
 def publish(frame: DataFrame, root: str, *partition_by: str) -> DataFrame:
@@ -39,64 +49,100 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(CommitLog(spark, root).latest_path())
 
 
-class _Table(ABC):
-    def __init__(self, spark: SparkSession, root: str, schema: str, compact_after: int) -> None:
+class _Table:
+    """A table that changes batch by batch.
+
+    The folders that a merge supersedes are deleted ``merge_after`` changes later, so that running
+    readers can finish. That holds only for folders which the same object wrote; older ones stay.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, merge_after: int) -> None:
         self._spark = spark
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema)
         self._log = CommitLog(spark, root)
-        self._compact_after = compact_after
-
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The table's current rows."""
+        self._merge_after = merge_after
+        self._superseded: list[tuple[int, list[str]]] = []
 
     def version(self) -> int:
         """How many changes the table has had; 0 if it has never been written."""
         return self._log.version()
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Restate the current version in one piece, without counting that as a change."""
-        self._write(rows, FULL, is_change=False)
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        if not commits:
-            return small_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*(commit.path for commit in commits))
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return small_table(self._spark, [], self._schema.toDDL())
+        return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame, kind: str, *, is_change: bool = True) -> None:
-        with self._log.commit(kind, is_change=is_change) as path:
-            rows.to(StructType.fromDDL(self._schema)).write.parquet(path)
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.to(self._schema)
 
-    def _write_delta(self, rows: DataFrame) -> None:
-        self._write(rows, DELTA)
-        if sum(commit.kind == DELTA for commit in self._log.current()) >= self._compact_after:
-            self.rewrite(self.read())
+    def _retire(self, folders: Iterable[str]) -> None:
+        """Note folders that are no longer read, and expire those noted a merge interval ago."""
+        version = self.version()
+        self._superseded.append((version, list(folders)))
+        while self._superseded[0][0] <= version - self._merge_after:
+            self._log.expire(self._superseded.pop(0)[1])
 
 
 class AppendTable(_Table):
-    """A table that only grows, one numbered batch at a time."""
+    """A table that only grows, one numbered batch at a time. Its first column is an id."""
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, compact_after: int = APPENDS_PER_REWRITE
+        self, spark: SparkSession, root: str, schema: str, merge_after: int = APPENDS_PER_MERGE
     ) -> None:
-        super().__init__(spark, root, schema, compact_after)
+        super().__init__(spark, root, schema, merge_after)
+        self._id = self._schema.names[0]
+
+    def _folders(self) -> tuple[list[str], list[str]]:
+        """The folders of merged batches, and those of the single batches since."""
+        merged, single = [], []
+        for commit in self._log.history():
+            if commit.kind == MERGED:
+                merged, single = [*merged, commit.path], []
+            else:
+                single.append(commit.path)
+        return merged, single
 
     def append(self, rows: DataFrame) -> None:
-        """Add the rows as the next batch."""
-        self._write_delta(rows)
+        """Add the rows as the next batch. Each is later rewritten once, in the order of the ids."""
+        with self._log.commit(DELTA) as path:
+            self._conformed(rows).sortWithinPartitions(self._id).write.parquet(path)
+        _, single = self._folders()
+        is_due = len(single) >= self._merge_after
+        if is_due:
+            with self._log.commit(MERGED, is_change=False) as path:
+                self._scan(single).orderBy(self._id).write.parquet(path)
+        self._retire(single if is_due else [])
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._scan(self._log.current())
+        merged, single = self._folders()
+        return self._scan(merged + single)
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the id ranges that ``rows`` occupy. The scan skips the gaps."""
+        id_ = F.col(self._id)
+        lowest, highest = rows.agg(F.min(id_), F.max(id_)).first()
+        if lowest is None:
+            return self._scan([])
+        slot = F.width_bucket(id_, F.lit(float(lowest)), F.lit(float(highest)), _ID_RANGES - 1)
+        ranges = rows.groupBy(slot).agg(F.min(id_), F.max(id_)).collect()
+        inside = (id_.between(first, last) for _, first, last in ranges)
+        return self.read().where(reduce(operator.or_, inside))
 
     def batch(self, number: int) -> DataFrame:
-        """The rows of one batch, counted from 1."""
-        appended = [commit for commit in self._log.history() if commit.kind == DELTA]
-        return self._scan([commit for commit in appended if commit.version == number])
+        """The rows of one recent batch, counted from 1."""
+        for commit in self._log.history():
+            if (commit.version, commit.kind) == (number, DELTA):
+                return self._scan([commit.path])
+        raise FileNotFoundError(f"Batch {number} is no longer kept apart under {self._log.root}.")
 
 
 class KeyedTable(_Table):
-    """A table with one row per non-null key, where a change writes only the rows it touches."""
+    """A table with one row per non-null key, where a change costs only the partitions it touches.
+
+    Rows are partitioned by the half-year of a date in the key, if it has one, and by a hash of the
+    rest of the key. Each partition is read and merged on its own.
+    """
 
     def __init__(
         self,
@@ -104,30 +150,108 @@ class KeyedTable(_Table):
         root: str,
         schema: str,
         keys: Sequence[str],
-        compact_after: int = UPSERTS_PER_REWRITE,
+        merge_after: int = UPSERTS_PER_MERGE,
     ) -> None:
-        super().__init__(spark, root, schema, compact_after)
+        super().__init__(spark, root, schema, merge_after)
         self.keys = list(keys)
 
+    @cached_property
+    def _n_shards(self) -> int:
+        stored = (name.split("_")[0].split("of")[1] for name in self._folders())
+        return int(next(stored, self._spark.conf.get(SHARDS_SETTING, str(DEFAULT_SHARDS))))
+
+    def _partition(self, keys: Sequence[str]) -> Column:
+        """A name such as ``3of8_2024h1``. Keys without the date give the part before the ``_``."""
+        types = {key: self._schema[key].dataType for key in keys}
+        dates = [key for key in keys if types[key] == DateType()]
+        others = (F.col(key).cast(types[key]) for key in keys if key not in dates)
+        shard = F.pmod(F.xxhash64(*others), F.lit(self._n_shards))
+        halves = (F.concat_ws("h", F.year(day), F.ceil(F.quarter(day) / 2)) for day in dates)
+        return F.concat_ws("_", F.concat(shard, F.lit(f"of{self._n_shards}")), *halves)
+
+    def _folders(self) -> dict[str, list[str]]:
+        """The folders that make up each partition, oldest first."""
+        held, folders = defaultdict(list), defaultdict(list)
+        commits = self._log.current()
+        for path, name in self._log.partitions():
+            held[path].append(name)
+        for commit in commits:
+            for name in held[commit.path]:
+                earlier = folders[name] if commit.kind == DELTA else []
+                folders[name] = [*earlier, f"{commit.path}/part={name}"]
+        return folders
+
+    def _write(self, rows: DataFrame, kind: str, *, is_change: bool = True) -> None:
+        # Rebalancing gives a small partition one file, and still spreads a large one over tasks.
+        dealt = self._conformed(rows).withColumn("part", self._partition(self.keys))
+        laid_out = dealt.hint("rebalance", "part").sortWithinPartitions("part", *self.keys)
+        with self._log.commit(kind, is_change=is_change) as path:
+            laid_out.write.partitionBy("part").parquet(path)
+
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
         self._write(rows, FULL)
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Restate the current version in one piece, without counting that as a change."""
+        self._write(rows, FULL, is_change=False)
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows, one per key, in place of any stored rows with the same keys."""
-        self._write_delta(rows)
+        self._write(rows, DELTA)
+        crowded = [each for each in self._folders().values() if len(each) > self._merge_after]
+        if crowded:
+            self._write(self._resolved(crowded), MERGED, is_change=False)
+        self._retire(self.unused_folders() if crowded else [])
+
+    def unused_folders(self) -> list[str]:
+        """The commits and partitions that no reader needs, for a retention job to delete."""
+        in_use = {folder for each in self._folders().values() for folder in each}
+        needed = {folder.rpartition("/")[0] for folder in in_use}
+        *older, _ = self._log.history() or [None]
+        parts = (f"{path}/part={name}" for path, name in self._log.partitions() if path in needed)
+        whole = (commit.path for commit in older if commit.path not in needed)
+        return [*whole, *(part for part in parts if part not in in_use)]
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
-        commits = self._log.current()
-        base, deltas = self._scan(commits[:1]), commits[1:]
-        if not deltas:
+        return self._resolved(list(self._folders().values()))
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The newest rows with the keys, or just the ids, in ``wanted``, which is read twice.
+
+        Only their partitions are scanned, and unless there are too many keys to broadcast, only the
+        rows found are shuffled.
+        """
+        keys = [key for key in self.keys if key in wanted.columns]
+        sizes = dict(wanted.groupBy(self._partition(keys)).count().collect())
+        partitions = [
+            folders
+            for name, folders in self._folders().items()
+            if name in sizes or name.split("_")[0] in sizes
+        ]
+        probe = broadcast_if_small(wanted.select(*keys), sum(sizes.values()))
+        scanned = self._scan([folder for folders in partitions for folder in folders])
+        if all(len(folders) == 1 for folders in partitions):
+            return scanned.join(probe, keys, "left_semi")
+        return self._newest(_with_age(scanned).join(probe, keys, "left_semi"))
+
+    def _resolved(self, partitions: Sequence[Sequence[str]]) -> DataFrame:
+        base = self._scan([folders[0] for folders in partitions])
+        later = [folder for folders in partitions for folder in folders[1:]]
+        if not later:
             return base
-        changes = self._scan(deltas)
-        untouched = base.join(changes, self.keys, "left_anti").select(*base.columns)
-        return untouched.unionByName(self._newest(changes) if len(deltas) > 1 else changes)
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        # Folder names start with the zero-padded version, so paths sort by age.
-        newest = F.max_by(F.struct(*changes.columns), "_metadata.file_path")
-        return changes.groupBy(*self.keys).agg(newest.alias("newest")).select("newest.*")
+        changes = self._scan(later)
+        changed = broadcast_if_small(changes.select(*self.keys), changes.count())
+        untouched = base.join(changed, self.keys, "left_anti")
+        return untouched.unionByName(self._newest(_with_age(changes)))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("written_in")))
+        return rows.withColumn("age", age).where("age = 1").drop("age", "written_in")
+
+
+def _with_age(scanned: DataFrame) -> DataFrame:
+    """Add ``written_in``, which sorts by age: folder names start with the zero-padded version."""
+    commit = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "-", 2)
+    return scanned.withColumn("written_in", commit)

@@ -10,6 +10,7 @@ from ebbcast.operators.history import by_account_id, dated, has_history, history
 from ebbcast.operators.snapshots import is_complete
 from ebbcast.sources.stored import KeyedTable
 from ebbcast.sources.tables import Ledger
+from ebbcast.sources.workspace import materialise
 from ebbcast.streaming.runner import follow
 
 _DATES = "account_id bigint, first_date date, update_date date"
@@ -51,7 +52,8 @@ class EligibleAccounts:
         return follow(changes, self._merge, self._root, interval)
 
     def _merge(self, changes: DataFrame) -> None:
-        in_ledger = self._ledger_dates.read().select(
+        changes = materialise(changes)
+        in_ledger = self._ledger_dates.lookup(changes).select(
             "account_id",
             F.col("first_date").alias("ledger_first"),
             F.col("update_date").alias("ledger_update"),

@@ -1,15 +1,16 @@
 """Stored tables change atomically, and working storage is where the cluster says."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ebbcast.sources.commits import FULL, CommitLog
-from ebbcast.sources.stored import AppendTable, KeyedTable, publish, read_published
+from ebbcast.sources.commits import CommitLog
+from ebbcast.sources.stored import SHARDS_SETTING, AppendTable, KeyedTable, publish, read_published
 from ebbcast.sources.workspace import output_folder, shared_folder
-from tests.support import rows_of, table
+from tests.support import day, executed_steps, rows_of, table
 
 PAIRS = "key bigint, value string"
 
@@ -39,14 +40,23 @@ def test_a_write_that_another_job_overtook_is_dropped(spark, tmp_path):
     assert rows_of(read_published(spark, str(tmp_path))) == [(0,)]
 
 
+def test_of_two_writers_that_pass_the_check_together_only_one_commits(spark, tmp_path, monkeypatch):
+    late = CommitLog(spark, str(tmp_path))
+    monkeypatch.setattr(late, "history", list)
+    publish(spark.range(1), str(tmp_path))
+    with pytest.raises(RuntimeError, match="Another job"), late.commit() as path:
+        spark.range(5).write.parquet(path)
+    assert len(CommitLog(spark, str(tmp_path)).history()) == 1
+
+
 def test_reading_what_was_never_published_fails_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Nothing has been stored"):
         read_published(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("compact_after", [2, 3])
-def test_appended_batches_can_be_read_together_or_alone(spark, tmp_path, compact_after):
-    stored = AppendTable(spark, str(tmp_path), PAIRS, compact_after)
+@pytest.mark.parametrize("merge_after", [2, 3])
+def test_appended_batches_can_be_read_together_or_alone(spark, tmp_path, merge_after):
+    stored = AppendTable(spark, str(tmp_path), PAIRS, merge_after)
     assert stored.read().isEmpty()
     for value in "ab":
         stored.append(table(spark, PAIRS, [(1, value)]))
@@ -55,7 +65,7 @@ def test_appended_batches_can_be_read_together_or_alone(spark, tmp_path, compact
 
 
 def test_the_newest_row_of_a_key_wins_before_and_after_compaction(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=4)
+    stored = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], merge_after=2)
     changes = [{1: "z", 2: "z"}, {2: "y", 3: "y"}, {2: None}, {1: "w"}, {3: "v", 4: "v"}]
     expected = {}
     for number, change in enumerate(changes, 1):
@@ -63,8 +73,48 @@ def test_the_newest_row_of_a_key_wins_before_and_after_compaction(spark, tmp_pat
         expected |= change
         assert rows_of(stored.read()) == sorted(expected.items())
         assert stored.version() == number
-    base, *deltas = CommitLog(spark, str(tmp_path)).current()
-    assert (base.kind, len(deltas)) == (FULL, 1)
+    assert list(tmp_path.glob("*-merged-*"))
+
+
+def test_a_small_batch_costs_only_its_own_partition_and_old_versions_expire(spark, tmp_path):
+    schema, keys = "key bigint, day date, value bigint", ["key", "day"]
+    start = [(key, when, 0) for key in range(40) for when in (0, -400)]
+    KeyedTable(spark, str(tmp_path), schema, keys).replace(table(spark, schema, start))
+    (base,) = tmp_path.glob("*-full-*")
+
+    stored = KeyedTable(spark, str(tmp_path), schema, keys, merge_after=4)
+    for number in range(1, 22):
+        batch = table(spark, schema, [(7, 0, number)])
+        (read,) = {Path(file).parent.name for file in stored.lookup(batch).inputFiles()}
+        stored.upsert(batch)
+        assert {part.name for part in tmp_path.glob("*/part=*") if part.parent != base} == {read}
+
+    assert rows_of(stored.lookup(batch)) == [(7, day(0), 21)]
+    assert rows_of(stored.lookup(batch.select("key"))) == [(7, day(-400), 0), (7, day(0), 21)]
+    assert (stored.read().count(), stored.version()) == (80, 1 + 21)
+    assert len(list(tmp_path.glob("0*"))) == len(list(tmp_path.glob("_commits/0*"))) <= 8
+    # What another run wrote is reported once it is superseded, but never deleted.
+    assert len(list(base.glob("part=*"))) == 16
+    assert f"{base}/{read}" in stored.unused_folders()
+
+
+def test_a_table_keeps_the_shards_it_was_created_with(spark, tmp_path, configure):
+    rows = table(spark, PAIRS, [(key, "x") for key in range(9)])
+    configure(SHARDS_SETTING, 3)
+    KeyedTable(spark, str(tmp_path), PAIRS, ["key"]).replace(rows)
+    configure(SHARDS_SETTING, 5)
+    assert KeyedTable(spark, str(tmp_path), PAIRS, ["key"]).lookup(rows).count() == 9
+
+
+def test_one_old_id_among_new_ones_reads_only_its_own_range(spark, tmp_path):
+    stored = AppendTable(spark, str(tmp_path), PAIRS)
+    for first in range(0, 500, 100):
+        stored.append(
+            table(spark, PAIRS, [(key, "x") for key in range(first, first + 100)]).coalesce(1)
+        )
+    found = stored.near(table(spark, PAIRS, [(3, "x"), (500, "x"), (501, "x")]))
+    (scan,) = [step for step in executed_steps(found) if step.startswith("FileScan")]
+    assert scan.endswith("rows=100") and rows_of(found) == [(3, "x")]
 
 
 def test_default_output_goes_to_a_new_folder_in_the_shared_one(spark):

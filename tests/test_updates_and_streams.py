@@ -99,7 +99,9 @@ def test_an_entry_waits_for_the_snapshot_that_covers_it(spark, tmp_path):
         return rows_of(updates.refresh_features(spark, data_dir, output_dir=output), *columns)
 
     assert refreshed() == [(1, day(0), -10, 110), (2, day(0), -10, 110)]
-    bank.deliver(tmp_path / "data", "account_refreshes", [(1, 0, 1, 80, 6)])
+    # The second run gets an empty ledger, which it must not need.
+    later = {**content, "bank_transactions": [], "account_refreshes": [(1, 0, 1, 80, 6)]}
+    data_dir = bank.write_folder(tmp_path / "later", later)
     assert refreshed() == [(1, day(6), -30, 110), (2, day(0), -10, 110)]
 
 
