@@ -5,6 +5,9 @@ The exports may come as tables of lines in a data folder, or as folders of CSV f
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbcast.operators.profile import profile_ledger
@@ -15,7 +18,9 @@ from ebbcast.sources.csv_exports import (
     ACCOUNT_EXPORT,
     TRANSACTION_EXPORT,
     ExportSchema,
+    LoadedExport,
     load_export,
+    read_headed_lines,
     read_lines,
     rejected_file_lines,
     rejected_lines,
@@ -60,14 +65,33 @@ def csv_file_rejects(spark: SparkSession, accounts_csv: str, transactions_csv: s
     )
 
 
-def _load_ledger(
-    spark: SparkSession, accounts_dir: str, transactions_dir: str, output_dir: str
-) -> Ledger:
-    def load(folder: str, schema: ExportSchema) -> DataFrame:
-        return load_export(read_lines(spark, folder), schema, f"{output_dir}/{schema.kind}").table()
+def _load_both(
+    read: Callable[[str, ExportSchema], DataFrame],
+    accounts: str,
+    transactions: str,
+    output_dir: str,
+) -> list[LoadedExport]:
+    both = ((accounts, ACCOUNT_EXPORT), (transactions, TRANSACTION_EXPORT))
+    opened = [(read(path, schema), schema) for path, schema in both]
+    return [load_export(lines, schema, f"{output_dir}/{schema.kind}") for lines, schema in opened]
+
+
+def _as_ledger(accounts: LoadedExport, transactions: LoadedExport) -> Ledger:
+    return Ledger(one_row_per_account(accounts.table()), transactions.table())
 
-    accounts = one_row_per_account(load(accounts_dir, ACCOUNT_EXPORT))
-    return Ledger(accounts, load(transactions_dir, TRANSACTION_EXPORT))
+
+def import_ledger_by_heading(
+    spark: SparkSession, accounts_csv: str, transactions_csv: str, output_dir: str
+) -> DataFrame:
+    """Load CSV files whose columns stand in any order, and list every good line with its file.
+
+    ``output_dir`` gets the typed tables ``accounts`` and ``transactions``, each with its
+    quarantine. A rerun replaces both, and a file that lacks a needed heading stops the job.
+    """
+    loads = _load_both(
+        partial(read_headed_lines, spark), accounts_csv, transactions_csv, output_dir
+    )
+    return reduce(DataFrame.union, (load.records() for load in loads))
 
 
 def import_ledger(
@@ -75,11 +99,13 @@ def import_ledger(
 ) -> DataFrame:
     """Turn two CSV files, or folders of them, into a data folder, and profile the ledger.
 
-    ``output_dir`` can then be given to any ledger job. It also keeps both loads with their
-    quarantines, under ``accounts`` and ``transactions``.
+    They are loaded as by ``import_ledger_by_heading``. ``output_dir`` can then be given to any
+    ledger job.
     """
-    ledger = _load_ledger(spark, accounts_csv, transactions_csv, output_dir)
-    return profile_ledger(*publish_ledger(ledger, output_dir))
+    loads = _load_both(
+        partial(read_headed_lines, spark), accounts_csv, transactions_csv, output_dir
+    )
+    return profile_ledger(*publish_ledger(_as_ledger(*loads), output_dir))
 
 
 def training_data_from_csv(
@@ -95,8 +121,9 @@ def training_data_from_csv(
     ``output_dir`` gets ``accounts`` and ``transactions``, each with its quarantine, and ``samples``
     by split. A rerun replaces all three.
     """
-    ledger = _load_ledger(spark, accounts_dir, transactions_dir, output_dir)
-    samples = training_data(*ledger, test_size)
+    folders = (accounts_dir, transactions_dir, output_dir)
+    loads = _load_both(lambda path, _: read_lines(spark, path), *folders)
+    samples = training_data(*_as_ledger(*loads), test_size)
     return publish(samples, f"{output_dir}/samples", "split")
 
 

@@ -8,7 +8,7 @@ Spark's CSV reader closes an open quote silently, which would load the cut amoun
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from ebbcast.functions.money import incoming, outgoing, total
 from ebbcast.functions.parsing import evaluated_once, parse_day, parse_id, parse_plain_money
+from ebbcast.operators.joins import broadcast_if_small
 from ebbcast.sources.stored import publish
+from ebbcast.sources.workspace import materialise
 
 # A field, with the comma that ends it. A quote that is never closed runs to the end of the line.
 _FIELD = r'(?!\z)( *+(?:"[^"]*+"?)*+[^,]*+),?'
@@ -71,14 +73,63 @@ TRANSACTION_EXPORT = ExportSchema(
 )
 
 
-def name_lines(text: DataFrame) -> DataFrame:
-    """Give each line of a batch or streaming text scan its ``file_name`` and ``raw_line``."""
-    return text.select("_metadata.file_name", F.col("value").alias("raw_line"))
+def _file_name(spark: SparkSession, root: str) -> Column:
+    """A scanned file's path below the folder ``root``, or its own name if ``root`` is the file."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    depth = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).depth()
+    after_root = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/(.*)"
+    below = F.regexp_extract("_metadata.file_path", after_root, 1)
+    encoded = F.when(below != "", below).otherwise(F.col("_metadata.file_name"))
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
+def name_lines(text: DataFrame, root: str) -> DataFrame:
+    """Give each line of a batch or streaming text scan of ``root`` its file_name and raw_line."""
+    file_name = _file_name(text.sparkSession, root)
+    return text.select(file_name.alias("file_name"), F.col("value").alias("raw_line"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read every line of a CSV file, or of all files in a folder and its subfolders."""
-    return name_lines(spark.read.text(path, recursiveFileLookup=True))
+    return name_lines(spark.read.text(path, recursiveFileLookup=True), path)
+
+
+def _file_layouts(spark: SparkSession, path: str, schema: ExportSchema) -> DataFrame:
+    """Per file, its first line that isn't blank, and where that puts each field of the schema."""
+    header = F.col("header")
+    text = spark.read.text(path, recursiveFileLookup=True)
+    headers = (
+        name_lines(text.where("_metadata.file_block_start = 0"), path)
+        .withColumn("place", F.monotonically_increasing_id())
+        .where(F.trim("raw_line") != "")
+        .groupBy("file_name")
+        .agg(F.min_by("raw_line", "place").alias("header"))
+    )
+    headings = F.transform(_raw_fields(header), _field_text)
+    places = (F.array_position(headings, field.heading).cast("int") - 1 for field in schema.fields)
+    return headers.select("file_name", _layout(header, F.size(headings), places).alias("layout"))
+
+
+def _layout(header: Column, n_fields: Column, places: Iterable[Column]) -> Column:
+    return F.struct(
+        header.alias("header"), n_fields.alias("n_fields"), F.array(*places).alias("places")
+    )
+
+
+def read_headed_lines(spark: SparkSession, path: str, schema: ExportSchema) -> DataFrame:
+    """The same lines with the ``layout`` that their file's header gives, for ``parse_lines``.
+
+    Headings are case-sensitive and may stand in any order among others. A file that lacks one
+    raises ``ValueError`` before anything is loaded.
+    """
+    layouts = materialise(_file_layouts(spark, path, schema))
+    faulty = layouts.where(F.array_contains("layout.places", -1)).orderBy("file_name").first()
+    if faulty:
+        missing = [
+            field.heading for field, at in zip(schema.fields, faulty.layout.places) if at < 0
+        ]
+        raise ValueError(f"{faulty.file_name} in {path} lacks the headings {missing}.")
+    return read_lines(spark, path).join(broadcast_if_small(layouts, layouts.count()), "file_name")
 
 
 def _raw_fields(line: Column) -> Column:
@@ -95,24 +146,28 @@ def _field_text(raw: Column) -> Column:
 def parse_lines(lines: DataFrame, schema: ExportSchema) -> DataFrame:
     """Add the typed columns to each data line, and a ``reason`` if it has to be rejected.
 
+    Fields are found by the lines' ``layout`` if they have one, and else in the schema's own order.
     Blank lines and headers are left out. An empty field is a null and no fault.
     """
-    line = F.col("raw_line")
-    data = lines.where((F.trim(line) != "") & (line != schema.header))
+    line, numbers = F.col("raw_line"), range(len(schema.fields))
+    declared = _layout(F.lit(schema.header), F.lit(len(numbers)), map(F.lit, numbers))
+    layout = F.col("layout") if "layout" in lines.columns else declared
+    data = lines.where((F.trim(line) != "") & (line != layout["header"]))
     texts = data.withColumn("fields", _raw_fields(line)).withColumns(
         {
-            f"{field.column}_text": _field_text(F.get("fields", place))
-            for place, field in enumerate(schema.fields)
+            f"{field.column}_text": _field_text(F.get("fields", layout["places"][number]))
+            for number, field in enumerate(schema.fields)
         }
     )
     typed = texts.withColumns(
         {field.column: field.parse(F.col(f"{field.column}_text")) for field in schema.fields}
     )
-    reason = F.when(F.size("fields") != len(schema.fields), "field_count")
+    reason = F.when(F.size("fields") != layout["n_fields"], "field_count")
     for field in sorted(schema.fields, key=lambda field: _FIELD_FAULTS.index(field.fault)):
         unreadable = (F.col(f"{field.column}_text") != "") & F.isnull(field.column)
         reason = reason.when(unreadable, field.fault)
-    return typed.select(*lines.columns, *schema.columns, evaluated_once(reason.alias("reason")))
+    origin = lines.drop("layout").columns
+    return typed.select(*origin, *schema.columns, evaluated_once(reason.alias("reason")))
 
 
 def rejected_lines(lines: DataFrame, schema: ExportSchema) -> DataFrame:
@@ -129,7 +184,8 @@ def rejected_file_lines(spark: SparkSession, path: str, schema: ExportSchema) ->
     """
     split = ["file_path", "file_block_start"]
     lines = spark.read.text(path, recursiveFileLookup=True).select(
-        *(f"_metadata.{name}" for name in ("file_name", *split)),
+        _file_name(spark, path).alias("file_name"),
+        *(f"_metadata.{name}" for name in split),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("raw_line"),
     )
@@ -169,6 +225,15 @@ class LoadedExport:
         """The typed rows, repeats included."""
         return self.stored.where(F.col("status") == "loaded").select(*self.schema.columns)
 
+    def records(self) -> DataFrame:
+        """The same rows with their origin, under names that both kinds of export share."""
+        by_fault = {field.fault: field.column for field in self.schema.fields}
+        return (
+            self.stored.where(F.col("status") == "loaded")
+            .select(F.lit(self.schema.kind), "file_name", *map(by_fault.get, _FIELD_FAULTS))
+            .toDF("export_kind", "file_name", "account_id", "record_date", "money")
+        )
+
     def quarantine(self) -> DataFrame:
         """The rejected lines with their origin, raw text and reason."""
         rejected = self.stored.where(F.col("status") == "quarantined")

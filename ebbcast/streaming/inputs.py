@@ -26,4 +26,5 @@ def stream_table(
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the lines of the CSV files that land in a folder."""
-    return name_lines(_reader(spark, files_per_batch).text(folder, recursiveFileLookup=True))
+    text = _reader(spark, files_per_batch).text(folder, recursiveFileLookup=True)
+    return name_lines(text, folder)

@@ -3,6 +3,8 @@
 import gzip
 import os
 
+import pytest
+
 from ebbcast.operators.samples import training_data
 from ebbcast.plans import exports, flows
 from ebbcast.sources.csv_exports import (
@@ -50,7 +52,7 @@ BAD_LINES = {
 
 
 def write_file(folder, name, *lines):
-    folder.mkdir(exist_ok=True)
+    folder.mkdir(parents=True, exist_ok=True)
     (folder / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
     return str(folder)
 
@@ -111,6 +113,38 @@ def test_two_csv_files_become_a_data_folder(spark, tmp_path):
     assert rows_of(flows.initial_balance(spark, paths[2])) == [(0, 200, -100, 13.5, -86.5)]
 
 
+def test_columns_are_found_by_each_file_s_own_headings(spark, tmp_path):
+    accounts = write_file(
+        tmp_path / "a", "a.csv", "", 'update_date, "id" ,balance', "2021-07-02,1,9"
+    )
+    write_file(tmp_path / "t" / "x", "t.csv", HEADER, "1,2021-07-02,5", "memo,1,2021-07-02,5")
+    moved = "amount,memo,date,account_id"
+    write_file(tmp_path / "t" / "y", "t.csv", moved, '-3,"a, b",2021-07-01,1', moved)
+    paths = (accounts, f"{tmp_path}/t", f"{tmp_path}/out")
+    assert rows_of(exports.import_ledger_by_heading(spark, *paths)) == [
+        ("accounts", "a.csv", 1, day(0), 9),
+        ("transactions", "x/t.csv", 1, day(0), 5),
+        ("transactions", "y/t.csv", 1, day(-1), -3),
+    ]
+    stored = LoadedExport(read_published(spark, f"{paths[2]}/transactions"), TRANSACTION_EXPORT)
+    assert rows_of(stored.quarantine()) == [("x/t.csv", "memo,1,2021-07-02,5", "field_count")]
+
+    write_file(tmp_path / "t" / "z", "t.csv", "account_id,Date,amount")
+    with pytest.raises(ValueError, match=r"z/t.csv .* lacks the headings \['date'\]"):
+        exports.import_ledger(spark, *paths)
+
+
+def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path):
+    landing = tmp_path / "in box"
+    write_file(landing / "d 1", "t+%.csv", HEADER, "1,2021-07-02,5", "junk")
+    write_file(landing / "d2", "t+%.csv", HEADER, "1,2021-07-02,-7", "junk")
+    totals = exports.load_transactions_stream(spark, f"{landing}/")
+    assert rows_of(totals) == [("d 1/t+%.csv", 1, 1, 5, 0), ("d2/t+%.csv", 1, 1, 0, -7)]
+    accounts = write_file(tmp_path / "accounts", "a.csv", ACCOUNT_EXPORT.header)
+    rejects = exports.csv_file_rejects(spark, accounts, str(landing))
+    assert rows_of(rejects, "file_name", "line_no") == [("d 1/t+%.csv", 3), ("d2/t+%.csv", 3)]
+
+
 def test_landing_files_are_loaded_once_across_restarts(spark, tmp_path):
     landing, output = tmp_path / "landing", f"{tmp_path}/out"
 
