@@ -9,6 +9,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,14 +17,14 @@ from pyspark.sql import DataFrame
 from ebbcast import plans
 from ebbcast.session import cluster_session, local_session
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules, by name."""
-    modules = (
-        import_module(f"{plans.__name__}.{found.name}")
-        for found in pkgutil.iter_modules(plans.__path__)
-        if not found.name.endswith("_sql")
-    )
+# Left out, these default to working storage, which does not outlast the program on one machine.
+_LASTING_FOLDERS = ("model_dir", "output_dir")
+
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """Every public function of the modules, by name."""
     return {
         name: job
         for module in modules
@@ -32,6 +33,16 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def available_jobs() -> Jobs:
+    """The jobs on ledgers, requests and feeds."""
+    modules = (
+        import_module(f"{plans.__name__}.{found.name}")
+        for found in pkgutil.iter_modules(plans.__path__)
+        if not found.name.endswith("_sql")
+    )
+    return jobs_of(*modules)
+
+
 def _option(text: str) -> tuple[str, Any]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -42,7 +53,7 @@ def _option(text: str) -> tuple[str, Any]:
         return name, value
 
 
-def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ebbcast", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in sorted(jobs.items()):
@@ -66,9 +77,9 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run the job named on the command line, and save its result or show the first rows."""
-    jobs = available_jobs()
+    jobs = jobs or available_jobs()
     parser = _parser(jobs)
     chosen = parser.parse_args(arguments)
     job, options = jobs[chosen.job], dict(chosen.options)
@@ -76,6 +87,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         inspect.signature(job).bind(None, *chosen.paths, **options)
     except TypeError as error:
         parser.error(f"{chosen.job}: {error}")
+    for folder in _LASTING_FOLDERS:
+        if folder in (job.__kwdefaults__ or {}) and not options.get(folder):
+            parser.error(f"{chosen.job} stores what it makes. Say where: --set {folder}=DIR")
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("ebbcast").setLevel(logging.INFO)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,12 +21,25 @@ def run_together(spark: SparkSession, fits: Iterable[Callable[[], Result]]) -> l
     """Submit the fits from several threads, and return their results in order.
 
     A boosted fit is a long chain of short jobs, between which the cluster would stand idle. The
-    threads inherit the caller's job group, so cancelling it cancels them too.
+    threads inherit the caller's job group. If one fit fails or is cancelled, the others are
+    stopped.
     """
+    context, tag = spark.sparkContext, f"fits-{uuid.uuid4().hex}"
+
+    def tagged(fit: Callable[[], Result]) -> Result:
+        context.addJobTag(tag)
+        return fit()
+
     n_threads = int(spark.conf.get(CONCURRENT_FITS_SETTING, str(DEFAULT_CONCURRENT_FITS)))
-    with ThreadPoolExecutor(n_threads) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(fit)) for fit in fits]
-        try:
-            return [future.result() for future in running]
-        finally:
-            pool.shutdown(cancel_futures=True)
+    pool = ThreadPoolExecutor(n_threads)
+    running = [pool.submit(inheritable_thread_target(spark)(tagged), fit) for fit in fits]
+    try:
+        for future in as_completed(running):
+            future.result()
+        return [future.result() for future in running]
+    finally:
+        pool.shutdown(wait=False, cancel_futures=True)
+        # A fit that is between two jobs escapes one cancellation.
+        while unfinished := [future for future in running if not future.done()]:
+            context.cancelJobsWithTag(tag)
+            wait(unfinished, timeout=0.1)

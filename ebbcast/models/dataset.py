@@ -18,9 +18,11 @@ from ebbcast.sources.tables import Ledger
 from ebbcast.sources.workspace import materialise
 
 # A tree fit runs one job per level. Below the first size a task costs more than it computes, and
-# above the second its cached rows strain an executor.
+# above the second its cached rows strain an executor. In between, the usual number of tasks is
+# used.
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 2_000_000
+_USUAL_TASKS = 64
 
 
 class EmptySplitError(ValueError):
@@ -101,13 +103,12 @@ class SampleSet:
         """Fix each row's partition and place by its key.
 
         The learners' random draws depend on both, so a seed then gives the same model however the
-        ledger's files are arranged.
+        ledger's files are arranged and however many cores there are.
         """
         self.require("train")
         n_rows = self.sizes["train"]
-        n_cores = train.sparkSession.sparkContext.defaultParallelism
         n_tasks = max(
-            min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), n_cores),
+            min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), _USUAL_TASKS),
             math.ceil(n_rows / _MAX_ROWS_PER_TASK),
         )
         points = labelled_points(train, *SAMPLE_KEYS).repartition(n_tasks, *SAMPLE_KEYS)

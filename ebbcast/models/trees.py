@@ -58,15 +58,17 @@ class BoostSettings:
     @property
     def unapplied(self) -> dict[str, float]:
         """The settings that are given but have no effect on the fit."""
-        return {name: value for name, value in (("l1", self.l1), ("l2", self.l2)) if value}
+        beyond_leaves = self.max_depth if self.depth < self.max_depth else None
+        given = {"max_depth": beyond_leaves, "l1": self.l1, "l2": self.l2}
+        return {name: value for name, value in given.items() if value}
 
     def limited_to(self, round_limit: int | None) -> BoostSettings:
         """The same settings with at most that many boosting rounds."""
         return replace(self, n_rounds=min(self.n_rounds, round_limit or self.n_rounds))
 
     def to_json(self) -> str:
-        """The settings as a JSON object."""
-        return json.dumps(asdict(self))
+        """The settings as a JSON object, with the ``depth`` that they allow."""
+        return json.dumps({**asdict(self), "depth": self.depth})
 
 
 # The best settings known from an earlier full search, for refitting without tuning again.
@@ -82,13 +84,16 @@ TUNED_SETTINGS = BoostSettings(
     l2=3.18,
 )
 
+# Few but large steps, for a usable model within seconds.
+QUICK_SETTINGS = BoostSettings(n_rounds=25, learning_rate=0.25, min_leaf_samples=50)
+
 
 def fit_boosted_trees(
     points: DataFrame, settings: BoostSettings, seed: int = SEED
 ) -> GBTRegressionModel:
     """Boost regression trees for squared error, starting from one unshrunk tree."""
     if settings.unapplied:
-        logger.warning("MLlib has no leaf penalties. Not applied: %s", settings.unapplied)
+        logger.warning("Growing to depth %d. Not applied: %s", settings.depth, settings.unapplied)
     # MLlib cuts the growing lineage only if a checkpoint folder is set.
     shared_folder(points.sparkSession)
     return GBTRegressor(

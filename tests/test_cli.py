@@ -28,6 +28,15 @@ def test_an_unknown_option_is_refused_before_anything_runs(capsys):
     assert "colour" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(
+    ("job", "folder"), [("train_forecaster", "model_dir"), ("upsert_accounts", "output_dir")]
+)
+def test_a_job_that_stores_something_must_be_told_where(capsys, job, folder):
+    with pytest.raises(SystemExit):
+        cli.main([job, "anywhere"])
+    assert f"--set {folder}=" in capsys.readouterr().err
+
+
 def test_the_help_and_the_readme_name_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

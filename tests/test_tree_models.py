@@ -25,6 +25,7 @@ def test_the_leaf_limit_bounds_the_depth():
     depths = [replace(TUNED_SETTINGS, max_leaves=leaves).depth for leaves in (2, 3, 4, 39, 64)]
     assert depths == [1, 1, 2, 5, 6]
     assert replace(TUNED_SETTINGS, max_depth=2).depth == 2
+    assert TUNED_SETTINGS.unapplied == {"max_depth": 10, "l1": 2.19, "l2": 3.18}
 
 
 def test_a_boosting_step_corrects_the_learning_rates_share_of_the_error(spark):
@@ -48,6 +49,23 @@ def test_a_fit_depends_neither_on_row_layout_nor_on_held_out_labels(bank_samples
     assert first == second
 
 
+def test_a_seed_gives_one_model_whatever_the_parallelism(spark, configure, monkeypatch):
+    columns = {name: F.hash("id", F.lit(name)) % 100 for name in FEATURES}
+    keys = {"account_id": F.col("id"), "window_start": F.lit(0), "split": F.lit("train")}
+    label = columns["outflow_6"] + F.hash("id") % 50
+
+    def predictions(parallelism):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", parallelism)
+        configure("spark.sql.shuffle.partitions", parallelism)
+        rows = spark.range(35_000, numPartitions=parallelism)
+        data = SampleSet(rows.withColumns({**keys, **columns, LABEL: label}))
+        model = trees.fit_boosted_trees(data.training_points, replace(SHORT, row_share=0.8))
+        scored = trees.predict(model, data.rows.where("id < 200"))
+        return [value for _, value in rows_of(scored, "id", "prediction")]
+
+    assert predictions(2) == pytest.approx(predictions(4))
+
+
 def test_random_forest(spark, bank_dir, bank_samples):
     result = training.fit_random_forest(spark, bank_dir).toPandas()
     lowest, highest = bank_samples.split("train").agg(F.min(LABEL), F.max(LABEL)).first()
@@ -89,7 +107,9 @@ def test_training_reports_the_test_metrics_of_the_stored_model(
         spark, bank_dir, n_trials=5, round_limit=2, model_dir=str(tmp_path), model_name="tuned"
     ).first()
     model = ModelStore(spark, str(tmp_path)).load("tuned")
-    assert model.getMinInstancesPerNode() == json.loads(report.best_params)["min_leaf_samples"]
+    reported = json.loads(report.best_params)
+    assert model.getMinInstancesPerNode() == reported["min_leaf_samples"]
+    assert (model.getNumTrees, model.getMaxDepth()) == (reported["n_rounds"], reported["depth"])
     assert (report.n_trials, report.round_limit) == (5, 2)
     assert report.n_test == bank_samples.sizes["test"]
     assert report.rmse == pytest.approx(evaluate(model, bank_samples).first().rmse)
