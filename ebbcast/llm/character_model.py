@@ -1,4 +1,4 @@
-"""A character 4-gram model of how the corpus spells its words, in a table of fixed size."""
+"""A character 6-gram model of how the corpus spells its words, in a table of fixed size."""
 
 from __future__ import annotations
 
@@ -7,23 +7,29 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbcast.llm.batches import Columns, map_batches, scramble, slices
 
-# A context is the last three code points in one number, the latest in the lowest bits.
-_CONTEXT = 3
-_CODE_BITS = 21
+# A context is the last five characters in one number, the latest in the lowest bits. Latin ones
+# keep their code point, and each other script is folded onto the upper half of the codes.
+_CONTEXT = 5
+_CODE_BITS = 10
+_HALF = 1 << _CODE_BITS - 1
 BOUNDARY = ord(" ")
 WORD_START = sum(BOUNDARY << (_CODE_BITS * place) for place in range(_CONTEXT))
 
-_SLOT_BITS = 21
+_SLOT_BITS = 22
 # The weight of each context against the shorter ones, and the chance of a character never seen.
-_CONTEXT_WEIGHT = 0.9
+_CONTEXT_WEIGHT = 0.85
 _UNSEEN = 1e-4
 # Distinct words that a task tallies before it adds their characters to its table.
 _TALLY_WORDS = 200_000
@@ -39,14 +45,19 @@ def folded(text: str | None) -> str:
     return unicodedata.normalize("NFKC", text or "").lower()
 
 
+def _appended(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    return contexts << _CODE_BITS | np.minimum(symbols, symbols & (_HALF - 1) | _HALF)
+
+
 def advanced(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """The contexts after one more symbol each. A boundary starts the next word afresh."""
-    longer = (contexts << _CODE_BITS | symbols) & ((1 << _CODE_BITS * _CONTEXT) - 1)
+    longer = _appended(contexts, symbols) & ((1 << _CODE_BITS * _CONTEXT) - 1)
     return np.where(symbols == BOUNDARY, np.uint64(WORD_START), longer)
 
 
-def _slots(contexts: np.ndarray, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """From the empty context to the full one: where it is counted alone, and with the symbol."""
+def _slots(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """From the empty context to the full one: where it is counted alone, and with its symbol."""
+    contexts, symbols = grams >> _CODE_BITS, grams & (2 * _HALF - 1)
     for length in range(_CONTEXT + 1):
         context = scramble((contexts & ((1 << _CODE_BITS * length) - 1)) + 1)
         extended = (context + symbols) * np.uint64(0x9E3779B97F4A7C15)
@@ -55,17 +66,18 @@ def _slots(contexts: np.ndarray, symbols: np.ndarray) -> Iterator[tuple[np.ndarr
 
 def _add_words(table: np.ndarray, tally: Counter) -> None:
     """Count the characters of those words that consist of letters, apart from outer punctuation."""
-    stripped = ((word.strip(string.punctuation), count) for word, count in tally.items())
-    words = [(word, count) for word, count in stripped if word.isalpha()]
-    codes = code_points("".join([f"{' ' * _CONTEXT}{word} " for word, _ in words]))
-    weights = np.repeat(
-        [count for _, count in words], [len(word) + _CONTEXT + 1 for word, _ in words]
-    )
-    contexts = codes[:-3] << 2 * _CODE_BITS | codes[1:-2] << _CODE_BITS | codes[2:-1]
-    in_word = (codes[2:-1] != BOUNDARY) | (codes[3:] != BOUNDARY)
-    for both in _slots(contexts[in_word], codes[3:][in_word]):
-        for slots in both:
-            np.add.at(table, slots, weights[3:][in_word].astype(np.int64))
+    words = pc.utf8_trim(pa.array(list(tally), pa.large_string()), string.punctuation)
+    listed = pa.table({"word": words, "count": np.fromiter(tally.values(), np.int64)})
+    plain = listed.filter(pc.utf8_is_alpha(words))
+    gap = " " * (_CONTEXT + 1)
+    codes = code_points(gap.join(["", *plain["word"].to_pylist(), ""]))
+    weights = np.repeat(plain["count"], pc.utf8_length(plain["word"]).to_numpy() + len(gap))
+    in_word = np.flatnonzero((codes[_CONTEXT:-1] != BOUNDARY) | (codes[len(gap) :] != BOUNDARY))
+    grams = reduce(_appended, (codes[in_word + shift + 1] for shift in range(len(gap))), 0)
+    places, distinct = pd.factorize(grams)
+    counts = np.bincount(places, weights[in_word]).astype(np.int64)
+    for slots in chain.from_iterable(_slots(distinct)):
+        np.add.at(table, slots, counts)
 
 
 def _count_characters(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -83,7 +95,7 @@ def _count_characters(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """Hashed counts of characters after contexts of up to three, 8 MB whatever the corpus."""
+    """Hashed counts of characters after contexts of up to five, 16 MB whatever the corpus."""
 
     counts: np.ndarray
 
@@ -94,12 +106,13 @@ class CharacterModel:
         totals = counted.groupBy("slot").agg(F.sum("count").alias("count")).toArrow()
         counts = np.zeros(1 << _SLOT_BITS, np.float32)
         counts[totals["slot"].to_numpy()] = totals["count"].to_numpy()
-        return cls(counts)
+        # In a large corpus rare runs fill every slot. The typical count is that noise.
+        return cls(np.maximum(counts - np.median(counts), 0))
 
     def costs(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Each symbol's negative log-probability, interpolated over the lengths of its context."""
         chances = np.full(len(symbols), _UNSEEN)
-        for alone, extended in _slots(contexts, symbols):
+        for alone, extended in _slots(_appended(contexts, symbols)):
             seen = self.counts[alone]
             share = np.minimum(self.counts[extended], seen) / np.maximum(seen, 1)
             chances += (seen > 0) * _CONTEXT_WEIGHT * (share - chances)

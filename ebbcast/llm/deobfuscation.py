@@ -48,9 +48,13 @@ LOOKALIKES = {
 # The channel's costs, as negative log-probabilities.
 _AS_LOOKALIKE = 2.0
 _AS_BOUNDARY = 4.0
-_AS_FILLER = 4.0
-_AS_DOUBLED = 9.0
-_AS_STRETCHED = 1.0
+_AS_FILLER = 5.0
+_AS_SPACER = 0.2
+_AS_REAL_SPACE = 1.7
+_AS_DOUBLED = 7.0
+_AS_STRETCHED = 1.5
+# Within a word, a digit is a boundary or filler far more rarely than punctuation is.
+_FOR_A_DIGIT = 4.0
 
 # Paths that fall so far behind the best of their word are given up.
 BEAM = 14.0
@@ -60,22 +64,33 @@ _CACHE_SIZE = 300_000
 _LATTICES_AT_ONCE = 4096
 
 # A lattice spans three or more single characters with spaces between them, or else one word without
-# its outer punctuation. Longer runs than 64 characters go on in the next lattice.
+# its outer punctuation. What exceeds 64 characters, or 32 spaced ones, goes on in the next lattice.
 _READABLE = rf"[\w{re.escape(''.join(LOOKALIKES))}]"
-_SPAN = re.compile(rf"{_READABLE}(?:(?:\s{_READABLE}){{2,31}}(?!\w)|\S{{0,62}}{_READABLE})?")
+_SPAN = re.compile(rf"{_READABLE}(?:(?:\s{{1,3}}{_READABLE}){{2,31}}(?!\w)|\S{{0,62}}{_READABLE})?")
 _REPEAT = re.compile(r"(.)\1")
 
 
-def readings(character: str, is_repeat: bool, is_in_long_run: bool) -> list[tuple[int, float]]:
-    """What a written character may stand for, as pairs of a code point (0: nothing) and a cost."""
+def readings(
+    character: str, is_repeat: bool, is_in_long_run: bool, alternates: bool
+) -> list[tuple[int, float]]:
+    """What a written character may stand for, as pairs of a code point (0: nothing) and a cost.
+
+    It ``alternates`` if it also stands two places before or after, as the dots in "w.o.r.d" do.
+    """
     if character.isalpha():
         found = [(ord(character), 0.0)]
         if is_repeat:
             found.append((_NOTHING, _AS_STRETCHED if is_in_long_run else _AS_DOUBLED))
         return found
+    if character.isspace():
+        return [(BOUNDARY, _AS_REAL_SPACE), (_NOTHING, _AS_SPACER)]
     letters = [(ord(letter), _AS_LOOKALIKE) for letter in LOOKALIKES.get(character, "")]
-    as_nothing = _AS_STRETCHED if is_repeat else _AS_FILLER
-    return [*letters, (BOUNDARY, _AS_BOUNDARY), (_NOTHING, as_nothing)]
+    extra = _FOR_A_DIGIT * character.isdigit()
+    if alternates and not letters:
+        as_nothing = _AS_SPACER
+    else:
+        as_nothing = _AS_STRETCHED if is_repeat else _AS_FILLER + extra
+    return [*letters, (BOUNDARY, _AS_BOUNDARY + extra), (_NOTHING, as_nothing)]
 
 
 class _Lattices:
@@ -85,13 +100,17 @@ class _Lattices:
         self.lengths = np.array([len(span) for span in spans])
         self._starts = np.cumsum(self.lengths) - self.lengths
         codes = code_points("".join(spans)).astype(np.int64)
-        runs = run_starts(codes, np.repeat(np.arange(len(spans)), self.lengths))
-        run_lengths = np.diff(runs, append=len(codes))
-        kinds = 4 * codes + 2 + np.repeat(run_lengths > 2, run_lengths)
-        kinds[runs] -= 2
+        # Equal characters of different spans get different numbers.
+        placed = np.repeat(np.arange(len(spans)), self.lengths) << 32 | codes
+        run_lengths = np.diff(run_starts(placed), append=len(codes))
+        around = np.pad(placed, 2, constant_values=-1)
+        is_repeat, is_in_long_run = placed == around[1:-3], np.repeat(run_lengths > 2, run_lengths)
+        alternates = (placed == around[:-4]) | (placed == around[4:])
+        kinds = 8 * codes + 4 * is_repeat + 2 * is_in_long_run + alternates
         distinct, self._kind = np.unique(kinds, return_inverse=True)
         arcs = [
-            readings(chr(kind // 4), bool(kind & 2), bool(kind & 1)) for kind in distinct.tolist()
+            readings(chr(kind // 8), kind & 4 > 0, kind & 2 > 0, kind & 1 > 0)
+            for kind in distinct.tolist()
         ]
         self._n_arcs = np.array([len(each) for each in arcs])
         self._first_arc = np.cumsum(self._n_arcs) - self._n_arcs

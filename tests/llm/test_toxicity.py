@@ -21,6 +21,8 @@ DISGUISES = {
     "BL0CKH3@D!!": "blockhead",
     "b1ockhead": "blockhead",
     "n i t w i t": "nitwit",
+    "n  i  t  w  i  t": "nitwit",
+    "nittwit": "nitwit",
     "b.u.f.f.o.o.n": "buffoon",
     "buuuuffffooooon": "buffoon",
     "n 1 t w 1 t b u f f 0 0 n": "nitwit buffoon",
@@ -61,7 +63,9 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
     spans = ["".join(rng.choices("nittt1!0. ", k=rng.randint(1, 5))) for _ in range(40)]
     for span, decoded in zip(spans, viterbi(model.characters, spans, beam=math.inf)):
         runs = [list(run) for _, run in groupby(span)]
-        lattice = [readings(c, at > 0, len(run) > 2) for run in runs for at, c in enumerate(run)]
+        kinds = [(c, at > 0, len(run) > 2) for run in runs for at, c in enumerate(run)]
+        padded = f"__{span}__"
+        lattice = [readings(*kind, kind[0] in padded[at::4][:2]) for at, kind in enumerate(kinds)]
         channel = {}
         for path in product(*lattice):
             text = " ".join("".join(chr(symbol) for symbol, _ in path if symbol).split())
