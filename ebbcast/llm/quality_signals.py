@@ -21,6 +21,7 @@ SIGNALS = {
     "short_words": ("n_words", "word_chars"),
     "duplicate_lines": ("n_dup_lines", "n_lines"),
     "repeated_words": ("n_repeat_words", "n_words"),
+    "stutters": ("n_stutters", "n_words"),
 }
 
 
@@ -75,6 +76,7 @@ def text_counts(text: Column) -> Column:
             "n_symbols": n_outside("^#*$%&|<>"),
             "n_dup_lines": _n_repeats(lines),
             "n_repeat_words": _n_repeat_words(words),
+            "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
             "n_lines": F.size(lines),
             "n_capitals": n_outside(r"\P{Lu}"),
             "n_non_letters": n_outside(rf"\p{{L}}{SPACE}\p{{M}}"),
