@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -12,5 +13,7 @@ SCHEMAS = {
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one corpus table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read the declared columns of one corpus table, as their declared types."""
+    stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    fields = StructType.fromDDL(SCHEMAS[name])
+    return stored.select(*(stored[field.name].cast(field.dataType) for field in fields))

@@ -191,7 +191,9 @@ class ToxicityModel:
             examples.where("is_toxic"),
             lambda batch: {"held": _known_cues(batch["text"].to_pylist(), cues)},
             "held array<smallint>",
-        ).toArrow()["held"]
+        )
+        # The limit binds only if many different texts share the sampled ids.
+        held = held.orderBy(F.xxhash64("held")).limit(max_labelled).toArrow()["held"]
         # This restores the proportion of the classes, if the sample has changed it.
         clean_weight = (max(sizes[False], 1) / n_clean) / (max(sizes[True], 1) / n_toxic)
         in_toxic, in_clean = (candidates[name].to_numpy() for name in ("n_toxic", "n_clean"))

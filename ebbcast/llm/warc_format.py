@@ -39,14 +39,24 @@ class Record:
         length = self.headers.get("content-length", "")
         if not (length.isascii() and length.isdigit()):
             raise WarcFormatError(f"A record has no valid Content-Length: {length!r}.")
-        self.length = self.unread = int(length)
+        self.length = self._unread = int(length)
         self._stream = stream
 
+    def skip_block(self) -> None:
+        """Move past the block, of which only the last byte is read, to see that it is there."""
+        if self._unread:
+            self._stream.seek(self._unread - 1, io.SEEK_CUR)
+            self._read(1)
+
+    def _read(self, n_bytes: int) -> bytes:
+        content, self._unread = self._stream.read(n_bytes), 0
+        if len(content) < n_bytes:
+            raise WarcFormatError("The archive ends inside a record.")
+        return content
+
     def read_block(self) -> tuple[bytes | None, bytes]:
         """The HTTP header section, if the block is an HTTP message, and the payload as stored."""
-        block, self.unread = self._stream.read(self.length), 0
-        if len(block) < self.length:
-            raise WarcFormatError("The archive ends inside a record.")
+        block = self._read(self.length)
         if not self.headers.get("content-type", "").lower().startswith("application/http"):
             return None, block
         ends = [(block.find(gap), gap) for gap in (b"\r\n\r\n", b"\n\n")]
@@ -82,4 +92,4 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
             raise WarcFormatError(f"No record starts here: {line[:80]!r}.")
         record = Record(stream)
         yield record
-        stream.seek(record.unread, io.SEEK_CUR)
+        record.skip_block()

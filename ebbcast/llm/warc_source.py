@@ -85,9 +85,9 @@ _COMPRESSION_LEVEL = 4
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    # Hadoop writes local addresses without percent-encoding, which Arrow would insist on.
-    local = re.sub(r"^file:(//)?(?=/)", "", path)
-    return fs.FileSystem.from_uri(path) if "://" in local else (fs.LocalFileSystem(), local)
+    """Arrow's file system and path for an address, which may be spelled as Hadoop spells it."""
+    path = re.sub(r"^file:(//)?(?=/)", "", re.sub(r"^s3[an]:", "s3:", path))
+    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
 
 
 def _header_value(record: Record, column: str) -> str | int | None:

@@ -133,8 +133,9 @@ def test_a_task_that_ran_twice_is_published_once(spark, tmp_path):
 )
 def test_damage_is_reported(spark, tmp_path, damaged):
     (tmp_path / "cut.warc").write_bytes(FOREIGN[0] + damaged)
-    with pytest.raises(WarcFormatError, match="cut.warc"):
-        read_directly(tmp_path, "payload binary")
+    for schema in ("payload binary", "record_type string"):
+        with pytest.raises(WarcFormatError, match="cut.warc"):
+            read_directly(tmp_path, schema)
 
 
 def test_an_empty_table(spark, tmp_path):
