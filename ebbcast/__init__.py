@@ -5,4 +5,4 @@
 through ``sources`` and share the column expressions in ``functions``.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

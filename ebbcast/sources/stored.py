@@ -207,10 +207,12 @@ class KeyedTable(_Table):
     def unused_folders(self) -> list[str]:
         """The commits and partitions that no reader needs, for a retention job to delete."""
         in_use = {folder for each in self._folders().values() for folder in each}
-        needed = {folder.rpartition("/")[0] for folder in in_use}
-        *older, _ = self._log.history() or [None]
+        current = self._log.current()
+        # Even without rows, the first commit hides all before it, and the last gives the version.
+        needed = {commit.path for commit in current[:1] + current[-1:]}
+        needed |= {folder.rpartition("/")[0] for folder in in_use}
         parts = (f"{path}/part={name}" for path, name in self._log.partitions() if path in needed)
-        whole = (commit.path for commit in older if commit.path not in needed)
+        whole = (commit.path for commit in self._log.history() if commit.path not in needed)
         return [*whole, *(part for part in parts if part not in in_use)]
 
     def read(self) -> DataFrame:

@@ -98,6 +98,15 @@ def test_a_small_batch_costs_only_its_own_partition_and_old_versions_expire(spar
     assert f"{base}/{read}" in stored.unused_folders()
 
 
+def test_expiry_does_not_bring_back_rows_that_were_replaced(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), PAIRS, ["key"]).replace(table(spark, PAIRS, [(1, "old")]))
+    stored = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], merge_after=1)
+    stored.replace(table(spark, PAIRS, [(2, "a")]))
+    for value in "bc":
+        stored.upsert(table(spark, PAIRS, [(2, value)]))
+    assert rows_of(stored.read()) == [(2, "c")]
+
+
 def test_a_table_keeps_the_shards_it_was_created_with(spark, tmp_path, configure):
     rows = table(spark, PAIRS, [(key, "x") for key in range(9)])
     configure(SHARDS_SETTING, 3)
