@@ -14,6 +14,7 @@ finish the walk and return only a spanning forest of what they find, never all p
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial, reduce
@@ -152,28 +153,32 @@ def _link_partition(batches: Iterator[pa.RecordBatch], budget: _Budget) -> Itera
 
 
 def _small_pairs(leaves: DataFrame, budget: _Budget, task_leaves: int) -> Iterator[DataFrame]:
-    """Step crowded node pairs down level by level, and yield the leaves of those that fit a task.
+    """Step crowded node pairs down the trie, and yield the leaves of those that fit a task.
 
     A leaf has one row for each pair that its node belongs to.
     """
     leaves = leaves.withColumn("difference", F.lit(0).cast("bigint"))
-    difference = F.col("difference")
-    for depth in range(budget.block_bits, 65):
+    difference, depth = F.col("difference"), budget.block_bits
+    while True:
         own = F.shiftrightunsigned("bits", 64 - depth)
         path = F.least(own, own.bitwiseXOR(difference))
         leaves = leaves.withColumns({"depth": F.lit(depth), "path": path})
         pairs = SaltedGroups(leaves, *_PAIR, spread_by="bits")
         exists = ((difference == 0) | (F.min(own) != F.max(own))).alias("goes_on")
         sizes = pairs.agg(F.count("*").alias("n_leaves"), exists)
-        crowded = materialise(sizes.where(F.col("n_leaves") > task_leaves).drop("n_leaves"))
-        if not crowded.count():
+        crowded = materialise(sizes.where(F.col("n_leaves") > task_leaves))
+        fewest = crowded.agg(F.min("n_leaves")).first()[0]
+        if fewest is None:
             yield leaves
             return
-        marked = materialise(pairs.join(crowded, "left"))
+        marked = materialise(pairs.join(crowded.drop("n_leaves"), "left"))
         yield marked.where(F.isnull("goes_on")).drop("goes_on")
-        may_differ = (F.bit_count(difference) < budget.below(depth)).cast("bigint")
-        steps = F.explode(F.sequence(2 * difference, 2 * difference + may_differ))
-        leaves = marked.where("goes_on").drop("goes_on").withColumn("difference", steps)
+        leaves = marked.where("goes_on").drop("goes_on")
+        # A level at best halves a pair, so there is no use in counting again before these are done.
+        for _ in range(math.ceil(math.log2(fewest / task_leaves))):
+            may_differ = (F.bit_count(difference) < budget.below(depth)).cast("bigint")
+            steps = F.sequence(2 * difference, 2 * difference + may_differ)
+            leaves, depth = leaves.withColumn("difference", F.explode(steps)), depth + 1
 
 
 def hamming_links(

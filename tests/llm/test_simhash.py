@@ -74,7 +74,7 @@ def test_crowded_node_pairs_are_split_without_losing_links(spark):
     rng = random.Random(5)
     # These agree in their first block only, so one node of one trie holds them all.
     values = {value >> 12 for value in clustered_fingerprints(rng, 14)}
-    check_links(spark, values, 4, task_leaves=90)
+    check_links(spark, values, 4, task_leaves=20)
 
 
 def test_a_dense_cluster_gives_a_forest_and_not_all_pairs(spark):
