@@ -96,4 +96,6 @@ def schedule(
                 yield from draw(run)
 
     n_tasks = max(1, min(n_runs, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    return map_batches(spark.range(n_runs, numPartitions=n_tasks), draw_runs, _SLOTS)
+    slots = map_batches(spark.range(n_runs, numPartitions=n_tasks), draw_runs, _SLOTS)
+    # Spark sizes the slots by the few runs they come from, and would broadcast them to any join.
+    return slots.hint("merge")

@@ -10,7 +10,7 @@ from ebbcast.llm import jobs
 from ebbcast.llm.mix_schedule import draw_counts, permute
 from ebbcast.llm.mixing import Mixture, Recipe, share_out
 from tests.llm.corpus import frame, split, sql_rows
-from tests.support import data_folder, rows_of
+from tests.support import data_folder, executed_steps, rows_of
 
 RECIPE = Recipe((5, 2, 1), volume=1.2, block_words=8, shard_blocks=20)
 
@@ -81,6 +81,13 @@ def test_blocks_documents_and_usage_hold_the_same_words(mixture):
     assert max(shards.values()) <= 21
 
 
+def test_the_schedule_is_never_broadcast(mixture):
+    joins = [
+        step for step in executed_steps(mixture.usage()) if "Join" in step and "block#" in step
+    ]
+    assert joins and not any("Broadcast" in join for join in joins)
+
+
 def test_a_rerun_on_other_partitions_agrees(spark, configure, mixture):
     expected = rows_of(mixture.usage())
     configure("spark.sql.shuffle.partitions", 9)
