@@ -85,5 +85,6 @@ def drop_near_duplicates(
     """
     first = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key")).alias("key")
     winners = _grouped(docs, shingle_words, max_distance).groupBy("root").agg(first)
-    rows = packed(docs, key=row_key()).join(winners, "key", "left_semi")
+    # With keys of exactly one type, the join's partitioning also serves the step after it.
+    rows = packed(docs, key=row_key().cast(KEY_TYPE)).join(winners, "key", "left_semi")
     return first_per_key(rows, "key").select("row.*")

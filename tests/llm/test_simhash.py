@@ -10,8 +10,9 @@ from ebbcast.llm import jobs
 from ebbcast.llm.components import connected_components
 from ebbcast.llm.hamming_trie import hamming_links
 from ebbcast.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from ebbcast.llm.tables import read_corpus
 from tests.llm.corpus import ODD_TEXTS, frame, in_order, prose, sql_rows, words
-from tests.support import data_folder, rows_of, table
+from tests.support import data_folder, executed_steps, rows_of, table
 
 
 def fingerprint(text):
@@ -111,6 +112,14 @@ def test_near_copies_and_odd_rows(spark):
     assert in_order(found) == in_order({(row[2], min(group[int(row[1], 16)])) for row in expected})
 
 
+def test_dropping_shuffles_the_texts_once(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    kept = drop_near_duplicates(read_corpus(spark, data_folder("sf0.001"), "documents"))
+    shuffles = [step for step in executed_steps(kept) if step.startswith("Exchange")]
+    # One for the texts, and one for the keys of the winners.
+    assert sum("key#" in step for step in shuffles) == 2, shuffles
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(frame(spark, "documents", [])).count() == 0
 
