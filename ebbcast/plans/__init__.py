@@ -1,7 +1,8 @@
 """The jobs. Each takes a session and a folder of input tables, and returns a DataFrame.
 
-Further arguments are optional keywords. A job that stores something takes an ``output_dir`` or a
-``model_dir``; without one it uses a new folder under ``spark.checkpoint.dir``.
+A job that applies a stored model also needs its ``model_dir``. Further arguments are optional
+keywords. A job that stores something takes an ``output_dir`` or a ``model_dir``; without one it
+uses a new folder under ``spark.checkpoint.dir``.
 
 Where plain SQL can state a job's result, that SQL stands in the ``*_sql`` module beside the job. It
 is written for DuckDB, and the tests hold each job to it.
