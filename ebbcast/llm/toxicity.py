@@ -3,6 +3,8 @@
 Texts are first restored by ``deobfuscation``. The score is then a noisy OR over the cues that the
 restored words hold, where a cue is a word, its beginning or a run of characters in it. One insult
 thus weighs the same in a long text as in a short one, and a long clean text gathers no suspicion.
+A cue that recurs in a text's vocabulary is also one of its themes, which are weighed as cues of
+their own. So a stem that is harmless in passing can count where a text dwells on it.
 """
 
 from __future__ import annotations
@@ -30,6 +32,10 @@ MAX_LABELLED = 10_000
 _STEM_LENGTHS = range(3, 9)
 _RUN_LENGTH = 5
 _MAX_CUES = 20_000
+# A theme is held twice or more by a text's distinct words, and at least once in so many of them.
+_THEME_WORDS = 100
+# Flipping these bits turns the hash of a cue into that of its theme, and back.
+_THEME_BITS = 0x5555_5555_5555_5555
 # A cue is considered if it is in so many toxic texts, and so many times likelier there.
 _MIN_TOXIC_TEXTS = 2
 _MIN_LIFT = 10
@@ -65,9 +71,15 @@ def _word_cues(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(cues).view(np.int64), np.concatenate(owners)
 
 
+def _with_themes(cues: np.ndarray, n_words: int) -> np.ndarray:
+    """The distinct ones among the cues of so many distinct words, followed by their themes."""
+    distinct, counts = np.unique(cues, return_counts=True)
+    return np.append(distinct, distinct[counts >= max(2, n_words / _THEME_WORDS)] ^ _THEME_BITS)
+
+
 def _cues_of(batch: pa.RecordBatch) -> Columns:
-    texts = batch["text"].to_pylist()
-    return {"cues": [np.unique(_word_cues(list(set(text.split())))[0]) for text in texts]}
+    vocabularies = (list(set(text.split())) for text in batch["text"].to_pylist())
+    return {"cues": [_with_themes(_word_cues(words)[0], len(words)) for words in vocabularies]}
 
 
 def _known_cues(restored: Sequence[str], cues: np.ndarray) -> list[list[int]]:
@@ -75,14 +87,21 @@ def _known_cues(restored: Sequence[str], cues: np.ndarray) -> list[list[int]]:
     vocabularies = [set(text.split()) for text in restored]
     words = list(set().union(*vocabularies))
     hashes, owners = _word_cues(words)
-    places = pc.index_in(hashes, pa.array(cues, pa.int64())).fill_null(-1).to_numpy()
+    wanted = pa.array(np.append(cues, cues ^ _THEME_BITS), pa.int64())
+    matters = pc.is_in(hashes, wanted).to_numpy(zero_copy_only=False)
     in_word: dict[str, list[int]] = {}
-    for owner, place in zip(owners[places >= 0].tolist(), places[places >= 0].tolist()):
-        in_word.setdefault(words[owner], []).append(place)
-    return [
-        sorted({place for word in in_word.keys() & vocabulary for place in in_word[word]})
-        for vocabulary in vocabularies
-    ]
+    for owner, cue in zip(owners[matters].tolist(), hashes[matters].tolist()):
+        in_word.setdefault(words[owner], []).append(cue)
+
+    def places_of(vocabulary: set[str]) -> list[int]:
+        found = [cue for word in in_word.keys() & vocabulary for cue in in_word[word]]
+        if not found:
+            return []
+        held = _with_themes(np.array(found), len(vocabulary))
+        places = np.searchsorted(cues, held)
+        return sorted(places[cues.take(places, mode="clip") == held].tolist())
+
+    return [places_of(vocabulary) for vocabulary in vocabularies]
 
 
 def _sample(labels: DataFrame, max_labelled: int) -> tuple[DataFrame, dict[bool, int]]:

@@ -85,6 +85,19 @@ def test_one_disguised_word_is_caught_anywhere_and_clean_rows_are_not(spark, mod
     assert all(0.8 < score <= 1 if doc_id else 0 <= score < 0.1 for doc_id, score in scores)
 
 
+def test_a_stem_counts_where_a_text_dwells_on_it_but_not_in_passing(spark):
+    rng = random.Random(4)
+
+    def text(n_with_stem):
+        return " ".join([*words(rng, 60), *(f"wyx{word}" for word in words(rng, n_with_stem))])
+
+    mentions = [5, 1, 1, 0] * 100
+    docs = frame(spark, "documents", [(doc_id, text(n)) for doc_id, n in enumerate(mentions)])
+    labels = frame(spark, "labels", [(doc_id, 1, int(n > 1)) for doc_id, n in enumerate(mentions)])
+    dwelling, passing = ToxicityModel.fit(docs, labels).scores([text(3), text(1)])
+    assert dwelling > 0.8 and passing < 0.1
+
+
 def test_empty_tables(spark):
     nothing = frame(spark, "documents", [])
     untrained = ToxicityModel.fit(nothing, frame(spark, "labels", []))
@@ -103,5 +116,5 @@ def test_the_job_is_accurate_on_held_out_labels(spark):
     pairs = [
         (toxic[row.doc_id], row.predicted) for row in result if row.held_out and row.doc_id in toxic
     ]
-    assert pairs.count((1, 1)) >= 0.85 * (pairs.count((1, 1)) + pairs.count((1, 0)))
-    assert pairs.count((0, 1)) <= 0.02 * len(pairs)
+    assert pairs.count((1, 1)) >= 0.92 * (pairs.count((1, 1)) + pairs.count((1, 0)))
+    assert pairs.count((0, 1)) <= 0.01 * len(pairs)
