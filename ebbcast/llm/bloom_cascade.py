@@ -24,6 +24,10 @@ MAX_LEVEL_BYTES = 16 << 20
 _LATER_ERROR_RATE = 1 / 32
 
 
+class PlanTooLargeError(ValueError):
+    """A list needs more room than a query plan has."""
+
+
 def _probes(n_hashes: int) -> Column:
     return F.sequence(F.lit(1), F.lit(n_hashes))
 
@@ -46,9 +50,9 @@ class BloomLevel:
         n_hashes = max(1, round(-math.log2(error_rate)))
         n_words = math.ceil(n_keys * n_hashes / math.log(2) / 64)
         if 8 * n_words > MAX_LEVEL_BYTES:
-            raise ValueError(
+            raise PlanTooLargeError(
                 f"A filter of {n_keys} keys needs {8 * n_words} bytes, and at most "
-                f"{MAX_LEVEL_BYTES} fit a query plan. Split the list."
+                f"{MAX_LEVEL_BYTES} fit a query plan."
             )
         bits = F.transform(
             _probes(n_hashes), lambda probe: _bit(F.col("key"), number, probe, n_words)

@@ -3,31 +3,52 @@
 An address is spelled out as the keys that could fit it: its last few host labels followed by the
 start of its path. Those keys, over the whole corpus, are the universe of a Bloom cascade that holds
 the rules. A second cascade, over the rules alone, says which of them block. Judging is then one
-narrow pass, whatever share of the pages one host has. No Python runs on the executors.
+narrow pass, whatever share of the pages one host has. Only a list too large for a query plan, of
+many millions of rules, is joined instead, with the same verdicts. No Python runs on the executors.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbcast.llm.bloom_cascade import BloomCascade
+from ebbcast.llm.bloom_cascade import BloomCascade, PlanTooLargeError
 from ebbcast.llm.columns import ascii_lower, host_of, or_empty, path_of
+from ebbcast.llm.skew import SaltedGroups
+from ebbcast.sources.workspace import materialise
+
+logger = logging.getLogger(__name__)
 
 RULES = "host string, path string, verdict string"
 
-# Every address is probed once for each combination of host labels and path length among the rules.
+# The cascade is probed once for each combination of host labels and path length among the rules.
 MAX_RULE_SHAPES = 10_000
 
 
+def _n_labels(host: Column) -> Column:
+    return F.size(F.split(host, r"\."))
+
+
+def _domain(n_labels: Column) -> Column:
+    return F.call_function("substring_index", F.col("host"), F.lit("."), -n_labels)
+
+
+def _precedence(key: Column) -> Column:
+    host_length = F.length(F.substring_index(key, "/", 1))
+    return F.struct(F.length(key).alias("length"), host_length.alias("host"), key.alias("key"))
+
+
 def _clean_rules(rules: DataFrame) -> DataFrame:
     host = ascii_lower(or_empty("host"))
     path = F.regexp_replace(or_empty("path"), r"^(?=[^/])", "/")
-    return rules.where((host != "") & F.col("verdict").isin("allow", "block")).select(
+    is_usable = (host != "") & ~host.contains("/") & F.col("verdict").isin("allow", "block")
+    return rules.where(is_usable).select(
         F.concat(host, path).alias("key"),
-        F.size(F.split(host, r"\.")).alias("n_labels"),
+        host.alias("domain"),
+        _n_labels(host).alias("n_labels"),
         F.length(path).alias("path_length"),
         "verdict",
     )
@@ -36,25 +57,60 @@ def _clean_rules(rules: DataFrame) -> DataFrame:
 def _shapes(rules: DataFrame) -> list[dict[str, int]]:
     shapes = rules.select("n_labels", "path_length").distinct().take(MAX_RULE_SHAPES + 1)
     if len(shapes) > MAX_RULE_SHAPES:
-        raise ValueError(f"The rules have over {MAX_RULE_SHAPES} shapes. Split the list.")
+        raise PlanTooLargeError(f"The rules have over {MAX_RULE_SHAPES} shapes.")
     return [shape.asDict() for shape in shapes]
 
 
 def _candidate_keys(shapes: list[dict[str, int]]) -> Column:
     def spell(shape: Column) -> Column:
-        labels = F.call_function("substring_index", F.col("host"), F.lit("."), -shape.n_labels)
-        return F.concat(labels, F.left("path", shape.path_length))
+        return F.concat(_domain(shape.n_labels), F.left("path", shape.path_length))
 
     layout = "array<struct<n_labels int, path_length int>>"
     return F.transform(F.from_json(F.lit(json.dumps(shapes)), layout), spell)
 
 
-def _longest(keys: Column) -> Column:
-    def precedence(key: Column) -> Column:
-        host_length = F.length(F.substring_index(key, "/", 1))
-        return F.struct(F.length(key).alias("length"), host_length.alias("host"), key.alias("key"))
+def _matched_by_cascade(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the deciding rule and its verdict, or nulls, as expressions on each row."""
+    shapes = _shapes(rules)
+    keys = _candidate_keys(shapes)
+    universe = addresses.select(F.explode(keys).alias("key"))
+    listed = BloomCascade.build(rules, universe, addresses.count() * len(shapes))
+    blocking = BloomCascade.build(rules.where("verdict = 'block'"), rules, rules.count())
+
+    rule = F.col("rule")
+    longest = F.array_max(F.transform(F.filter(keys, listed.contains), _precedence))["key"]
+    verdict = F.when(rule.isNotNull(), F.when(blocking.contains(rule), "block").otherwise("allow"))
+    return addresses.withColumn("rule", longest).withColumn("verdict", verdict)
+
 
-    return F.array_max(F.transform(keys, precedence))["key"]
+def _looked_up(rows: DataFrame, entries: DataFrame, name: str) -> DataFrame:
+    """Join addresses to entries with one row per value of ``name``, however many share a value."""
+    groups = SaltedGroups(rows, name, spread_by="address")
+    return groups.join(groups.agg().join(entries, name))
+
+
+def _matched_by_join(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """The same for a list of any size.
+
+    Each distinct address is spelled out only for the path lengths that its own domains' rules have.
+    """
+    most_labels = F.lit(rules.agg(F.max("n_labels")).first()[0])
+    lengths = rules.groupBy("domain").agg(F.collect_set("path_length").alias("lengths"))
+    # "block" sorts after "allow".
+    verdicts = rules.groupBy("key").agg(F.max("verdict").alias("verdict"))
+
+    equals = SaltedGroups(addresses, "host", "path", spread_by="page_id")
+    depths = F.sequence(F.lit(1), F.least(_n_labels(F.col("host")), most_labels))
+    domains = materialise(equals.agg()).select(
+        F.struct("*").alias("address"), F.explode(F.transform(depths, _domain)).alias("domain")
+    )
+    keys = F.transform("lengths", lambda length: F.concat("domain", F.left("address.path", length)))
+    spelled = _looked_up(domains, lengths, "domain").select(
+        "address", F.explode(F.array_distinct(keys)).alias("key")
+    )
+    best = F.max_by(F.struct(F.col("key").alias("rule"), "verdict"), _precedence(F.col("key")))
+    decided = _looked_up(spelled, verdicts, "key").groupBy("address").agg(best.alias("best"))
+    return equals.join(decided.select("address.*", "best.*"), "left")
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
@@ -66,23 +122,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     A null url, or one without ``://``, has an empty host and path. Addresses may have any length.
     Each row is judged alone, so null and repeated ids pass through, and an empty table gives an
-    empty result. A rule given with both verdicts blocks. One with a null path fits every path, and
-    one without a host, or with a verdict other than allow or block, is ignored.
+    empty result. A rule given with both verdicts blocks. One with a null path fits every path. One
+    without a host, with a slash in its host or with a verdict other than allow or block is ignored.
     """
     if default not in ("allow", "block"):
         raise ValueError(f"default must be 'allow' or 'block', got {default!r}.")
     rules = _clean_rules(rules)
-    shapes = _shapes(rules)
-    keys = _candidate_keys(shapes)
     addresses = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
-
-    universe = addresses.select(F.explode(keys).alias("key"))
-    listed = BloomCascade.build(rules, universe, pages.count() * len(shapes))
-    blocking = BloomCascade.build(rules.where("verdict = 'block'"), rules, rules.count())
-
-    def verdict(rule: Column) -> Column:
-        own = F.when(blocking.contains(rule), "block").otherwise("allow")
-        return F.when(rule.isNull(), default).otherwise(own)
-
-    judged = addresses.withColumn("rule", _longest(F.filter(keys, listed.contains)))
-    return judged.withColumn("verdict", verdict(F.col("rule")))
+    try:
+        matched = _matched_by_cascade(addresses, rules)
+    except PlanTooLargeError as error:
+        logger.warning("%s The rules are joined instead.", error)
+        matched = _matched_by_join(addresses, rules)
+    verdict = F.coalesce("verdict", F.lit(default)).alias("verdict")
+    return matched.select(*addresses.columns, "rule", verdict)
