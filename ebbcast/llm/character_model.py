@@ -5,7 +5,7 @@ from __future__ import annotations
 import string
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain
@@ -117,3 +117,10 @@ class CharacterModel:
             share = np.minimum(self.counts[extended], seen) / np.maximum(seen, 1)
             chances += (seen > 0) * _CONTEXT_WEIGHT * (share - chances)
         return -np.log(chances)
+
+    def ending_costs(self, words: Sequence[str]) -> np.ndarray:
+        """The cost of a boundary after each word."""
+        tails = pc.utf8_slice_codeunits(pa.array(words, pa.string()), -_CONTEXT)
+        codes = code_points("".join(pc.utf8_lpad(tails, _CONTEXT).to_numpy(zero_copy_only=False)))
+        contexts = reduce(_appended, codes.reshape(-1, _CONTEXT).T, 0)
+        return self.costs(contexts, np.full(len(words), BOUNDARY, np.uint64))

@@ -9,8 +9,8 @@ character model's. The lattices of many words are stepped through together, as a
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Iterable, Sequence
+from itertools import compress, count, pairwise
 
 import numpy as np
 
@@ -45,12 +45,24 @@ LOOKALIKES = {
     "€": "e",
 }
 
+# Cyrillic and Greek letters, and the Latin ones that they pass for in lower or upper case.
+HOMOGLYPHS = dict(zip("авекмнорстухѕіј", "abekmhopctyxsij")) | dict(zip("αεικορτυ", "aeikoptu"))
+
+# An asterisk may hide any vowel.
+_MASK = "*"
+_MASKED = "aeiou"
+
+# The gap between two spans that share a lattice: a no-break space, which no folded text holds.
+_GAP = "\xa0"
+
 # The channel's costs, as negative log-probabilities.
 _AS_LOOKALIKE = 2.0
+_AS_MASKED = 3.0
 _AS_BOUNDARY = 4.0
 _AS_FILLER = 5.0
 _AS_SPACER = 0.2
 _AS_REAL_SPACE = 1.7
+_AS_CUT = 6.0
 _AS_DOUBLED = 7.0
 _AS_STRETCHED = 1.5
 # Within a word, a digit is a boundary or filler far more rarely than punctuation is.
@@ -62,12 +74,14 @@ BEAM = 14.0
 _NOTHING = 0
 _CACHE_SIZE = 300_000
 _LATTICES_AT_ONCE = 4096
+_LATTICE_LENGTH = 64
 
 # A lattice spans three or more single characters with spaces between them, or else one word without
 # its outer punctuation. What exceeds 64 characters, or 32 spaced ones, goes on in the next lattice.
 _READABLE = rf"[\w{re.escape(''.join(LOOKALIKES))}]"
 _SPAN = re.compile(rf"{_READABLE}(?:(?:\s{{1,3}}{_READABLE}){{2,31}}(?!\w)|\S{{0,62}}{_READABLE})?")
 _REPEAT = re.compile(r"(.)\1")
+_MIXED_SCRIPTS = re.compile("[a-z][{0}]|[{0}][a-z]".format("".join(HOMOGLYPHS)))
 
 
 def readings(
@@ -79,9 +93,13 @@ def readings(
     """
     if character.isalpha():
         found = [(ord(character), 0.0)]
+        if character in HOMOGLYPHS:
+            found.append((ord(HOMOGLYPHS[character]), _AS_LOOKALIKE))
         if is_repeat:
             found.append((_NOTHING, _AS_STRETCHED if is_in_long_run else _AS_DOUBLED))
         return found
+    if character == _GAP:
+        return [(BOUNDARY, 0.0), (_NOTHING, _AS_CUT)]
     if character.isspace():
         return [(BOUNDARY, _AS_REAL_SPACE), (_NOTHING, _AS_SPACER)]
     letters = [(ord(letter), _AS_LOOKALIKE) for letter in LOOKALIKES.get(character, "")]
@@ -90,6 +108,8 @@ def readings(
         as_nothing = _AS_SPACER
     else:
         as_nothing = _AS_STRETCHED if is_repeat else _AS_FILLER + extra
+    if character == _MASK and not is_in_long_run:
+        letters = [(ord(letter), _AS_MASKED) for letter in _MASKED]
     return [*letters, (BOUNDARY, _AS_BOUNDARY + extra), (_NOTHING, as_nothing)]
 
 
@@ -184,13 +204,13 @@ class Restorer:
     def __init__(self, model: CharacterModel) -> None:
         self._model = model
         self._known: dict[str, str] = {}
+        self._unfinished: set[str] = set()
 
-    def _learn(self, spans: set[str]) -> None:
-        if len(self._known) > _CACHE_SIZE:
-            self._known.clear()
+    def _learn(self, spans: Iterable[str]) -> None:
         branching = []
-        for span in spans.difference(self._known):
-            if span.isalpha() and not _REPEAT.search(span):
+        for span in spans:
+            is_plain = span.isalpha() and not _REPEAT.search(span)
+            if is_plain and (span.isascii() or not _MIXED_SCRIPTS.search(span)):
                 self._known[span] = span
             else:
                 branching.append(span)
@@ -199,8 +219,30 @@ class Restorer:
             some = branching[start : start + _LATTICES_AT_ONCE]
             self._known.update(zip(some, viterbi(self._model, some)))
 
+    def _note_unfinished(self, spans: Sequence[str]) -> None:
+        """Remember the spans after which a cut is likelier than the end of a word."""
+        last_words = [self._known[span].rpartition(" ")[2] for span in spans]
+        for place in np.flatnonzero(self._model.ending_costs(last_words) > _AS_CUT).tolist():
+            if last_words[place]:
+                self._unfinished.add(spans[place])
+
+    def _bridge(self, spans: list[str]) -> list[str]:
+        """Move each unfinished span into the lattice of the next, and return the new lattices."""
+        bridges = []
+        for place in list(compress(count(), map(self._unfinished.__contains__, spans[:-1]))):
+            if len(spans[place]) < _LATTICE_LENGTH:
+                spans[place : place + 2] = "", spans[place] + _GAP + spans[place + 1]
+                bridges.append(place + 1)
+        return [spans[place] for place in bridges if spans[place]]
+
     def restore(self, texts: Sequence[str | None]) -> list[str]:
         """Each text as lower-case words of letters, joined by single spaces."""
+        if len(self._known) > _CACHE_SIZE:
+            self._known.clear()
+            self._unfinished.clear()
         spans = [_SPAN.findall(folded(text)) for text in texts]
-        self._learn(set().union(*spans))
-        return [" ".join(filter(None, map(self._known.__getitem__, each))) for each in spans]
+        new = list(set().union(*spans).difference(self._known))
+        self._learn(new)
+        self._note_unfinished(new)
+        self._learn(set().union(*map(self._bridge, spans)).difference(self._known))
+        return [" ".join(filter(None, map(self._known.get, each))) for each in spans]

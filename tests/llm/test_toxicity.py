@@ -23,6 +23,12 @@ DISGUISES = {
     "n i t w i t": "nitwit",
     "n  i  t  w  i  t": "nitwit",
     "nittwit": "nitwit",
+    "block head": "blockhead",
+    "bl0 ckh ead": "blockhead",
+    "n*tw*t": "nitwit",
+    "buff**n": "buffoon",
+    "n*i*t*w*i*t": "nitwit",
+    "bl\u043e\u0441kh\u0435\u03b1d": "blockhead",
     "b.u.f.f.o.o.n": "buffoon",
     "buuuuffffooooon": "buffoon",
     "n 1 t w 1 t b u f f 0 0 n": "nitwit buffoon",
