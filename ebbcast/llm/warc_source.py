@@ -16,6 +16,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -82,6 +83,8 @@ _SUFFIXES = (".warc", ".warc.gz", ".wet", ".wet.gz", ".wat", ".wat.gz")
 _SPLIT_BYTES = 32 << 20
 _BATCH_BYTES = 4 << 20
 _COMPRESSION_LEVEL = 4
+# An object store renames by copying, which is too slow for one archive after another.
+_RENAMES_AT_ONCE = 32
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
@@ -272,11 +275,15 @@ class WarcWriter(api.DataSourceArrowWriter):
     def commit(self, messages: Sequence[_Staged]) -> None:
         """Publish the staged archives under their final names."""
         files, _ = _locate(self._path)
-        for staged in filter(None, (message.file for message in messages)):
+
+        def publish(staged: str) -> None:
             final = staged.removesuffix(".staged") + ".warc.gz"
             files.move(staged + _OFFSETS, final + _OFFSETS)
             files.move(staged, final)
 
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(publish, filter(None, (message.file for message in messages))))
+
 
 class WarcDataSource(api.DataSource):
     """The format ``warc``."""
