@@ -41,6 +41,11 @@ def archived_pages(
     return web_archive.catalogue(spark, folder)
 
 
+def import_pages(spark: SparkSession, archives: str) -> DataFrame:
+    """Turn a WARC file, or a folder of them, into rows of the table pages."""
+    return web_archive.fetched_pages(spark, archives)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str, *, rules_path: str | None = None) -> DataFrame:
     """Allow or block every page by its address.
 

@@ -6,8 +6,13 @@ import base64
 import hashlib
 import io
 from collections.abc import Iterator, Mapping
+from functools import cached_property
 from typing import BinaryIO
 
+from ebbcast.llm.http_message import HttpHead
+
+OPENING = b"WARC/"
+
 _VERSION = b"WARC/1.1"
 _MAX_LINE = 1 << 26
 
@@ -32,7 +37,10 @@ def format_record(headers: Mapping[str, str], block: bytes) -> bytes:
 
 
 class Record:
-    """A record whose headers have been read, with their names in lower case, but not its block."""
+    """A record whose headers have been read, with their names in lower case.
+
+    Its block is read only as far as it is asked for: not at all, up to the payload, or whole.
+    """
 
     def __init__(self, stream: BinaryIO) -> None:
         self.headers = _read_headers(stream)
@@ -54,14 +62,25 @@ class Record:
             raise WarcFormatError("The archive ends inside a record.")
         return content
 
-    def read_block(self) -> tuple[bytes | None, bytes]:
-        """The HTTP header section, if the block is an HTTP message, and the payload as stored."""
-        block = self._read(self.length)
+    @cached_property
+    def http(self) -> HttpHead:
+        """The head of the HTTP message in the block. It ends at a blank line, or with the block."""
         if not self.headers.get("content-type", "").lower().startswith("application/http"):
-            return None, block
-        ends = [(block.find(gap), gap) for gap in (b"\r\n\r\n", b"\n\n")]
-        end, gap = min(((at, gap) for at, gap in ends if at >= 0), default=(len(block), b""))
-        return block[:end], block[end + len(gap) :]
+            return HttpHead(None)
+        head = bytearray()
+        while self._unread:
+            if not (line := self._stream.readline(min(self._unread, _MAX_LINE))):
+                raise WarcFormatError("The archive ends inside a record.")
+            self._unread -= len(line)
+            if line in (b"\r\n", b"\n"):
+                break
+            head += line
+        return HttpHead(head.rstrip(b"\r\n").decode(errors="replace"))
+
+    @cached_property
+    def message(self) -> tuple[HttpHead, bytes]:
+        """That head, and as the payload all that follows it, as it is stored."""
+        return self.http, self._read(self._unread)
 
 
 def _read_headers(stream: BinaryIO) -> dict[str, str]:
@@ -88,7 +107,7 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
     while line := stream.readline(_MAX_LINE):
         if line in (b"\r\n", b"\n"):
             continue
-        if not line.startswith(b"WARC/"):
+        if not line.startswith(OPENING):
             raise WarcFormatError(f"No record starts here: {line[:80]!r}.")
         record = Record(stream)
         yield record

@@ -1,11 +1,13 @@
 """A Spark data source for WARC archives, plain or gzipped.
 
-The reader plans partitions from file sizes, takes over the predicates on record type and other
-header columns, and reads a record's block only if its headers pass them. The writer compresses
-every record on its own and stores their offsets beside the archive. With those, a large file is
-split among tasks, and an unwanted record is never inflated beyond its headers. Files without them
-are read by one task each. Paths are opened through Arrow, so they may name a local, HDFS or
-object-store location.
+The reader plans partitions from file sizes and takes over the predicates on record type and other
+header columns. It tests a record's own headers first, then the HTTP status and media type, and
+reads and decodes only the payloads that pass both. A file that is gzipped record by record, as
+crawlers write them, is split among tasks at its members; any other is read by one task.
+
+The writer also stores the records' offsets beside each archive. With those, an unwanted record is
+not even inflated beyond its headers. Paths are opened through Arrow, so they may name a local, HDFS
+or object-store location.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Any, NamedTuple
+from itertools import islice
+from typing import Any, BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +32,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ebbcast.llm.batches import slices
+from ebbcast.llm.gzip_members import MAGIC, first_member
+from ebbcast.llm.http_message import HttpHead
 from ebbcast.llm.warc_format import (
+    OPENING,
     Record,
     WarcFormatError,
     format_record,
@@ -50,20 +56,38 @@ HEADER_COLUMNS = {
 }
 _REQUIRED_COLUMNS = ("record_type", "record_id", "date")
 
-# The columns that need the block. ``payload_sha1`` is computed from the bytes read.
-_BLOCK_COLUMNS = {
-    "http_headers": "string",
-    "payload": "binary",
-    "payload_bytes": "bigint",
-    "payload_sha1": "string",
+
+class _Column(NamedTuple):
+    type: str
+    read: Callable[[Record], Any]
+
+
+def _field(name: str) -> _Column:
+    return _Column("string", lambda record: record.headers.get(name))
+
+
+# The columns that a record gives, in the order of how far it has to be read for them.
+_RECORD_COLUMNS = {
+    **{column: _field(name.lower()) for column, name in HEADER_COLUMNS.items()},
+    "content_length": _Column("bigint", lambda record: record.length),
+    "headers": _Column("map<string, string>", lambda record: record.headers),
+    "http_status": _Column("int", lambda record: record.http.status),
+    "mime_type": _Column("string", lambda record: record.http.mime_type),
+    "http_headers": _Column("string", lambda record: record.http.text),
+    "payload": _Column("binary", lambda record: record.message[1]),
+    "payload_bytes": _Column("bigint", lambda record: len(record.message[1])),
+    "payload_sha1": _Column("string", lambda record: sha1_base32(record.message[1])),
+    "text": _Column("string", lambda record: HttpHead.decode(*record.message)),
 }
 COLUMNS = {
-    **dict.fromkeys(HEADER_COLUMNS, "string"),
-    "content_length": "bigint",
-    "headers": "map<string, string>",
+    **{name: column.type for name, column in _RECORD_COLUMNS.items()},
     "file": "string",
-    **_BLOCK_COLUMNS,
+    "damage": "string",
 }
+DEFAULT_COLUMNS = tuple(name for name in COLUMNS if name not in ("text", "damage"))
+
+_HTTP_COLUMNS = ("http_status", "mime_type")
+_TESTED_COLUMNS = (*HEADER_COLUMNS, "content_length", *_HTTP_COLUMNS)
 
 # How each kind of predicate tests a value that is not null.
 _TESTS: dict[type, Callable[[Any, Any], bool]] = {
@@ -82,6 +106,7 @@ _OFFSETS = ".offsets"
 _SUFFIXES = (".warc", ".warc.gz", ".wet", ".wet.gz", ".wat", ".wat.gz")
 _SPLIT_BYTES = 32 << 20
 _BATCH_BYTES = 4 << 20
+_BUFFER_BYTES = 1 << 20
 _COMPRESSION_LEVEL = 4
 # An object store renames by copying, which is too slow for one archive after another.
 _RENAMES_AT_ONCE = 32
@@ -93,10 +118,10 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
 
 
-def _header_value(record: Record, column: str) -> str | int | None:
-    if column == "content_length":
-        return record.length
-    return record.headers.get(HEADER_COLUMNS[column].lower())
+def _column_of(predicate: api.Filter) -> str:
+    if isinstance(predicate, api.Not):
+        return _column_of(predicate.child)
+    return ".".join(predicate.attribute)
 
 
 def _can_decide(predicate: api.Filter) -> bool:
@@ -105,15 +130,15 @@ def _can_decide(predicate: api.Filter) -> bool:
     if isinstance(predicate, api.In) and None in predicate.value:
         return False
     is_known = isinstance(predicate, (*_TESTS, api.IsNull, api.IsNotNull))
-    return is_known and ".".join(predicate.attribute) in (*HEADER_COLUMNS, "content_length")
+    return is_known and _column_of(predicate) in _TESTED_COLUMNS
 
 
-def _decide(predicate: api.Filter, record: Record) -> bool | None:
+def _decide(predicate: api.Filter, record: Record | None) -> bool | None:
     """The predicate's value by SQL's rules, where a comparison with a missing header is unknown."""
     if isinstance(predicate, api.Not):
         inner = _decide(predicate.child, record)
         return None if inner is None else not inner
-    value = _header_value(record, predicate.attribute[0])
+    value = record and _RECORD_COLUMNS[_column_of(predicate)].read(record)
     if isinstance(predicate, (api.IsNull, api.IsNotNull)):
         return (value is None) == isinstance(predicate, api.IsNull)
     return None if value is None else _TESTS[type(predicate)](value, predicate.value)
@@ -125,8 +150,17 @@ class Split(NamedTuple):
     file: str
     start: int
     end: int
+    file_size: int
     has_offsets: bool
 
+    def member_range(self, stream: BinaryIO) -> tuple[int, int]:
+        """The range with both ends moved on to the next gzip member that opens a record."""
+        size = self.file_size
+        start = self.start and first_member(stream, self.start, self.end, size, OPENING)
+        if start == self.end:
+            return start, start
+        return start, first_member(stream, self.end, size, size, OPENING)
+
 
 @dataclass
 class WarcPartition(api.InputPartition):
@@ -148,7 +182,8 @@ class WarcReader(api.DataSourceReader):
 
     def pushFilters(self, filters: list[api.Filter]) -> list[api.Filter]:
         """Take over what the headers decide, and leave the rest to Spark."""
-        self._predicates = [predicate for predicate in filters if _can_decide(predicate)]
+        taken = filter(_can_decide, filters)
+        self._predicates = sorted(taken, key=lambda each: _column_of(each) in _HTTP_COLUMNS)
         return [predicate for predicate in filters if not _can_decide(predicate)]
 
     def _splits(self) -> Iterator[Split]:
@@ -162,9 +197,9 @@ class WarcReader(api.DataSourceReader):
         present = {info.path for info in found if info.is_file}
         for info in sorted(archives, key=lambda info: info.path):
             has_offsets = info.path + _OFFSETS in present
-            step = self._split_bytes if has_offsets else max(info.size, 1)
+            step = self._split_bytes if info.path.endswith(".gz") else max(info.size, 1)
             for start in range(0, info.size, step):
-                yield Split(info.path, start, min(start + step, info.size), has_offsets)
+                yield Split(info.path, start, min(start + step, info.size), info.size, has_offsets)
 
     def partitions(self) -> list[WarcPartition]:
         """Cut large files and pack small ones, to about ``split_bytes`` for each task."""
@@ -177,49 +212,56 @@ class WarcReader(api.DataSourceReader):
             filled += split.end - split.start
         return partitions
 
-    def _records(self, split: Split) -> Iterator[Record]:
+    def _runs(self, split: Split) -> Iterator[Iterator[Record]]:
+        """The records of a split, in runs that can each be read without the ones before."""
         files, _ = _locate(self._path)
-        with io.BufferedReader(files.open_input_file(split.file), 1 << 20) as stream:
-            if not split.has_offsets:
-                is_gzipped = stream.peek(2).startswith(b"\x1f\x8b")
-                yield from read_records(gzip.GzipFile(fileobj=stream) if is_gzipped else stream)
-                return
-            with files.open_input_stream(split.file + _OFFSETS) as listing:
-                offsets = np.frombuffer(listing.read(), "<i8")
-            for offset in offsets[(split.start <= offsets) & (offsets < split.end)].tolist():
-                stream.seek(offset)
-                yield next(read_records(gzip.GzipFile(fileobj=stream)))
-
-    def _row(self, record: Record, file: str) -> dict[str, Any]:
-        wanted = self._layout.names
-        row = {column: _header_value(record, column) for column in HEADER_COLUMNS}
-        row |= {"content_length": record.length, "headers": record.headers, "file": file}
-        if not _BLOCK_COLUMNS.keys().isdisjoint(wanted):
-            head, payload = record.read_block()
-            row["http_headers"] = None if head is None else head.decode(errors="replace")
-            row["payload"], row["payload_bytes"] = payload, len(payload)
-            row["payload_sha1"] = sha1_base32(payload) if "payload_sha1" in wanted else None
-        return row
-
-    def _read_split(self, split: Split) -> Iterator[pa.RecordBatch]:
-        rows, filled = [], 0
-        for record in self._records(split):
-            if all(_decide(predicate, record) for predicate in self._predicates):
-                rows.append(self._row(record, split.file))
-                filled += record.length + sum(map(len, record.headers.values()))
-            if filled >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, self._layout)
-                rows, filled = [], 0
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, self._layout)
+        archive = files.open_input_file(split.file)
+        with io.BufferedReader(archive, _BUFFER_BYTES) as stream:
+            if split.has_offsets:
+                with files.open_input_stream(split.file + _OFFSETS) as listing:
+                    offsets = np.frombuffer(listing.read(), "<i8")
+                for offset in offsets[(split.start <= offsets) & (offsets < split.end)].tolist():
+                    stream.seek(offset)
+                    yield islice(read_records(gzip.GzipFile(fileobj=stream)), 1)
+            elif stream.peek(len(MAGIC)).startswith(MAGIC):
+                start, end = split.member_range(stream)
+                members = io.BufferedReader(archive.get_stream(start, end - start), _BUFFER_BYTES)
+                yield read_records(gzip.GzipFile(fileobj=members))
+            elif not split.start:
+                yield read_records(stream)
+
+    def _rows(self, split: Split) -> Iterator[tuple[dict[str, Any], int]]:
+        """The wanted rows of a split, each with its rough size."""
+        names = self._layout.names
+        readers = {name: _RECORD_COLUMNS[name].read for name in names if name in _RECORD_COLUMNS}
+        for run in self._runs(split):
+            try:
+                for record in filter(self._is_wanted, run):
+                    row = {name: read(record) for name, read in readers.items()}
+                    texts = (row.get("text") or "", *record.headers.values())
+                    yield {**row, "file": split.file}, record.length + sum(map(len, texts))
+            except (WarcFormatError, EOFError, gzip.BadGzipFile, zlib.error) as error:
+                if "damage" not in names:
+                    raise WarcFormatError(f"{split.file}: {error}") from error
+                if self._is_wanted(None):
+                    damage = f"Bytes {split.start} to {split.end}: {error}"
+                    yield {"file": split.file, "damage": damage}, len(damage)
+
+    def _is_wanted(self, record: Record | None) -> bool:
+        return all(_decide(predicate, record) for predicate in self._predicates)
 
     def read(self, partition: WarcPartition) -> Iterator[pa.RecordBatch]:
-        """The wanted records of a partition. A damaged archive fails the task, which names it."""
+        """The wanted records of a partition, in batches of a few megabytes."""
+        rows, filled = [], 0
         for split in partition.splits:
-            try:
-                yield from self._read_split(split)
-            except (WarcFormatError, EOFError, gzip.BadGzipFile, zlib.error) as error:
-                raise WarcFormatError(f"{split.file}: {error}") from error
+            for row, size in self._rows(split):
+                rows.append(row)
+                filled += size
+                if filled >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, self._layout)
+                    rows, filled = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, self._layout)
 
 
 @dataclass
@@ -266,7 +308,7 @@ class WarcWriter(api.DataSourceArrowWriter):
         files, root = _locate(self._path)
         files.create_dir(root)
         staged = f"{root}/{uuid.uuid4().hex}.staged"
-        with files.open_output_stream(staged, buffer_size=1 << 20) as archive:
+        with files.open_output_stream(staged, buffer_size=_BUFFER_BYTES) as archive:
             sizes = [archive.write(first), *map(archive.write, members)]
         with files.open_output_stream(staged + _OFFSETS) as listing:
             listing.write(np.cumsum([0, *sizes[:-1]], dtype="<i8").tobytes())
@@ -293,7 +335,7 @@ class WarcDataSource(api.DataSource):
         return "warc"
 
     def schema(self) -> str:
-        return _schema_of(list(COLUMNS))
+        return _schema_of(DEFAULT_COLUMNS)
 
     def reader(self, schema: StructType) -> WarcReader:
         return WarcReader(self.options, schema)
@@ -319,14 +361,19 @@ def register(spark: SparkSession) -> None:
 def read_warc(
     spark: SparkSession, path: str, *columns: str, split_bytes: int = _SPLIT_BYTES
 ) -> DataFrame:
-    """One row per record, with the named ``COLUMNS`` or else all. A missing header gives null.
+    """One row per record, with the named ``COLUMNS`` or else the default ones.
+
+    A missing header gives null. ``payload`` is as stored, and ``text`` is what it decodes to. A
+    damaged archive fails the job, unless the column ``damage`` is named. Then each fault gives a
+    row with only that and ``file``. It stands for one record if the archive has offsets, and else
+    for the rest of its split.
 
     Spark does not prune the columns of a Python source, so name them here: without block columns no
     payload is read at all. It also keeps one set of pushed predicates per loaded frame, so call
     this once for each differently filtered scan. A folder without archives gives no rows.
     """
     register(spark)
-    reader = spark.read.format("warc").schema(_schema_of(columns or list(COLUMNS)))
+    reader = spark.read.format("warc").schema(_schema_of(columns or DEFAULT_COLUMNS))
     return reader.option("split_bytes", split_bytes).load(path)
 
 

@@ -1,4 +1,4 @@
-"""Storing crawled pages as WARC archives that hold each payload once, and cataloguing them."""
+"""Storing crawled pages as WARC archives that hold each payload once, and reading them back."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from ebbcast.sources.workspace import materialise
 
 _PAGE_ID = "Page-ID"
 _HTTP_HEADERS = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
+_PAGE_TYPES = ("text/html", "application/xhtml+xml")
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -62,6 +63,29 @@ def archive_pages(
     write_warc(records, path)
 
 
+def fetched_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of (page_id, url, html) for the HTML responses with status 200 in any archives.
+
+    All other payloads are skipped, and revisits give no row. Where a record names no page_id, that
+    is a hash of its record id. The html is null if the payload's compression can't be undone.
+    """
+    columns = ("record_type", "http_status", "mime_type", "record_id", "target_uri", "headers")
+    records = read_warc(spark, path, *columns, "text").where(
+        (F.col("record_type") == "response")
+        & (F.col("http_status") == 200)
+        & F.col("mime_type").isin(*_PAGE_TYPES)
+    )
+    return records.select(
+        F.coalesce(_named_page_id(), F.xxhash64("record_id")).alias("page_id"),
+        F.col("target_uri").alias("url"),
+        F.col("text").alias("html"),
+    )
+
+
+def _named_page_id() -> Column:
+    return F.col("headers")[_PAGE_ID.lower()].try_cast("bigint")
+
+
 def catalogue(spark: SparkSession, path: str) -> DataFrame:
     """Read archives back as page_id, payload_bytes, payload_digest, record_type, refers_to and url.
 
@@ -71,7 +95,7 @@ def catalogue(spark: SparkSession, path: str) -> DataFrame:
 
     def records(record_type: str, *columns: str) -> DataFrame:
         found = read_warc(spark, path, "record_type", "target_uri", "headers", *columns)
-        page_id = F.col("headers")[_PAGE_ID.lower()].try_cast("bigint")
+        page_id = _named_page_id()
         return found.where(F.col("record_type") == record_type).select(
             page_id.alias("page_id"), "record_type", F.col("target_uri").alias("url"), *columns
         )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbcast.llm import jobs
-from ebbcast.llm.warc_format import WarcFormatError
+from ebbcast.llm.warc_format import WarcFormatError, format_record
 from ebbcast.llm.warc_source import WarcReader, WarcWriter, read_warc
 from ebbcast.llm.web_archive import archive_pages, catalogue
 from tests.llm.corpus import ODD_TEXTS, frame, in_order, sql_rows
@@ -65,6 +65,16 @@ def records(kinds):
     return iter([pa.RecordBatch.from_pylist(list(rows))])
 
 
+def response(record_id, body, status=200, fields="Content-Type: text/html", kind="response"):
+    headers = {
+        "WARC-Type": kind,
+        "WARC-Record-ID": record_id,
+        "WARC-Target-URI": f"http://a.test/{record_id}",
+        "Content-Type": "application/http; msgtype=response",
+    }
+    return format_record(headers, f"HTTP/1.1 {status} -\r\n{fields}\r\n\r\n".encode() + body)
+
+
 def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     texts = [
         *ODD_TEXTS, "one", *["copied page"] * 9, "\r\n\r\nWARC/1.1\r\n", "\n\n", "é" * 3_000_000
@@ -119,6 +129,81 @@ def test_large_files_are_split_and_unwanted_payloads_are_never_inflated(spark, t
         read_directly(tmp_path, "payload_bytes bigint")
 
 
+@pytest.mark.parametrize("split_bytes", [997, 30_000, 200_000])
+def test_files_without_offsets_are_split_at_their_own_members_only(spark, tmp_path, split_bytes):
+    rng = random.Random(0)
+
+    def crawled_archive(n_records):
+        inner = (response("inner", rng.randbytes(900)) for _ in range(n_records))
+        return b"".join(map(gzip.compress, inner))
+
+    bodies = [rng.randbytes(rng.randrange(9000)) for _ in range(60)]
+    bodies[7], bodies[30], bodies[-1] = crawled_archive(3), crawled_archive(200), crawled_archive(9)
+    plain = [response(str(at), body) for at, body in enumerate(bodies)]
+    whole = b"".join(plain)
+    blocks = (whole[start : start + 50_000] for start in range(0, len(whole), 50_000))
+    layouts = {
+        "members": b"".join(map(gzip.compress, plain)),
+        "stored_members": b"".join(gzip.compress(record, 0) for record in plain),
+        "blocks": b"".join(map(gzip.compress, blocks)),
+        "whole": gzip.compress(whole),
+        "misnamed": whole,
+    }
+    for name, content in layouts.items():
+        path = tmp_path / f"{name}.warc.gz"
+        path.write_bytes(content)
+        parts = read_directly(path, "payload binary", split_bytes=split_bytes)
+        assert [payload for part in parts for (payload,) in part] == bodies
+        assert (sum(map(bool, parts)) > 1) == name.endswith("members")
+
+
+def test_http_predicates_are_decided_before_the_payload_is_read(spark, tmp_path):
+    image = response("image", random.Random(0).randbytes(900_000), fields="Content-Type: image/png")
+    members = [gzip.compress(image)[:-400_000], gzip.compress(response("page", b"<p>"))]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    np.array([0, len(members[0])], "<i8").tofile(tmp_path / "a.warc.gz.offsets")
+    pages = api.EqualTo(("http_status",), 200), api.StringStartsWith(("mime_type",), "text/")
+    assert read_directly(tmp_path, "text string", *pages) == [[("<p>",)]]
+    assert read_directly(tmp_path, "mime_type string") == [[("image/png",), ("text/html",)]]
+    (rows,) = read_directly(tmp_path, "text string, damage string")
+    assert [(text, bool(damage)) for text, damage in rows] == [(None, True), ("<p>", False)]
+
+
+def test_a_crawl_becomes_pages(spark, tmp_path):
+    packed = "content-type: Text/HTML; charset=ISO-8859-1\r\nContent-Encoding: gzip"
+    crawl = [
+        *FOREIGN,
+        response("plain", "é".encode()),
+        response("packed", gzip.compress(b"\xe9\x80"), fields=packed),
+        response("broken", b"\x1f\x8b no gzip", fields=packed),
+        response("missing", b"not found", status=404),
+        response("image", b"\x89PNG", fields="Content-Type: image/png"),
+        response("again", b"", kind="revisit"),
+    ]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, crawl)))
+    archive_pages(frame(spark, "pages", [(7, "http://b.test/", "ü")]), str(tmp_path))
+    *crawled, own = rows_of(jobs.import_pages(spark, str(tmp_path)), "url", "html", "page_id")
+    assert own == ("http://b.test/", "ü", 7) and len({row[2] for row in crawled}) == 3
+    assert [(url.removeprefix("http://a.test/"), html) for url, html, _ in crawled] == [
+        ("broken", None),
+        ("packed", "é€"),
+        ("plain", "é"),
+    ]
+
+
+def test_damage_becomes_a_row_where_that_is_asked_for(spark, tmp_path):
+    (tmp_path / "cut.warc.gz").write_bytes(b"".join(map(gzip.compress, FOREIGN))[:-40])
+    columns = ("record_type", "damage", "file")
+    rows = rows_of(read_warc(spark, str(tmp_path), *columns))
+    assert [(kind, bool(damage)) for kind, damage, _ in rows] == [
+        (None, True),
+        ("response", False),
+        ("warcinfo", False),
+    ]
+    assert rows[0][2].endswith("cut.warc.gz")
+    assert read_warc(spark, str(tmp_path), *columns).where("record_type != 'x'").count() == 2
+
+
 def test_a_task_that_ran_twice_is_published_once(spark, tmp_path):
     writer = WarcWriter({"path": str(tmp_path)})
     writer.write(records(["resource"]))
