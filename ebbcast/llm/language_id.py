@@ -7,7 +7,8 @@ By Bayes' rule the posterior is proportional to
 The last two are learnt from the corpus itself, by summing what the texts alone say. The prior is
 smoothed down a hierarchy: the whole corpus and the country of the suffix, then the suffix, the
 domain and the host. Each level adds only the pages that the next one lacks, and no page counts for
-itself.
+itself. A last hypothesis is that the page is in none of the known languages. A page counts in those
+sums only as far as its text speaks against that.
 """
 
 from __future__ import annotations
@@ -47,6 +48,19 @@ COUNTRY_SUFFIXES = {
     "zh": ("cn", "tw"),
 }
 
+# The ISO 639 code for a language that is not determined, and its prior odds against the known ones.
+UNDETERMINED = "und"
+_UNDETERMINED_ODDS = 0.001
+
+# Under a country's suffix these labels are open to all, so that "a.co.uk" is a domain of its own.
+_REGISTRY_LABELS = ("ac", "co", "com", "edu", "go", "gob", "gouv", "gov", "ne", "net", "or", "org")
+# A numeric host shares no domain or suffix with another.
+_NUMERIC_HOST = r"^[0-9.]+$|^\[.*"
+_LEVELS = {
+    "domain": rf"{_NUMERIC_HOST}|(?<![^.])[^.]*+(\.({'|'.join(_REGISTRY_LABELS)})\...|\.[^.]*+)?$",
+    "suffix": rf"{_NUMERIC_HOST}|(?<![^.])[^.]*+$",
+}
+
 # How many pages' worth of weight a level's prior has against the pages of the level below.
 _PRIOR_PAGES = 5.0
 # Before the corpus is seen, a suffix or declaration makes its language so many times likelier.
@@ -93,7 +107,11 @@ def _hint(languages: Sequence[str], points_to: Callable[[str], Column]) -> Colum
 
 
 def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
-    """A narrow row per page, with ``by_text``: the posterior from its text alone."""
+    """A narrow row per page, with what its text alone says.
+
+    That is ``in_known``, the chance that it is in any known language, ``by_text``, the posterior if
+    it is, and their product ``vote``.
+    """
     markup = or_empty("html")
     found = (F.nullif(F.regexp_extract(markup, pattern, 1), F.lit("")) for pattern in _DECLARATIONS)
     rows = pages.select(
@@ -109,11 +127,13 @@ def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
         lambda best: F.transform("log_likelihood", lambda value: F.exp(value - best)),
     )
     is_known = F.col("declared_lang").isin(list(model.languages))
+    odds_against = _UNDETERMINED_ODDS * F.exp(-F.array_max("log_likelihood"))
     return materialise(
         scored.withColumn("by_text", _normalised(likelihood))
+        .withColumn("in_known", 1 / (1 + odds_against))
         .withColumn("claim", F.when(is_known, F.col("declared_lang")))
         .drop("log_likelihood")
-    )
+    ).withColumn("vote", F.transform("by_text", lambda chance: chance * F.col("in_known")))
 
 
 def _summed(column: str, languages: Sequence[str]) -> Column:
@@ -128,20 +148,20 @@ def _constant(values: Sequence, kind: str) -> Column:
 def _with_address_prior(evidence: DataFrame, languages: Sequence[str]) -> DataFrame:
     """Add ``prior``. Every level is summed from the one below it, and handed back down by salt."""
     by_host = SaltedGroups(evidence.where("host != ''"), "host", spread_by="page_id")
-    hosts = materialise(by_host.agg(_summed("by_text", languages).alias("in_host")))
+    hosts = materialise(by_host.agg(_summed("vote", languages).alias("in_host")))
     hosts = hosts.withColumnRenamed("salts", "page_salts")
-    for level, n_labels in (("domain", 2), ("suffix", 1)):
-        named = hosts.withColumn(level, F.substring_index("host", ".", -n_labels))
+    for level, pattern in _LEVELS.items():
+        named = hosts.withColumn(level, F.regexp_extract("host", pattern, 0))
         total = _summed("in_host", languages).alias(f"in_{level}")
         hosts = SaltedGroups(named, level, spread_by="host").with_totals(total)
     hosted = by_host.join(hosts.withColumnRenamed("page_salts", "salts"))
 
-    in_corpus = _constant(evidence.agg(_summed("by_text", languages)).first()[0], "double")
+    in_corpus = _constant(evidence.agg(_summed("vote", languages)).first()[0], "double")
     even = _normalised(_constant([1.0] * len(languages), "double"))
-    overall = _updated(even, in_corpus, F.col("by_text"))
+    overall = _updated(even, in_corpus, F.col("vote"))
     country = _hint(languages, lambda lang: F.col("suffix").isin(*COUNTRY_SUFFIXES.get(lang, [])))
     prior = _normalised(_times(overall, country))
-    for level, below in pairwise(("in_suffix", "in_domain", "in_host", "by_text")):
+    for level, below in pairwise(("in_suffix", "in_domain", "in_host", "vote")):
         prior = _updated(prior, F.col(level), F.col(below))
     return hosted.select(*evidence.columns, prior.alias("prior")).unionByName(
         evidence.where("host = ''").withColumn("prior", overall)
@@ -151,7 +171,7 @@ def _with_address_prior(evidence: DataFrame, languages: Sequence[str]) -> DataFr
 def _claim_likelihood(evidence: DataFrame, languages: Sequence[str]) -> Column:
     """For each language, the chance that a page in it declares what this page does."""
     claims = evidence.where(F.isnotnull("claim")).groupBy("claim")
-    seen = dict(claims.agg(_summed("by_text", languages)).collect())
+    seen = dict(claims.agg(_summed("vote", languages)).collect())
     size = len(languages)
     expected = (1 + (_HINT_ODDS - 1) * np.eye(size)) / (size - 1 + _HINT_ODDS)
     counts = np.reshape([seen.get(lang, [0.0] * size) for lang in languages], (size, size))
@@ -167,9 +187,9 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     That is the host, the declared_lang, the text_lang by the text alone, and the prior_lang by the
     address alone. Pages are read whole. Without letters a page has no text_lang, and the rest
     decides; without a url it gets the corpus's prior. A declared language that the model lacks is
-    ignored. Ties go to the first language in sorted order. Null and repeated ids pass through, and
-    repeated rows each count. A model without languages gives nulls, and an empty table an empty
-    result.
+    ignored, and a text unlike all of its languages gives "und". Ties go to the first language in
+    sorted order. Null and repeated ids pass through, and repeated rows each count. A model without
+    languages gives nulls, and an empty table an empty result.
     """
     languages = model.languages
     evidence = _evidence(pages, model)
@@ -183,12 +203,14 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
         return F.get(_constant(languages, "string"), place.cast("int"))
 
     has_text = F.array_max("by_text") > F.array_min("by_text")
+    best_known, in_other = F.col("in_known") * F.array_max("posterior"), 1 - F.col("in_known")
+    unless_known = F.when(in_other > best_known, UNDETERMINED)
     return fused.select(
         "page_id",
-        likeliest("posterior").alias("lang"),
-        F.array_max("posterior").alias("confidence"),
+        unless_known.otherwise(likeliest("posterior")).alias("lang"),
+        F.greatest(best_known, in_other).alias("confidence"),
         "host",
         "declared_lang",
-        F.when(has_text, likeliest("by_text")).alias("text_lang"),
+        unless_known.when(has_text, likeliest("by_text")).alias("text_lang"),
         likeliest("prior").alias("prior_lang"),
     )

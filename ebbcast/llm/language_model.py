@@ -82,10 +82,12 @@ class LanguageModel:
     def log_likelihoods(self, texts: pa.Array) -> list[np.ndarray]:
         """One figure per text and language, which is 0 for a text without letters.
 
-        Each byte stands in three trigrams, so their sum is divided by three.
+        It is relative to a source in which all trigrams are equally likely, and so negative in
+        every language for a text that is in none of them. Each byte stands in three trigrams, so
+        their sum is divided by three.
         """
         found = []
         for text in utf8_values(pc.utf8_lower(texts)):
             slots, counts = np.unique(_trigram_slots(text), return_counts=True)
-            found.append(counts @ self.log_probabilities[slots] / 3)
+            found.append(counts @ (self.log_probabilities[slots] + np.log(_SLOTS)) / 3)
         return found

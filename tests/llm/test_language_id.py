@@ -64,6 +64,30 @@ def test_a_page_is_no_evidence_for_itself_and_a_tie_goes_to_the_first_language(s
     assert rows_of(identify_languages(pages, model), "lang", "prior_lang") == [("fr", "de")]
 
 
+def test_a_text_in_no_known_language_is_undetermined_and_moves_no_prior(spark, model):
+    foreign = '<html lang="fr">' + "Это другой язык. " * 30 + text("fr", 2)
+    rows = [(1, "http://a.com/", foreign)] * 30 + [(2, "http://a.com/", text("de"))]
+    pages = frame(spark, "pages", [*rows, (3, "http://a.com/", None)])
+    result = identify_languages(pages, model)
+    assert set(rows_of(result, "page_id", "lang", "text_lang")) == {
+        (1, "und", "und"),
+        (2, "de", "de"),
+        (3, "de", None),
+    }
+
+
+def test_domains_begin_below_a_registry_and_numeric_hosts_stand_alone(spark, model):
+    seen = {"www.gross.co.uk": ("de", 40), "www.petit.co.uk": ("fr", 9), "10.0.2.1": ("fr", 20)}
+    asked = ["blog.petit.co.uk", "new.co.uk", "10.0.2.1", "192.0.2.1", "[::1]"]
+    asked.append("x" * 500_000 + ".a.b")
+    rows = [(number, f"http://{host}/", None) for number, host in enumerate(asked)]
+    for host, (lang, n_pages) in seen.items():
+        rows += [(None, f"http://{host}/", text(lang))] * n_pages
+    result = identify_languages(frame(spark, "pages", rows), model).where("page_id >= 0")
+    expected = ["fr", "de", "fr", "de", "de", "de"]
+    assert rows_of(result, "page_id", "lang") == list(enumerate(expected))
+
+
 def test_no_pages_and_no_languages(spark, model):
     assert identify_languages(frame(spark, "pages", []), model).count() == 0
     untrained = LanguageModel.fit(frame(spark, "documents", []))
