@@ -21,7 +21,7 @@ _BLOCK_ROWS = 65_536
 
 
 def _digest() -> Column:
-    return F.sha2(or_empty("text"), 256)
+    return F.unhex(F.sha2(or_empty("text"), 256))
 
 
 def _winner_and_size() -> list[Column]:
@@ -58,13 +58,17 @@ def misra_gries(
 
 
 def _digests(docs: DataFrame) -> DataFrame:
-    return materialise(docs.select("doc_id", _digest().alias("text_sha256")))
+    return materialise(docs.select("doc_id", _digest().alias("digest")))
 
 
 def _heavy_winners(digests: DataFrame, counters: int) -> DataFrame:
-    """Winner and exact size of each group that does hold more than 1/(counters + 1) of the rows."""
-    nominated = F.broadcast(misra_gries(digests, "text_sha256", counters))
-    groups = digests.join(nominated, "text_sha256", "left_semi").groupBy("text_sha256")
+    """Winner and exact size of each group that does hold more than 1/(counters + 1) of the rows.
+
+    The summary counts 64-bit tags of the digests, since a shared tag can only nominate too many.
+    """
+    tagged = digests.withColumn("tag", F.xxhash64("digest"))
+    nominated = F.broadcast(misra_gries(tagged, "tag", counters))
+    groups = tagged.join(nominated, "tag", "left_semi").groupBy("digest")
     is_heavy = F.col("group_size") > digests.count() / (counters + 1)
     return F.broadcast(materialise(groups.agg(*_winner_and_size()).where(is_heavy)))
 
@@ -79,9 +83,9 @@ def mark_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """
     digests = _digests(docs)
     winners = _heavy_winners(digests, counters)
-    heavy = digests.join(winners, "text_sha256")
-    others = digests.join(winners, "text_sha256", "left_anti")
-    light = SaltedGroups(others, "text_sha256", spread_by="doc_id")
+    heavy = digests.join(winners, "digest")
+    others = digests.join(winners, "digest", "left_anti")
+    light = SaltedGroups(others, "digest", spread_by="doc_id")
     copied = light.agg(*_winner_and_size()).where("group_size > 1")
     keep_id = F.coalesce("keep_id", "doc_id")
     return heavy.unionByName(light.join(copied, "left")).select(
@@ -89,14 +93,14 @@ def mark_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
-        "text_sha256",
+        F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
 def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """The rows that ``mark_exact_copies`` keeps, with all their columns; of repeated rows, one."""
-    rows = packed(docs, doc_id=F.col("doc_id"), text_sha256=_digest())
-    contenders = rows.join(_heavy_winners(_digests(docs), counters), "text_sha256", "left").where(
+    rows = packed(docs, doc_id=F.col("doc_id"), digest=_digest())
+    contenders = rows.join(_heavy_winners(_digests(docs), counters), "digest", "left").where(
         F.isnull("group_size") | F.col("doc_id").eqNullSafe(F.col("keep_id"))
     )
-    return first_per_key(contenders, "text_sha256", F.desc_nulls_last("doc_id")).select("row.*")
+    return first_per_key(contenders, "digest", F.desc_nulls_last("doc_id")).select("row.*")
