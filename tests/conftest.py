@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # A zone far from UTC shows up any result that depends on it.
             "spark.sql.session.timeZone": "Pacific/Auckland",
+            # The tests of outages lose shuffle output far more often than a cluster does.
+            "spark.stage.maxConsecutiveAttempts": "100",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
