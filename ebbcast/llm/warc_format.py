@@ -6,7 +6,6 @@ import base64
 import hashlib
 import io
 from collections.abc import Iterator, Mapping
-from functools import cached_property
 from typing import BinaryIO
 
 from ebbcast.llm.http_message import HttpHead
@@ -49,6 +48,8 @@ class Record:
             raise WarcFormatError(f"A record has no valid Content-Length: {length!r}.")
         self.length = self._unread = int(length)
         self._stream = stream
+        self._http: HttpHead | None = None
+        self._payload: bytes | None = None
 
     def skip_block(self) -> None:
         """Move past the block, of which only the last byte is read, to see that it is there."""
@@ -62,9 +63,7 @@ class Record:
             raise WarcFormatError("The archive ends inside a record.")
         return content
 
-    @cached_property
-    def http(self) -> HttpHead:
-        """The head of the HTTP message in the block. It ends at a blank line, or with the block."""
+    def _read_http(self) -> HttpHead:
         if not self.headers.get("content-type", "").lower().startswith("application/http"):
             return HttpHead(None)
         head = bytearray()
@@ -77,10 +76,19 @@ class Record:
             head += line
         return HttpHead(head.rstrip(b"\r\n").decode(errors="replace"))
 
-    @cached_property
-    def message(self) -> tuple[HttpHead, bytes]:
-        """That head, and as the payload all that follows it, as it is stored."""
-        return self.http, self._read(self._unread)
+    @property
+    def http(self) -> HttpHead:
+        """The head of the HTTP message in the block. It ends at a blank line, or with the block."""
+        self._http = self._http or self._read_http()
+        return self._http
+
+    @property
+    def payload(self) -> bytes:
+        """All of the block that follows that head, as it is stored."""
+        if self._payload is None:
+            self._http = self._http or self._read_http()
+            self._payload = self._read(self._unread)
+        return self._payload
 
 
 def _read_headers(stream: BinaryIO) -> dict[str, str]:

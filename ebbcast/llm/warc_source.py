@@ -33,7 +33,6 @@ from pyspark.sql.types import StructType
 
 from ebbcast.llm.batches import slices
 from ebbcast.llm.gzip_members import MAGIC, first_member
-from ebbcast.llm.http_message import HttpHead
 from ebbcast.llm.warc_format import (
     OPENING,
     Record,
@@ -74,10 +73,10 @@ _RECORD_COLUMNS = {
     "http_status": _Column("int", lambda record: record.http.status),
     "mime_type": _Column("string", lambda record: record.http.mime_type),
     "http_headers": _Column("string", lambda record: record.http.text),
-    "payload": _Column("binary", lambda record: record.message[1]),
-    "payload_bytes": _Column("bigint", lambda record: len(record.message[1])),
-    "payload_sha1": _Column("string", lambda record: sha1_base32(record.message[1])),
-    "text": _Column("string", lambda record: HttpHead.decode(*record.message)),
+    "payload": _Column("binary", lambda record: record.payload),
+    "payload_bytes": _Column("bigint", lambda record: len(record.payload)),
+    "payload_sha1": _Column("string", lambda record: sha1_base32(record.payload)),
+    "text": _Column("string", lambda record: record.http.decode(record.payload)),
 }
 COLUMNS = {
     **{name: column.type for name, column in _RECORD_COLUMNS.items()},
