@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 
 from ebbcast.llm.batches import Columns, map_slices
 from ebbcast.llm.bpe_merges import GONE, Merges
-from ebbcast.llm.pretokenizer import PreTokenizer, token_bytes
+from ebbcast.llm.bpe_ranks import spec_from_ranks
+from ebbcast.llm.pretokenizer import BYTE_LEVEL_SPLIT, PreTokenizer, token_bytes
 
 # The most encoded pieces that a task remembers.
 _CACHE_SIZE = 400_000
-_UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+_UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback")
 _UNSUPPORTED_FOR_ADDED = ("single_word", "lstrip", "rstrip")
 
 
@@ -66,12 +67,23 @@ class BpeCodec:
         texts = {number: spell(token) for token, number in vocabulary.items()}
         texts |= {number: token.encode() for token, number in self._added.items()}
         self._token_text = pa.array([texts.get(number) for number in range(max(texts) + 1)])
+
+        # The pieces that become one id without any merging.
+        self._whole: dict[str | int, int] = {number: number for number in self._added.values()}
+        if model.get("ignore_merges"):
+            for token in filter(None, vocabulary):
+                self._whole[token_bytes(token).decode(errors="surrogateescape")] = vocabulary[token]
         self._known: dict[str | int, bytes] = {}
 
     @classmethod
-    def from_file(cls, path: str) -> BpeCodec:
-        """Load a ``tokenizer.json``. Only the machine that submits the job needs the file."""
-        return cls(json.loads(Path(path).read_text(encoding="utf-8")))
+    def from_file(cls, path: str, pattern: str = BYTE_LEVEL_SPLIT) -> BpeCodec:
+        """Load a ``tokenizer.json``, or a ``.tiktoken`` rank file whose pieces match ``pattern``.
+
+        Only the machine that submits the job needs the file.
+        """
+        content = Path(path).read_text(encoding="utf-8")
+        has_ranks = Path(path).suffix == ".tiktoken"
+        return cls(spec_from_ranks(content, pattern) if has_ranks else json.loads(content))
 
     def forced_cuts(self, data: np.ndarray) -> np.ndarray:
         """Whether each byte is the last, or is followed by one that no token holds beside it."""
@@ -98,9 +110,9 @@ class BpeCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Null counts as empty."""
-        if not 0 < len(self._known) <= _CACHE_SIZE:
-            added = {number: np.int32(number).tobytes() for number in self._added.values()}
-            self._known = {"": b"", **added}
+        if not 0 < len(self._known) <= len(self._whole) + _CACHE_SIZE:
+            whole = {piece: np.int32(number).tobytes() for piece, number in self._whole.items()}
+            self._known = {"": b"", **whole}
         pieces = [self._pieces(text or "") for text in texts.to_pylist()]
         if new := list(set().union(*pieces).difference(self._known)):
             self._known.update(zip(new, self._encode_pieces(new)))

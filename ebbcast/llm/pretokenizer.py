@@ -18,9 +18,10 @@ _INVISIBLE = sorted(set(range(0x100)) - set(_VISIBLE))
 _BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {
     chr(0x100 + place): byte for place, byte in enumerate(_INVISIBLE)
 }
+_SPELLING_OF = {byte: character for character, byte in _BYTE_OF.items()}
 
 # The pattern by which a ByteLevel pre-tokenizer splits.
-_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Latin letters, common punctuation and the euro sign are already composed, and have had the same
 # case and class in all Unicode versions that Python or the tokenizers library may be built on.
@@ -33,6 +34,11 @@ def token_bytes(token: str) -> bytes:
     return bytes(map(_BYTE_OF.__getitem__, token))
 
 
+def token_spelling(content: bytes) -> str:
+    """The byte-level token that stands for some bytes."""
+    return "".join(map(_SPELLING_OF.__getitem__, content))
+
+
 def _steps(part: Mapping[str, Any] | None, listed_as: str) -> list[Mapping[str, Any]]:
     return [] if part is None else part.get(listed_as, [part])
 
@@ -52,7 +58,7 @@ def _latin_steps(spec: Mapping[str, Any]) -> list[Callable] | None:
                 return None
     match _steps(spec["pre_tokenizer"], "pretokenizers"):
         case [{"add_prefix_space": False, "use_regex": True}]:
-            return [*steps, regex.compile(_BYTE_LEVEL_SPLIT).findall]
+            return [*steps, regex.compile(BYTE_LEVEL_SPLIT).findall]
         case [
             {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
             {"add_prefix_space": False, "use_regex": False},
