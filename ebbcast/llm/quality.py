@@ -4,7 +4,8 @@ The labelled texts are split in two. One part proposes a cutoff for each useful
 the holdout, tests those cutoffs and ever more lenient multiples of them in each stratum by an exact
 binomial test, and the stratum gets the strictest that passes (Angelopoulos et al., "Learn then
 Test", 2021). The multiples are nested, so they form one fixed sequence of tests, and the strata
-share the error probability by Bonferroni's correction. No Python runs on the executors.
+that have enough labels to pass share the error probability by Bonferroni's correction. No Python
+runs on the executors.
 """
 
 from __future__ import annotations
@@ -105,6 +106,21 @@ def severity(cutoffs: Mapping[str, float]) -> Column:
     return F.array_max(F.array(F.lit(0.0), *multiples))
 
 
+def _testable(strata: DataFrame, risk: Risk) -> tuple[DataFrame, int]:
+    """The largest strata, as many as could all pass if they shared the error, and their number.
+
+    The others would fail even without a single rejection, so they need no share (Tarone, "A
+    Modified Bonferroni Method for Discrete Data", 1990). Only the distinct sizes are collected,
+    which for n texts are fewer than the square root of 2 n.
+    """
+    n_tested, fewest = 0, math.inf
+    for n_good, n_strata in sorted(strata.groupBy("n_good").count().collect(), reverse=True):
+        if (n_tested + n_strata) * (1 - risk.false_rejection) ** n_good > 1 - risk.confidence:
+            break
+        n_tested, fewest = n_tested + n_strata, n_good
+    return strata.where(F.col("n_good") >= fewest), n_tested
+
+
 def certify(good: DataFrame, risk: Risk) -> DataFrame:
     """Each stratum's strictest safe ``max_severity``, from held-out good (stratum, severity) rows.
 
@@ -117,10 +133,10 @@ def certify(good: DataFrame, risk: Risk) -> DataFrame:
         )
         for leniency in LENIENCIES
     )
-    strata = materialise(
+    counted = materialise(
         good.groupBy("stratum").agg(F.count("*").alias("n_good"), F.array(*tests).alias("tests"))
     )
-    n_strata = strata.count()
+    strata, n_strata = _testable(counted, risk)
     log_p = binomial_log_cdf(F.col("n_rejected"), F.col("n_good"), risk.false_rejection)
     limits = (
         strata.select("stratum", "n_good", F.inline("tests"))
