@@ -3,8 +3,9 @@
 Texts are first restored by ``deobfuscation``. The score is then a noisy OR over the cues that the
 restored words hold, where a cue is a word, its beginning or a run of characters in it. One insult
 thus weighs the same in a long text as in a short one, and a long clean text gathers no suspicion.
-A cue that recurs in a text's vocabulary is also one of its themes, which are weighed as cues of
-their own. So a stem that is harmless in passing can count where a text dwells on it.
+A cue that recurs within a passage is also one of the text's themes, which are weighed as cues of
+their own. So a stem that is harmless in passing can count where a text dwells on it, however much
+else the text says.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress, count
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +34,8 @@ MAX_LABELLED = 10_000
 _STEM_LENGTHS = range(3, 9)
 _RUN_LENGTH = 5
 _MAX_CUES = 20_000
-# A theme is held twice or more by a text's distinct words, and at least once in so many of them.
-_THEME_WORDS = 100
+# A theme is held by two different words within any run of so many words.
+_THEME_WINDOW = 200
 # Flipping these bits turns the hash of a cue into that of its theme, and back.
 _THEME_BITS = 0x5555_5555_5555_5555
 # A cue is considered if it is in so many toxic texts, and so many times likelier there.
@@ -71,37 +73,63 @@ def _word_cues(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(cues).view(np.int64), np.concatenate(owners)
 
 
-def _with_themes(cues: np.ndarray, n_words: int) -> np.ndarray:
-    """The distinct ones among the cues of so many distinct words, followed by their themes."""
-    distinct, counts = np.unique(cues, return_counts=True)
-    return np.append(distinct, distinct[counts >= max(2, n_words / _THEME_WORDS)] ^ _THEME_BITS)
+def _with_themes(cues: np.ndarray, owners: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """The distinct ones among a text's cues, followed by their themes.
+
+    The ``text`` is a number for each of its words, and ``owners`` has that of each cue's word.
+    """
+    distinct, numbers = np.unique(cues, return_inverse=True)
+    recurs = np.bincount(numbers)[numbers] > 1
+    numbers, owners = numbers[recurs], owners[recurs]
+    # Each cue that could be a theme is listed at every place where its word stands.
+    uses = np.bincount(text)
+    repeats = uses[owners]
+    offsets = np.repeat(np.cumsum(uses)[owners] - np.cumsum(repeats), repeats)
+    places = np.argsort(text)[offsets + np.arange(len(offsets))]
+    cue, place = np.divmod(np.sort(np.repeat(numbers, repeats) * len(text) + places), len(text))
+    dwells = (np.diff(cue) == 0) & (np.diff(place) < _THEME_WINDOW) & (np.diff(text[place]) != 0)
+    return np.append(distinct, distinct[np.unique(cue[1:][dwells])] ^ _THEME_BITS)
+
+
+def _numbered(text: str) -> tuple[list[str], np.ndarray]:
+    """The distinct words of a text, and the text as places in that list."""
+    words = text.split()
+    number = dict(zip(dict.fromkeys(words), count()))
+    return list(number), np.fromiter(map(number.get, words), np.int64, len(words))
 
 
 def _cues_of(batch: pa.RecordBatch) -> Columns:
-    vocabularies = (list(set(text.split())) for text in batch["text"].to_pylist())
-    return {"cues": [_with_themes(_word_cues(words)[0], len(words)) for words in vocabularies]}
+    texts = map(_numbered, batch["text"].to_pylist())
+    return {"cues": [_with_themes(*_word_cues(words), text) for words, text in texts]}
 
 
 def _known_cues(restored: Sequence[str], cues: np.ndarray) -> list[list[int]]:
     """For each text, the places of those of the sorted ``cues`` that it holds."""
-    vocabularies = [set(text.split()) for text in restored]
-    words = list(set().union(*vocabularies))
+    texts = [text.split() for text in restored]
+    words = list(set().union(*texts))
     hashes, owners = _word_cues(words)
-    wanted = pa.array(np.append(cues, cues ^ _THEME_BITS), pa.int64())
-    matters = pc.is_in(hashes, wanted).to_numpy(zero_copy_only=False)
-    in_word: dict[str, list[int]] = {}
-    for owner, cue in zip(owners[matters].tolist(), hashes[matters].tolist()):
-        in_word.setdefault(words[owner], []).append(cue)
-
-    def places_of(vocabulary: set[str]) -> list[int]:
-        found = [cue for word in in_word.keys() & vocabulary for cue in in_word[word]]
-        if not found:
-            return []
-        held = _with_themes(np.array(found), len(vocabulary))
-        places = np.searchsorted(cues, held)
-        return sorted(places[cues.take(places, mode="clip") == held].tolist())
-
-    return [places_of(vocabulary) for vocabulary in vocabularies]
+
+    def by_word(wanted: np.ndarray) -> dict[str, list[int]]:
+        places = pc.index_in(hashes, pa.array(wanted, pa.int64())).fill_null(-1).to_numpy()
+        found: dict[str, list[int]] = {}
+        for owner, place in zip(owners[places >= 0].tolist(), places[places >= 0].tolist()):
+            found.setdefault(words[owner], []).append(place)
+        return found
+
+    plain, themes = by_word(cues), by_word(cues ^ _THEME_BITS)
+
+    def places_of(text: list[str]) -> list[int]:
+        held = {place for word in plain.keys() & text for place in plain[word]}
+        latest: dict[int, int] = {}
+        for at in compress(count(), map(themes.__contains__, text)):
+            for place in themes[text[at]]:
+                before = latest.get(place, at)
+                if at - before < _THEME_WINDOW and text[before] != text[at]:
+                    held.add(place)
+                latest[place] = at
+        return sorted(held)
+
+    return [places_of(text) for text in texts]
 
 
 def _sample(labels: DataFrame, max_labelled: int) -> tuple[DataFrame, dict[bool, int]]:

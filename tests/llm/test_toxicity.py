@@ -104,6 +104,31 @@ def test_a_stem_counts_where_a_text_dwells_on_it_but_not_in_passing(spark):
     assert dwelling > 0.8 and passing < 0.1
 
 
+def test_a_theme_is_found_whatever_the_length_of_the_text(spark):
+    rng = random.Random(5)
+
+    def text(n_words, stem_places):
+        tokens = ["".join(rng.choices("abcdefghij", k=8)) for _ in range(n_words)]
+        for place in stem_places:
+            tokens[place] = f"wyx{tokens[place]}"
+        return " ".join(tokens)
+
+    mentions = list(enumerate([5, 1, 1, 0] * 100))
+    rows = [
+        (doc_id, " ".join([*words(rng, 60), *(f"wyx{word}" for word in words(rng, n))]))
+        for doc_id, n in mentions
+    ]
+    labels = frame(spark, "labels", [(doc_id, 1, int(n > 1)) for doc_id, n in mentions])
+    fitted = ToxicityModel.fit(frame(spark, "documents", rows), labels)
+
+    throughout = text(20_000, []).split()
+    throughout[::60] = rng.choices(text(25, range(25)).split(), k=len(throughout[::60]))
+    passages = [[0, 9, 30], [9_990, 10_010], [19_800, 19_999]]
+    toxic = [" ".join(throughout), *(text(20_000, places) for places in passages)]
+    clean = [text(20_000, []), text(20_000, range(0, 20_000, 200))]
+    assert fitted.scores(toxic).min() > 0.8 and fitted.scores(clean).max() < 0.1
+
+
 def test_empty_tables(spark):
     nothing = frame(spark, "documents", [])
     untrained = ToxicityModel.fit(nothing, frame(spark, "labels", []))
