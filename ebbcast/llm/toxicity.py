@@ -30,10 +30,9 @@ from ebbcast.sources.workspace import materialise
 # The cues' weights are fitted on at most so many labelled documents of each class.
 MAX_LABELLED = 10_000
 
-# The lengths of the beginnings and of the inner runs that are cues, and the most cues weighed.
+# The lengths of the beginnings and of the inner runs that are cues.
 _STEM_LENGTHS = range(3, 9)
 _RUN_LENGTH = 5
-_MAX_CUES = 20_000
 # A theme is held by two different words within any run of so many words.
 _THEME_WINDOW = 200
 # Flipping these bits turns the hash of a cue into that of its theme, and back.
@@ -148,7 +147,7 @@ def _sample(labels: DataFrame, max_labelled: int) -> tuple[DataFrame, dict[bool,
 
 
 def _candidates(examples: DataFrame, toxic_per_clean: float) -> pa.Table:
-    """The cues that speak most clearly for toxicity, sorted, with their counts in each class."""
+    """All cues that speak clearly for toxicity, sorted, with their counts in each class."""
     n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
     return (
         map_slices(examples, _cues_of, "is_toxic boolean, cues array<bigint>")
@@ -158,8 +157,6 @@ def _candidates(examples: DataFrame, toxic_per_clean: float) -> pa.Table:
             F.count_if("is_toxic").alias("n_toxic"), F.count_if(~F.col("is_toxic")).alias("n_clean")
         )
         .where((n_toxic >= _MIN_TOXIC_TEXTS) & (n_toxic >= _MIN_LIFT * toxic_per_clean * n_clean))
-        .orderBy(F.desc(n_toxic / (n_clean + _PENALTY)), "cue")
-        .limit(_MAX_CUES)
         .toArrow()
         .sort_by("cue")
     )
@@ -237,7 +234,7 @@ class ToxicityModel:
         held = map_slices(
             examples.where("is_toxic"),
             lambda batch: {"held": _known_cues(batch["text"].to_pylist(), cues)},
-            "held array<smallint>",
+            "held array<int>",
         )
         # The limit binds only if many different texts share the sampled ids.
         held = held.orderBy(F.xxhash64("held")).limit(max_labelled).toArrow()["held"]

@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from itertools import groupby, product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -129,6 +130,18 @@ def test_a_theme_is_found_whatever_the_length_of_the_text(spark):
     assert fitted.scores(toxic).min() > 0.8 and fitted.scores(clean).max() < 0.1
 
 
+def test_a_rare_insult_is_learnt_beside_any_number_of_more_frequent_cues(spark):
+    rng = random.Random(6)
+    rant = " ".join("".join(rng.choices(ascii_lowercase, k=12)) for _ in range(5000))
+    toxic = [rant] * 8 + [insult for insult in INSULTS for _ in range(5)]
+    texts = [f"{start} {prose(rng, 20)}" for start in toxic + [""] * 300]
+    labels = [(doc_id, 1, int(doc_id < len(toxic))) for doc_id in range(len(texts))]
+    fitted = ToxicityModel.fit(
+        frame(spark, "documents", list(enumerate(texts))), frame(spark, "labels", labels)
+    )
+    assert fitted.scores(INSULTS).min() > 0.5 and fitted.scores([prose(rng, 20)])[0] < 0.1
+
+
 def test_empty_tables(spark):
     nothing = frame(spark, "documents", [])
     untrained = ToxicityModel.fit(nothing, frame(spark, "labels", []))
