@@ -1,4 +1,4 @@
-"""A character 6-gram model of how the corpus spells its words, in a table of fixed size."""
+"""A character 6-gram model of how the corpus spells its words, from exact counts."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,11 +26,18 @@ _HALF = 1 << _CODE_BITS - 1
 BOUNDARY = ord(" ")
 WORD_START = sum(BOUNDARY << (_CODE_BITS * place) for place in range(_CONTEXT))
 
-_SLOT_BITS = 22
+# A gram is a context followed by a symbol. From the empty context to the full one, these masks cut
+# from it the key of the context alone, and that with its symbol. No code is 0, so no keys coincide.
+_MASKS = [
+    (1 << _CODE_BITS * (length + 1)) - lowest
+    for length in range(_CONTEXT + 1)
+    for lowest in (1 << _CODE_BITS, 1)
+]
+
 # The weight of each context against the shorter ones, and the chance of a character never seen.
 _CONTEXT_WEIGHT = 0.85
 _UNSEEN = 1e-4
-# Distinct words that a task tallies before it adds their characters to its table.
+# Distinct words that a task tallies before it hands on the counts of their grams.
 _TALLY_WORDS = 200_000
 
 
@@ -55,17 +61,8 @@ def advanced(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return np.where(symbols == BOUNDARY, np.uint64(WORD_START), longer)
 
 
-def _slots(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """From the empty context to the full one: where it is counted alone, and with its symbol."""
-    contexts, symbols = grams >> _CODE_BITS, grams & (2 * _HALF - 1)
-    for length in range(_CONTEXT + 1):
-        context = scramble((contexts & ((1 << _CODE_BITS * length) - 1)) + 1)
-        extended = (context + symbols) * np.uint64(0x9E3779B97F4A7C15)
-        yield tuple((code >> (64 - _SLOT_BITS)).view(np.int64) for code in (context, extended))
-
-
-def _add_words(table: np.ndarray, tally: Counter) -> None:
-    """Count the characters of those words that consist of letters, apart from outer punctuation."""
+def _count_grams(tally: Counter) -> Columns:
+    """Count the grams of those words that consist of letters, apart from outer punctuation."""
     words = pc.utf8_trim(pa.array(list(tally), pa.large_string()), string.punctuation)
     listed = pa.table({"word": words, "count": np.fromiter(tally.values(), np.int64)})
     plain = listed.filter(pc.utf8_is_alpha(words))
@@ -76,47 +73,56 @@ def _add_words(table: np.ndarray, tally: Counter) -> None:
     grams = reduce(_appended, (codes[in_word + shift + 1] for shift in range(len(gap))), 0)
     places, distinct = pd.factorize(grams)
     counts = np.bincount(places, weights[in_word]).astype(np.int64)
-    for slots in chain.from_iterable(_slots(distinct)):
-        np.add.at(table, slots, counts)
+    return {"gram": distinct.view(np.int64), "count": counts}
 
 
 def _count_characters(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    table, tally = np.zeros(1 << _SLOT_BITS, np.int64), Counter()
+    tally = Counter()
     for part in slices(batches, "text"):
         for text in part["text"].to_pylist():
             tally.update(folded(text).split())
         if len(tally) >= _TALLY_WORDS:
-            _add_words(table, tally)
+            yield _count_grams(tally)
             tally.clear()
-    _add_words(table, tally)
-    slots = np.flatnonzero(table)
-    yield {"slot": slots, "count": table[slots]}
+    yield _count_grams(tally)
 
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """Hashed counts of characters after contexts of up to five, 16 MB whatever the corpus."""
+    """The counts of all contexts of up to five characters, and of each character after them.
+
+    The ``keys`` are scrambled, which speeds up finding them. After their ``counts`` comes a 0, for
+    every key that was never seen.
+    """
 
+    keys: pd.Index
     counts: np.ndarray
 
     @classmethod
     def fit(cls, docs: DataFrame) -> CharacterModel:
         """Count every plainly spelled word of every ``text``."""
-        counted = map_batches(docs.select("text"), _count_characters, "slot int, count bigint")
-        totals = counted.groupBy("slot").agg(F.sum("count").alias("count")).toArrow()
-        counts = np.zeros(1 << _SLOT_BITS, np.float32)
-        counts[totals["slot"].to_numpy()] = totals["count"].to_numpy()
-        # In a large corpus rare runs fill every slot. The typical count is that noise.
-        return cls(np.maximum(counts - np.median(counts), 0))
+        total = F.sum("count").alias("count")
+        masked = F.array(*(F.col("gram").bitwiseAND(mask) for mask in _MASKS))
+        totals = (
+            map_batches(docs.select("text"), _count_characters, "gram bigint, count bigint")
+            .groupBy("gram")
+            .agg(total)
+            .select(F.explode(masked).alias("key"), "count")
+            .groupBy("key")
+            .agg(total)
+            .toArrow()
+        )
+        keys = scramble(totals["key"].to_numpy().view(np.uint64))
+        return cls(pd.Index(keys), np.append(totals["count"].to_numpy(), 0))
 
     def costs(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """Each symbol's negative log-probability, interpolated over the lengths of its context."""
-        chances = np.full(len(symbols), _UNSEEN)
-        for alone, extended in _slots(_appended(contexts, symbols)):
-            seen = self.counts[alone]
-            share = np.minimum(self.counts[extended], seen) / np.maximum(seen, 1)
-            chances += (seen > 0) * _CONTEXT_WEIGHT * (share - chances)
-        return -np.log(chances)
+        places, grams = pd.factorize(_appended(contexts, symbols))
+        keys = scramble(np.array(_MASKS, np.uint64).reshape(-1, 2, 1) & grams)
+        chances = np.full(len(grams), _UNSEEN)
+        for seen, followed in self.counts[self.keys.get_indexer(keys.ravel())].reshape(keys.shape):
+            chances += (seen > 0) * _CONTEXT_WEIGHT * (followed / np.maximum(seen, 1) - chances)
+        return -np.log(chances)[places]
 
     def ending_costs(self, words: Sequence[str]) -> np.ndarray:
         """The cost of a boundary after each word."""
