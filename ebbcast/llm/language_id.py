@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import html
 import json
+import re
+from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import pairwise
@@ -71,15 +73,33 @@ _DECLARATIONS = (
     r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\bcontent\s*=\s*["']?\s*([a-z]+)""",
 )
 
-# Code, and the parts that a site repeats on all its pages whatever their language.
-_NOT_CONTENT = ("script", "style", "nav", "aside", "footer")
-_MARKUP = "|".join(
-    [*(rf"<{tag}\b.*?(</{tag}\s*>|$)" for tag in _NOT_CONTENT), r"<!--.*?(-->|$)", r"<[^<>]*>"]
+# Code and comments. As in a browser, one that is never closed runs to the end of the page.
+_CODE = "|".join(
+    [*(rf"<{tag}[\s/>].*?(</{tag}\s*>|$)" for tag in ("script", "style")), r"<!--.*?(-->|$)"]
 )
+# The tags around the parts that a site repeats on all its pages whatever their language.
+_BOILERPLATE_TAG = re.compile(r"(?ai)<(/?)(nav|aside|footer)(?:[\s/][^<>]*)?>")
+
+
+def _without_boilerplate(markup: str) -> str:
+    """Leave out the boilerplate elements that have an end tag of their own, with all they hold."""
+    first, *rest = _BOILERPLATE_TAG.split(markup)
+    kept, n_open = [("", first)], Counter()
+    for is_end, name, following in zip(rest[::3], map(str.lower, rest[1::3]), rest[2::3]):
+        if is_end:
+            depth = n_open[name]
+            while depth and n_open[name] == depth:
+                n_open[kept.pop()[0]] -= 1
+        opened = "" if is_end else name
+        n_open[opened] += 1
+        kept.append((opened, following))
+    return " ".join(text for _, text in kept)
 
 
 def _text_evidence(batch: pa.RecordBatch, model: LanguageModel) -> Columns:
-    stripped = pc.replace_substring_regex(batch["html"], f"(?is){_MARKUP}", " ")
+    without_code = pc.replace_substring_regex(batch["html"], f"(?is){_CODE}", " ")
+    content = pa.array(map(_without_boilerplate, without_code.to_pylist()), pa.string())
+    stripped = pc.replace_substring_regex(content, "<[^<>]*>", " ")
     visible = pa.array(map(html.unescape, stripped.to_pylist()), pa.string())
     return {"log_likelihood": model.log_likelihoods(visible)}
 
