@@ -1,12 +1,18 @@
 """Properties of the executed plans that decide whether a job still works on a very large ledger."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from ebbcast.models import comparison
+from ebbcast.operators import duplicates
 from ebbcast.operators import flows as flow_operators
 from ebbcast.operators import history as history_operators
 from ebbcast.operators.joins import BROADCAST_ROWS_SETTING
+from ebbcast.operators.partitions import ROWS_PER_TASK_SETTING
 from ebbcast.plans import audits, features, flows, history, quality, requests, samples
+from ebbcast.sources.tables import Ledger
 from tests import bank
 from tests.support import UPDATE_DATE, executed_steps, ledger_scans
 
@@ -103,3 +109,17 @@ def test_a_large_account_table_is_joined_evenly_by_one_shuffle_of_the_ledger(ske
     assert largest_task_share(joined) < 0.1
     shuffles = [step for step in executed_steps(joined) if step.startswith("Exchange hash")]
     assert len(shuffles) == 2 and not any("txn_date" in step for step in shuffles)
+
+
+def test_a_larger_ledger_has_its_repeats_found_in_more_tasks(skewed_ledger, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", 2)
+    configure(ROWS_PER_TASK_SETTING, 2000)
+    versions = []
+    monkeypatch.setattr(
+        comparison, "train_and_val_moments", lambda books: (versions.append(books), None)
+    )
+    comparison.duplicate_sensitivity(Ledger(*skewed_ledger))
+    kept, dropped = (version.transactions for version in versions)
+    for distinct in (dropped, duplicates.count_copies(kept)):
+        assert distinct.count() == 30_000 + 397
+        assert largest_task_share(distinct) < 0.1
