@@ -9,6 +9,7 @@ from ebbcast.functions.money import TOTAL, bulk_total, net_flow, or_zero, row_to
 from ebbcast.functions.periods import period_end
 from ebbcast.operators.flows import total_flows
 from ebbcast.operators.history import by_account_id, dated
+from ebbcast.operators.partitions import tasks_for
 from ebbcast.operators.timelines import BUCKET_COLUMNS, DIRECTIONS, fill_buckets, grid_periods
 
 
@@ -53,10 +54,13 @@ def running_balance(timelines: DataFrame) -> DataFrame:
 
 def daily_balances(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     """Opening and closing balance on each day with a transaction, up to the account's snapshot."""
+    n_tasks = tasks_for(transactions)
     return (
         dated(transactions)
+        .repartition(n_tasks, "account_id", "txn_date")
         .groupBy("account_id", "txn_date")
         .agg(bulk_total("amount").alias("net_amount"))
+        .repartition(n_tasks, "account_id")
         .transform(attach_balance, accounts)
         .where(F.isnotnull("balance") & (F.col("txn_date") <= F.col("update_date")))
         .withColumn("opening_balance", _balance_before(F.col("net_amount"), "txn_date"))

@@ -15,6 +15,7 @@ from ebbcast.functions.money import bulk_total, incoming, outgoing
 from ebbcast.functions.periods import aggregated_day, period_end, period_of, period_start
 from ebbcast.operators.history import by_account_id, dated
 from ebbcast.operators.joins import join_accounts
+from ebbcast.operators.partitions import tasks_for
 
 
 def as_flow_rows(transactions: DataFrame) -> DataFrame:
@@ -44,7 +45,8 @@ def flow_sums() -> list[Column]:
 
 def daily_flows(transactions: DataFrame) -> DataFrame:
     """One flow row per account and day with a transaction."""
-    return split_flows(transactions).groupBy("account_id", "txn_date").agg(*flow_sums())
+    spread = transactions.repartition(tasks_for(transactions), "account_id", "txn_date")
+    return split_flows(spread).groupBy("account_id", "txn_date").agg(*flow_sums())
 
 
 def total_flows(transactions: DataFrame) -> DataFrame:

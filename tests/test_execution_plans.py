@@ -123,3 +123,18 @@ def test_a_larger_ledger_has_its_repeats_found_in_more_tasks(skewed_ledger, conf
     for distinct in (dropped, duplicates.count_copies(kept)):
         assert distinct.count() == 30_000 + 397
         assert largest_task_share(distinct) < 0.1
+
+
+@pytest.mark.parametrize("job", [flows.daily_balances, flows.daily_flows])
+@pytest.mark.parametrize("n_accounts", [10, 30])
+def test_the_tasks_for_daily_sums_grow_with_the_ledger(spark, tmp_path, configure, job, n_accounts):
+    configure(ROWS_PER_TASK_SETTING, 50)
+    content = {
+        "bank_accounts": [(account, 0, 0) for account in range(n_accounts)],
+        "bank_transactions": [
+            (account, -age, 1) for account in range(n_accounts) for age in range(50)
+        ],
+    }
+    steps = executed_steps(job(spark, bank.write_folder(tmp_path, content)))
+    sizes = re.findall(r"Exchange hashpartitioning\(.*?, ([0-9]+)\)", " ".join(steps))
+    assert set(map(int, sizes)) == {n_accounts}
