@@ -45,7 +45,7 @@ class FeatureStore:
         self._days.merge(feed)
         named = refreshes.select("account_id").union(feed.select("account_id"))
         touched = materialise(named.where(F.isnotnull("account_id")).distinct())
-        accounts = self._accounts.lookup(touched.toDF("id"))
+        accounts = materialise(self._accounts.lookup(touched.toDF("id")))
         rebuilt = materialise(features_at_snapshot(accounts, self._days.lookup(touched)))
         self._table.upsert(rebuilt)
         return rebuilt

@@ -8,18 +8,25 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbcast.functions.money import AMOUNT, TOTAL, bulk_total
+from ebbcast.functions.money import AMOUNT, TOTAL, bulk_total, is_ordinary, ordinary_total
 from ebbcast.functions.periods import period_end, period_of
 from ebbcast.incremental.entries import EntryLog
 from ebbcast.operators.flows import flow_sums, flows_with_account, shared_anchor, split_flows
 from ebbcast.operators.history import by_account_id
+from ebbcast.operators.joins import broadcast_if_small
+from ebbcast.operators.partitions import QUARTER, by_account_quarter
+from ebbcast.operators.timelines import DIRECTIONS
 from ebbcast.rules import BUCKET_DAYS
+from ebbcast.sources.commits import CommitLog
 from ebbcast.sources.stored import KeyedTable, publish, read_published
 from ebbcast.sources.tables import Ledger
 from ebbcast.sources.workspace import materialise
 
 _FLOWS = f"inflow {TOTAL}, outflow {TOTAL}, n_transactions bigint"
 
+# Up to so many accounts are looked up by a filter, so that the scan skips the others' pages.
+_FILTERED_IDS = 100
+
 
 class FeedTotals(ABC):
     """A stored table of sums to which each feed entry contributes exactly once.
@@ -85,18 +92,56 @@ class DailyFlows(FeedTotals):
 
 
 class DailyHistory(DailyFlows):
-    """The same on top of a ledger's transactions, which are read only when the table is created."""
+    """The same on top of a ledger's transactions, which are read only when the table is created.
+
+    The ledger's days far outnumber the feed's and never change. They lie apart in plain Parquet,
+    which a merge doesn't read and a lookup needn't search for newer versions. Those sums are
+    narrow, so amounts of a million or more open the feed's table instead. A day can thus have a
+    flow row in either place, and the two add up.
+    """
 
     opening_changes = 1
 
     def __init__(self, spark: SparkSession, root: str, transactions: DataFrame) -> None:
         super().__init__(spark, root)
+        apart = CommitLog(spark, f"{root}/ledger")
         if not self._table.version():
-            self._table.replace(self._summed(self._contributions(transactions)))
+            publish(self._ordinary_days(transactions), apart.root)
+            large = transactions.where(~is_ordinary("amount"))
+            self._table.replace(self._summed(self._contributions(large)))
+        # An older store has nothing apart, as its table holds the whole ledger.
+        folders = [commit.path for commit in apart.current()]
+        self._ledger_days = spark.read.schema(self.schema.replace(TOTAL, AMOUNT)).parquet(*folders)
+
+    def _ordinary_days(self, transactions: DataFrame) -> DataFrame:
+        sums = (ordinary_total(direction).alias(direction) for direction in DIRECTIONS)
+        return (
+            self._contributions(by_account_quarter(transactions).where(is_ordinary("amount")))
+            .groupBy(*self.keys, QUARTER)
+            .agg(*sums, F.count("*").alias("n_transactions"))
+            .drop(QUARTER)
+            .sortWithinPartitions("account_id")
+        )
 
     def lookup(self, accounts: DataFrame) -> DataFrame:
-        """All days of the given values of ``account_id``."""
-        return self._table.lookup(accounts)
+        """All flow rows of the given values of ``account_id``."""
+        ids, ledger_days = accounts.select("account_id").distinct(), self._ledger_days
+        n_ids = ids.count()
+        if n_ids <= _FILTERED_IDS:
+            wanted = [row.account_id for row in ids.collect()]
+            ledger_days = ledger_days.where(F.col("account_id").isin(wanted))
+        # Wide decimals are slow to copy, so the ledger's sums are widened only after the join.
+        later = self._table.lookup(accounts).withColumn("wide", F.struct(*DIRECTIONS))
+        return (
+            ledger_days.unionByName(later.drop(*DIRECTIONS), allowMissingColumns=True)
+            .join(broadcast_if_small(ids, n_ids), "account_id")
+            .withColumns({name: F.coalesce(f"wide.{name}", name) for name in DIRECTIONS})
+            .drop("wide")
+        )
+
+    def read(self) -> DataFrame:
+        """All flow rows."""
+        return self._ledger_days.unionByName(self._table.read())
 
 
 class BucketFlows(FeedTotals):

@@ -7,15 +7,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ebbcast.incremental.accounts import AccountStore
-from ebbcast.incremental.totals import BucketFlows, DailyFlows, LiveBalances
+from ebbcast.incremental.totals import BucketFlows, DailyFlows, DailyHistory, LiveBalances
 from ebbcast.operators.feed import delivery_batches
+from ebbcast.operators.flows import daily_flows
 from ebbcast.plans import streams, streams_sql, updates, updates_sql
 from ebbcast.sources.stored import KeyedTable
 from ebbcast.sources.tables import FEED, read_table
 from ebbcast.streaming.inputs import stream_table
 from ebbcast.streaming.runner import follow
 from tests import bank
-from tests.support import assert_matches_sql, day, ledger, rows_of, table
+from tests.support import assert_matches_sql, day, executed_steps, ledger, rows_of, table
 
 ARRIVING = ("transaction_feed", "account_refreshes", "forecast_requests")
 REBUILDS = {
@@ -105,6 +106,37 @@ def test_an_entry_waits_for_the_snapshot_that_covers_it(spark, tmp_path):
     assert refreshed() == [(1, day(6), -30, 110), (2, day(0), -10, 110)]
 
 
+def test_a_lookup_after_a_merge_does_not_rank_the_ledgers_days(spark, tmp_path):
+    books = ledger(spark, [], [(1, -age, -10) for age in range(100)])
+    history = DailyHistory(spark, str(tmp_path), books.transactions)
+    history.merge(table(spark, FEED, [(1, 0, 1, -3, -5)]))
+    days = history.lookup(table(spark, "account_id bigint", [(1,)]))
+    assert not any(step.startswith("Window") for step in executed_steps(days))
+    assert rows_of(days.groupBy().sum("outflow", "n_transactions")) == [(-1005, 101)]
+
+
+def test_a_history_with_the_whole_ledger_in_its_table_is_still_read(spark, tmp_path):
+    transactions = ledger(spark, [], [(1, -1, -10)]).transactions
+    stored = KeyedTable(spark, f"{tmp_path}/totals", DailyFlows.schema, DailyFlows.keys)
+    stored.replace(daily_flows(transactions))
+    history = DailyHistory(spark, str(tmp_path), transactions)
+    history.merge(table(spark, FEED, [(1, 0, 1, -1, -5)]))
+    assert rows_of(history.lookup(transactions)) == [(1, day(-1), 0, -15, 2)]
+
+
+def test_refreshed_features_are_exact_for_amounts_of_any_size(spark, tmp_path):
+    amounts = ["999999.99", "-999999.99", 1_000_000, -1_000_000, "9999999999999999.99", None] * 2
+    content = {
+        "bank_accounts": [(1, 0, 0), (2, 0, 0), (3, 0, 0)],
+        "bank_transactions": [(account, -1, amount) for account in (1, 2) for amount in amounts]
+        + [(3, -40, None)],
+        "transaction_feed": [(1, 0, 1, -1, -20)],
+    }
+    data_dir = bank.write_folder(tmp_path, content)
+    result = updates.refresh_features(spark, data_dir)
+    assert_matches_sql(result, updates_sql.REFRESHED_FEATURES, data_dir)
+
+
 def test_live_balances_start_over_from_newer_snapshots(spark, tmp_path):
     def opened(*accounts):
         return LiveBalances(spark, str(tmp_path), ledger(spark, list(accounts), []).accounts)
