@@ -115,6 +115,18 @@ def test_a_lookup_after_a_merge_does_not_rank_the_ledgers_days(spark, tmp_path):
     assert rows_of(days.groupBy().sum("outflow", "n_transactions")) == [(-1005, 101)]
 
 
+def test_after_several_batches_only_the_feeds_days_are_ranked(spark, tmp_path):
+    books = ledger(spark, [], [(account, -1, -10) for account in range(200)])
+    history = DailyHistory(spark, str(tmp_path), books.transactions)
+    for entry_id in (1, 2):
+        history.merge(table(spark, FEED, [(entry_id, 0, 1, -1, -5)]))
+    days = history.lookup(books.transactions.select("account_id"))
+    ranked = [step for step in executed_steps(days) if step.startswith("WindowGroupLimit")]
+    # The feed's one day has two versions before the shuffle, and one after it.
+    assert {step.rpartition("rows=")[2] for step in ranked} == {"2", "1"}
+    assert rows_of(days.groupBy().sum("outflow", "n_transactions")) == [(-2010, 202)]
+
+
 def test_a_history_with_the_whole_ledger_in_its_table_is_still_read(spark, tmp_path):
     transactions = ledger(spark, [], [(1, -1, -10)]).transactions
     stored = KeyedTable(spark, f"{tmp_path}/totals", DailyFlows.schema, DailyFlows.keys)
