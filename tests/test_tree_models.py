@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ebbcast.models import trees
+from ebbcast.models import dataset, trees
 from ebbcast.models.dataset import EmptySplitError, SampleSet
 from ebbcast.models.store import ModelStore
 from ebbcast.models.training import evaluate
@@ -66,6 +66,22 @@ def test_a_seed_gives_one_model_whatever_the_parallelism(spark, configure, monke
     assert predictions(2) == pytest.approx(predictions(4))
 
 
+def test_more_samples_fill_a_fits_tasks_before_they_add_any(spark):
+    columns = {name: F.hash("id", F.lit(name)) % 100 for name in FEATURES}
+    keys = {"account_id": F.col("id"), "window_start": F.lit(0), "split": F.lit("train")}
+    data = SampleSet(spark.range(200_000).withColumns({**keys, **columns, LABEL: F.col("id")}))
+    points = data.training_points
+    assert points.rdd.getNumPartitions() == 12
+    assert tuple(points.agg(F.count("*"), F.count_distinct("label")).first()) == (200_000, 200_000)
+
+
+@pytest.mark.parametrize(
+    ("n_rows", "n_tasks"), [(1, 1), (35_000, 4), (6_000_000, 12), (6_000_001, 24), (10**9, 2004)]
+)
+def test_a_fits_tasks_grow_in_whole_waves(n_rows, n_tasks):
+    assert dataset.tasks_for_fit(n_rows) == n_tasks
+
+
 def test_random_forest(spark, bank_dir, bank_samples):
     result = training.fit_random_forest(spark, bank_dir).toPandas()
     lowest, highest = bank_samples.split("train").agg(F.min(LABEL), F.max(LABEL)).first()
