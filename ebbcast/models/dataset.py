@@ -81,8 +81,9 @@ class SampleSet:
 
     @cached_property
     def rows(self) -> DataFrame:
-        """The samples of all splits."""
-        return materialise(self._samples)
+        """The samples of all splits, with the features as the doubles that every model reads."""
+        numbers = {name: F.col(name).cast("double") for name in FEATURES}
+        return materialise(self._samples.withColumns(numbers))
 
     @cached_property
     def sizes(self) -> dict[str, int]:

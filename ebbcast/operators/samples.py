@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ebbcast.functions.periods import period_start
 from ebbcast.functions.statistics import rounded_percent
 from ebbcast.operators.balances import with_opening_balance
-from ebbcast.operators.timelines import eligible_timelines, fill_buckets, grid_periods
+from ebbcast.operators.timelines import DIRECTIONS, eligible_timelines, fill_buckets, grid_periods
 from ebbcast.rules import (
     BUCKET_DAYS,
     FEATURES,
@@ -58,11 +58,18 @@ def sliding_windows(buckets: DataFrame, test_size: int = TEST_SIZE) -> DataFrame
     buckets, even if only into the account during the label bucket.
     """
     newest_first = Window.partitionBy("account_id").orderBy(F.desc("bucket_no"))
+    # A struct moves between rows as plain bytes, while a wide decimal is decoded at every step.
+    packed = with_opening_balance(buckets.withColumn("flow_0", F.struct(*DIRECTIONS)))
+    following = {
+        f"flow_{offset}": F.lag("flow_0", offset).over(newest_first)
+        for offset in range(1, WINDOW_BUCKETS)
+    }
 
     def later(direction: str, offset: int) -> Column:
-        return F.lag(direction, offset, 0).over(newest_first) if offset else F.col(direction)
+        flow = F.col(f"flow_{offset}")
+        return F.when(flow.isNull(), 0).otherwise(flow[direction])
 
-    windows = with_opening_balance(buckets).select(
+    windows = packed.withColumns(following).select(
         "account_id",
         "n_buckets",
         F.col("bucket_no").alias("window_start"),

@@ -12,6 +12,7 @@ from ebbcast.operators import history as history_operators
 from ebbcast.operators.joins import BROADCAST_ROWS_SETTING
 from ebbcast.operators.partitions import ROWS_PER_TASK_SETTING
 from ebbcast.plans import audits, features, flows, history, quality, requests, samples
+from ebbcast.rules import FEATURES, LABEL, LOOKBACK
 from ebbcast.sources.tables import Ledger
 from tests import bank
 from tests.support import UPDATE_DATE, executed_steps, ledger_scans
@@ -47,6 +48,17 @@ def test_the_ledger_is_scanned_once_and_only_in_the_jvm(spark, bank_dir, job, n_
     assert not any(word in " ".join(steps) for word in ("Python", "Cartesian", "NestedLoop"))
 
 
+def test_a_sample_fetches_each_later_bucket_once(spark, bank_dir):
+    steps = executed_steps(samples.features_and_label(spark, bank_dir))
+    assert sum(step.count("lag(") for step in steps if step.startswith("Window")) == LOOKBACK
+
+
+def test_samples_are_kept_with_plain_features_and_an_exact_label(bank_samples):
+    types = dict(bank_samples.rows.dtypes)
+    assert {types[name] for name in FEATURES} == {"double"}
+    assert types[LABEL] == "decimal(28,2)"
+
+
 def test_requests_need_no_shuffle_and_are_parsed_once(spark, bank_dir):
     steps = " ".join(executed_steps(requests.request_features(spark, bank_dir)))
     assert "Exchange" not in steps
