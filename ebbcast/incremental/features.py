@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbcast.functions.money import TOTAL
 from ebbcast.incremental.accounts import AccountStore
 from ebbcast.incremental.totals import DailyHistory
+from ebbcast.models.concurrency import run_together
 from ebbcast.operators.features import features_at_snapshot
 from ebbcast.rules import FEATURES
 from ebbcast.sources.stored import KeyedTable
@@ -41,11 +44,16 @@ class FeatureStore:
         A new update date moves every bucket edge, so a row can't be patched. Accounts are rebuilt
         even if their messages were known, which is what completes an interrupted update.
         """
-        self._accounts.merge(refreshes)
-        self._days.merge(feed)
         named = refreshes.select("account_id").union(feed.select("account_id"))
-        touched = materialise(named.where(F.isnotnull("account_id")).distinct())
-        accounts = materialise(self._accounts.lookup(touched.toDF("id")))
+
+        def merge_accounts() -> tuple[DataFrame, DataFrame]:
+            self._accounts.merge(refreshes)
+            ids = materialise(named.where(F.isnotnull("account_id")).distinct())
+            return ids, materialise(self._accounts.lookup(ids.toDF("id")))
+
+        # The two merges share no table, and each is a chain of jobs too short to fill a cluster.
+        merges = [merge_accounts, partial(self._days.merge, feed)]
+        (touched, accounts), _ = run_together(feed.sparkSession, merges)
         rebuilt = materialise(features_at_snapshot(accounts, self._days.lookup(touched)))
         self._table.upsert(rebuilt)
         return rebuilt

@@ -1,4 +1,4 @@
-"""Running independent fits side by side."""
+"""Running independent fits, or other chains of jobs, side by side."""
 
 from __future__ import annotations
 

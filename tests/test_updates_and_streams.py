@@ -1,18 +1,20 @@
 """Stored tables equal a full rebuild whatever the batches, redeliveries, restarts and failures."""
 
 import random
+import threading
 from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ebbcast.incremental.accounts import AccountStore
+from ebbcast.incremental.features import FeatureStore
 from ebbcast.incremental.totals import BucketFlows, DailyFlows, DailyHistory, LiveBalances
 from ebbcast.operators.feed import delivery_batches
 from ebbcast.operators.flows import daily_flows
 from ebbcast.plans import streams, streams_sql, updates, updates_sql
 from ebbcast.sources.stored import KeyedTable
-from ebbcast.sources.tables import FEED, read_table
+from ebbcast.sources.tables import FEED, REFRESHES, read_table
 from ebbcast.streaming.inputs import stream_table
 from ebbcast.streaming.runner import follow
 from tests import bank
@@ -106,6 +108,24 @@ def test_an_entry_waits_for_the_snapshot_that_covers_it(spark, tmp_path):
     assert refreshed() == [(1, day(6), -30, 110), (2, day(0), -10, 110)]
 
 
+def test_snapshots_and_entries_are_merged_side_by_side(spark, tmp_path, monkeypatch):
+    store = FeatureStore(spark, str(tmp_path), ledger(spark, [(1, 100, 0)], [(1, -1, -10)]))
+    both_begun = threading.Barrier(2, timeout=10)
+
+    def waiting(merge):
+        def merge_once_both_have_begun(stored, rows):
+            both_begun.wait()
+            merge(stored, rows)
+
+        return merge_once_both_have_begun
+
+    for kind in (AccountStore, DailyHistory):
+        monkeypatch.setattr(kind, "merge", waiting(kind.merge))
+    refreshes = table(spark, REFRESHES, [(1, 0, 1, 80, 6)])
+    rebuilt = store.update(refreshes, table(spark, FEED, [(1, 0, 1, 5, -20)]))
+    assert rows_of(rebuilt, "window_end", "outflow_6", "initial_balance") == [(day(6), -30, 110)]
+
+
 def test_a_lookup_after_a_merge_does_not_rank_the_ledgers_days(spark, tmp_path):
     books = ledger(spark, [], [(1, -age, -10) for age in range(100)])
     history = DailyHistory(spark, str(tmp_path), books.transactions)
