@@ -6,6 +6,6 @@ They share these conventions:
 * ``transactions`` has ``account_id``, ``txn_date`` and a signed ``amount``. It has no key, so equal
   rows all count. Rows without an account or a date are ignored, and a missing amount is 0.
 * Outflows stay negative.
-* One account may hold a large part of all rows. Raw transactions are therefore never shuffled by
-  account: they are summed per day or per bucket first, which the calendar bounds.
+* One account may hold a large part of all rows. Its raw transactions are therefore never shuffled
+  by account: they are summed per day or per bucket first, which the calendar bounds.
 """

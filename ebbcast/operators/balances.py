daily_balances: shuffle each transaction once

Symptom: daily_balances wrote and read 205 MB of shuffle for a 55 MB ledger.
Evidence: 10.2 million rows moved by account and day (103 MB), then 6.4 million daily sums moved again by account (102 MB).
Fix: shuffle once by account and sum the days in the sort that the balances need anyway; only busy accounts, found while counting, are still summed per day first. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 646 -> 698 s, shuffle 2.18 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 1.44 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 168 -> 68 MB; at 6 GB of input CPU 3055 -> 2354 s, shuffle 14.12 -> 6.35 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 8.64 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 607 -> 575 s, shuffle 1.99 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.40 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 112 -> 68 MB.

@@ -9,7 +9,7 @@ from ebbcast.functions.money import TOTAL, bulk_total, net_flow, or_zero, row_to
 from ebbcast.functions.periods import period_end
 from ebbcast.operators.flows import total_flows
 from ebbcast.operators.history import by_account_id, dated
-from ebbcast.operators.partitions import tasks_for
+from ebbcast.operators.partitions import tasks_for, workload_of
 from ebbcast.operators.timelines import BUCKET_COLUMNS, DIRECTIONS, fill_buckets, grid_periods
 
 
@@ -52,21 +52,54 @@ def running_balance(timelines: DataFrame) -> DataFrame:
     return with_opening_balance(fill_buckets(timelines)).select(*BUCKET_COLUMNS, "opening_balance")
 
 
-def daily_balances(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Opening and closing balance on each day with a transaction, up to the account's snapshot."""
-    n_tasks = tasks_for(transactions)
+def _sum_days_newest_first(transactions: DataFrame) -> DataFrame:
+    """The ``net_amount`` per account and day, in the order in which balances are wound back.
+
+    Both steps thus share one sort, where a grouping would hold its hash tables besides.
+    """
+    newest_first = Window.partitionBy("account_id").orderBy(F.desc("txn_date"))
+    same_day = newest_first.rangeBetween(Window.currentRow, Window.currentRow)
+    rows = transactions.select(
+        "account_id",
+        "txn_date",
+        or_zero(F.sum("amount").over(same_day)).alias("net_amount"),
+        F.lag("txn_date").over(newest_first).eqNullSafe(F.col("txn_date")).alias("day_seen"),
+    )
+    return rows.where(~F.col("day_seen")).drop("day_seen")
+
+
+def _wind_back_days(days: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add both balances to daily sums. A hash join keeps their order, which saves a sort."""
     return (
+        attach_balance(days, accounts.hint("shuffle_hash"))
+        .where(F.isnotnull("balance") & (F.col("txn_date") <= F.col("update_date")))
+        .withColumn("opening_balance", _balance_before(F.col("net_amount"), "txn_date"))
+        .withColumn("closing_balance", row_total(("opening_balance", "net_amount")))
+        .drop("balance", "update_date")
+    )
+
+
+def daily_balances(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Opening and closing balance on each day with a transaction, up to the account's snapshot.
+
+    Transactions are shuffled once, by account. Only those of busy accounts are summed per day
+    before that, over all tasks.
+    """
+    workload = workload_of(transactions)
+    # A task holds its share of the accounts in memory, so that share has to be bounded too.
+    n_tasks = max(workload.n_tasks, tasks_for(accounts))
+    busy_days = (
         dated(transactions)
+        .where(workload.is_busy)
         .repartition(n_tasks, "account_id", "txn_date")
         .groupBy("account_id", "txn_date")
         .agg(bulk_total("amount").alias("net_amount"))
         .repartition(n_tasks, "account_id")
-        .transform(attach_balance, accounts)
-        .where(F.isnotnull("balance") & (F.col("txn_date") <= F.col("update_date")))
-        .withColumn("opening_balance", _balance_before(F.col("net_amount"), "txn_date"))
-        .withColumn("closing_balance", row_total(("opening_balance", "net_amount")))
-        .drop("balance", "update_date")
     )
+    other_days = _sum_days_newest_first(
+        dated(transactions).where(~workload.is_busy).repartition(n_tasks, "account_id")
+    )
+    return _wind_back_days(other_days, accounts).unionByName(_wind_back_days(busy_days, accounts))
 
 
 def portfolio_flows(timelines: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ share grows with the ledger, so here the number of tasks grows instead.
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK_SETTING = "spark.ebbcast.rowsPerTask"
@@ -16,12 +17,41 @@ DEFAULT_ROWS_PER_TASK = 700_000
 
 QUARTER = "_quarter"
 
+# A sketch of this many accounts misses none that holds over 0.05% of the rows.
+_SKETCHED_ACCOUNTS = 10_000
 
-def tasks_for(rows: DataFrame) -> int:
-    """Count the rows and say how many tasks should share them; at least one per core."""
-    spark = rows.sparkSession
-    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-    return max(math.ceil(rows.count() / per_task), spark.sparkContext.defaultParallelism)
+
+class Workload(NamedTuple):
+    """The tasks for a shuffle by account, and whether a row's account is too busy for one task."""
+
+    n_tasks: int
+    is_busy: Column
+
+
+def _rows_per_task(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def tasks_for(rows: DataFrame, n_rows: int | None = None) -> int:
+    """Say how many tasks should share the rows; at least one per core.
+
+    The rows are counted, unless their number is given.
+    """
+    n_tasks = math.ceil((rows.count() if n_rows is None else n_rows) / _rows_per_task(rows))
+    return max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def workload_of(transactions: DataFrame) -> Workload:
+    """In one pass, count the transactions and find the accounts that fill over a tenth of a task.
+
+    The sizes of accounts are estimates, so ``is_busy`` may choose a row's route, never a result.
+    """
+    owned = transactions.where(F.isnotnull("account_id"))
+    sketch = F.expr(f"approx_top_k(account_id, {_SKETCHED_ACCOUNTS}, {_SKETCHED_ACCOUNTS})")
+    n_rows, sizes = owned.agg(F.count("*"), sketch).first()
+    busy_size = _rows_per_task(owned) / 10
+    busy_ids = [account_id for account_id, size in sizes if size > busy_size]
+    return Workload(tasks_for(owned, n_rows), F.col("account_id").isin(busy_ids))
 
 
 def by_account_quarter(transactions: DataFrame) -> DataFrame:

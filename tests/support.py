@@ -155,7 +155,8 @@ def executed_steps(frame: DataFrame) -> list[str]:
             return visit(node.executedPlan())
         if name.endswith("QueryStageExec"):
             return visit(node.plan())
-        counter = node.metrics().get("numOutputRows")
+        metric = "shuffleRecordsWritten" if name == "ShuffleExchangeExec" else "numOutputRows"
+        counter = node.metrics().get(metric)
         n_rows = counter.get().value() if counter.isDefined() else None
         steps = [f"{node.simpleString(100)} rows={n_rows}"]
         for below in (node.children(), node.subqueries()):
@@ -170,3 +171,8 @@ def executed_steps(frame: DataFrame) -> list[str]:
 def ledger_scans(steps: list[str]) -> list[str]:
     """The steps that read transactions from files."""
     return [step for step in steps if step.startswith("FileScan") and "txn_date#" in step]
+
+
+def shuffled_rows(steps: list[str]) -> int:
+    """The number of rows that the shuffles among these steps wrote."""
+    return sum(int(step.rpartition("rows=")[2]) for step in steps if step.startswith("Exchange"))

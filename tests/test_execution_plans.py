@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbcast.models import comparison
-from ebbcast.operators import duplicates
+from ebbcast.operators import balances, duplicates
 from ebbcast.operators import flows as flow_operators
 from ebbcast.operators import history as history_operators
 from ebbcast.operators.joins import BROADCAST_ROWS_SETTING
@@ -15,7 +15,7 @@ from ebbcast.plans import audits, features, flows, history, quality, requests, s
 from ebbcast.rules import FEATURES, LABEL, LOOKBACK
 from ebbcast.sources.tables import Ledger
 from tests import bank
-from tests.support import UPDATE_DATE, executed_steps, ledger_scans
+from tests.support import UPDATE_DATE, executed_steps, ledger_scans, shuffled_rows
 
 
 @pytest.fixture(autouse=True)
@@ -150,3 +150,35 @@ def test_the_tasks_for_daily_sums_grow_with_the_ledger(spark, tmp_path, configur
     steps = executed_steps(job(spark, bank.write_folder(tmp_path, content)))
     sizes = re.findall(r"Exchange hashpartitioning\(.*?, ([0-9]+)\)", " ".join(steps))
     assert set(map(int, sizes)) == {n_accounts}
+
+
+@pytest.fixture
+def even_dir(tmp_path):
+    """Twenty accounts with one transaction on each of 100 days."""
+    content = {
+        "bank_accounts": [(account, 0, 0) for account in range(20)],
+        "bank_transactions": [(account, -age, 1) for account in range(20) for age in range(100)],
+    }
+    return bank.write_folder(tmp_path, content)
+
+
+def test_daily_balances_shuffle_and_sort_a_transaction_once(spark, even_dir):
+    steps = executed_steps(flows.daily_balances(spark, even_dir))
+    assert shuffled_rows(steps) == 2000 + 20
+    assert sum(step.startswith("Sort [") for step in steps) == 1
+    assert "Broadcast" not in " ".join(steps)
+
+
+def test_daily_balances_gather_only_the_daily_sums_of_a_busy_account(skewed_ledger, configure):
+    configure(ROWS_PER_TASK_SETTING, 5000)
+    steps = executed_steps(balances.daily_balances(*skewed_ledger))
+    by_account_alone = [step for step in steps if "txn_date" not in step]
+    assert shuffled_rows(by_account_alone) < 35_000
+
+
+def test_the_tasks_for_daily_balances_grow_with_the_accounts(skewed_ledger, configure):
+    configure(ROWS_PER_TASK_SETTING, 100)
+    accounts, transactions = skewed_ledger
+    steps = executed_steps(balances.daily_balances(accounts, transactions.where("account_id = 1")))
+    sizes = re.findall(r"Exchange hashpartitioning\(.*?, ([0-9]+)\)", " ".join(steps))
+    assert set(map(int, sizes)) == {20}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ebbcast.functions.money import bulk_total, total
 from ebbcast.operators import balances, features, flows, history, samples, timelines
+from ebbcast.operators.partitions import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK_SETTING
 from ebbcast.plans import flows as flow_jobs
 from ebbcast.plans import history as history_jobs
 from ebbcast.plans import samples as sample_jobs
@@ -163,3 +164,42 @@ def test_wide_matrices_have_one_column_per_bucket(spark, bank_dir, tmp_path):
     assert rows_of(wide, "account_id", "direction", *buckets) == sorted(
         (row.account_id, row.direction, *row.amounts) for row in matrix.collect()
     )
+
+
+@pytest.fixture(params=[DEFAULT_ROWS_PER_TASK, 40, 5], ids=["none_busy", "some_busy", "all_busy"])
+def any_task_size(request, configure):
+    """The smaller the tasks, the more accounts are too busy for one."""
+    configure(ROWS_PER_TASK_SETTING, request.param)
+
+
+def test_daily_balances_of_odd_rows(spark, any_task_size):
+    largest = euros("9999999999999999.99")
+    books = ledger(
+        spark,
+        [(1, 10, 0), (2, 0, 0), (3, None, 0), (4, 5, None), (5, 5, 0), (None, 5, 0)],
+        [
+            *[(1, 1, 99), (1, 0, -2), (1, 0, -2), (1, 0, None), (1, -3, None), (1, None, 99)],
+            *[(2, -1, largest)] * 11,
+            *[(None, -1, 1)] * 6,
+            *[(3, -1, 1), (4, -1, 1), (5, -1, 1), (5, -1, -1), (6, -1, 1)],
+        ],
+    )
+    assert rows_of(balances.daily_balances(*books)) == [
+        (1, day(-3), 0, 14, 14),
+        (1, day(0), -4, 14, 10),
+        (2, day(-1), 11 * largest, -11 * largest, 0),
+        (5, day(-1), 0, 5, 5),
+    ]
+
+
+def test_a_repeated_account_repeats_its_days_but_not_their_amounts(spark, any_task_size):
+    books = ledger(spark, [(1, 10, 0)] * 2, [(1, -1, 1), (1, -1, 2)])
+    assert rows_of(balances.daily_balances(*books)) == [
+        (1, day(-1), 3, 4, 7),
+        (1, day(-1), 3, 7, 10),
+    ]
+
+
+@pytest.mark.parametrize("content", [([], []), ([(1, 10, 0)], []), ([], [(1, -1, 1)])])
+def test_no_daily_balances_from_an_empty_table(spark, content):
+    assert balances.daily_balances(*ledger(spark, *content)).isEmpty()
