reconcile_refreshes: leave daily sums where they are made

Symptom: reconcile_refreshes wrote and read 144 MB of shuffle for 81 MB of input.
Evidence: 4.3 million transactions moved by account and day (47 MB), then 3.0 million daily sums and snapshots moved again by account (56 MB).
Fix: shuffle by account and take the running totals in the same task; only busy accounts, now judged by a task's actual share, are divided by day and gathered afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 492 -> 399 s, shuffle 1.53 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.56 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 268 -> 206 MB; at 6 GB of input CPU 1766 -> 1399 s, shuffle 9.48 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 3.38 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 705 -> 709 MB; with hot keys, at 1 GB of input CPU 462 -> 408 s, shuffle 1.42 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.55 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 235 -> 206 MB.

@@ -9,6 +9,7 @@ from ebbcast.functions.money import TOTAL, bulk_total, net_flow, row_total, tota
 from ebbcast.functions.periods import aggregated_day, period_start
 from ebbcast.operators.flows import as_flow_rows, daily_flows, flow_sums, flows_with_account
 from ebbcast.operators.history import by_account_id, has_history
+from ebbcast.operators.partitions import Workload, workload_of
 from ebbcast.operators.snapshots import snapshot_series
 from ebbcast.rules import FEATURES, LOOKBACK
 from ebbcast.sources.workspace import materialise
@@ -107,13 +108,24 @@ def reconcile_ledger(
     )
 
 
+def _running_totals(applies: Column, *keys: str) -> dict[str, Column]:
+    """``booked`` and ``n_transactions`` summed up to each ``day``, on the rows where it applies."""
+    # The default frame takes in all rows of the same day, so a snapshot includes its own day.
+    so_far = Window.partitionBy(*keys).orderBy("day")
+    return {
+        name: F.when(applies, F.sum(name).over(so_far)).otherwise(F.col(name))
+        for name in ("booked", "n_transactions")
+    }
+
+
 def reconcile_refreshes(
     accounts: DataFrame, refreshes: DataFrame, transactions: DataFrame
 ) -> DataFrame:
     """Set the balance change between successive snapshots against the money booked between them.
 
     Snapshots and daily sums are merged into one series per account. The difference of its running
-    totals at two snapshots is what was booked between them, so no range join is needed.
+    totals at two snapshots is what was booked between them, so no range join is needed. The totals
+    are taken in the task that summed the days; only a busy account's days are shuffled again.
     """
     snapshots = snapshot_series(accounts, refreshes).select(
         "account_id",
@@ -125,18 +137,24 @@ def reconcile_refreshes(
     # Nothing up to the earliest snapshot lies in an interval, which spares most of the ledger.
     update_dates = accounts.select("update_date").union(refreshes.select("update_date"))
     earliest = aggregated_day(update_dates, F.min("update_date"))
-    days = daily_flows(transactions.where(F.col("txn_date") > earliest)).select(
-        "account_id", F.col("txn_date").alias("day"), net_flow().alias("booked"), "n_transactions"
+    recent = transactions.where(F.col("txn_date") > earliest)
+    n_tasks, busy_ids = workload_of(recent)
+    # A task sorts its daily sums while it still holds their grouping, so it gets a smaller share.
+    workload = Workload(3 * n_tasks, busy_ids)
+    days = daily_flows(recent, workload).select(
+        *workload.keys, F.col("txn_date").alias("day"), net_flow().alias("booked"), "n_transactions"
     )
-    # The default frame takes in all rows of the same day, so a snapshot includes its own day.
     by_day = Window.partitionBy("account_id").orderBy("day")
 
     def change(name: str) -> Column:
         return F.col(name) - F.lag(name).over(by_day)
 
     return (
-        snapshots.unionByName(days, allowMissingColumns=True)
-        .withColumns({name: F.sum(name).over(by_day) for name in ("booked", "n_transactions")})
+        workload.spread(snapshots, "day")
+        .unionByName(days, allowMissingColumns=True)
+        .withColumns(_running_totals(~workload.is_busy, *workload.keys))
+        .where(workload.is_busy | F.isnotnull("balance"))
+        .withColumns(_running_totals(workload.is_busy, "account_id"))
         .where(F.isnotnull("balance"))
         .select(
             "account_id",

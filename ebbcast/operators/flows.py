@@ -15,7 +15,7 @@ from ebbcast.functions.money import bulk_total, incoming, outgoing
 from ebbcast.functions.periods import aggregated_day, period_end, period_of, period_start
 from ebbcast.operators.history import by_account_id, dated
 from ebbcast.operators.joins import join_accounts
-from ebbcast.operators.partitions import tasks_for
+from ebbcast.operators.partitions import Workload, tasks_for
 
 
 def as_flow_rows(transactions: DataFrame) -> DataFrame:
@@ -43,10 +43,17 @@ def flow_sums() -> list[Column]:
     ]
 
 
-def daily_flows(transactions: DataFrame) -> DataFrame:
-    """One flow row per account and day with a transaction."""
-    spread = transactions.repartition(tasks_for(transactions), "account_id", "txn_date")
-    return split_flows(spread).groupBy("account_id", "txn_date").agg(*flow_sums())
+def daily_flows(transactions: DataFrame, workload: Workload | None = None) -> DataFrame:
+    """One flow row per account and day with a transaction.
+
+    Given a ``workload``, the rows lie as it spreads them and keep its keys, for further steps.
+    """
+    if workload:
+        keys, spread = workload.keys, workload.spread(transactions, "txn_date")
+    else:
+        keys = ["account_id"]
+        spread = transactions.repartition(tasks_for(transactions), "account_id", "txn_date")
+    return split_flows(spread).groupBy(*keys, "txn_date").agg(*flow_sums())
 
 
 def total_flows(transactions: DataFrame) -> DataFrame:

@@ -16,20 +16,32 @@ ROWS_PER_TASK_SETTING = "spark.ebbcast.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 700_000
 
 QUARTER = "_quarter"
+_BUSY_DAY = "_busy_day"
 
 # A sketch of this many accounts misses none that holds over 0.05% of the rows.
 _SKETCHED_ACCOUNTS = 10_000
 
 
 class Workload(NamedTuple):
-    """The tasks for a shuffle by account, and whether a row's account is too busy for one task."""
+    """The tasks for a shuffle by account, and the accounts that are too busy for one task."""
 
     n_tasks: int
-    is_busy: Column
+    busy_ids: list[int]
 
+    @property
+    def is_busy(self) -> Column:
+        """Whether a row belongs to a busy account."""
+        return F.col("account_id").isin(self.busy_ids)
 
-def _rows_per_task(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    @property
+    def keys(self) -> list[str]:
+        """The columns by which rows are spread. A step that groups by them needs no shuffle."""
+        return ["account_id", _BUSY_DAY] if self.busy_ids else ["account_id"]
+
+    def spread(self, rows: DataFrame, day: str) -> DataFrame:
+        """Shuffle the rows so that a busy account is divided by day, and any other stays whole."""
+        keyed = rows.withColumn(_BUSY_DAY, F.when(self.is_busy, F.col(day)))
+        return keyed.repartition(self.n_tasks, *self.keys)
 
 
 def tasks_for(rows: DataFrame, n_rows: int | None = None) -> int:
@@ -37,8 +49,10 @@ def tasks_for(rows: DataFrame, n_rows: int | None = None) -> int:
 
     The rows are counted, unless their number is given.
     """
-    n_tasks = math.ceil((rows.count() if n_rows is None else n_rows) / _rows_per_task(rows))
-    return max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    spark = rows.sparkSession
+    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    n_rows = rows.count() if n_rows is None else n_rows
+    return max(math.ceil(n_rows / per_task), spark.sparkContext.defaultParallelism)
 
 
 def workload_of(transactions: DataFrame) -> Workload:
@@ -49,9 +63,9 @@ def workload_of(transactions: DataFrame) -> Workload:
     owned = transactions.where(F.isnotnull("account_id"))
     sketch = F.expr(f"approx_top_k(account_id, {_SKETCHED_ACCOUNTS}, {_SKETCHED_ACCOUNTS})")
     n_rows, sizes = owned.agg(F.count("*"), sketch).first()
-    busy_size = _rows_per_task(owned) / 10
-    busy_ids = [account_id for account_id, size in sizes if size > busy_size]
-    return Workload(tasks_for(owned, n_rows), F.col("account_id").isin(busy_ids))
+    n_tasks = tasks_for(owned, n_rows)
+    busy_size = n_rows / n_tasks / 10
+    return Workload(n_tasks, [account_id for account_id, size in sizes if size > busy_size])
 
 
 def by_account_quarter(transactions: DataFrame) -> DataFrame:

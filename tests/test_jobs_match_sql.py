@@ -4,6 +4,7 @@ import pytest
 
 from ebbcast.models.dataset import EmptySplitError
 from ebbcast.operators.joins import BROADCAST_ROWS_SETTING
+from ebbcast.operators.partitions import ROWS_PER_TASK_SETTING
 from ebbcast.plans import (
     audits,
     audits_sql,
@@ -125,6 +126,8 @@ def test_on_shared_tables(spark, job):
     quality.null_profile,
     quality.duplicate_profile,
     quality.find_transactions,
+    audits.reconcile_refreshes,
+    flows.daily_balances,
     flows.flow_matrix,
     samples.training_data,
     samples.split_summary,
@@ -160,3 +163,9 @@ def test_with_too_many_accounts_to_broadcast(spark, job, bank_dir, configure):
     configure(BROADCAST_ROWS_SETTING, 10)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     check(spark, job, bank_dir)
+
+
+@for_jobs(audits.reconcile_refreshes, flows.daily_balances)
+def test_with_many_busy_accounts(spark, job, bank_dir, configure):
+    configure(ROWS_PER_TASK_SETTING, 195)
+    check(spark, job, bank_dir)

@@ -4,16 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbcast.functions.money import bulk_total, total
-from ebbcast.operators import balances, features, flows, history, samples, timelines
-from ebbcast.operators.partitions import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK_SETTING
+from ebbcast.operators import audit, balances, features, flows, history, samples, timelines
 from ebbcast.plans import flows as flow_jobs
 from ebbcast.plans import history as history_jobs
 from ebbcast.plans import samples as sample_jobs
 from ebbcast.rules import FLOW_FEATURES
 from ebbcast.sources.commits import CommitLog
 from ebbcast.sources.stored import read_published
-from ebbcast.sources.tables import read_ledger
-from tests.support import day, euros, ledger, non_zero, rows_of
+from ebbcast.sources.tables import REFRESHES, read_ledger
+from tests.support import day, euros, ledger, non_zero, rows_of, table
 
 
 @pytest.fixture(scope="module")
@@ -166,13 +165,13 @@ def test_wide_matrices_have_one_column_per_bucket(spark, bank_dir, tmp_path):
     )
 
 
-@pytest.fixture(params=[DEFAULT_ROWS_PER_TASK, 40, 5], ids=["none_busy", "some_busy", "all_busy"])
-def any_task_size(request, configure):
-    """The smaller the tasks, the more accounts are too busy for one."""
-    configure(ROWS_PER_TASK_SETTING, request.param)
+@pytest.fixture(params=[2000, 150, 0], ids=["none_busy", "some_busy", "all_busy"])
+def strangers(request):
+    """Transactions of unknown accounts. The more there are, the fewer accounts count as busy."""
+    return [(1000 + number, 1, 1) for number in range(request.param)]
 
 
-def test_daily_balances_of_odd_rows(spark, any_task_size):
+def test_daily_balances_of_odd_rows(spark, strangers):
     largest = euros("9999999999999999.99")
     books = ledger(
         spark,
@@ -182,6 +181,7 @@ def test_daily_balances_of_odd_rows(spark, any_task_size):
             *[(2, -1, largest)] * 11,
             *[(None, -1, 1)] * 6,
             *[(3, -1, 1), (4, -1, 1), (5, -1, 1), (5, -1, -1), (6, -1, 1)],
+            *strangers,
         ],
     )
     assert rows_of(balances.daily_balances(*books)) == [
@@ -192,8 +192,8 @@ def test_daily_balances_of_odd_rows(spark, any_task_size):
     ]
 
 
-def test_a_repeated_account_repeats_its_days_but_not_their_amounts(spark, any_task_size):
-    books = ledger(spark, [(1, 10, 0)] * 2, [(1, -1, 1), (1, -1, 2)])
+def test_a_repeated_account_repeats_its_days_but_not_their_amounts(spark, strangers):
+    books = ledger(spark, [(1, 10, 0)] * 2, [(1, -1, 1), (1, -1, 2), *strangers])
     assert rows_of(balances.daily_balances(*books)) == [
         (1, day(-1), 3, 4, 7),
         (1, day(-1), 3, 7, 10),
@@ -203,3 +203,37 @@ def test_a_repeated_account_repeats_its_days_but_not_their_amounts(spark, any_ta
 @pytest.mark.parametrize("content", [([], []), ([(1, 10, 0)], []), ([], [(1, -1, 1)])])
 def test_no_daily_balances_from_an_empty_table(spark, content):
     assert balances.daily_balances(*ledger(spark, *content)).isEmpty()
+
+
+def test_reconciling_odd_refreshes(spark, strangers):
+    largest = euros("9999999999999999.99")
+    accounts, transactions = ledger(
+        spark,
+        [(1, 10, 0), (1, 10, 0), (2, 0, -50), (3, None, 0), (4, 5, 0), (None, 5, 0)],
+        [
+            *[(1, -1, 99), (1, 0, 99), (1, 10, 99), (1, None, 99)],
+            *[(1, 1, -2), (1, 1, -2), (1, 5, None), (1, 5, 1), (1, 9, 4)],
+            *[(2, -49, largest)] * 11,
+            *[(None, 1, 1)] * 6,
+            *[(3, 1, 1), (4, 1, 1), (5, 2, 1), (6, 1, 1)],
+            *strangers,
+        ],
+    )
+    later = [(1, 7, 5), (1, 7, 5), (1, 8, 7), (1, 12, 9), (1, None, 20), (1, 0, None)]
+    later += [(2, 0, 1), (3, 1, 2), (5, 1, 1), (5, 2, 2), (None, 1, 2)]
+    refreshes = table(spark, REFRESHES, [(number, 0, *row) for number, row in enumerate(later)])
+    assert rows_of(audit.reconcile_refreshes(accounts, refreshes, transactions)) == [
+        (1, day(5), day(0), -3, -3, 4, 0),
+        (1, day(7), day(5), 1, 0, 0, 1),
+        (1, day(9), day(7), 4, 4, 1, 0),
+        (2, day(1), day(-50), 0, 11 * largest, 11, -11 * largest),
+        (5, day(2), day(1), 1, 1, 1, 0),
+    ]
+
+
+def test_refreshes_are_reconciled_against_an_empty_ledger(spark):
+    accounts, transactions = ledger(spark, [], [])
+    refreshes = table(spark, REFRESHES, [(1, 0, 1, 10, 0), (2, 0, 1, 7, 5)])
+    gaps = audit.reconcile_refreshes(accounts, refreshes, transactions)
+    assert rows_of(gaps) == [(1, day(5), day(0), -3, 0, 0, -3)]
+    assert audit.reconcile_refreshes(accounts, refreshes.limit(0), transactions).isEmpty()
