reconcile_refreshes: drop transactions outside the snapshots early

Symptom: reconcile_refreshes still wrote and read 106 MB of shuffle for 81 MB of input.
Evidence: the oldest snapshot of any account set the cut-off for all, so 4.3 million transactions (51 MB) were shuffled, most of them outside their own account's snapshots.
Fix: filter them at the scan by date ranges that accounts share by hash. There are at most 100,000, so the broadcast stays small; with millions of accounts the filter drops less, and never a needed row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 492 -> 399 s, shuffle 1.53 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.56 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 268 -> 206 MB; at 6 GB of input CPU 1766 -> 1399 s, shuffle 9.48 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 3.38 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 705 -> 709 MB; with hot keys, at 1 GB of input CPU 462 -> 408 s, shuffle 1.42 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.55 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 235 -> 206 MB.

@@ -9,6 +9,7 @@ from ebbcast.functions.money import TOTAL, bulk_total, net_flow, row_total, tota
 from ebbcast.functions.periods import aggregated_day, period_start
 from ebbcast.operators.flows import as_flow_rows, daily_flows, flow_sums, flows_with_account
 from ebbcast.operators.history import by_account_id, has_history
+from ebbcast.operators.joins import broadcast_limit
 from ebbcast.operators.partitions import Workload, workload_of
 from ebbcast.operators.snapshots import snapshot_series
 from ebbcast.rules import FEATURES, LOOKBACK
@@ -17,6 +18,9 @@ from ebbcast.sources.workspace import materialise
 # Transactions with these verdicts reach training; the first two are doubtful all the same.
 KEPT_REASONS = ("after_update_date", "no_amount", "ok")
 
+# The most date ranges that are broadcast: a few megabytes, however many accounts there are.
+_MAX_DATE_RANGES = 100_000
+
 
 def ledger_exceptions(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     """Rows, accounts and money by the first reason to drop or to doubt a transaction."""
@@ -108,6 +112,22 @@ def reconcile_ledger(
     )
 
 
+def _near_snapshots(transactions: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Drop transactions that can't lie between two snapshots of their account, without a shuffle.
+
+    Accounts are hashed into a fixed number of groups, each with one date range that covers all its
+    members. More accounts thus let more needless rows through, but no needed row is ever dropped.
+    """
+    n_groups = max(min(_MAX_DATE_RANGES, broadcast_limit(snapshots)), 1)
+    # Equal ids hash alike only if they have the same type.
+    group = F.pmod(F.hash(F.col("account_id").try_cast("bigint")), F.lit(n_groups))
+    ranges = snapshots.groupBy(group.alias("group")).agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day")
+    )
+    in_range = (F.col("txn_date") > F.col("first_day")) & (F.col("txn_date") <= F.col("last_day"))
+    return transactions.join(F.broadcast(ranges), (group == F.col("group")) & in_range, "left_semi")
+
+
 def _running_totals(applies: Column, *keys: str) -> dict[str, Column]:
     """``booked`` and ``n_transactions`` summed up to each ``day``, on the rows where it applies."""
     # The default frame takes in all rows of the same day, so a snapshot includes its own day.
@@ -141,7 +161,7 @@ def reconcile_refreshes(
     n_tasks, busy_ids = workload_of(recent)
     # A task sorts its daily sums while it still holds their grouping, so it gets a smaller share.
     workload = Workload(3 * n_tasks, busy_ids)
-    days = daily_flows(recent, workload).select(
+    days = daily_flows(_near_snapshots(recent, snapshots), workload).select(
         *workload.keys, F.col("txn_date").alias("day"), net_flow().alias("booked"), "n_transactions"
     )
     by_day = Window.partitionBy("account_id").orderBy("day")

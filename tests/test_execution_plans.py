@@ -10,7 +10,7 @@ from ebbcast.operators import audit, balances, duplicates
 from ebbcast.operators import flows as flow_operators
 from ebbcast.operators import history as history_operators
 from ebbcast.operators.joins import BROADCAST_ROWS_SETTING
-from ebbcast.operators.partitions import DEFAULT_ROWS_PER_TASK, ROWS_PER_TASK_SETTING, workload_of
+from ebbcast.operators.partitions import ROWS_PER_TASK_SETTING, workload_of
 from ebbcast.plans import audits, features, flows, history, quality, requests, samples
 from ebbcast.rules import FEATURES, LABEL, LOOKBACK
 from ebbcast.sources.tables import REFRESHES, Ledger
@@ -184,15 +184,13 @@ def test_the_tasks_for_daily_balances_grow_with_the_accounts(skewed_ledger, conf
     assert set(map(int, sizes)) == {20}
 
 
-@pytest.mark.parametrize("per_task", [DEFAULT_ROWS_PER_TASK, 10_000], ids=["none_busy", "one_busy"])
-def test_reconciling_refreshes_leaves_daily_sums_in_place(
-    spark, skewed_ledger, configure, per_task
-):
-    configure(ROWS_PER_TASK_SETTING, per_task)
+@pytest.mark.parametrize("first_account", [1, 0], ids=["none_busy", "one_busy"])
+def test_reconciling_refreshes_leaves_daily_sums_in_place(spark, skewed_ledger, first_account):
     accounts, transactions = skewed_ledger
+    transactions = transactions.where(F.col("account_id") >= first_account)
     refreshes = table(spark, REFRESHES, [(account, 0, account, 0, -400) for account in range(2000)])
     steps = executed_steps(audit.reconcile_refreshes(accounts, refreshes, transactions))
-    n_transactions, n_snapshots, n_busy_days = 60_000, 4000, 397
+    n_transactions, n_snapshots, n_busy_days = transactions.count(), 4000, 397
     assert shuffled_rows(steps) <= n_transactions + 4 * n_snapshots + n_busy_days
 
 
@@ -208,3 +206,18 @@ def test_a_workload_divides_a_busy_account_and_no_other(skewed_ledger, configure
 def test_an_account_can_be_busy_in_a_ledger_that_fills_no_task(skewed_ledger):
     _, transactions = skewed_ledger
     assert workload_of(transactions).busy_ids == [0]
+
+
+def test_one_old_snapshot_does_not_have_all_history_shuffled(spark, skewed_ledger):
+    accounts, transactions = skewed_ledger
+    rows = [(account, 0, account, 0, -400 if account == 1 else -1) for account in range(2000)]
+    gaps = audit.reconcile_refreshes(accounts, table(spark, REFRESHES, rows), transactions)
+    assert shuffled_rows(executed_steps(gaps)) < transactions.count() / 3
+
+
+def test_reconciling_refreshes_broadcasts_a_bounded_table(spark, skewed_ledger):
+    accounts, transactions = skewed_ledger
+    refreshes = table(spark, REFRESHES, [(account, 0, account, 0, -9) for account in range(2000)])
+    steps = executed_steps(audit.reconcile_refreshes(accounts, refreshes, transactions))
+    (broadcast,) = [step for step in steps if step.startswith("BroadcastExchange")]
+    assert broadcast.endswith("rows=100")

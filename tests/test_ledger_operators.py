@@ -237,3 +237,10 @@ def test_refreshes_are_reconciled_against_an_empty_ledger(spark):
     gaps = audit.reconcile_refreshes(accounts, refreshes, transactions)
     assert rows_of(gaps) == [(1, day(5), day(0), -3, 0, 0, -3)]
     assert audit.reconcile_refreshes(accounts, refreshes.limit(0), transactions).isEmpty()
+
+
+def test_refreshes_match_transactions_whose_ids_are_narrower(spark):
+    accounts, transactions = ledger(spark, [(1, 10, 0)], [(1, 2, -3)])
+    narrower = transactions.withColumn("account_id", F.col("account_id").cast("int"))
+    gaps = audit.reconcile_refreshes(accounts, table(spark, REFRESHES, [(1, 0, 1, 7, 5)]), narrower)
+    assert rows_of(gaps) == [(1, day(5), day(0), -3, -3, 1, 0)]
